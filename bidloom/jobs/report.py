@@ -17,7 +17,7 @@ from bidloom.functions.rules import (
     lenient_class,
 )
 from bidloom.functions.text import one_of
-from bidloom.jobs.ingest import newest_loaded, queued, read_dated, store, with_status
+from bidloom.jobs.ingest import DATED, newest_loaded, queued, store, with_status
 from bidloom.operators import advice, worklists
 from bidloom.operators.classes import class_summary
 from bidloom.operators.joins import broadcast_if_small, lookup
@@ -29,6 +29,7 @@ from bidloom.schema import ROW_KEY, SNAPSHOT_KEY
 from bidloom.sources.drop_folders import FALLBACK_NAME, INPUT, QUEUE, list_deliveries
 from bidloom.sources.history import History
 from bidloom.sources.reports import ReportFolder
+from bidloom.sources.workbooks import read_workbooks
 
 
 def report_tables(
@@ -106,24 +107,20 @@ def load_inputs(deliveries: DataFrame, history: History, run_date: datetime.date
     without any falls back on its undated workbook, which is then stored under `run_date`.
     """
     fallbacks = deliveries.where(f"folder = '{INPUT}' AND file_name = '{FALLBACK_NAME}'")
-    files, rows = read_dated(
-        queued(deliveries).unionByName(fallbacks.withColumn("report_date", F.lit(run_date)))
-    )
-    from_queue = checkpoint(with_status(files.where(f"folder = '{QUEUE}'")))
-    supplied = from_queue.where("status = 'loaded'").select("account_id").distinct()
-    needed = first_per_key(
-        files.where(f"folder = '{INPUT}'"),
-        ["account_id"],
-        [F.desc("arrived_at"), F.desc("file_id")],
-    ).join(supplied, "account_id", "left_anti")
-    chosen = newest_loaded(store(from_queue.unionByName(with_status(needed)), rows, history))
-
-    days = broadcast_if_small(chosen.select(*SNAPSHOT_KEY))
-    stored = history.read()
+    dated = queued(deliveries).unionByName(fallbacks.withColumn("report_date", F.lit(run_date)))
+    latest_first = [F.desc("arrived_at"), F.desc("file_id")]
+    with read_workbooks(dated, only=DATED) as (files, rows):
+        from_queue = with_status(files.where(f"folder = '{QUEUE}'"))
+        supplied = from_queue.where("status = 'loaded'").select("account_id").distinct()
+        needed = first_per_key(files.where(f"folder = '{INPUT}'"), ["account_id"], latest_first)
+        from_input = with_status(needed.join(supplied, "account_id", "left_anti"))
+        manifest = store(from_queue.unionByName(from_input), rows, history)
+    chosen = checkpoint(newest_loaded(manifest))
+    accounts = broadcast_if_small(chosen.select("account_id"))
     return Inputs(
         files=chosen,
-        snapshots=lookup(stored, days, SNAPSHOT_KEY, "left_semi"),
-        history=lookup(stored, days.drop("report_date"), ["account_id"], "left_semi"),
+        snapshots=history.snapshots(chosen),
+        history=lookup(history.read(), accounts, ["account_id"], "left_semi"),
     )
 
 

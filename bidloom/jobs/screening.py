@@ -25,12 +25,12 @@ def conform_exports(files: DataFrame, rows: DataFrame, output: str) -> DataFrame
 
 def scan_workbooks(deliveries: DataFrame, output: str) -> DataFrame:
     """Write the conformed `rows` of workbooks, and under `set_aside` the unreadable files."""
-    files, rows = read_workbooks(deliveries)
-    unreadable = files.where("error IS NOT NULL").selectExpr(
-        "file_id", "account_id", "folder", "file_name", "error AS reason"
-    )
-    conformed = conform_sheets(files.where("error IS NULL"), rows)
-    return _write_rows(conformed.withColumnRenamed("sheet_id", "file_id"), unreadable, output)
+    with read_workbooks(deliveries) as (files, rows):
+        unreadable = files.where("error IS NOT NULL").selectExpr(
+            "file_id", "account_id", "folder", "file_name", "error AS reason"
+        )
+        conformed = conform_sheets(files.where("error IS NULL"), rows)
+        return _write_rows(conformed.withColumnRenamed("sheet_id", "file_id"), unreadable, output)
 
 
 def quarantine_history(history: DataFrame, output: str) -> DataFrame:

@@ -13,7 +13,7 @@ from bidloom.operators.uploads import (
     requested_changes,
     with_effect,
 )
-from bidloom.runtime import checkpoint, run_together
+from bidloom.runtime import checkpoint, parallelism, run_together
 from bidloom.schema import ENTITY_KEY, HEADERS, UPLOAD_COLUMNS, ddl
 from bidloom.sources.files import write_table
 from bidloom.sources.journal import Journal
@@ -47,7 +47,9 @@ def write_bid_sheets(changes: DataFrame, output: str) -> DataFrame:
         "keyword_id": "if(entity = 'Keyword', target_id, NULL)",
         "product_targeting_id": "if(entity = 'Keyword', NULL, target_id)",
     } | {name: name for name in changes.columns}
-    rows = changes.selectExpr(
+    # Even ranges give most accounts one file, and a very large account several.
+    ranges = changes.repartitionByRange(parallelism(changes.sparkSession), "account_id", "target_id")
+    rows = ranges.selectExpr(
         "account_id", *(f"{fields.get(n, 'string(NULL)')} AS {n}" for n in UPLOAD_COLUMNS)
     )
     refusal = "raise_error(concat('Invalid upload row: ', verdict, ' in ', faulty_field))"
@@ -55,8 +57,8 @@ def write_bid_sheets(changes: DataFrame, output: str) -> DataFrame:
         f"if(verdict = 'valid', account_id, {refusal}) AS account_id",
         *(f"{name} AS `{HEADERS[name]}`" for name in UPLOAD_COLUMNS),
     )
-    writer = sheets.hint("rebalance", "account_id").write.partitionBy("account_id")
-    writer.options(**CSV_OPTIONS, maxRecordsPerFile=MAX_SHEET_ROWS).csv(output)
+    writer = sheets.write.options(**CSV_OPTIONS, maxRecordsPerFile=MAX_SHEET_ROWS)
+    writer.partitionBy("account_id").csv(output)
     return changes
 
 

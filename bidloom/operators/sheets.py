@@ -38,10 +38,11 @@ def describe_sheets(files: DataFrame) -> DataFrame:
 
 def standing_sheets(files: DataFrame, rows: DataFrame) -> DataFrame:
     """For every account and date, the last sheet to arrive that has rows and sound headers."""
+    sizes = rows.groupBy("sheet_id").agg(F.expr("count(DISTINCT source_row) AS n_rows"))
     usable = (
         describe_sheets(files)
         .where("report_date IS NOT NULL AND NOT has_clash")
-        .join(rows.select("sheet_id").distinct(), "sheet_id")
+        .join(sizes, "sheet_id")
     )
     return first_per_key(usable, SNAPSHOT_KEY, [F.desc("arrived_at"), F.desc("sheet_id")])
 

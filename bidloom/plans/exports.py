@@ -83,8 +83,9 @@ def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save new, late and corrected sheets into a copy of the history; every day as read back."""
     history = History(spark, output or work_folder(spark, "history"))
-    history.seed(tables.ad_history(spark, data_dir))
-    earlier = history.days().selectExpr(*SNAPSHOT_KEY, "true AS existed")
+    original = tables.ad_history(spark, data_dir)
+    if not history.exists():
+        history.save(original)
     files, rows = tables.sheets(spark, data_dir)
     history.save_sheets(sheets.standing_sheets(files, rows), rows)
     days = (
@@ -96,6 +97,7 @@ def snapshot_write(spark: SparkSession, data_dir: str, output: str | None = None
             *campaign_totals("clicks", "spend"),
         )
     )
+    earlier = original.selectExpr(*SNAPSHOT_KEY, "true AS existed").distinct()
     outcome = "CASE WHEN sheet_id IS NULL THEN 'kept' WHEN existed THEN 'replaced' ELSE 'added' END"
     return days.join(earlier, list(SNAPSHOT_KEY), "left").selectExpr(
         *SNAPSHOT_KEY,

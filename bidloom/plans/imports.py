@@ -33,8 +33,8 @@ def bulk_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 def newest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file that each account's report would analyse: its newest one that loads."""
-    files, _ = ingest.read_dated(ingest.queued(workbook_files(spark, data_dir)))
-    return ingest.newest_loaded(ingest.with_status(files)).select(*_FILE, "n_rows")
+    manifest = ingest.preview_import(workbook_files(spark, data_dir))
+    return ingest.newest_loaded(manifest).select(*_FILE, "n_rows")
 
 
 def scheduled_ingest_runs(

@@ -62,11 +62,15 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
         return [action.result() for action in running]
 
 
-def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Deal rows that each stand for much work out to all cores.
+def parallelism(spark: SparkSession) -> int:
+    """A partition count for rows that are small but each stand for much work, such as a file.
 
-    The partition count is explicit, or adaptive execution would merge the few bytes again.
+    It has to be explicit, because adaptive execution merges partitions by their bytes alone.
     """
-    spark = frame.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(spark.sparkContext.defaultParallelism, configured), key)
+    return max(spark.sparkContext.defaultParallelism, configured)
+
+
+def spread(frame: DataFrame, key: str) -> DataFrame:
+    """Deal such rows out evenly by a unique key."""
+    return frame.repartition(parallelism(frame.sparkSession), key)

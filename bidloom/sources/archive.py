@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bidloom.operators.joins import lookup
 from bidloom.operators.ordering import first_per_key
 from bidloom.operators.sheets import standing_sheets
-from bidloom.runtime import checkpoint, run_together
+from bidloom.runtime import checkpoint
 from bidloom.schema import ROW_KEY, SNAPSHOT_KEY, ddl
 from bidloom.sources.journal import Journal
 
@@ -45,12 +45,8 @@ class SheetArchive:
             .selectExpr(*ROW_KEY, cells)
             .hint("rebalance", "report_date")
         )
-        with self.journal.new_entry("saved") as folder:
-            writes = [
-                lambda: named.write.partitionBy("report_date").parquet(folder("rows")),
-                lambda: sheets.write.parquet(folder("snapshots")),
-            ]
-            run_together(self.spark, writes)
+        dated = named.write.partitionBy("report_date")
+        self.journal.append("saved", rows=dated, snapshots=sheets.write)
 
     def _open(self) -> tuple[DataFrame, DataFrame]:
         """The standing snapshots and their rows."""

@@ -2,9 +2,10 @@
 
     <root>/<account id>/queue/<name>         dated exports to import
     <root>/<account id>/input/report.xlsx    the undated fallback
+    <root>/<account id>/saved/**/<name>      dated Parquet snapshots from another tool, to migrate
 
 An uploader that numbers its deliveries may put each into a subfolder `delivery=<file id>` of
-either folder, so that names can be reused. Other subfolders are ignored.
+`queue` or `input`, so that names can be reused. Other subfolders are ignored.
 
 Executors list and open the files, through Arrow's file systems. Spark's `binaryFile` source would
 hold every path in one process, and hides empty files and names that begin with `_`, which a
@@ -29,9 +30,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 QUEUE = "queue"
 INPUT = "input"
+SAVED = "saved"
 FALLBACK_NAME = "report.xlsx"
 
 _LOCATION = rf"/(-?[0-9]+)/({QUEUE}|{INPUT})/(?:delivery=(-?[0-9]+)/)?([^/]+)\z"
+_SAVED_LOCATION = rf"/(-?[0-9]+)/({SAVED})/()(?:.*/)?([^/]+)\z"
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -76,10 +80,10 @@ def fetch_contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.record_batch([batch["file"].slice(index, 1), contents], ["file", "content"])
 
 
-def _as_deliveries(files: DataFrame, source: str) -> DataFrame:
+def _as_deliveries(files: DataFrame, source: str, location: str = _LOCATION) -> DataFrame:
     """Describe files by their paths. One that is replaced in place becomes a new delivery."""
     account, folder, file_id, name = (
-        f"regexp_extract(path, r'{_LOCATION}', {group})" for group in (1, 2, 3, 4)
+        f"regexp_extract(path, r'{location}', {group})" for group in (1, 2, 3, 4)
     )
     return files.selectExpr(
         f"coalesce(try_cast({file_id} AS bigint), xxhash64(path, micros, length)) AS file_id",
@@ -114,8 +118,19 @@ def stream_deliveries(spark: SparkSession, root: str, **options: str) -> DataFra
     """
     files = (
         spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .schema(_BINARY_FILE)
         .options(recursiveFileLookup="true", pathGlobFilter="*.xlsx", **ANY_FILE_AGE | options)
         .load(f"{root}/*/{QUEUE}")
     )
     return _as_deliveries(files.withColumn("micros", F.unix_micros("modificationTime")), "content")
+
+
+def saved_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """The Parquet files at any depth of the `saved` folders, with their `path`."""
+    files = (
+        spark.read.format("binaryFile")
+        .options(recursiveFileLookup="true", pathGlobFilter="*.parquet")
+        .load(f"{root}/*/{SAVED}")
+        .withColumn("micros", F.unix_micros("modificationTime"))
+    )
+    return _as_deliveries(files, "path", _SAVED_LOCATION)

@@ -1,9 +1,12 @@
 """Plain file operations, on whatever file system Spark is configured to reach."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidloom.runtime import work_folder
+
 # By default a file stream skips a new file that is a week older than the newest one.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
@@ -27,10 +30,36 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which must not exist yet."""
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelt out, so that it means the same in every session."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small text file, which must not exist yet."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new, uniquely named folder for one block's intermediate data, then remove it."""
+    path = work_folder(spark, "scratch")
     system, location = _resolve(spark, path)
-    system.create(location, False).close()
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
 
 
 def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

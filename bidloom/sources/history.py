@@ -4,20 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.operators.conform import complete_columns
-from bidloom.operators.joins import lookup
+from bidloom.operators.joins import broadcast_if_small, lookup
 from bidloom.operators.sheets import history_rows
 from bidloom.runtime import checkpoint
 from bidloom.schema import EXPORT_COLUMNS, ROW_KEY, SNAPSHOT_KEY, ddl
-from bidloom.sources.files import write_table
+from bidloom.sources.files import absolute, read_note, write_note
 from bidloom.sources.journal import Journal
 
 SOURCE = ("source_id", "source_file", "loaded_at")
 STORED_COLUMNS = (*ROW_KEY, *EXPORT_COLUMNS, "extra", *SOURCE)
 
+_ROWS = ddl(*STORED_COLUMNS)
 _DAYS = f"{ddl(*SNAPSHOT_KEY, *SOURCE)}, n_rows bigint"
 _REPLACED = f"{ddl(*SNAPSHOT_KEY)}, replaced_entry string"
 
 
+def _days_of(rows: DataFrame) -> DataFrame:
+    """Every snapshot's source and size. Rows are counted first, which needs no sorting."""
+    return (
+        rows.groupBy(*SNAPSHOT_KEY, *SOURCE)
+        .count()
+        .groupBy(*SNAPSHOT_KEY)
+        .agg(F.max(F.struct(*SOURCE)).alias("source"), F.expr("sum(count) AS n_rows"))
+        .select(*SNAPSHOT_KEY, "source.*", "n_rows")
+    )
+
+
 class History:
     """At most one snapshot for every account and date; saving a date again replaces it whole.
 
@@ -32,21 +44,26 @@ class History:
         self.spark = spark
         self.journal = Journal(spark, root)
 
-    def _standing(self, dataset: str, schema: str) -> DataFrame:
-        entries = self.journal.entries_since("base")
-        stored = self.journal.read(dataset, schema, entries)
-        replaced = self.journal.read("replaced", _REPLACED, entries).selectExpr(
-            *SNAPSHOT_KEY, "replaced_entry AS entry"
-        )
-        return lookup(stored, replaced, [*SNAPSHOT_KEY, "entry"], "left_anti")
+    def exists(self) -> bool:
+        """Whether anything was ever stored."""
+        return bool(self.journal.entries())
 
     def read(self) -> DataFrame:
         """All stored rows; an empty, typed table if nothing was saved yet."""
-        return self._standing("rows", ddl(*STORED_COLUMNS)).selectExpr(*STORED_COLUMNS)
+        return self._rows().selectExpr(*STORED_COLUMNS)
 
     def days(self) -> DataFrame:
-        """One row for every stored snapshot, with its source and `n_rows`. No rows are read."""
-        return self._standing("days", _DAYS).drop("entry")
+        """Every stored snapshot with its source, `n_rows` and `entry`. No rows are read."""
+        entries = self.journal.entries_since("base")
+        return self._standing(self.journal.read("days", _DAYS, entries), entries)
+
+    def snapshots(self, days: DataFrame) -> DataFrame:
+        """The rows of the given (account, date) pairs, from just the folders that hold them."""
+        key = [*SNAPSHOT_KEY, "entry"]
+        wanted = broadcast_if_small(self.days().join(days, list(SNAPSHOT_KEY), "semi").select(*key))
+        entries, dates = wanted.select(F.collect_set("entry"), F.collect_set("report_date")).first()
+        rows = self._rows().where(F.col("entry").isin(entries) & F.col("report_date").isin(dates))
+        return lookup(rows, wanted, key, "left_semi").selectExpr(*STORED_COLUMNS)
 
     def sizes(self) -> DataFrame:
         """How many days and rows every account has stored."""
@@ -56,52 +73,58 @@ class History:
             .agg(F.expr("count(*) AS history_days"), F.expr("sum(n_rows) AS history_rows"))
         )
 
-    def seed(self, rows: DataFrame) -> None:
-        """Start from a copy of conformed rows, unless something was saved already."""
-        if not self.journal.entries():
-            self._write(rows, "base")
+    def start_on(self, path: str) -> None:
+        """Make a new history a shallow copy of a conformed Parquet table, which is never written.
+
+        The table's rows are read where they lie, so it must stay as it is until `compact` has
+        copied them. A history that exists already is left alone.
+        """
+        if self.exists():
+            return
+        with self.journal.new_entry("base") as folder:
+            _days_of(self.spark.read.schema(_ROWS).parquet(path)).write.parquet(folder("days"))
+            write_note(self.spark, folder("origin"), absolute(self.spark, path))
 
     def save(self, rows: DataFrame) -> None:
         """Store conformed rows, replacing every (account, date) that occurs among them."""
-        self._write(rows, "saved" if self.journal.entries() else "base")
+        rows = complete_columns(rows, STORED_COLUMNS)
+        self._write(rows, _days_of(rows), on_top=self.exists())
 
     def save_sheets(self, files: DataFrame, rows: DataFrame) -> None:
-        """Conform and store dated sheets, one for each day, skipping those that already stand."""
-        stored = self.days().selectExpr(
-            *SNAPSHOT_KEY,
-            "source_id AS sheet_id",
-            "source_file AS file_name",
-            "loaded_at AS arrived_at",
-        )
-        fresh = checkpoint(files.join(stored, stored.columns, "left_anti"))
+        """Conform and store sheets, skipping those that already stand.
+
+        `files` has at most one sheet for each account and date, with its `n_rows`.
+        """
+        sources = dict(zip(SOURCE, map(F.expr, ("sheet_id", "file_name", "arrived_at"))))
+        day = [*SNAPSHOT_KEY, *SOURCE]
+        fresh = checkpoint(files.withColumns(sources).join(self.days(), day, "left_anti"))
         if not fresh.isEmpty():
-            self.save(history_rows(fresh, rows))
+            days = fresh.select(*day, "n_rows")
+            self._write(history_rows(fresh.drop(*SOURCE), rows), days, on_top=self.exists())
 
     def compact(self) -> None:
         """Rewrite the standing rows as one entry. Earlier entries are not read from then on."""
-        self._write(self.read(), "base")
+        self._write(self.read(), self.days().drop("entry"), on_top=False)
 
-    def _write(self, rows: DataFrame, label: str) -> None:
+    def _rows(self) -> DataFrame:
+        entries = self.journal.entries_since("base")
+        rows = self.journal.read("rows", _ROWS, entries)
+        for entry in self.journal.holding("origin", entries):
+            path = read_note(self.spark, self.journal.folder("origin", entry))
+            origin = self.spark.read.schema(_ROWS).parquet(path)
+            rows = rows.unionByName(origin.withColumn("entry", F.lit(entry)))
+        return self._standing(rows, entries)
+
+    def _standing(self, stored: DataFrame, entries: list[str]) -> DataFrame:
+        replaced = self.journal.read("replaced", _REPLACED, entries)
+        replaced = replaced.selectExpr(*SNAPSHOT_KEY, "replaced_entry AS entry")
+        return lookup(stored, replaced, [*SNAPSHOT_KEY, "entry"], "left_anti")
+
+    def _write(self, rows: DataFrame, days: DataFrame, on_top: bool) -> None:
         # Rebalancing gives each date few files, yet splits a large date over many tasks.
-        rows = (
-            complete_columns(rows, STORED_COLUMNS)
-            .selectExpr(*STORED_COLUMNS)
-            .hint("rebalance", "report_date")
-        )
-        with self.journal.new_entry(label) as folder:
-            days = (
-                write_table(rows, folder("rows"), partition_by=["report_date"])
-                .groupBy(*SNAPSHOT_KEY, *SOURCE)
-                .count()
-                .groupBy(*SNAPSHOT_KEY)
-                .agg(F.max(F.struct(*SOURCE)).alias("source"), F.expr("sum(count) AS n_rows"))
-                .select(*SNAPSHOT_KEY, "source.*", "n_rows")
-                .transform(write_table, folder("days"))
-            )
-            if label != "base":
-                replaced = (
-                    self._standing("days", _DAYS)
-                    .join(days, list(SNAPSHOT_KEY), "left_semi")
-                    .selectExpr(*SNAPSHOT_KEY, "entry AS replaced_entry")
-                )
-                replaced.write.parquet(folder("replaced"))
+        dated = rows.selectExpr(*STORED_COLUMNS).hint("rebalance", "report_date")
+        writers = {"rows": dated.write.partitionBy("report_date"), "days": days.write}
+        if on_top:
+            replaced = self.days().join(days, list(SNAPSHOT_KEY), "left_semi")
+            writers["replaced"] = replaced.selectExpr(*SNAPSHOT_KEY, "entry AS replaced_entry").write
+        self.journal.append("saved" if on_top else "base", **writers)

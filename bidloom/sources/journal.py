@@ -10,13 +10,15 @@ folder that nobody reads, and a DataFrame keeps showing the entries it was opene
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.operators.joins import lookup
 from bidloom.operators.ordering import first_per_key
-from bidloom.sources.files import create_marker, list_names
+from bidloom.runtime import run_together
+from bidloom.sources.files import list_names, write_note
 
 
 class Journal:
@@ -43,7 +45,13 @@ class Journal:
         yield lambda dataset: self.folder(dataset, entry)
         if self.entries() != before:
             raise RuntimeError(f"Another job changed {self.root} meanwhile; run this one again.")
-        create_marker(self.spark, f"{self.root}/_committed/{entry}")
+        write_note(self.spark, f"{self.root}/_committed/{entry}")
+
+    def append(self, label: str, **datasets: DataFrameWriter) -> None:
+        """Write the named datasets side by side, as one entry."""
+        with self.new_entry(label) as folder:
+            writes = (partial(writer.parquet, folder(name)) for name, writer in datasets.items())
+            run_together(self.spark, writes)
 
     def folder(self, dataset: str, entry: str) -> str:
         """Where an entry keeps its part of a dataset."""
@@ -99,15 +107,13 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        with self.journal.new_entry("base") as folder:
-            rows.write.parquet(folder("base"))
+        self.journal.append("base", base=rows.write)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or overwrite rows, one for each key, or remove those whose `deleted` is true.
 
         Repeating the last call changes nothing, so a stream may replay its last batch.
         """
-        with self.journal.new_entry("change") as folder:
-            rows.write.parquet(folder("changes"))
+        self.journal.append("change", changes=rows.write)
         if len(self.journal.entries_since("base")) > self.max_changes:
             self.replace(self.read())

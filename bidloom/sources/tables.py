@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.schema import EXPORT_COLUMNS, ROW_KEY, UPLOAD_COLUMNS, ddl
 from bidloom.sources.files import ANY_FILE_AGE, is_folder
+from bidloom.sources.history import History
 
 SCHEMAS = {
     "ad_history": ddl(*ROW_KEY, "loaded_at", *EXPORT_COLUMNS),
@@ -17,9 +18,14 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps an input table: one file, or a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, as it is stored."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
@@ -27,7 +33,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str)
 
     `options` go to the file source; `maxBytesPerTrigger` bounds the size of a batch.
     """
-    path = f"{data_dir}/{name}.parquet"
+    path = table_path(data_dir, name)
     if not is_folder(spark, path):
         # The file source takes a single file only in the form of a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
@@ -35,7 +41,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str)
 
 
 def ad_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily exports of all accounts."""
+    """The daily exports of all accounts: the import jobs' `history` folder, if there is one."""
+    imported = History(spark, f"{data_dir}/history")
+    if imported.exists():
+        return imported.read()
     return read_table(spark, data_dir, "ad_history")
 
 

@@ -76,8 +76,7 @@ class ConfirmationStream(StreamJob):
         batch = checkpoint(batch)
         new_requests = batch.where("upload_id IS NOT NULL").distinct()
         new_sightings = batch.where("upload_id IS NULL").drop(*UPLOAD_KEY)
-        with self.reports.new_entry(f"batch{batch_id}") as folder:
-            new_sightings.write.parquet(folder("bids"))
+        self.reports.append(f"batch{batch_id}", bids=new_sightings.write)
         known = (
             self.requests.read()
             .join(new_requests, list(UPLOAD_KEY), "left_anti")

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from bidloom.jobs.ingest import MANIFEST, manifests, queued, read_dated, store, with_status
+from bidloom.jobs.ingest import DATED, MANIFEST, manifests, queued, store, with_status
 from bidloom.operators.trend import campaign_totals
 from bidloom.schema import SNAPSHOT_KEY
 from bidloom.sources.history import History
+from bidloom.sources.workbooks import read_workbooks
 from bidloom.streaming.base import StreamJob
 
 
@@ -26,16 +27,16 @@ class IngestStream(StreamJob):
         return queued(deliveries).writeStream.foreachBatch(self._load)
 
     def _load(self, batch: DataFrame, batch_id: int) -> None:
-        files, rows = read_dated(batch)
         stored = self.history.days().selectExpr(
             *SNAPSHOT_KEY,
             "loaded_at AS arrived_at",
             "source_file AS file_name",
             "source_id AS file_id",
         )
-        rivals = stored.join(files.select(*SNAPSHOT_KEY).distinct(), list(SNAPSHOT_KEY))
-        judged = with_status(files, ("arrived_at", "file_name", "file_id"), rivals)
-        store(judged, rows, self.history, label=f"batch{batch_id}")
+        with read_workbooks(batch, only=DATED) as (files, rows):
+            rivals = stored.join(files.select(*SNAPSHOT_KEY).distinct(), list(SNAPSHOT_KEY))
+            judged = with_status(files, ("arrived_at", "file_name", "file_id"), rivals)
+            store(judged, rows, self.history, label=f"batch{batch_id}")
 
     def manifest(self) -> DataFrame:
         """Each file's status when it was taken. A replayed batch repeats its rows exactly."""

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from bidloom.runtime import build_session
+from tests.builders import write_tables
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,3 +29,18 @@ def spark():
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))

@@ -1,11 +1,52 @@
-"""Every query that SQL can state gives the same rows as that SQL."""
+"""Every query that SQL can state gives the same rows as that SQL, and none needs any rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.compare import QUERIES, SQL, assert_matches_sql
 
 
+def _run_ahead(request, test, check):
+    """Start `check` for every selected case of a test: small queries leave most cores idle."""
+    names = [i.callspec.params["name"] for i in request.session.items if i.function is test]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(check, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+def _comparison(spark, data_dir):
+    return lambda name: assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, SQL[name])
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_dir):
+    yield from _run_ahead(request, test_on_sample_tables, _comparison(spark, sample_dir))
+
+
+@pytest.fixture(scope="module")
+def on_odd(request, spark, odd_dir):
+    yield from _run_ahead(request, test_on_odd_tables, _comparison(spark, odd_dir))
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    def rows(name):
+        return QUERIES[name](spark, empty_dir).collect()
+
+    yield from _run_ahead(request, test_on_empty_tables, rows)
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_on_sample_tables(on_sample, name):
+    assert on_sample[name].result() > 0
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_on_sample_tables(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    assert assert_matches_sql(QUERIES[name](spark, str(data_dir)), data_dir, SQL[name]) > 0
+def test_on_odd_tables(on_odd, name):
+    assert on_odd[name].result() > 0
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(on_empty, name):
+    assert on_empty[name].result() == []
