@@ -48,8 +48,8 @@ def write_bid_sheets(changes: DataFrame, output: str) -> DataFrame:
         "product_targeting_id": "if(entity = 'Keyword', NULL, target_id)",
     } | {name: name for name in changes.columns}
     # Even ranges give most accounts one file, and a very large account several.
-    ranges = changes.repartitionByRange(parallelism(changes.sparkSession), "account_id", "target_id")
-    rows = ranges.selectExpr(
+    n_tasks = parallelism(changes.sparkSession)
+    rows = changes.repartitionByRange(n_tasks, "account_id", "target_id").selectExpr(
         "account_id", *(f"{fields.get(n, 'string(NULL)')} AS {n}" for n in UPLOAD_COLUMNS)
     )
     refusal = "raise_error(concat('Invalid upload row: ', verdict, ' in ', faulty_field))"

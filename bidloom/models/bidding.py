@@ -42,7 +42,7 @@ class BidPolicy:
     # A target's own return counts as much as its campaign's once it has spent this much.
     prior_spend: float = 20.0
     # A campaign's own elasticity counts as much as the usual one with this many observations.
-    usual_elasticity: float = 0.8
+    usual_elasticity: float = 1.0
     prior_observations: int = 200
 
 
@@ -67,8 +67,8 @@ def response_curves(history: DataFrame, policy: BidPolicy) -> DataFrame:
         .select("*", "newest.*")
         .where("lower(state) = 'enabled'")
     )
-    learned = f"""(elasticity * n_observations + {policy.usual_elasticity}
-        * {policy.prior_observations}) / (n_observations + {policy.prior_observations})"""
+    usual, weight = policy.usual_elasticity, policy.prior_observations
+    learned = f"(elasticity * n_observations + {usual} * {weight}) / (n_observations + {weight})"
     campaigns = (
         campaign_days(newest_snapshots(history))
         .where("lower(state) = 'enabled' AND daily_budget > 0")
@@ -77,7 +77,7 @@ def response_curves(history: DataFrame, policy: BidPolicy) -> DataFrame:
             *CAMPAIGN_KEY,
             "report_date",
             "daily_budget",
-            f"least(greatest(coalesce({learned}, {policy.usual_elasticity}), 0.1), 2) AS elasticity",
+            f"least(greatest(coalesce({learned}, {usual}), 0.1), 2) AS elasticity",
         )
     )
     current = checkpoint(
@@ -102,7 +102,8 @@ def _at_scale(curves: DataFrame, policy: BidPolicy) -> DataFrame:
     """Add the bid in whole cents and its expected day at `log_scale`. Idle targets keep theirs."""
     factor = f"least(greatest(exp(log_scale) * roas, {policy.min_factor}), {policy.max_factor})"
     new_bid = f"greatest(rint(old_bid * {factor} * 100) / 100, {MIN_BID})"
-    return curves.withColumn("new_bid", F.expr(f"if(old_spend > 0, {new_bid}, old_bid)")).selectExpr(
+    bids = curves.withColumn("new_bid", F.expr(f"if(old_spend > 0, {new_bid}, old_bid)"))
+    return bids.selectExpr(
         "*",
         "old_spend * power(new_bid / old_bid, 1 + elasticity) AS new_spend",
         "old_spend * roas * power(new_bid / old_bid, elasticity) AS new_sales",

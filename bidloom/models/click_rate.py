@@ -61,11 +61,12 @@ def train(keywords: DataFrame, model_path: str) -> None:
             F.expr("sum(excess) AS total"), F.expr(f"count(*) + {_PRIOR_KEYWORDS} AS n")
         )
     )
+    # The ones keep the factor near 1 while there are too few keywords to fit it.
     factor = (
         lookup(uses, tokens, ["token"])
         .groupBy(*KEYWORD_KEY, "excess")
         .agg(F.expr("sum((total - excess) / (n - 1)) / sqrt(count(*)) AS score"))
-        .selectExpr("greatest(sum(excess * score) / (sum(score * score) + 0.01), 0)")
+        .selectExpr("greatest((sum(excess * score) + 1) / (sum(score * score) + 1), 0)")
         .first()[0]
     )
     constant = keywords.sparkSession.range(1, numPartitions=1).select(

@@ -17,8 +17,15 @@ from bidloom.schema import KEYWORD_KEY
 _BINS_PER_E_FOLD = 200
 
 
-def _log_gamma(x: np.ndarray) -> np.ndarray:
-    return np.fromiter(map(math.lgamma, x.tolist()), float, len(x))
+def _log_rising(start: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """ln Gamma(start + steps) - ln Gamma(start), without cancellation when `start` is huge.
+
+    Stirling's series is accurate from about 8 on, so the first eight factors are taken exactly.
+    """
+    far = start + 8
+    series = (far + steps - 0.5) * np.log1p(steps / far) + steps * (np.log(far) - 1)
+    series += (1 / (far + steps) - 1 / far) / 12
+    return series - sum(np.log1p(steps / (start + factor)) for factor in range(8))
 
 
 def _peak(function: Callable[[float], float], low: float, high: float, width: float) -> float:
@@ -45,12 +52,12 @@ def fit_beta_prior(keywords: DataFrame) -> tuple[float, float]:
     bins = (
         keywords.selectExpr("posexplode(array(orders, clicks - orders, clicks)) AS (term, value)")
         .groupBy("term", F.expr(f"floor(log1p(value) * {_BINS_PER_E_FOLD}) AS bin"))
-        .agg(F.avg("value"), F.count("value"))
+        .agg(F.avg("value"), F.var_pop("value"), F.count("value"))
         .collect()
     )
     if not bins:
         return 1.0, 1.0
-    term, _, value, weight = np.array(sorted(bins)).T
+    term, _, mean, variance, weight = np.array(sorted(bins)).T
     term = term.astype(int)
     n_keywords = weight.sum() / 3
 
@@ -59,19 +66,21 @@ def fit_beta_prior(keywords: DataFrame) -> tuple[float, float]:
         return strength / (1 + math.exp(-log_odds)), strength / (1 + math.exp(log_odds))
 
     def likelihood(alpha: float, beta: float) -> float:
-        shift = np.array([alpha, beta, alpha + beta])
-        rising = _log_gamma(value + shift[term]) - _log_gamma(shift)[term]
+        start = np.array([alpha, beta, alpha + beta])[term]
+        # The variance term corrects, to second order, for the different counts within a bin.
+        rising = _log_rising(start, mean) + variance / (2 * (start + mean))
         return np.where(term == 2, -rising, rising) @ weight / n_keywords
 
     def best_prior(log_strength: float) -> tuple[float, float]:
-        odds = _peak(lambda x: likelihood(*prior(x, log_strength)), -25, 25, width=1e-5)
+        odds = _peak(lambda x: likelihood(*prior(x, log_strength)), -25, 25, width=1e-7)
         return prior(odds, log_strength)
 
     def profile(log_strength: float) -> float:
-        return likelihood(*best_prior(log_strength))
+        # Keywords that all convert alike would drive the strength to infinity for no real gain.
+        return likelihood(*best_prior(log_strength)) - 1e-5 * log_strength
 
     # The likelihood has one peak in the mean, but may have several in the strength.
-    start = max(range(-10, 20, 2), key=profile)
+    start = max(range(-10, 34, 2), key=profile)
     return best_prior(_peak(profile, start - 2, start + 2, width=1e-2))
 
 

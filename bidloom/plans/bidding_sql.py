@@ -100,3 +100,9 @@ SPEND_ANOMALIES = f"""{_SPENT}, usual AS (
 SELECT account_id, campaign_id, report_date, cents / 100 AS day_spend, middle / 100 AS median_spend,
     deviation / 100 AS mad, (cents - middle) / deviation AS score
 FROM spread WHERE deviation > 0 AND abs(cents - middle) > 5 * deviation"""
+
+# The campaigns whose budgets are reallocated; their new budgets have no closed form.
+FUNDED_CAMPAIGNS = f"""{HISTORY}
+SELECT account_id, campaign_id, daily_budget AS old_budget, sales / spend AS roas
+FROM campaign_days SEMI JOIN current_rows USING (account_id, report_date)
+WHERE lower(state) = 'enabled' AND daily_budget > 0 AND spend > 0 AND sales > 0"""

@@ -125,6 +125,6 @@ class History:
         dated = rows.selectExpr(*STORED_COLUMNS).hint("rebalance", "report_date")
         writers = {"rows": dated.write.partitionBy("report_date"), "days": days.write}
         if on_top:
-            replaced = self.days().join(days, list(SNAPSHOT_KEY), "left_semi")
-            writers["replaced"] = replaced.selectExpr(*SNAPSHOT_KEY, "entry AS replaced_entry").write
+            earlier = self.days().selectExpr(*SNAPSHOT_KEY, "entry AS replaced_entry")
+            writers["replaced"] = earlier.join(days, list(SNAPSHOT_KEY), "left_semi").write
         self.journal.append("saved" if on_top else "base", **writers)

@@ -4,6 +4,7 @@ import importlib
 import math
 
 import duckdb
+from pyarrow import parquet
 
 from bidloom.plans import catalogue
 from bidloom.sources.tables import SCHEMAS
@@ -36,6 +37,12 @@ def rows_of(frame, *columns):
     return in_order((frame.selectExpr(*columns) if columns else frame).collect())
 
 
+def in_file_order(folder):
+    """The rows of the Parquet files in a folder, as they lie there."""
+    parts = sorted(folder.glob("**/*.parquet"))
+    return [row for part in parts for row in parquet.ParquetFile(part).read().to_pylist()]
+
+
 def in_order(rows):
     def key(row):
         exact = [(v is not None, v) for v in row if not isinstance(v, (float, dict))]

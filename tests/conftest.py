@@ -44,3 +44,9 @@ def odd_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
+def data_dir(request) -> str:
+    """The sample tables, then the odd ones."""
+    return request.getfixturevalue(request.param)

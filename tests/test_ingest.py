@@ -86,7 +86,8 @@ def test_a_file_replaced_in_place_is_a_new_delivery(spark, tmp_path):
 def test_a_file_that_fails_midway_contributes_no_rows(spark, tmp_path):
     parts = workbook_parts([["Clicks"], *[[1]] * (2 * ROWS_PER_BATCH)])
     cut_off = archive(parts | {"xl/data.xml": parts["xl/data.xml"][:-40]})
-    files = [delivery(1, "20260401.xlsx", cut_off), delivery(2, "20260402.xlsx", campaign_workbook(2))]
+    whole = campaign_workbook(2)
+    files = [delivery(1, "20260401.xlsx", cut_off), delivery(2, "20260402.xlsx", whole)]
     deliveries = frame(spark, "workbook_files", files)
     history = History(spark, tmp_path / "history")
     manifest = ingest_deliveries(deliveries, history)

@@ -118,11 +118,6 @@ def dated_rows(days):
     return [row | {"report_date": date} for (_, date), file in days.items() for row in file.rows]
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture(scope="module")
 def files(data_dir):
     deliveries = parquet.read_table(f"{data_dir}/workbook_files.parquet").to_pylist()
@@ -134,7 +129,8 @@ def report_run(data_dir, files):
     """The (account, date) and file that each report analyses, and the history afterwards."""
     stored = load(files)
     in_order = sorted(files, key=lambda file: (file.arrived_at, file.file_id))
-    fallbacks = {f.account_id: f for f in in_order if f"{f.folder}/{f.file_name}" == "input/report.xlsx"}
+    undated = (f for f in in_order if (f.folder, f.file_name) == ("input", "report.xlsx"))
+    fallbacks = {file.account_id: file for file in undated}
     for account in fallbacks.keys() - {account for account, _ in stored}:
         if fallbacks[account].rows:
             stored[account, reports.RUN_DATE] = fallbacks[account]
@@ -204,7 +200,7 @@ def test_fallback_report_job(spark, data_dir, files, report_run, tmp_path):
     analysed, history = report_run
     snapshots = write_tables(tmp_path / "snapshots", ad_history=dated_rows(analysed))
     _, labelled = run_sql(snapshots, RECOMMENDATIONS)
-    inputs = {account: ("stopped", None, None, None, None) for account in (f.account_id for f in files)}
+    inputs = {file.account_id: ("stopped", None, None, None, None) for file in files}
     for (account, date), file in analysed.items():
         flagged = sum(row[0] == account and row[-1] not in ("NORMAL", "SKIP") for row in labelled)
         mode = "queue" if file.queued else "fallback"
@@ -223,7 +219,8 @@ def test_fallback_report_job(spark, data_dir, files, report_run, tmp_path):
 def test_report_job(spark, data_dir, report_run, tmp_path):
     analysed, history = report_run
     dates = dict(analysed.keys())
-    _, of_snapshots = run_sql(write_tables(tmp_path, ad_history=dated_rows(analysed)), REPORT_BUNDLE)
+    snapshots = write_tables(tmp_path / "snapshots", ad_history=dated_rows(analysed))
+    _, of_snapshots = run_sql(snapshots, REPORT_BUNDLE)
     _, of_history = run_sql(write_tables(tmp_path, ad_history=history), REPORT_BUNDLE)
     tables = [t for t in of_snapshots if t[1] <= 4] + [t for t in of_history if t[1] > 4]
     expected = [(t[0], dates[t[0]], *t[1:4]) for t in tables if t[0] in dates]
