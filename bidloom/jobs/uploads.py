@@ -13,7 +13,7 @@ from bidloom.operators.uploads import (
     requested_changes,
     with_effect,
 )
-from bidloom.runtime import checkpoint, parallelism, run_together
+from bidloom.runtime import checkpoint, run_together, task_count
 from bidloom.schema import ENTITY_KEY, HEADERS, UPLOAD_COLUMNS, ddl
 from bidloom.sources.files import write_table
 from bidloom.sources.journal import Journal
@@ -48,8 +48,7 @@ def write_bid_sheets(changes: DataFrame, output: str) -> DataFrame:
         "product_targeting_id": "if(entity = 'Keyword', NULL, target_id)",
     } | {name: name for name in changes.columns}
     # Even ranges give most accounts one file, and a very large account several.
-    n_tasks = parallelism(changes.sparkSession)
-    rows = changes.repartitionByRange(n_tasks, "account_id", "target_id").selectExpr(
+    rows = changes.repartitionByRange(task_count(changes), "account_id", "target_id").selectExpr(
         "account_id", *(f"{fields.get(n, 'string(NULL)')} AS {n}" for n in UPLOAD_COLUMNS)
     )
     refusal = "raise_error(concat('Invalid upload row: ', verdict, ' in ', faulty_field))"

@@ -4,7 +4,7 @@ import math
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.models.holdout import WEEK, holdout_cutoff
@@ -79,7 +79,11 @@ def score(examples: DataFrame, model_path: str) -> DataFrame:
 
 def quality(scored: DataFrame) -> DataFrame:
     """The area under the ROC curve and the Brier score, from 1,001 probability bins."""
-    lower_bins = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked_pairs = """aggregate(
+        sort_array(collect_list((bin, yes, no))),
+        (0D AS pairs, 0D AS below),
+        (sums, b) -> (sums.pairs + b.yes * (sums.below + b.no / 2) AS pairs,
+                      sums.below + b.no AS below)).pairs"""
     return (
         scored.where("ordered IS NOT NULL")
         .groupBy(F.expr("rint(probability * 1000) AS bin"))
@@ -88,11 +92,10 @@ def quality(scored: DataFrame) -> DataFrame:
             F.expr("count_if(NOT ordered) AS no"),
             F.expr("sum(power(probability - double(ordered), 2)) AS loss"),
         )
-        .withColumn("outranked", F.sum("no").over(lower_bins) - F.col("no") / 2)
         .selectExpr(
             "sum(yes) AS n_ordered",
             "sum(no) AS n_not_ordered",
-            "try_divide(sum(yes * outranked), double(sum(yes)) * sum(no)) AS roc_auc",
+            f"try_divide({ranked_pairs}, double(sum(yes)) * sum(no)) AS roc_auc",
             "sum(loss) / sum(yes + no) AS brier_score",
         )
     )

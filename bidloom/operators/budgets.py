@@ -73,15 +73,14 @@ def _balancing_scale(campaigns: DataFrame, floor: float, cap: float) -> DataFram
     differ by many orders of magnitude.
     """
     corners = campaigns.selectExpr(
-        "account_id",
+        *CAMPAIGN_KEY,
         f"""stack(2,
             {cap} / roas, {cap} * old_budget, -old_budget * roas,
             {floor} / roas, -{floor} * old_budget, old_budget * roas
         ) AS (scale, level_step, slope_step)""",
     )
-    swept = with_running_totals(
-        corners, ["account_id"], [F.desc("scale")], {"level": "level_step", "slope": "slope_step"}
-    )
+    steps = {"level": "level_step", "slope": "slope_step"}
+    swept = with_running_totals(corners, ["account_id"], [F.desc("scale"), "campaign_id"], steps)
     needed = campaigns.groupBy("account_id").agg(F.expr(f"({cap} - 1) * sum(old_budget) AS needed"))
     return (
         lookup(swept, needed, ["account_id"])

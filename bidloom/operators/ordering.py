@@ -35,7 +35,7 @@ def with_running_totals(
     A window over the group would sort all of it in one task. Instead the rows are cut into even,
     ordered slices; each slice is summed alone and shifted by the totals of the group's earlier
     slices. The checkpoint pins the sampled slice borders, so both uses see the same ones.
-    `group` must not be null.
+    `group` must not be null, and `order` should leave no large ties, which cannot be sliced.
     """
     slice_key = [*group, "_slice"]
     sliced = checkpoint(

@@ -62,15 +62,20 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
         return [action.result() for action in running]
 
 
-def parallelism(spark: SparkSession) -> int:
+def task_count(frame: DataFrame, rows_per_task: int = 50) -> int:
     """A partition count for rows that are small but each stand for much work, such as a file.
 
     It has to be explicit, because adaptive execution merges partitions by their bytes alone.
+    Every core gets a task; more, up to the configured number, only if there are rows to fill them.
     """
+    spark = frame.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, configured)
+    if configured <= cores:
+        return cores
+    return max(cores, min(configured, frame.count() // rows_per_task))
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
     """Deal such rows out evenly by a unique key."""
-    return frame.repartition(parallelism(frame.sparkSession), key)
+    return frame.repartition(task_count(frame), key)

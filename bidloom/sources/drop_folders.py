@@ -4,8 +4,8 @@
     <root>/<account id>/input/report.xlsx    the undated fallback
     <root>/<account id>/saved/**/<name>      dated Parquet snapshots from another tool, to migrate
 
-An uploader that numbers its deliveries may put each into a subfolder `delivery=<file id>` of
-`queue` or `input`, so that names can be reused. Other subfolders are ignored.
+An uploader that numbers its deliveries may put each file into a subfolder `delivery=<file id>`, so
+that names can be reused.
 
 Executors list and open the files, through Arrow's file systems. Spark's `binaryFile` source would
 hold every path in one process, and hides empty files and names that begin with `_`, which a
@@ -22,8 +22,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidloom.runtime import spread
-from bidloom.sources.files import ANY_FILE_AGE
+from bidloom.runtime import checkpoint, spread
+from bidloom.sources.files import ANY_FILE_AGE, absolute
 
 # The executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,33 +33,27 @@ INPUT = "input"
 SAVED = "saved"
 FALLBACK_NAME = "report.xlsx"
 
-_LOCATION = rf"/(-?[0-9]+)/({QUEUE}|{INPUT})/(?:delivery=(-?[0-9]+)/)?([^/]+)\z"
-_SAVED_LOCATION = rf"/(-?[0-9]+)/({SAVED})/()(?:.*/)?([^/]+)\z"
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# Account, folder, delivery number and name, in a path below the root.
+_LOCATION = r"(?s)\A/(-?[0-9]+)/(.+?)/(?:delivery=(-?[0-9]+)/)?([^/]+)\z"
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system of a path as Spark writes it, and the path within that system."""
-    scheme, authority, path = re.fullmatch(r"(?s)(?:(\w+):(?://([^/]*))?)?(.*)", uri).groups("")
-    if scheme in ("", "file"):
+    """The Arrow file system of an absolute Hadoop path, and the path within that system."""
+    scheme, authority, path = re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(.*)", uri).groups("")
+    if scheme == "file":
         return fs.LocalFileSystem(), path
     system, base = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
     return system, base.rstrip("/") + path
 
 
-def _list_files(uri: str, descend: bool = True) -> Iterator[tuple[str, int, int]]:
-    system, folder = locate(uri)
-    for item in system.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
-        if item.is_file:
-            yield f"{uri}/{item.base_name}", item.mtime_ns // 1000, item.size
-        elif descend and re.fullmatch("delivery=-?[0-9]+", item.base_name):
-            yield from _list_files(f"{uri}/{item.base_name}", descend=False)
-
-
-def _list_accounts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        accounts = batch["account"].to_pylist()
-        found = [f for a in accounts for name in (QUEUE, INPUT) for f in _list_files(f"{a}/{name}")]
+def _list_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for uri in (uri for batch in batches for uri in batch["folder"].to_pylist()):
+        system, folder = locate(uri)
+        found = [
+            (uri + item.path.removeprefix(folder), item.mtime_ns // 1000, item.size)
+            for item in system.get_file_info(fs.FileSelector(folder, recursive=True))
+            if item.is_file
+        ]
         if found:
             yield pa.record_batch(list(map(pa.array, zip(*found))), ["path", "micros", "length"])
 
@@ -80,10 +74,11 @@ def fetch_contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.record_batch([batch["file"].slice(index, 1), contents], ["file", "content"])
 
 
-def _as_deliveries(files: DataFrame, source: str, location: str = _LOCATION) -> DataFrame:
+def _as_deliveries(files: DataFrame, root: str, source: str) -> DataFrame:
     """Describe files by their paths. One that is replaced in place becomes a new delivery."""
     account, folder, file_id, name = (
-        f"regexp_extract(path, r'{location}', {group})" for group in (1, 2, 3, 4)
+        f"regexp_extract(substr(path, {len(root) + 1}), r'{_LOCATION}', {group})"
+        for group in (1, 2, 3, 4)
     )
     return files.selectExpr(
         f"coalesce(try_cast({file_id} AS bigint), xxhash64(path, micros, length)) AS file_id",
@@ -96,41 +91,28 @@ def _as_deliveries(files: DataFrame, source: str, location: str = _LOCATION) ->
 
 
 def list_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """Every file in the drop folders, with its `path`. It arrived when it was last modified."""
-    root = str(root).rstrip("/")
+    """Every file now in the drop folders, with its `path`. It arrived when it was last modified."""
+    root = absolute(spark, str(root))
     system, folder = locate(root)
-    accounts = [
-        f"{root}/{item.base_name}"
-        for item in system.get_file_info(fs.FileSelector(folder))
-        if not item.is_file
-    ]
-    folders = spark.createDataFrame(pa.table({"account": pa.array(accounts, pa.string())}))
-    files = spread(folders, "account").mapInArrow(
-        _list_accounts, "path string, micros bigint, length bigint"
+    items = system.get_file_info(fs.FileSelector(folder))
+    accounts = pa.array([f"{root}/{i.base_name}" for i in items if not i.is_file], pa.string())
+    files = spread(spark.createDataFrame(pa.table({"folder": accounts})), "folder").mapInArrow(
+        _list_files, "path string, micros bigint, length bigint"
     )
-    return _as_deliveries(files, "path")
+    return checkpoint(_as_deliveries(files, root, "path"))
 
 
 def stream_deliveries(spark: SparkSession, root: str, **options: str) -> DataFrame:
-    """The queued workbooks as a stream, with their `content`.
+    """The workbooks in the queue folders as a stream, with their `content`.
 
     The stream takes every path once, so a correction needs a new name or delivery folder.
     """
+    root = absolute(spark, str(root))
     files = (
         spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE)
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
         .options(recursiveFileLookup="true", pathGlobFilter="*.xlsx", **ANY_FILE_AGE | options)
         .load(f"{root}/*/{QUEUE}")
-    )
-    return _as_deliveries(files.withColumn("micros", F.unix_micros("modificationTime")), "content")
-
-
-def saved_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """The Parquet files at any depth of the `saved` folders, with their `path`."""
-    files = (
-        spark.read.format("binaryFile")
-        .options(recursiveFileLookup="true", pathGlobFilter="*.parquet")
-        .load(f"{root}/*/{SAVED}")
         .withColumn("micros", F.unix_micros("modificationTime"))
     )
-    return _as_deliveries(files, "path", _SAVED_LOCATION)
+    return _as_deliveries(files, root, "content")

@@ -106,6 +106,10 @@ class History:
         """Rewrite the standing rows as one entry. Earlier entries are not read from then on."""
         self._write(self.read(), self.days().drop("entry"), on_top=False)
 
+    def reset(self) -> None:
+        """Start again from an empty history. The old files stay, but are no longer read."""
+        self.journal.append("base")
+
     def _rows(self) -> DataFrame:
         entries = self.journal.entries_since("base")
         rows = self.journal.read("rows", _ROWS, entries)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from bidloom.functions.text import is_amount, is_digits
-from bidloom.operators.joins import lookup
+from bidloom.operators.joins import broadcast_if_small, lookup
 from bidloom.operators.metrics import null_non_finite
 from bidloom.operators.uploads import UPLOAD_KEY, tidy
 from bidloom.runtime import checkpoint
@@ -15,6 +15,7 @@ from bidloom.streaming.base import StreamJob
 BID_TOLERANCE = 0.001
 MAX_DAYS = 7
 
+_KEYWORD = ("account_id", "keyword_id")
 _SIGHTINGS = "account_id bigint, keyword_id string, day date, bid double"
 _REQUESTS = f"upload_id bigint, source_row bigint, {_SIGHTINGS}, confirmed_date date"
 
@@ -26,7 +27,7 @@ def confirm(requests: DataFrame, sightings: DataFrame) -> DataFrame:
     tolerance: if any bid of a band is close enough, one of those two is. So a request meets a few
     rows for each day, however many requests and reported bids its keyword has.
     """
-    keyword_band = ["account_id", "keyword_id", "band"]
+    keyword_band = [*_KEYWORD, "band"]
     band = f"rint(bid / {BID_TOLERANCE})"
     bands = (
         sightings.withColumn("band", F.expr(band))
@@ -61,12 +62,12 @@ class ConfirmationStream(StreamJob):
             .where("entity = 'Keyword' AND operation = 'update'")
             .where(is_digits("keyword_id") & is_amount("bid"))
             .withColumns({"day": F.to_date("submitted_at"), "bid": F.expr("double(bid)")})
-            .select(*UPLOAD_KEY, "account_id", "keyword_id", "day", "bid")
+            .select(*UPLOAD_KEY, *_KEYWORD, "day", "bid")
         )
         sightings = (
             null_non_finite(history.where("entity = 'Keyword' AND keyword_id IS NOT NULL"))
             .where("bid IS NOT NULL")
-            .selectExpr("account_id", "keyword_id", "report_date AS day", "bid")
+            .selectExpr(*_KEYWORD, "report_date AS day", "bid")
         )
         both = requests.unionByName(sightings, allowMissingColumns=True)
         return both.writeStream.foreachBatch(self._match)
@@ -88,15 +89,15 @@ class ConfirmationStream(StreamJob):
             .where("confirmed_date IS NOT NULL AND (confirmed_date < known_date) IS NOT FALSE")
             .drop("known_date")
         )
-        added = confirm(new_requests, self.reports.read("bids", _SIGHTINGS))
-        self.requests.upsert(improved.unionByName(added))
+        asked = broadcast_if_small(new_requests.select(*_KEYWORD).distinct())
+        sightings = lookup(self.reports.read("bids", _SIGHTINGS), asked, _KEYWORD, "left_semi")
+        self.requests.upsert(improved.unionByName(confirm(new_requests, sightings)))
 
     def read(self) -> DataFrame:
         """One row for every request, confirmed or not."""
         return self.requests.read().selectExpr(
             *UPLOAD_KEY,
-            "account_id",
-            "keyword_id",
+            *_KEYWORD,
             "bid AS requested_bid",
             "confirmed_date",
             "datediff(confirmed_date, day) AS days_to_confirm",

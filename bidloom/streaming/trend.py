@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from bidloom.operators.joins import broadcast_if_small, lookup
 from bidloom.operators.metrics import null_non_finite
 from bidloom.operators.sheets import conform_sheets, standing_sheets
 from bidloom.operators.trend import TREND_METRICS, campaign_totals
@@ -44,7 +45,8 @@ class TrendStream(StreamJob):
         return sheet_files.writeStream.foreachBatch(self._replace_days)
 
     def _replace_days(self, batch: DataFrame, _batch_id: int) -> None:
-        rows = self.sheet_rows()
+        arrived = broadcast_if_small(batch.select("sheet_id"))
+        rows = lookup(self.sheet_rows(), arrived, ["sheet_id"], "left_semi")
         exports = conform_sheets(standing_sheets(batch, rows), rows)
         stored = self.table.read().selectExpr(*SNAPSHOT_KEY, "(loaded_at, sheet_id) AS standing")
         self.table.upsert(

@@ -34,7 +34,11 @@ def test_the_latest_state_of_two_saved_days_is_the_second(spark, store):
     assert latest == [("C1", 2, 15), ("C2", 2, 25), ("C3", 2, 30), ("C4", 2, 5)]
 
 
-def test_an_empty_history_is_typed(store):
+@pytest.mark.parametrize("was_used", [False, True])
+def test_a_new_or_reset_history_is_empty_and_typed(spark, store, was_used):
+    if was_used:
+        store.save(history(spark, [campaign()]))
+        store.reset()
     trend = daily_trend(store.read())
     assert trend.collect() == []
     assert ("total_clicks", "bigint") in trend.dtypes
