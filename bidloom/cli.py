@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidloom.jobs import ingest as imports
+from bidloom.jobs.ingest import ingest_folders, migrate_snapshots
+from bidloom.jobs.nightly import NightlyImport
 from bidloom.jobs.report import report_deliveries
 from bidloom.plans import catalogue
 from bidloom.runtime import build_session
@@ -32,17 +33,18 @@ def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         History(spark, args.history),
         ReportFolder(spark, args.output, args.format, args.folder_per_account),
         args.run_date,
+        consume=args.consume,
     )
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load every dated workbook of the drop folders into the history."""
-    return imports.ingest_folders(spark, args.drop, args.history)
+    return ingest_folders(spark, args.drop, args.history)
 
 
 def nightly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the workbooks that earlier runs have not consumed, in the order of their arrival."""
-    job = imports.NightlyImport(History(spark, args.history))
+    job = NightlyImport(History(spark, args.history))
     job.catch_up(list_deliveries(spark, args.drop))
     return job.runs()
 
@@ -56,7 +58,7 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def migrate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the daily Parquet snapshots that another tool saved."""
-    return imports.migrate_snapshots(spark, args.drop, args.history)
+    return migrate_snapshots(spark, args.drop, args.history)
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -95,6 +97,9 @@ def build_parser() -> argparse.ArgumentParser:
         default=datetime.date.today(),
         help="date under which a fallback workbook is stored (default: today)",
     )
+    options.add_argument(
+        "--consume", action="store_true", help="use each queued file for one finished report only"
+    )
     options.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
     options.add_argument("--folder-per-account", action="store_true")
     for run in (ingest, nightly, migrate):

@@ -18,6 +18,7 @@ from bidloom.functions.rules import (
 )
 from bidloom.functions.text import one_of
 from bidloom.jobs.ingest import DATED, newest_loaded, queued, store, with_status
+from bidloom.jobs.nightly import NightlyImport
 from bidloom.operators import advice, worklists
 from bidloom.operators.classes import class_summary
 from bidloom.operators.joins import broadcast_if_small, lookup
@@ -60,7 +61,7 @@ def report_tables(
         return lambda: build(labelled).sortWithinPartitions(*ROW_KEY)
 
     def ranked(build: Callable[[DataFrame], DataFrame], rows: DataFrame) -> Callable[[], DataFrame]:
-        return lambda: build(rows).orderBy("account_id", "position")
+        return lambda: checkpoint(build(rows)).orderBy("account_id", "position")
 
     builders = {
         "recommendations": in_sheet_order(lambda rows: rows),
@@ -72,7 +73,7 @@ def report_tables(
         "strong_keywords": ranked(worklists.strong_keywords, detail),
         "weak_keywords": ranked(worklists.weak_keywords, detail),
         "daily_trend": lambda: trend.orderBy(*SNAPSHOT_KEY),
-        "class_summary": lambda: class_summary(classed).sortWithinPartitions("account_id"),
+        "class_summary": lambda: checkpoint(class_summary(classed)).orderBy("account_id", "level"),
     }
     return dict(zip(builders, run_together(spark, builders.values())))
 
@@ -93,8 +94,9 @@ def report_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Inputs:
-    """What one run analyses: a manifest row for each account, its snapshot and its history."""
+    """A run's manifest, and for each account the file to analyse, its snapshot and its history."""
 
+    manifest: DataFrame
     files: DataFrame
     snapshots: DataFrame
     history: DataFrame
@@ -118,6 +120,7 @@ def load_inputs(deliveries: DataFrame, history: History, run_date: datetime.date
     chosen = checkpoint(newest_loaded(manifest))
     accounts = broadcast_if_small(chosen.select("account_id"))
     return Inputs(
+        manifest=manifest,
         files=chosen,
         snapshots=history.snapshots(chosen),
         history=lookup(history.read(), accounts, ["account_id"], "left_semi"),
@@ -159,11 +162,22 @@ def report_deliveries(
     run_date: datetime.date,
     advice_limits: AdviceThresholds = DEFAULT_ADVICE,
     class_limits: ClassThresholds = DEFAULT_CLASSES,
+    consume: bool = False,
 ) -> DataFrame:
-    """Run the whole job; return each account's written tables, with the date analysed."""
+    """Run the whole job; return each account's written tables, with the date analysed.
+
+    With `consume`, a queued file serves one finished report only, as if it were then taken out of
+    the queue. That keeps a daily run from reading every workbook ever delivered.
+    """
+    ledger = NightlyImport(history)
+    if consume:
+        deliveries = ledger.unconsumed(deliveries)
     inputs = load_inputs(deliveries, history, run_date)
     tables = report_tables(inputs.snapshots, inputs.history, advice_limits, class_limits)
-    return inputs.files.select(*SNAPSHOT_KEY).join(output.export(tables), "account_id")
+    contents = output.export(tables)
+    if consume:
+        ledger.record(inputs.manifest.where(f"folder = '{QUEUE}'"), run_date)
+    return inputs.files.select(*SNAPSHOT_KEY).join(contents, "account_id")
 
 
 def report_folders(

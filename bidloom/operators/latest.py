@@ -43,7 +43,9 @@ def campaign_rows(history: DataFrame) -> DataFrame:
 
 def newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The whole newest row of every key."""
-    return first_per_key(rows, keys, [F.desc("report_date"), F.desc("source_row")])
+    # A leading hash changes no group, but lets the sort tell keys apart without comparing text.
+    hashed = [F.xxhash64(*keys), *keys]
+    return first_per_key(rows, hashed, [F.desc("report_date"), F.desc("source_row")])
 
 
 def once_per_day(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from bidloom.runtime import checkpoint
 
-Order = Sequence[Column | str]
+Columns = Sequence[Column | str]
 
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Order, size: int, position: str = "position"
+    rows: DataFrame, keys: Columns, order: Columns, size: int, position: str = "position"
 ) -> DataFrame:
     """The first `size` rows of every key, numbered from 1 in the column `position`.
 
@@ -22,13 +22,13 @@ def top_per_key(
     return rows.withColumn(position, number).where(f"{position} <= {size:d}")
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
     """The whole first row of every key. Null keys form groups like any other value."""
     return top_per_key(rows, keys, order, 1, position="_first").drop("_first")
 
 
 def with_running_totals(
-    rows: DataFrame, group: Sequence[str], order: Order, amounts: Mapping[str, str]
+    rows: DataFrame, group: Sequence[str], order: Columns, amounts: Mapping[str, str]
 ) -> DataFrame:
     """Add, for each name in `amounts`, the running sum of its expression within the group.
 
@@ -56,6 +56,6 @@ def with_running_totals(
     )
 
 
-def with_position(rows: DataFrame, order: Order) -> DataFrame:
+def with_position(rows: DataFrame, order: Columns) -> DataFrame:
     """Number each account's rows from 1 in the column `position`."""
     return with_running_totals(rows, ["account_id"], order, {"position": "1"})

@@ -21,15 +21,15 @@ BAND_WIDTH = 6
 
 def _subset_signatures(phrases: DataFrame, threshold: float) -> DataFrame:
     """Sign each subset with how many words it leaves out here and may leave out in a partner."""
-    subsets = """concat(
+    subsets = f"""concat(
         array((0 AS left_out, whole AS subset)),
-        transform(hashes, h -> (1 AS left_out, whole ^ h AS subset)),
-        flatten(transform(hashes, (h, i) ->
-            transform(slice(hashes, 1, i), g -> (2 AS left_out, whole ^ h ^ g AS subset)))))"""
+        if((n_words - 1) / n_words < {threshold}, array(),
+            transform(hashes, h -> (1 AS left_out, whole ^ h AS subset))),
+        if((n_words - 2) / n_words < {threshold}, array(), flatten(transform(hashes, (h, i) ->
+            transform(slice(hashes, 1, i), g -> (2 AS left_out, whole ^ h ^ g AS subset))))))"""
     return (
         phrases.withColumn("whole", F.expr("aggregate(hashes, 0L, (so_far, h) -> so_far ^ h)"))
         .selectExpr("account_id", "phrase", "n_words", f"inline({subsets})")
-        .where(f"(n_words - left_out) / n_words >= {threshold}")
         .withColumn("theirs", F.expr(f"explode(sequence(0, {MAX_LEFT_OUT}))"))
         .where(f"(n_words - left_out) / (n_words + theirs) >= {threshold}")
         .selectExpr(

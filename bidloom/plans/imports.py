@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.jobs import ingest, screening
+from bidloom.jobs.nightly import NightlyImport
 from bidloom.runtime import work_folder
 from bidloom.schema import EXPORT_COLUMNS
 from bidloom.sources.history import History
@@ -41,6 +42,6 @@ def scheduled_ingest_runs(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Import night after night into the history at `output`; one row for each account and run."""
-    nightly = ingest.NightlyImport(History(spark, output or work_folder(spark, "history")))
+    nightly = NightlyImport(History(spark, output or work_folder(spark, "history")))
     nightly.catch_up(workbook_files(spark, data_dir))
     return nightly.runs()

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.runtime import checkpoint, spread
-from bidloom.sources.files import ANY_FILE_AGE, absolute
+from bidloom.sources.files import BATCH_BYTES, absolute, file_stream
 
 # The executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -58,20 +58,11 @@ def _list_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(list(map(pa.array, zip(*found))), ["path", "micros", "length"])
 
 
-def fetch_contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn (`file`, `path`) into (`file`, `content`), holding one file at a time.
-
-    A storage error fails the task, to be retried: it says nothing about the file.
-    """
-    for batch in batches:
-        for index, uri in enumerate(batch["path"].to_pylist()):
-            content = None
-            if uri is not None:
-                system, path = locate(uri)
-                with system.open_input_file(path) as file:
-                    content = file.read()
-            contents = pa.array([content], pa.large_binary())
-            yield pa.record_batch([batch["file"].slice(index, 1), contents], ["file", "content"])
+def read_file(uri: str) -> bytes:
+    """The content of a listed file."""
+    system, path = locate(uri)
+    with system.open_input_file(path) as file:
+        return file.read()
 
 
 def _as_deliveries(files: DataFrame, root: str, source: str) -> DataFrame:
@@ -102,16 +93,17 @@ def list_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return checkpoint(_as_deliveries(files, root, "path"))
 
 
-def stream_deliveries(spark: SparkSession, root: str, **options: str) -> DataFrame:
+def stream_deliveries(spark: SparkSession, root: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The workbooks in the queue folders as a stream, with their `content`.
 
     The stream takes every path once, so a correction needs a new name or delivery folder.
     """
     root = absolute(spark, str(root))
     files = (
-        spark.readStream.format("binaryFile")
+        file_stream(spark, batch_bytes)
+        .format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup="true", pathGlobFilter="*.xlsx", **ANY_FILE_AGE | options)
+        .options(recursiveFileLookup="true", pathGlobFilter="*.xlsx")
         .load(f"{root}/*/{QUEUE}")
         .withColumn("micros", F.unix_micros("modificationTime"))
     )

@@ -4,11 +4,12 @@ from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from bidloom.runtime import work_folder
 
-# By default a file stream skips a new file that is a week older than the newest one.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+# The most that one batch of a stream reads, and so the most that a restart has to repeat.
+BATCH_BYTES = 256 * 1024**3
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -62,6 +63,11 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         system.delete(location, True)
 
 
+def file_stream(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    """A reader of arriving files. Spark's default would skip one a week older than the newest."""
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
+
+
 def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet dataset and return it as read back. An existing path is an error."""
     table.write.parquet(path, partitionBy=list(partition_by) or None)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidloom.operators.conform import complete_columns
+from bidloom.operators.conform import complete_columns, fold_unknown_columns
 from bidloom.operators.joins import broadcast_if_small, lookup
 from bidloom.operators.sheets import history_rows
 from bidloom.runtime import checkpoint
@@ -87,7 +87,7 @@ class History:
 
     def save(self, rows: DataFrame) -> None:
         """Store conformed rows, replacing every (account, date) that occurs among them."""
-        rows = complete_columns(rows, STORED_COLUMNS)
+        rows = complete_columns(fold_unknown_columns(rows), STORED_COLUMNS)
         self._write(rows, _days_of(rows), on_top=self.exists())
 
     def save_sheets(self, files: DataFrame, rows: DataFrame) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.schema import EXPORT_COLUMNS, ROW_KEY, UPLOAD_COLUMNS, ddl
-from bidloom.sources.files import ANY_FILE_AGE, is_folder
+from bidloom.sources.files import BATCH_BYTES, file_stream, is_folder
 from bidloom.sources.history import History
 
 SCHEMAS = {
@@ -28,16 +28,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """One input table as a stream of its files.
-
-    `options` go to the file source; `maxBytesPerTrigger` bounds the size of a batch.
-    """
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """One input table as a stream of its files."""
     path = table_path(data_dir, name)
     if not is_folder(spark, path):
         # The file source takes a single file only in the form of a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE | options).parquet(path)
+    return file_stream(spark, batch_bytes).schema(SCHEMAS[name]).parquet(path)
 
 
 def ad_history(spark: SparkSession, data_dir: str) -> DataFrame:

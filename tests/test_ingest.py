@@ -9,17 +9,17 @@ from pyarrow import parquet
 
 from bidloom.jobs.ingest import (
     MANIFEST,
-    NightlyImport,
     ingest_deliveries,
     ingest_folders,
     manifests,
     migrate_snapshots,
     newest_loaded,
 )
+from bidloom.jobs.nightly import NightlyImport
 from bidloom.jobs.screening import scan_workbooks
 from bidloom.sources.drop_folders import list_deliveries
 from bidloom.sources.history import History
-from bidloom.sources.xlsx import ROWS_PER_BATCH
+from bidloom.sources.xlsx import BATCH_ROWS
 from tests.builders import (
     archive,
     campaign_workbook,
@@ -84,7 +84,7 @@ def test_a_file_replaced_in_place_is_a_new_delivery(spark, tmp_path):
 
 
 def test_a_file_that_fails_midway_contributes_no_rows(spark, tmp_path):
-    parts = workbook_parts([["Clicks"], *[[1]] * (2 * ROWS_PER_BATCH)])
+    parts = workbook_parts([["Clicks"], *[[1]] * (2 * BATCH_ROWS)])
     cut_off = archive(parts | {"xl/data.xml": parts["xl/data.xml"][:-40]})
     whole = campaign_workbook(2)
     files = [delivery(1, "20260401.xlsx", cut_off), delivery(2, "20260402.xlsx", whole)]

@@ -98,6 +98,15 @@ def test_the_report_command_is_repeatable_and_its_history_can_be_queried(spark,
     assert rows_of(trend, "day(report_date)", "total_clicks") == [(1, 5), (2, 36), (9, 7)]
 
 
+def test_a_consumed_queue_leaves_the_next_report_to_the_fallback(spark, tmp_path, command):
+    files = {"queue/20260401.xlsx": campaign_workbook(5), "input/report.xlsx": campaign_workbook(7)}
+    drop_files(tmp_path / "drop/1", files)
+    for clicks in (5, 7):
+        command("report --drop @/drop --history @/history --output @/out --consume")
+        labelled = ReportFolder(spark, tmp_path / "out").table("recommendations")
+        assert rows_of(labelled, "clicks") == [(clicks,)]
+
+
 @pytest.mark.parametrize("name", ["watch", "nightly"])
 def test_recurring_imports_take_late_files_and_corrections_once(spark, tmp_path, command, name):
     history = History(spark, tmp_path / "history")
