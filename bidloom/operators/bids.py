@@ -107,7 +107,7 @@ def bid_changes(
             "target_id",
             "direction",
             "old_bid",
-            f"format_string('%.2f', {new_cents} / 100) AS bid",
+            f"format_string('%.2f', least({new_cents}, 1e308) / 100) AS bid",
         )
     )
 

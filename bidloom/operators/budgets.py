@@ -75,8 +75,8 @@ def _balancing_scale(campaigns: DataFrame, floor: float, cap: float) -> DataFram
     corners = campaigns.selectExpr(
         *CAMPAIGN_KEY,
         f"""stack(2,
-            {cap} / roas, {cap} * old_budget, -old_budget * roas,
-            {floor} / roas, -{floor} * old_budget, old_budget * roas
+            {cap} / merit, {cap} * old_budget, -old_budget * merit,
+            {floor} / merit, -{floor} * old_budget, old_budget * merit
         ) AS (scale, level_step, slope_step)""",
     )
     steps = {"level": "level_step", "slope": "slope_step"}
@@ -110,8 +110,10 @@ def budget_reallocation(history: DataFrame, floor: float = 0.5, cap: float = 2.0
         campaign_days(newest_snapshots(history))
         .where("lower(state) = 'enabled' AND daily_budget > 0 AND spend > 0 AND sales > 0")
         .selectExpr(*CAMPAIGN_KEY, "daily_budget AS old_budget", "sales / spend AS roas")
+        # An absurd return must neither vanish nor overflow in the sums.
+        .withColumn("merit", F.expr("least(greatest(roas, 1e-100), 1e100)"))
     )
     return lookup(campaigns, _balancing_scale(campaigns, floor, cap), ["account_id"]).selectExpr(
-        *campaigns.columns,
-        f"old_budget * least(greatest(scale * roas, {floor}), {cap}) AS new_budget",
+        *campaigns.drop("merit").columns,
+        f"old_budget * least(greatest(scale * merit, {floor}), {cap}) AS new_budget",
     )

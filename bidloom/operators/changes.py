@@ -15,7 +15,7 @@ from bidloom.operators.latest import (
     timeline,
 )
 from bidloom.operators.metrics import from_cents, null_non_finite, to_cents
-from bidloom.operators.trend import campaign_totals
+from bidloom.operators.trend import as_of, campaign_totals
 from bidloom.schema import ENTITY_KEY, KEYWORD_KEY, METRICS, MONEY, SNAPSHOT_KEY
 
 # The entities that the entity key tells apart, and the columns that an advertiser sets on them.
@@ -163,6 +163,31 @@ def recommendation_streaks(
     )
 
 
+def advice_follow_through(
+    history: DataFrame, days: int = 7, limits: AdviceThresholds = DEFAULT_ADVICE
+) -> DataFrame:
+    """Whether bids moved as advised within `days`, and how often the advice then still stood.
+
+    A case is a day on which a target newly became a superstar or too costly. It counts if the
+    target has a bid of its own on that day and exactly `days` later.
+    """
+    response = """
+        CASE WHEN later.bid = bid THEN 'ignored'
+             WHEN (later.bid > bid) = (recommendation = 'SUPERSTAR') THEN 'followed'
+             ELSE 'opposed' END AS response"""
+    return (
+        _labelled_days(history, limits)
+        .withColumn("later", as_of(ENTITY_KEY, ("report_date", "bid", "recommendation"), days))
+        .where("recommendation IN ('SUPERSTAR', 'HIGH_ACOS') AND recommendation != previous_label")
+        .where(f"later.report_date = report_date + {days} AND later.bid + bid IS NOT NULL")
+        .groupBy("account_id", "recommendation", F.expr(response))
+        .agg(
+            F.expr("count(*) AS n_cases"),
+            F.expr("count_if(later.recommendation = recommendation) AS n_same_advice"),
+        )
+    )
+
+
 def _entity_figures(rows: DataFrame, *snapshot: str) -> DataFrame:
     """Each entity's last metrics in a snapshot, and what its rows add to the campaign totals."""
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bidloom.runtime import checkpoint
 
-BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_BYTES = 64 * 1024**2
 
 _FIXED_WIDTH = {"boolean", "int", "bigint", "double", "date", "timestamp_ntz"}
 
@@ -48,4 +48,4 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Da
     ]
     table = checkpoint(table)
     size = table.selectExpr(f"coalesce(sum(8L + {' + '.join(widths)}), 0)").first()[0]
-    return F.broadcast(table) if size <= max_bytes else table
+    return F.broadcast(table) if size <= max_bytes else table.hint("merge")

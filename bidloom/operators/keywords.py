@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.functions.numbers import ratio
-from bidloom.functions.text import phrase, words
+from bidloom.functions.rules import DEFAULT_ADVICE
+from bidloom.functions.text import one_of, phrase, words
 from bidloom.operators.components import with_component
 from bidloom.operators.joins import lookup
 from bidloom.operators.latest import latest_keyword_state, newest, newest_snapshots
 from bidloom.operators.metrics import from_cents, null_non_finite, to_cents, totals
 from bidloom.operators.similarity import similar_phrases
 from bidloom.runtime import checkpoint
-from bidloom.schema import CAMPAIGN_KEY, METRICS, MONEY
+from bidloom.schema import CAMPAIGN_KEY, MATCH_TYPES, METRICS, MONEY
 
 
 def _word_runs(length: str) -> Column:
@@ -45,16 +46,43 @@ def keyword_ngram_performance(history: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_keywords(history: DataFrame) -> DataFrame:
-    """Phrases on which an account currently bids against itself from several ad groups."""
+def _current_keywords(history: DataFrame) -> DataFrame:
+    """The keywords with words in each account's newest snapshot, each once, with their `phrase`."""
     keywords = newest_snapshots(history).where(
         "entity = 'Keyword' AND ad_group_id IS NOT NULL AND keyword_id IS NOT NULL"
     )
-    most_orders = "struct(-cast(coalesce(orders, 0) AS decimal(19, 0)) AS rank, keyword_id)"
     return (
         null_non_finite(newest(keywords, ["account_id", "keyword_id"]))
         .withColumns({"phrase": phrase("keyword_text"), "match_type": F.lower("match_type")})
         .where("phrase != ''")
+    )
+
+
+def exact_match_candidates(
+    history: DataFrame, min_orders: int = 3, max_acos: float = DEFAULT_ADVICE.star_acos
+) -> DataFrame:
+    """Phrases that sell cheaply as broad or phrase keywords, but have no exact keyword yet."""
+    return (
+        to_cents(_current_keywords(history), *MONEY)
+        .where(one_of("match_type", MATCH_TYPES))
+        .groupBy("account_id", "phrase")
+        .agg(
+            F.expr("bool_or(match_type = 'exact') AS has_exact"),
+            F.expr("count(*) AS n_keywords"),
+            *totals(*METRICS),
+        )
+        .withColumn("acos", ratio("spend", "sales"))
+        .where(f"NOT has_exact AND orders >= {min_orders} AND acos < {max_acos}")
+        .drop("has_exact")
+        .transform(from_cents, *MONEY)
+    )
+
+
+def duplicate_keywords(history: DataFrame) -> DataFrame:
+    """Phrases on which an account currently bids against itself from several ad groups."""
+    most_orders = "struct(-cast(coalesce(orders, 0) AS decimal(19, 0)) AS rank, keyword_id)"
+    return (
+        _current_keywords(history)
         .groupBy("account_id", "phrase", "match_type")
         .agg(
             F.expr("count(*) AS n_keywords"),

@@ -9,7 +9,7 @@ from bidloom.functions.dates import week_start
 from bidloom.functions.numbers import ratio, total
 from bidloom.operators.latest import campaign_days, keyword_rows, over_days, timeline
 from bidloom.operators.metrics import from_cents, null_non_finite, to_cents, totals
-from bidloom.schema import CAMPAIGN_KEY, KEYWORD_KEY, MONEY, SNAPSHOT_KEY
+from bidloom.schema import CAMPAIGN_KEY, KEYWORD_KEY, METRICS, MONEY, SNAPSHOT_KEY
 
 TREND_METRICS = ("spend", "sales", "clicks", "orders")
 
@@ -119,3 +119,34 @@ def keyword_cohorts(history: DataFrame) -> DataFrame:
             F.expr("median(wait) AS median_wait"),
         )
     )
+
+
+def monthly_performance(history: DataFrame) -> DataFrame:
+    """What each campaign gained in each calendar month, worked out from its running totals.
+
+    Every value is compared with the last one known before it. A total that is lower in a new year
+    has started again and counts in full; any other fall is a correction and is taken off.
+    """
+    known = {
+        f"{n}_before": over_days(
+            f"last(nvl2({n}, (year(report_date) AS year, {n} AS total), NULL), true)",
+            CAMPAIGN_KEY,
+            None,
+            -1,
+        )
+        for n in METRICS
+    }
+    gains = {
+        n: F.expr(f"""if({n} < {n}_before.total AND year(report_date) > {n}_before.year,
+            {n}, try_subtract({n}, {n}_before.total))""")
+        for n in METRICS
+    }
+    return (
+        to_cents(campaign_days(history), *MONEY)
+        .withColumns(known)
+        .withColumns(gains)
+        .groupBy(*CAMPAIGN_KEY, F.expr("trunc(report_date, 'month') AS month"))
+        .agg(F.expr("count(*) AS n_reports"), *totals(*METRICS))
+        .withColumn("acos", ratio("spend", "sales"))
+        .transform(from_cents, *MONEY)
+    )

@@ -42,6 +42,11 @@ def recommendation_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.recommendation_streaks(ad_history(spark, data_dir))
 
 
+def advice_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether bids moved as advised within a week, and how often the advice then still stood."""
+    return changes.advice_follow_through(ad_history(spark, data_dir))
+
+
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entities and totals that each corrected sheet would change in its stored day."""
     files, rows = sheets(spark, data_dir)
@@ -55,6 +60,11 @@ def campaign_rolling_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend.campaign_rolling_week(ad_history(spark, data_dir))
 
 
+def monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each campaign gained in each calendar month, even where its totals start again."""
+    return trend.monthly_performance(ad_history(spark, data_dir))
+
+
 def keyword_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keywords by the week they first appeared, and how soon they brought a first order."""
     return trend.keyword_cohorts(ad_history(spark, data_dir))

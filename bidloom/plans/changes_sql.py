@@ -7,6 +7,7 @@ from bidloom.plans.common_sql import (
     HISTORY,
     KEYWORD,
     LABELLED,
+    SUMS,
     exact,
     newest,
     over,
@@ -25,6 +26,13 @@ _TARGET_DAYS = f"""{LABELLED}, target_days AS (
 _FIGURES = f"""[impressions::VARCHAR, clicks::VARCHAR, orders::VARCHAR,
     {exact("spend")}::VARCHAR, {exact("sales")}::VARCHAR]::VARCHAR"""
 
+
+def _gain(value: str) -> str:
+    before = f"lag({value} IGNORE NULLS) OVER w"
+    year_before = f"lag(if({value} IS NULL, NULL, year(report_date)) IGNORE NULLS) OVER w"
+    return f"{value} - if({value} < {before} AND year(report_date) > {year_before}, 0, {before})"
+
+
 DAILY_INCREMENTS = f"""{HISTORY}
 SELECT {KEYWORD}, report_date, lag(report_date) OVER w AS previous_date,
     impressions - lag(impressions) OVER w AS new_impressions,
@@ -104,6 +112,19 @@ SELECT {ENTITY}, recommendation, min(report_date) AS since_date, max(report_date
         - {exact("first(spend ORDER BY report_date)")})::DOUBLE AS spend_since
 FROM streaks WHERE recommendation != 'NORMAL' GROUP BY {ENTITY}, recommendation"""
 
+ADVICE_FOLLOW_THROUGH = f"""{_TARGET_DAYS}, cases AS (
+    SELECT *, CASE recommendation WHEN 'SUPERSTAR' THEN 1 WHEN 'HIGH_ACOS' THEN -1 END AS advised
+    FROM target_days
+    QUALIFY recommendation != lag(recommendation) OVER (PARTITION BY {ENTITY} ORDER BY report_date)
+)
+SELECT c.account_id, c.recommendation,
+    CASE sign(later.bid - c.bid) WHEN 0 THEN 'ignored' WHEN advised THEN 'followed'
+         ELSE 'opposed' END AS response,
+    count(*) AS n_cases, count(*) FILTER (later.recommendation = c.recommendation) AS n_same_advice
+FROM cases c JOIN target_days later
+    ON {same(ENTITY, "c", "later")} AND later.report_date = c.report_date + 7
+WHERE advised IS NOT NULL AND c.bid IS NOT NULL AND later.bid IS NOT NULL GROUP BY 1, 2, 3"""
+
 RESTATEMENT_IMPACT = f"""{SHEETS}, restating AS (
     SELECT * FROM conformed SEMI JOIN history USING (account_id, report_date)
 ), sides AS (
@@ -142,6 +163,18 @@ ASOF LEFT JOIN running w ON w.account_id = d.account_id AND w.campaign_id = d.ca
 ASOF LEFT JOIN running p ON p.account_id = d.account_id AND p.campaign_id = d.campaign_id
     AND d.report_date - 14 >= p.report_date"""
 
+MONTHLY_PERFORMANCE = f"""{HISTORY}, gains AS (
+    SELECT account_id, campaign_id, report_date, {_gain("impressions")} AS impressions,
+        {_gain("clicks")} AS clicks, {_gain("orders")} AS orders,
+        {_gain(exact("spend"))} AS spend, {_gain(exact("sales"))} AS sales
+    FROM campaign_days WINDOW w AS (PARTITION BY account_id, campaign_id ORDER BY report_date)
+), summed AS (
+    SELECT account_id, campaign_id, date_trunc('month', report_date)::DATE AS month,
+        count(*) AS n_reports, {SUMS}
+    FROM gains GROUP BY 1, 2, 3
+)
+SELECT *, {over("spend", "sales")} AS acos FROM summed"""
+
 KEYWORD_COHORTS = f"""{HISTORY}, waits AS (
     SELECT account_id, date_trunc('week', min(report_date))::DATE AS cohort_week,
         min(report_date) FILTER (orders > 0) - min(report_date) AS wait

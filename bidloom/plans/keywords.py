@@ -16,6 +16,11 @@ def duplicate_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.duplicate_keywords(ad_history(spark, data_dir))
 
 
+def exact_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases that sell cheaply as broad or phrase keywords, but have no exact keyword yet."""
+    return keywords.exact_match_candidates(ad_history(spark, data_dir))
+
+
 def negative_keyword_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keywords that a negative keyword of their own ad group blocks."""
     return keywords.negative_keyword_conflicts(ad_history(spark, data_dir))

@@ -13,11 +13,20 @@ KEYWORD_NGRAM_PERFORMANCE = f"""{HISTORY}, terms AS (
 )
 SELECT *, {over("spend", "sales")} AS acos FROM summed"""
 
-DUPLICATE_KEYWORDS = f"""{HISTORY}, bids AS (
+_CURRENT = f"""{HISTORY}, bids AS (
     SELECT * REPLACE (lower(match_type) AS match_type), {PHRASE} AS phrase FROM current_rows
     WHERE entity = 'Keyword' AND ad_group_id IS NOT NULL AND keyword_id IS NOT NULL
     {newest("account_id, keyword_id")}
+)"""
+
+EXACT_MATCH_CANDIDATES = f"""{_CURRENT}, summed AS (
+    SELECT account_id, phrase, count(*) AS n_keywords, {SUMS}
+    FROM bids ANTI JOIN (FROM bids WHERE match_type = 'exact') USING (account_id, phrase)
+    WHERE phrase != '' AND match_type IN ('broad', 'phrase') GROUP BY 1, 2
 )
+SELECT *, {over("spend", "sales")} AS acos FROM summed WHERE orders >= 3 AND acos < 0.30"""
+
+DUPLICATE_KEYWORDS = f"""{_CURRENT}
 SELECT account_id, phrase, match_type, count(*) AS n_keywords,
     count(DISTINCT ad_group_id) AS n_ad_groups, count(DISTINCT campaign_id) AS n_campaigns,
     coalesce(sum(spend), 0) AS spend,

@@ -60,10 +60,11 @@ class History:
     def snapshots(self, days: DataFrame) -> DataFrame:
         """The rows of the given (account, date) pairs, from just the folders that hold them."""
         key = [*SNAPSHOT_KEY, "entry"]
-        wanted = broadcast_if_small(self.days().join(days, list(SNAPSHOT_KEY), "semi").select(*key))
+        wanted = checkpoint(self.days().join(days, list(SNAPSHOT_KEY), "left_semi").select(*key))
         entries, dates = wanted.select(F.collect_set("entry"), F.collect_set("report_date")).first()
         rows = self._rows().where(F.col("entry").isin(entries) & F.col("report_date").isin(dates))
-        return lookup(rows, wanted, key, "left_semi").selectExpr(*STORED_COLUMNS)
+        rows = lookup(rows, broadcast_if_small(wanted), key, "left_semi")
+        return rows.selectExpr(*STORED_COLUMNS)
 
     def sizes(self) -> DataFrame:
         """How many days and rows every account has stored."""

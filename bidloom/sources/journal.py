@@ -65,11 +65,12 @@ class Journal:
     def read(self, dataset: str, schema: str, entries: Sequence[str] | None = None) -> DataFrame:
         """A dataset over `entries`, by default all, with each row's `entry`. It may be empty."""
         entries = self.holding(dataset, self.entries() if entries is None else entries)
-        reader = self.spark.read.schema(f"{schema}, entry string")
+        schema = f"{schema}, entry string"
         if not entries:
-            return reader.parquet().limit(0)
-        folders = (self.folder(dataset, entry) for entry in entries)
-        return reader.option("basePath", f"{self.root}/{dataset}").parquet(*folders)
+            # The limit tells the optimizer that there is nothing to join or stack.
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{dataset}")
+        return reader.parquet(*(self.folder(dataset, entry) for entry in entries))
 
 
 class KeyedTable:

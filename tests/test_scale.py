@@ -48,7 +48,7 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(cluster, how):
 
 def test_only_a_table_measured_as_small_is_broadcast(spark):
     rows = spark.range(10**9).selectExpr("string(id) AS key")
-    table = spark.createDataFrame([("x" * 1000,)] * 10, ["key"])
+    table = spark.range(10).selectExpr("repeat(string(id), 1000) AS key")
     assert "Broadcast" in plan(lookup(rows, broadcast_if_small(table, 20_000), ["key"], "semi"))
     assert "Broadcast" not in plan(lookup(rows, broadcast_if_small(table, 10_000), ["key"], "semi"))
 
