@@ -30,9 +30,9 @@ def _squared_distances(centres: np.ndarray) -> str:
 
 
 def _with_nearest(points: DataFrame, centres: np.ndarray, name: str) -> DataFrame:
-    return points.selectExpr(*points.columns, f"{_squared_distances(centres)} AS gaps").selectExpr(
-        *points.columns, f"int(array_position(gaps, array_min(gaps))) - 1 AS {name}"
-    )
+    nearest = F.expr("int(array_position(gaps, array_min(gaps))) - 1")
+    measured = points.withColumn("gaps", F.expr(_squared_distances(centres)))
+    return measured.withColumn(name, nearest).drop("gaps")
 
 
 def _means() -> list[Column]:
@@ -81,28 +81,34 @@ def _filled_up(points: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:
     return centres
 
 
+def _reassign(points: DataFrame, old: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, float]:
+    """The means of the segments under new centres, and the share of points that kept theirs."""
+    segments = sorted(
+        _with_nearest(_with_nearest(points, old, "before"), new, "segment")
+        .groupBy("segment")
+        .agg(F.expr("count(*) AS size"), F.expr("count_if(segment = before) AS kept"), *_means())
+        .collect()
+    )
+    means = np.array([[segment[name] for name in METRICS] for segment in segments])
+    return means, sum(s.kept for s in segments) / sum(s.size for s in segments)
+
+
 def fit_segments(points: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The centres that assign points to segments, and the means of those segments.
 
     Lloyd's passes go on until nearly all points are also nearest to their own segment's mean.
     """
-    previous, centres = None, _filled_up(points, _seeds(points, k), k)
-    for _ in range(_MAX_PASSES):
-        assigned = _with_nearest(points, centres, "segment")
-        assigned = _with_nearest(assigned, centres if previous is None else previous, "before")
-        segments = sorted(
-            assigned.groupBy("segment")
-            .agg(F.expr("count(*)"), F.expr("count_if(segment = before)"), *_means())
-            .collect()
-        )
-        _, n_points, n_settled = np.array(segments)[:, :3].sum(axis=0)
-        if previous is not None and n_settled >= _SETTLED_SHARE * n_points:
-            return previous, centres
-        means = np.array(segments)[:, 3:]
-        if len(means) == len(centres):
-            previous, centres = centres, means
-        else:
-            previous, centres = None, _filled_up(points, means, k)
+    centres = means = _seeds(points, k)
+    for attempt in range(_MAX_PASSES):
+        lost_a_segment = len(means) < len(centres)
+        if attempt == 0 or lost_a_segment:
+            centres = _filled_up(points, means, k)
+            means, _ = _reassign(points, centres, centres)
+            continue
+        next_means, kept = _reassign(points, centres, means)
+        if kept >= _SETTLED_SHARE:
+            return centres, means
+        centres, means = means, next_means
     raise RuntimeError(f"The segments did not settle in {_MAX_PASSES} passes.")
 
 
