@@ -33,7 +33,7 @@ def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         History(spark, args.history),
         ReportFolder(spark, args.output, args.format, args.folder_per_account),
         args.run_date,
-        consume=args.consume,
+        incremental=args.incremental,
     )
 
 
@@ -98,7 +98,7 @@ def build_parser() -> argparse.ArgumentParser:
         help="date under which a fallback workbook is stored (default: today)",
     )
     options.add_argument(
-        "--consume", action="store_true", help="use each queued file for one finished report only"
+        "--incremental", action="store_true", help="take only files that no earlier report took"
     )
     options.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
     options.add_argument("--folder-per-account", action="store_true")

@@ -18,6 +18,7 @@ from bidloom.functions.rules import (
 )
 from bidloom.functions.text import one_of
 from bidloom.jobs.ingest import DATED, newest_loaded, queued, store, with_status
+from bidloom.jobs.latest_state import latest_keywords_and_names
 from bidloom.jobs.nightly import NightlyImport
 from bidloom.operators import advice, worklists
 from bidloom.operators.classes import class_summary
@@ -38,18 +39,21 @@ def report_tables(
     history: DataFrame,
     advice_limits: AdviceThresholds = DEFAULT_ADVICE,
     class_limits: ClassThresholds = DEFAULT_CLASSES,
+    latest_rows: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """The ten tables of the report, in order and sorted for export.
 
     The first four advise on `snapshots`, one for each account. The others describe `history`.
-    What several tables share is computed once.
+    What several tables share is computed once. `latest_rows` may stand in for `history` where
+    only the newest row of each keyword and name matters.
     """
     spark = history.sparkSession
+    latest_rows = history if latest_rows is None else latest_rows
     labelled, keywords, trend = run_together(
         spark,
         [
             lambda: checkpoint(advice.recommend(snapshots, advice_limits)),
-            lambda: checkpoint(worklists.named_keywords(history)),
+            lambda: checkpoint(worklists.named_keywords(latest_rows)),
             lambda: checkpoint(daily_trend(history)),
         ],
     )
@@ -94,12 +98,11 @@ def report_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Inputs:
-    """A run's manifest, and for each account the file to analyse, its snapshot and its history."""
+    """A run's manifest, and for each account the file to analyse and its stored rows."""
 
     manifest: DataFrame
     files: DataFrame
     snapshots: DataFrame
-    history: DataFrame
 
 
 def load_inputs(deliveries: DataFrame, history: History, run_date: datetime.date) -> Inputs:
@@ -118,13 +121,7 @@ def load_inputs(deliveries: DataFrame, history: History, run_date: datetime.date
         from_input = with_status(needed.join(supplied, "account_id", "left_anti"))
         manifest = store(from_queue.unionByName(from_input), rows, history)
     chosen = checkpoint(newest_loaded(manifest))
-    accounts = broadcast_if_small(chosen.select("account_id"))
-    return Inputs(
-        manifest=manifest,
-        files=chosen,
-        snapshots=history.snapshots(chosen),
-        history=lookup(history.read(), accounts, ["account_id"], "left_semi"),
-    )
+    return Inputs(manifest, chosen, history.snapshots(chosen))
 
 
 def input_summary(
@@ -162,20 +159,28 @@ def report_deliveries(
     run_date: datetime.date,
     advice_limits: AdviceThresholds = DEFAULT_ADVICE,
     class_limits: ClassThresholds = DEFAULT_CLASSES,
-    consume: bool = False,
+    incremental: bool = False,
 ) -> DataFrame:
     """Run the whole job; return each account's written tables, with the date analysed.
 
-    With `consume`, a queued file serves one finished report only, as if it were then taken out of
-    the queue. That keeps a daily run from reading every workbook ever delivered.
+    A job that runs daily should be `incremental`. A queued file then serves one finished report
+    only, as if it were taken out of the queue, and the keywords' latest rows are kept between runs.
     """
     ledger = NightlyImport(history)
-    if consume:
+    if incremental:
         deliveries = ledger.unconsumed(deliveries)
     inputs = load_inputs(deliveries, history, run_date)
-    tables = report_tables(inputs.snapshots, inputs.history, advice_limits, class_limits)
+    accounts = broadcast_if_small(inputs.files.select("account_id"))
+
+    def reported(rows: DataFrame) -> DataFrame:
+        return lookup(rows, accounts, ["account_id"], "left_semi")
+
+    latest_rows = reported(latest_keywords_and_names(history)) if incremental else None
+    tables = report_tables(
+        inputs.snapshots, reported(history.read()), advice_limits, class_limits, latest_rows
+    )
     contents = output.export(tables)
-    if consume:
+    if incremental:
         ledger.record(inputs.manifest.where(f"folder = '{QUEUE}'"), run_date)
     return inputs.files.select(*SNAPSHOT_KEY).join(contents, "account_id")
 

@@ -96,20 +96,21 @@ def latest_keyword_state(history: DataFrame) -> DataFrame:
     return null_non_finite(newest(keyword_rows(history), KEYWORD_KEY))
 
 
-def _named_rows(history: DataFrame, level: str) -> DataFrame:
+def named_rows(history: DataFrame, level: str) -> DataFrame:
+    """The rows that tell the name of a `campaign` or `ad_group`."""
     return history.where(f"{level}_id IS NOT NULL AND {level}_name != ''")
 
 
 def latest_name(history: DataFrame, level: str) -> DataFrame:
     """The newest non-empty name of every `campaign` or `ad_group`, from rows of any entity."""
     keys = ["account_id", f"{level}_id"]
-    return newest(_named_rows(history, level), keys).select(*keys, f"{level}_name")
+    return newest(named_rows(history, level), keys).select(*keys, f"{level}_name")
 
 
 def latest_names(history: DataFrame) -> DataFrame:
     """The newest name of every campaign and ad group, and how many names each has had."""
     campaigns, ad_groups = (
-        _named_rows(history, level).selectExpr(
+        named_rows(history, level).selectExpr(
             *ROW_KEY, f"'{level}' AS level", f"{level}_id AS entity_id", f"{level}_name AS name"
         )
         for level in NAMED_LEVELS

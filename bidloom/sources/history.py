@@ -44,17 +44,25 @@ class History:
         self.spark = spark
         self.journal = Journal(spark, root)
 
+    def saves(self) -> list[str]:
+        """The names of the saves since the last compaction, oldest first."""
+        return self.journal.entries_since("base")
+
     def exists(self) -> bool:
         """Whether anything was ever stored."""
-        return bool(self.journal.entries())
+        return bool(self.saves())
 
     def read(self) -> DataFrame:
         """All stored rows; an empty, typed table if nothing was saved yet."""
         return self._rows().selectExpr(*STORED_COLUMNS)
 
+    def read_after(self, save: str) -> DataFrame:
+        """The standing snapshots that later saves than the named one brought."""
+        return self._rows().where(F.col("entry") > save).selectExpr(*STORED_COLUMNS)
+
     def days(self) -> DataFrame:
         """Every stored snapshot with its source, `n_rows` and `entry`. No rows are read."""
-        entries = self.journal.entries_since("base")
+        entries = self.saves()
         return self._standing(self.journal.read("days", _DAYS, entries), entries)
 
     def snapshots(self, days: DataFrame) -> DataFrame:
@@ -112,7 +120,7 @@ class History:
         self.journal.append("base")
 
     def _rows(self) -> DataFrame:
-        entries = self.journal.entries_since("base")
+        entries = self.saves()
         rows = self.journal.read("rows", _ROWS, entries)
         for entry in self.journal.holding("origin", entries):
             path = read_note(self.spark, self.journal.folder("origin", entry))

@@ -21,6 +21,10 @@ from bidloom.runtime import run_together
 from bidloom.sources.files import list_names, write_note
 
 
+def _label(entry: str) -> str:
+    return entry.partition("_")[2].rpartition("_")[0]
+
+
 class Journal:
     """The committed entries under one root. It takes one writer at a time."""
 
@@ -32,10 +36,14 @@ class Journal:
         """The committed entries, oldest first."""
         return list_names(self.spark, f"{self.root}/_committed")
 
+    def labels(self) -> list[str]:
+        """The labels of the committed entries, oldest first."""
+        return list(map(_label, self.entries()))
+
     def entries_since(self, label: str) -> list[str]:
         """The last entry that carries `label` and those after it; all, if none carries it."""
         names = self.entries()
-        return names[max((i for i, n in enumerate(names) if f"_{label}_" in n), default=0) :]
+        return names[max((i for i, n in enumerate(names) if _label(n) == label), default=0) :]
 
     @contextmanager
     def new_entry(self, label: str) -> Iterator[Callable[[str], str]]:

@@ -2,14 +2,16 @@
 
 import csv
 
-from bidloom.jobs.latest_state import LatestState
+from bidloom.jobs.latest_state import LatestState, latest_keywords_and_names
 from bidloom.jobs.screening import quarantine_history
 from bidloom.jobs.uploads import PendingState, validate_uploads
 from bidloom.operators.uploads import judge
+from bidloom.operators.worklists import named_keywords
 from bidloom.plans.bidding import bid_change_sheet
 from bidloom.plans.uploads_sql import UPLOAD_MERGE
 from bidloom.schema import HEADERS, PRODUCT, ROW_KEY, UPLOAD_COLUMNS
 from bidloom.sources import tables
+from bidloom.sources.history import History
 from tests.builders import campaign, frame, history, keyword, moment
 from tests.compare import assert_matches_sql, in_file_order, rows_of
 
@@ -33,6 +35,24 @@ def test_a_corrected_day_retracts_rows_and_merging_it_again_changes_nothing(spar
         assert found == [(None, 2, 9), ("falls back", 1, None), ("newer", 3, None)]
 
 
+def test_followed_tables_give_the_same_keywords_as_the_whole_history(spark, odd_dir, tmp_path):
+    rows = tables.ad_history(spark, odd_dir)
+    store = History(spark, tmp_path)
+
+    def check():
+        followed = named_keywords(latest_keywords_and_names(store))
+        assert rows_of(followed) == rows_of(named_keywords(store.read()))
+
+    store.save(rows.where("day(report_date) BETWEEN 5 AND 20"))
+    check()
+    store.save(rows.where("day(report_date) IN (2, 21)"))
+    store.save(rows.where("day(report_date) IN (9, 20) AND entity = 'Product Ad'"))
+    check()
+    assert list(tmp_path.glob("latest/keywords/changes/*"))
+    store.reset()
+    check()
+
+
 def test_change_sheets_may_come_in_any_order_and_twice(spark, odd_dir, tmp_path):
     sheets = tables.upload_rows(spark, odd_dir)
     state = PendingState(spark, tmp_path)

@@ -102,7 +102,7 @@ def test_a_consumed_queue_leaves_the_next_report_to_the_fallback(spark, tmp_path
     files = {"queue/20260401.xlsx": campaign_workbook(5), "input/report.xlsx": campaign_workbook(7)}
     drop_files(tmp_path / "drop/1", files)
     for clicks in (5, 7):
-        command("report --drop @/drop --history @/history --output @/out --consume")
+        command("report --drop @/drop --history @/history --output @/out --incremental")
         labelled = ReportFolder(spark, tmp_path / "out").table("recommendations")
         assert rows_of(labelled, "clicks") == [(clicks,)]
 
