@@ -19,8 +19,8 @@ from bidloom.operators.joins import lookup
 from bidloom.operators.latest import (
     biddable_rows,
     campaign_days,
+    daily_series,
     newest_snapshots,
-    once_per_day,
     timeline,
 )
 from bidloom.operators.metrics import null_non_finite
@@ -55,7 +55,7 @@ def response_curves(history: DataFrame, policy: BidPolicy) -> DataFrame:
     before = F.lag(F.struct("report_date", "spend", "sales")).over(timeline(ENTITY_KEY))
     measured = "FILTER (WHERE spend >= before.spend AND sales >= before.sales)"
     targets = (
-        null_non_finite(once_per_day(biddable_rows(history), ENTITY_KEY))
+        null_non_finite(daily_series(biddable_rows(history), ENTITY_KEY))
         .withColumn("before", before)
         .groupBy(*ENTITY_KEY)
         .agg(

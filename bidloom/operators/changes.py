@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 from bidloom.functions.rules import DEFAULT_ADVICE, AdviceThresholds
 from bidloom.functions.text import one_of
 from bidloom.operators.advice import recommend
-from bidloom.operators.joins import lookup
+from bidloom.operators.joins import broadcast_if_small, lookup
 from bidloom.operators.latest import (
     biddable_rows,
+    daily_series,
     keyword_days,
-    once_per_day,
     report_calendar,
     timeline,
 )
 from bidloom.operators.metrics import from_cents, null_non_finite, to_cents
+from bidloom.operators.sheets import conform_sheets, describe_sheets
 from bidloom.operators.trend import as_of, campaign_totals
+from bidloom.runtime import checkpoint
 from bidloom.schema import ENTITY_KEY, KEYWORD_KEY, METRICS, MONEY, SNAPSHOT_KEY
 
 # The entities that the entity key tells apart, and the columns that an advertiser sets on them.
@@ -56,18 +58,19 @@ def snapshot_changes(history: DataFrame) -> DataFrame:
     days = timeline(ENTITY_KEY)
     differing = ", ".join(f"if({name} <=> before.{name}, NULL, '{name}')" for name in SETTINGS)
     return (
-        lookup(once_per_day(tracked, ENTITY_KEY), report_calendar(history), SNAPSHOT_KEY)
+        daily_series(tracked, ENTITY_KEY)
         .withColumns(
             {
                 "before": F.lag(F.struct("report_date", *SETTINGS)).over(days),
                 "seen_next": F.lead("report_date").over(days),
             }
         )
+        .withColumn("fields", F.expr(f"if(before IS NULL, '', concat_ws(',', {differing}))"))
+        .transform(lookup, report_calendar(history), SNAPSHOT_KEY)
         .withColumns(
             {
                 "added": F.expr("before.report_date IS DISTINCT FROM previous_report"),
                 "removed": F.expr("seen_next IS DISTINCT FROM next_report"),
-                "fields": F.expr(f"if(before IS NULL, '', concat_ws(',', {differing}))"),
             }
         )
         .where("added OR removed OR fields != ''")
@@ -113,7 +116,7 @@ def bid_versions(history: DataFrame) -> DataFrame:
 
 def _labelled_days(history: DataFrame, limits: AdviceThresholds) -> DataFrame:
     """One labelled row for every target and date, with the label of its row before."""
-    return once_per_day(recommend(biddable_rows(history), limits), ENTITY_KEY).withColumn(
+    return daily_series(recommend(biddable_rows(history), limits), ENTITY_KEY).withColumn(
         "previous_label", F.lag("recommendation").over(timeline(ENTITY_KEY))
     )
 
@@ -188,29 +191,32 @@ def advice_follow_through(
     )
 
 
-def _entity_figures(rows: DataFrame, *snapshot: str) -> DataFrame:
+def _entity_figures(rows: DataFrame, *source: str) -> DataFrame:
     """Each entity's last metrics in a snapshot, and what its rows add to the campaign totals."""
     return (
         to_cents(rows, *MONEY)
-        .groupBy(*snapshot, *ENTITY_KEY)
+        .groupBy(*source, *ENTITY_KEY, "report_date")
         .agg(F.max_by(F.struct(*METRICS), "source_row").alias("metrics"), *campaign_totals(*MONEY))
     )
 
 
-def restatement_impact(exports: DataFrame, stored: DataFrame) -> DataFrame:
-    """What each conformed export would change if it replaced the stored rows of its day.
+def restatement_impact(files: DataFrame, rows: DataFrame, history: DataFrame) -> DataFrame:
+    """What each raw sheet would change if it replaced the stored rows of its day.
 
     Removed entities are the stored ones less the matched ones, so a stored day is never repeated
-    for each export that restates it. Exports of days that `stored` lacks give no row.
+    for each sheet that restates it. Sheets of days that `history` lacks give no row.
     """
-    before = _entity_figures(stored, "report_date")
+    files = describe_sheets(files)
+    delivered = broadcast_if_small(files.select(*SNAPSHOT_KEY).distinct())
+    before = checkpoint(_entity_figures(lookup(history, delivered, SNAPSHOT_KEY, "left_semi")))
     stored_days = before.groupBy(*SNAPSHOT_KEY).agg(
         F.expr("count(*) AS n_stored"),
         *(F.expr(f"sum(total_{name}) AS stored_{name}") for name in MONEY),
     )
+    restating = lookup(files, stored_days.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_semi")
     entity_day = [*ENTITY_KEY, "report_date"]
     compared = (
-        _entity_figures(exports, "sheet_id", "report_date")
+        _entity_figures(conform_sheets(restating, rows), "sheet_id")
         .transform(
             lookup, before.selectExpr(*entity_day, "metrics AS was"), entity_day, nulls_match=True
         )

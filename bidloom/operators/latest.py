@@ -25,6 +25,9 @@ from bidloom.schema import (
 
 NAMED_LEVELS = ("campaign", "ad_group")
 
+_BUCKETS = 2**16
+_FEW_ROWS = 2_000
+
 
 def biddable_rows(history: DataFrame) -> DataFrame:
     """The keywords and product targets, which carry bids and the traffic that adds up."""
@@ -57,6 +60,28 @@ def once_per_day(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_per_key(rows, [*keys, "report_date"], [F.desc("source_row")])
 
 
+def daily_series(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`once_per_day`, in the same shuffle and sort that `timeline(keys)` needs anyway.
+
+    That is safe only for keys with few repeated lines. So a scan of the keys first counts rows
+    in a fixed number of hash buckets, and those in crowded buckets are thinned beforehand.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), _BUCKETS)
+    counts = rows.groupBy(bucket.alias("bucket")).count()
+    with_total = counts.rollup("bucket").agg(F.expr("sum(count) AS size"))
+    sizes = dict(with_total.where(f"size > {_FEW_ROWS}").collect())
+    mean_size = sizes.pop(None, 0) / _BUCKETS
+    if crowded := [number for number, size in sizes.items() if size > 4 * mean_size]:
+        is_crowded = bucket.isin(crowded)
+        rows = rows.where(~is_crowded).unionByName(once_per_day(rows.where(is_crowded), keys))
+    lines = Window.partitionBy(*keys).orderBy("report_date", "source_row")
+    return (
+        rows.withColumn("_next_date", F.lead("report_date").over(lines))
+        .where("_next_date IS DISTINCT FROM report_date")
+        .drop("_next_date")
+    )
+
+
 def timeline(keys: Sequence[str]) -> WindowSpec:
     """A key's rows in date order, for inputs with one row a day."""
     return Window.partitionBy(*keys).orderBy("report_date")
@@ -74,7 +99,7 @@ def over_days(aggregate: str, keys: Sequence[str], first: int | None, last: int)
 
 def keyword_days(history: DataFrame) -> DataFrame:
     """One row for every keyword and report date."""
-    return null_non_finite(once_per_day(keyword_rows(history), KEYWORD_KEY))
+    return null_non_finite(daily_series(keyword_rows(history), KEYWORD_KEY))
 
 
 def campaign_days(history: DataFrame) -> DataFrame:

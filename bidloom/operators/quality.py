@@ -149,16 +149,12 @@ def exported_ratio_audit(history: DataFrame, tolerance: float = 0.0051) -> DataF
 
 
 def entity_key_collisions(history: DataFrame) -> DataFrame:
-    """Entities with several rows in one snapshot, of which the latest state keeps only one.
-
-    Collisions are rare, so a cheap count finds them before any values are compared.
-    """
-    entity_day = [*ENTITY_KEY, "report_date"]
-    hashed = history.withColumn("key_hash", F.xxhash64(*entity_day))
-    suspects = hashed.groupBy("key_hash").count().where("count > 1").select("key_hash")
+    """Entities with several rows in one snapshot, of which the latest state keeps only one."""
 
     def varies(*names: str) -> Column:
-        return F.min(F.struct(*names)) != F.max(F.struct(*names))
+        # Fingerprints aggregate without a sort. The hash skips nulls, so they are marked.
+        fingerprint = F.xxhash64(*names, *map(F.isnull, names))
+        return F.min(fingerprint) != F.max(fingerprint)
 
     cause = (
         F.when(varies("ad_id", "placement"), "siblings")
@@ -166,8 +162,8 @@ def entity_key_collisions(history: DataFrame) -> DataFrame:
         .otherwise("repeat")
     )
     return (
-        lookup(null_non_finite(hashed), broadcast_if_small(suspects), ["key_hash"], "left_semi")
-        .groupBy(*entity_day)
+        null_non_finite(history)
+        .groupBy(*ENTITY_KEY, "report_date")
         .agg(
             F.expr("count(*) AS n_rows"),
             F.expr("max(source_row) AS kept_row"),

@@ -3,10 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.operators import changes, classes, trend
-from bidloom.operators.joins import broadcast_if_small, lookup
-from bidloom.operators.sheets import conform_sheets, describe_sheets
 from bidloom.runtime import work_folder
-from bidloom.schema import SNAPSHOT_KEY
 from bidloom.sources.files import write_table
 from bidloom.sources.tables import ad_history, sheets
 
@@ -49,10 +46,7 @@ def advice_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entities and totals that each corrected sheet would change in its stored day."""
-    files, rows = sheets(spark, data_dir)
-    days = broadcast_if_small(describe_sheets(files).select(*SNAPSHOT_KEY).distinct())
-    stored = lookup(ad_history(spark, data_dir), days, SNAPSHOT_KEY, "left_semi")
-    return changes.restatement_impact(conform_sheets(files, rows), stored)
+    return changes.restatement_impact(*sheets(spark, data_dir), ad_history(spark, data_dir))
 
 
 def campaign_rolling_week(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,7 +135,12 @@ class History:
 
     def _write(self, rows: DataFrame, days: DataFrame, on_top: bool) -> None:
         # Rebalancing gives each date few files, yet splits a large date over many tasks.
-        dated = rows.selectExpr(*STORED_COLUMNS).hint("rebalance", "report_date")
+        # Sorting lets a reader of one account skip most of each file.
+        dated = (
+            rows.selectExpr(*STORED_COLUMNS)
+            .hint("rebalance", "report_date")
+            .sortWithinPartitions("report_date", "account_id")
+        )
         writers = {"rows": dated.write.partitionBy("report_date"), "days": days.write}
         if on_top:
             earlier = self.days().selectExpr(*SNAPSHOT_KEY, "entry AS replaced_entry")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bidloom import runtime
 from bidloom.operators import components
 from bidloom.operators.joins import broadcast_if_small, lookup
+from bidloom.operators.latest import daily_series, timeline
 from bidloom.operators.ordering import with_running_totals
 from bidloom.operators.similarity import similar_phrases
 from tests.compare import QUERIES, SQL, assert_matches_sql, assert_same_rows, rows_of
@@ -88,6 +89,23 @@ def test_results_are_the_same_without_broadcasts_and_in_many_slices(cluster, odd
     assert_matches_sql(QUERIES[name](cluster, odd_dir), odd_dir, SQL[name])
 
 
+def test_a_line_repeated_very_often_is_thinned_before_its_keys_shuffle(cluster):
+    def series(copies):
+        rows = cluster.range(3000 + copies).selectExpr(
+            "if(id < 3000, id div 3, 0) AS key",
+            "DATE '2026-04-01' + int(id % 3) AS report_date",
+            "id AS source_row",
+        )
+        days = daily_series(rows, ["key"])
+        return days.withColumn("before", F.lag("source_row").over(timeline(["key"])))
+
+    assert plan(series(copies=3)).count("Exchange") == plan(series(copies=3)).count("Sort ") == 1
+    crowded = series(copies=6000)
+    assert "WindowGroupLimit" in plan(crowded).rpartition("Exchange")[2]
+    assert crowded.count() == 3000
+    assert rows_of(crowded.where("key = 0"), "source_row") == [(8997,), (8998,), (8999,)]
+
+
 def test_a_long_chain_is_joined_up_in_few_passes(spark, monkeypatch):
     checkpoints = []
 

@@ -116,6 +116,7 @@ def test_a_keyed_table_applies_changes_in_order_across_a_new_base(spark, tmp_pat
 
 def test_the_archive_aligns_columns_by_name_and_loses_no_value(spark, tmp_path):
     archive = SheetArchive(spark, tmp_path)
+    assert archive.table().collect() == []
     assert archive.table(["spend"]).select("cells.spend").dtypes == [("spend", "string")]
     first = ("20260401", {"Spend": "int"}, [["5"]])
     outdated = ("20260402", {"Gone": "text"}, [["x"]])
