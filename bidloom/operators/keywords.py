@@ -23,9 +23,13 @@ def _word_runs(length: str) -> Column:
 
 
 def _distinct_phrases(history: DataFrame, *owner: str) -> DataFrame:
-    """Each owner's keyword phrases. Texts repeat daily, so they are made distinct first."""
+    """Each owner's keyword phrases.
+
+    Texts repeat daily, so they are made distinct first. Without the checkpoint the optimizer would
+    drop that step as redundant, and split the text of every row.
+    """
     texts = history.where("entity = 'Keyword'").select(*owner, "keyword_text").distinct()
-    return texts.select(*owner, phrase("keyword_text").alias("phrase")).distinct()
+    return checkpoint(texts).select(*owner, phrase("keyword_text").alias("phrase")).distinct()
 
 
 def keyword_ngram_performance(history: DataFrame) -> DataFrame:
@@ -149,8 +153,7 @@ def negative_keyword_conflicts(history: DataFrame) -> DataFrame:
 
 def near_duplicate_keywords(history: DataFrame, threshold: float = 0.75) -> DataFrame:
     """Pairs of an account's keyword phrases that share nearly all their words."""
-    phrases = _distinct_phrases(history, "account_id").where("phrase != ''")
-    return similar_phrases(phrases, threshold)
+    return similar_phrases(_distinct_phrases(history, "account_id"), threshold)
 
 
 def campaign_overlap_groups(history: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def similar_phrases(
             "phrase",
             "transform(array_distinct(split(phrase, ' ')), word -> xxhash64(word)) AS hashes",
         ).withColumn("n_words", F.size("hashes"))
-    )
+    ).where("phrase != ''")
     short = max(n for n in range(1, MAX_SHORT_WORDS + 1) if (n - MAX_LEFT_OUT - 1) / n < threshold)
     may_meet_long = hashed.where(f"n_words / {short + 1} >= {threshold}")
     signatures = checkpoint(
