@@ -1,52 +1,58 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.operators.joins import lookup
 from bidloom.runtime import checkpoint
 
+# Two passes under one order collapse any star, the usual shape of a group of copies.
+_PASSES_PER_ORDER = 3
+
 
-def _follow(rows: DataFrame, name: str, parents: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, name: str, parents: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Replace the node in column `name` by its parent, where it has one."""
-    step = parents.selectExpr("account_id", f"node AS {name}", "parent AS next_node")
+    step = parents.selectExpr(*scope, f"node AS {name}", "parent AS next_node")
     return (
-        lookup(rows, step, ["account_id", name])
+        lookup(rows, step, [*scope, name])
         .withColumn(name, F.coalesce("next_node", name))
         .drop("next_node")
     )
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    ordered = edges.where("a != b").selectExpr(
-        "account_id", "least(a, b) AS a", "greatest(a, b) AS b"
-    )
+def _simple(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    ordered = edges.where("a != b").selectExpr(*scope, "least(a, b) AS a", "greatest(a, b) AS b")
     return checkpoint(ordered.distinct())
 
 
-def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+def with_component(
+    nodes: DataFrame, node: str, edges: DataFrame, scope: Sequence[str] = ("account_id",)
+) -> DataFrame:
     """Add `component`, a value shared by exactly the nodes that chains of `edges` connect.
 
-    `edges` has `account_id` and the two nodes `a` and `b`. In each pass every node merges into
-    the member of its neighbourhood with the least hash. That shrinks any graph by a constant
-    factor on average, so even a long chain needs only logarithmically many passes, and no
-    component is ever gathered in one task.
+    `edges` has the two nodes `a` and `b`, and the `scope` columns within which a node is unique.
+    In each pass every node merges into the member of its neighbourhood with the least hash. That
+    shrinks any graph by a constant factor on average, so even a long chain needs only
+    logarithmically many passes, and no component is ever gathered in one task.
     """
     passes: list[DataFrame] = []
-    edges = _simple(edges)
+    edges = _simple(edges, scope)
     while not edges.isEmpty():
+        order = f"xxhash64(other, {len(passes) // _PASSES_PER_ORDER})"
         parents = checkpoint(
-            edges.selectExpr("account_id", "stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-            .groupBy("account_id", "node")
-            .agg(F.expr(f"min_by(other, xxhash64(other, {len(passes)})) AS parent"))
+            edges.selectExpr(*scope, "stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
+            .groupBy(*scope, "node")
+            .agg(F.expr(f"min_by(other, {order}) AS parent"))
         )
         passes.append(parents)
-        edges = _simple(_follow(_follow(edges, "a", parents), "b", parents))
+        edges = _simple(_follow(_follow(edges, "a", parents, scope), "b", parents, scope), scope)
 
     labelled = nodes.withColumn("component", F.col(node))
     if not passes:
         return labelled
     roots = passes.pop()
     for parents in reversed(passes):
-        roots = _follow(parents, "parent", roots)
-    return _follow(labelled, "component", roots)
+        roots = _follow(parents, "parent", roots, scope)
+    return _follow(labelled, "component", roots, scope)
