@@ -109,12 +109,13 @@ class LicenseScanner:
         """Every whole name in a stretch, and the long runs of notices that cannot be extended."""
         statistics = [*self.automaton.matching_statistics(symbols), (ROOT, 0)]
         for end, ((state, length), (_, following)) in enumerate(pairwise(statistics), first + 1):
-            for template, place in self.automaton.ends[state] if length > 1 else ():
-                if template < self.n_names:
-                    if place == self.lengths[template] <= length:
-                        yield _Chain(template, end - place, end, 0, place, place)
-                elif length >= max(self.min_match, following):
-                    yield _Chain(template, end - length, end, place - length, place, length)
+            for template in self.automaton.completed[state]:
+                if template < self.n_names and (whole := self.lengths[template]) <= length:
+                    yield _Chain(template, end - whole, end, 0, whole, whole)
+            if length >= max(self.min_match, following):
+                for template, place in self.automaton.ends[state]:
+                    if template >= self.n_names:
+                        yield _Chain(template, end - length, end, place - length, place, length)
 
     def _spans(self, matches: list[_Chain]) -> list[dict]:
         def coverage(chain: _Chain) -> float:

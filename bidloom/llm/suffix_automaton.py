@@ -8,7 +8,8 @@ ROOT = 0
 class SuffixAutomaton:
     """A state stands for the runs of symbols that end at the same places of the sequences.
 
-    `ends[state]` lists those places as (sequence, number of symbols up to the place).
+    `ends[state]` lists those places as (sequence, number of symbols up to the place), and
+    `completed[state]` the sequences that the state's longest run ends with.
     """
 
     def __init__(self, sequences: Sequence[Sequence[int]]):
@@ -27,6 +28,11 @@ class SuffixAutomaton:
                     self.ends[state].append((number, end))
                     state = self.link[state]
 
+        self.completed: list[list[int]] = [[] for _ in self.link]
+        for state in sorted(range(1, len(self.link)), key=self.longest.__getitem__):
+            whole = [n for n, end in self.ends[state] if end == len(sequences[n]) == self.longest[state]]
+            self.completed[state] = whole + self.completed[self.link[state]]
+
     def _add_state(self, edges: dict[int, int], link: int, longest: int) -> int:
         self.edges.append(edges)
         self.link.append(link)
