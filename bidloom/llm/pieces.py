@@ -1,5 +1,6 @@
 """SentencePiece BPE encoding and decoding in NumPy. The library only reads the model file."""
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -32,6 +33,15 @@ def _check_supported(model: SentencePieceProcessor) -> None:
         raise ValueError("The model must fall back on bytes.")
 
 
+def _valid(texts: pa.Array) -> pa.Array:
+    raw = texts.cast(pa.large_binary())
+    try:
+        return raw.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        escaped = (text.decode(errors="surrogateescape") for text in raw.to_pylist())
+        return pa.array([text.translate(_STRAY_BYTES) for text in escaped])
+
+
 class PieceModel:
     """A BPE model with byte fallback and no normalisation, the kind that language models use.
 
@@ -112,16 +122,14 @@ class PieceModel:
         data, borders = utf8(self._surfaces.take(ids))
 
         # The space that encoding puts before a text belongs to its first visible piece.
-        offsets = borders[offsets]
+        offsets, controls = borders[offsets], borders[:-1][np.diff(borders) == 0]
         starts = offsets[:-1][np.diff(offsets) > 0]
         added = starts[self._opens_word[ids[np.searchsorted(borders, starts, side="right") - 1]]]
-        texts = cut(np.delete(data, added), offsets - np.searchsorted(added, offsets))
-        raw = texts.cast(pa.binary())
-        try:
-            return raw.cast(pa.string())
-        except pa.ArrowInvalid:
-            escaped = (text.decode(errors="surrogateescape") for text in raw.to_pylist())
-            return pa.array([text.translate(_STRAY_BYTES) for text in escaped])
+
+        # Bytes do not form a character across a control id.
+        runs = np.union1d(offsets, controls)
+        data, valid = utf8(_valid(cut(np.delete(data, added), runs - np.searchsorted(added, runs))))
+        return cut(data, valid[np.searchsorted(runs, offsets)]).cast(pa.string())
 
 
 def encode_documents(
@@ -144,7 +152,7 @@ def encode_documents(
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """`doc_id` and `text` for each row of `doc_id` and `ids`. Null ids give an empty text."""
 
-    def decode(batches):
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             before = batch["ids"].offsets.to_numpy()[:-1]
             for start, end in pairwise(run_offsets(before // _DECODE_IDS)):
