@@ -1,91 +1,86 @@
-"""Pairs of phrases that share most of their words, found without comparing all pairs.
+"""Pairs of phrases that share most of their words, found exactly without comparing all pairs.
 
-Keywords draw on a small vocabulary, so joining on single words would pair nearly everything.
-Phrases meet on signatures instead. A short phrase signs every large enough subset of its words,
-which finds all its partners and nothing else. A long one has too many subsets and signs MinHash
-bands. Every pair is then measured exactly.
+A phrase's words are put in the order of their rarity within the account, with an end mark last.
+Two similar phrases differ in few words, so two words that they share come early in both. Phrases
+therefore meet on pairs of their rarest words: single words would pair nearly everything in a small
+vocabulary, and a template that many phrases share comes too late to pair any.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidloom.operators.joins import lookup
 from bidloom.runtime import checkpoint
 
-# Subsets leave out up to two words, which gives at most 67 of them for a short phrase.
-MAX_LEFT_OUT = 2
-MAX_SHORT_WORDS = 11
-BAND_WIDTH = 6
+# Signed words have at most this many between them, so a long phrase signs linearly many pairs.
+# Shared words lie further apart only so often, and the prefix grows by one for each such time.
+_MAX_GAP = 8
+_ROUNDING = "1e-9"
+
+
+def _by_rarity(phrases: DataFrame) -> DataFrame:
+    """The hashes of each phrase's distinct `words`, rarest first, and their number."""
+    words = phrases.selectExpr(
+        "account_id", "id", "explode(array_distinct(split(phrase, ' '))) AS word"
+    ).withColumn("word", F.xxhash64("word"))
+    uses = words.groupBy("account_id", "word").count()
+    return (
+        lookup(words, uses, ["account_id", "word"], "inner")
+        .groupBy("account_id", "id")
+        .agg(
+            F.expr("array_append(sort_array(collect_list((count, word))).word, 0L) AS words"),
+            F.expr("count(*) AS size"),
+        )
+    )
+
 
+def _signatures(ordered: DataFrame, side: str, min_share: float, threshold: float) -> DataFrame:
+    """The early word pairs of phrases of whose words a partner has `min_share` or more.
 
-def _subset_signatures(phrases: DataFrame, threshold: float) -> DataFrame:
-    """Sign each subset with how many words it leaves out here and may leave out in a partner."""
-    subsets = f"""concat(
-        array((0 AS left_out, whole AS subset)),
-        if((n_words - 1) / n_words < {threshold}, array(),
-            transform(hashes, h -> (1 AS left_out, whole ^ h AS subset))),
-        if((n_words - 2) / n_words < {threshold}, array(), flatten(transform(hashes, (h, i) ->
-            transform(slice(hashes, 1, i), g -> (2 AS left_out, whole ^ h ^ g AS subset))))))"""
+    `room` is how many words the phrase can share with a partner that it first meets on this pair.
+    """
+    extra = f"floor(size * {1 / threshold - 1} / {_MAX_GAP + 1} + {_ROUNDING})"
+    last = f"least(floor(size * {1 - min_share} + {_ROUNDING}) + 1 + {extra}, size)"
     return (
-        phrases.withColumn("whole", F.expr("aggregate(hashes, 0L, (so_far, h) -> so_far ^ h)"))
-        .selectExpr("account_id", "phrase", "n_words", f"inline({subsets})")
-        .withColumn("theirs", F.expr(f"explode(sequence(0, {MAX_LEFT_OUT}))"))
-        .where(f"(n_words - left_out) / (n_words + theirs) >= {threshold}")
+        ordered.selectExpr("*", f"explode(sequence(1, int({last}))) AS second")
+        .selectExpr("*", f"explode(sequence(greatest(second - {_MAX_GAP + 1}, 0), second - 1)) AS first")
         .selectExpr(
             "account_id",
-            "phrase",
-            "xxhash64(subset, left_out, theirs) AS offered",
-            "xxhash64(subset, theirs, left_out) AS sought",
+            "xxhash64(words[first], words[second]) AS signature",
+            f"id AS id_{side}",
+            f"size AS size_{side}",
+            f"size - greatest(second - 1 - {extra}, 0) AS room_{side}",
         )
     )
 
 
-def _band_signatures(phrases: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
-    """Sign enough bands for a pair at the threshold to share none at `miss_rate` or less."""
-    n_bands = math.ceil(-math.log(miss_rate) / threshold**BAND_WIDTH)
-    minima = (
-        f"array_min(transform(hashes, h -> xxhash64(h, band, {i})))" for i in range(BAND_WIDTH)
-    )
+def candidate_pairs(phrases: DataFrame, threshold: float) -> DataFrame:
+    """`id_a` and `id_b` of the phrases (account_id, id, phrase) that may be alike, with repeats."""
+    ordered = checkpoint(_by_rarity(phrases))
+    shorter = _signatures(ordered, "a", 2 * threshold / (1 + threshold), threshold)
+    longer = _signatures(ordered, "b", threshold, threshold)
+    needed = f"(size_a + size_b) * {threshold / (1 + threshold)} - {_ROUNDING}"
     return (
-        phrases.withColumn("band", F.expr(f"explode(sequence(1, {n_bands}))"))
-        .selectExpr("account_id", "phrase", f"xxhash64({', '.join(minima)}) AS offered")
-        .withColumn("sought", F.col("offered"))
+        shorter.join(longer, ["account_id", "signature"])
+        .where("size_a < size_b OR size_a = size_b AND id_a < id_b")
+        .where(f"least(room_a, room_b) >= {needed}")
+        .select("account_id", "id_a", "id_b")
     )
 
 
-def similar_phrases(
-    phrases: DataFrame, threshold: float = 0.75, miss_rate: float = 1e-4
-) -> DataFrame:
-    """Pairs of one account's distinct phrases whose word sets reach a Jaccard `threshold`.
-
-    No pair of short phrases is missed; one with a long phrase at most at `miss_rate`.
-    """
+def similar_phrases(phrases: DataFrame, threshold: float = 0.75) -> DataFrame:
+    """All pairs of one account's distinct phrases whose word sets reach a Jaccard `threshold`."""
     if not 0.5 <= threshold <= 1:
         raise ValueError("threshold must lie between 0.5 and 1")
-    hashed = checkpoint(
-        phrases.selectExpr(
-            "account_id",
-            "phrase",
-            "transform(array_distinct(split(phrase, ' ')), word -> xxhash64(word)) AS hashes",
-        ).withColumn("n_words", F.size("hashes"))
-    ).where("phrase != ''")
-    short = max(n for n in range(1, MAX_SHORT_WORDS + 1) if (n - MAX_LEFT_OUT - 1) / n < threshold)
-    may_meet_long = hashed.where(f"n_words / {short + 1} >= {threshold}")
-    signatures = checkpoint(
-        _subset_signatures(hashed.where(f"n_words <= {short}"), threshold).unionByName(
-            _band_signatures(may_meet_long, threshold, miss_rate)
-        )
-    )
-    first = signatures.selectExpr("account_id", "phrase AS phrase_a", "offered AS signature")
-    second = signatures.selectExpr("account_id", "phrase AS phrase_b", "sought AS signature")
-    both = "split(phrase_a, ' '), split(phrase_b, ' ')"
-    similarity = F.expr(f"size(array_intersect({both})) / size(array_union({both}))")
-    return (
-        first.join(second, ["account_id", "signature"])
-        .where("phrase_a < phrase_b")
-        .drop("signature")
-        .distinct()
-        .withColumn("similarity", similarity)
-        .where(f"similarity >= {threshold}")
-    )
+    numbered = checkpoint(phrases.withColumn("id", F.monotonically_increasing_id()))
+    pairs = candidate_pairs(numbered.where("phrase != ''"), threshold).distinct()
+    for side in "ab":
+        texts = numbered.selectExpr(f"id AS id_{side}", f"phrase AS {side}")
+        pairs = lookup(pairs, texts, [f"id_{side}"], "inner")
+    both = "split(a, ' '), split(b, ' ')"
+    return pairs.selectExpr(
+        "account_id",
+        "least(a, b) AS phrase_a",
+        "greatest(a, b) AS phrase_b",
+        f"size(array_intersect({both})) / size(array_union({both})) AS similarity",
+    ).where(f"similarity >= {threshold}")
