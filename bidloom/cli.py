@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidloom.jobs.ingest import ingest_folders, migrate_snapshots
+from bidloom.jobs.ingest import ingest_folders
+from bidloom.jobs.migration import migrate_trees
 from bidloom.jobs.nightly import NightlyImport
 from bidloom.jobs.report import report_deliveries
 from bidloom.plans import catalogue
@@ -16,13 +17,14 @@ from bidloom.sources.drop_folders import list_deliveries, stream_deliveries
 from bidloom.sources.files import write_table
 from bidloom.sources.history import History
 from bidloom.sources.reports import FORMAT_OPTIONS, ReportFolder
+from bidloom.sources.tables import StoredHistory
 from bidloom.streaming.ingest import IngestStream
 
 _FOLDERS = {
     "drop": "folder that holds a drop folder for each account",
     "history": "folder of the dated history",
     "output": "folder that the report is exported to",
-    "data": "folder of input tables, or the one that holds a `history` folder",
+    "trees": "folder that holds a tree of Parquet snapshots for each account",
 }
 
 
@@ -58,7 +60,7 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def migrate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the daily Parquet snapshots that another tool saved."""
-    return migrate_snapshots(spark, args.drop, args.history)
+    return migrate_trees(spark, args.trees, args.history)
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -102,13 +104,17 @@ def build_parser() -> argparse.ArgumentParser:
     )
     options.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
     options.add_argument("--folder-per-account", action="store_true")
-    for run in (ingest, nightly, migrate):
+    for run in (ingest, nightly):
         command(run, "drop", "history")
+    command(migrate, "trees", "history")
     options = command(watch, "drop", "history")
     options.add_argument("--every", help="poll at this interval, e.g. '1 minute', until stopped")
     command(compact, "history")
 
-    options = command(query, "data")
+    options = command(query)
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder of input tables")
+    source.add_argument("--history", dest="data", type=StoredHistory, help=_FOLDERS["history"])
     options.add_argument("name", choices=catalogue(), metavar="name")
     options.formatter_class = argparse.RawDescriptionHelpFormatter
     options.epilog = "\n".join(f"{name:31}{_summary(q)}" for name, q in catalogue().items())

@@ -1,5 +1,8 @@
 """Report dates and report weeks."""
 
+import datetime
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,3 +29,9 @@ def file_date(name: str) -> Column:
 def week_start(name: str) -> Column:
     """The Monday on or before a date."""
     return F.expr(f"trunc({name}, 'week')")
+
+
+def on_dates(name: str, dates: Iterable[datetime.date]) -> Column:
+    """Whether a date is one of `dates`, in a form by which a scan can skip folders and files."""
+    listed = ", ".join(f"DATE '{date}'" for date in sorted(dates))
+    return F.expr(f"{name} IN ({listed})" if listed else "false")

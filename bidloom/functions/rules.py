@@ -20,6 +20,19 @@ RATIOS = {
     "acos": ("spend", "sales"),
 }
 
+# Every label, most urgent first, with the code of its action and that action in words.
+ACTIONS = {
+    "REBUILD_CAMPAIGN": ("rebuild_campaign", "Stop this campaign and build it afresh."),
+    "SKIP": ("no_action", "Do nothing here; this row has no bid to adjust."),
+    "SUPERSTAR": ("raise_bid", "Raise the bid to win more of this traffic."),
+    "HIGH_ACOS": ("lower_bid", "Lower the bid until the sales are worth their cost."),
+    "LOW_CR": ("review_price_or_listing", "Review the price and the listing; visitors do not buy."),
+    "LOW_CTR": ("change_main_image", "Change the main image; shoppers pass the ad by."),
+    "NO_IMPRESSIONS": ("change_keyword", "Change the keyword to one that shoppers search for."),
+    "LOW_IMPRESSIONS": ("refine_keyword", "Refine the keyword so that it reaches more shoppers."),
+    "NORMAL": ("keep_watching", "Keep watching; nothing needs to change yet."),
+}
+
 # The labels that ask for no action.
 QUIET_LABELS = ("NORMAL", "SKIP")
 
@@ -94,6 +107,32 @@ def advice_rules(limits: AdviceThresholds = DEFAULT_ADVICE) -> dict[str, str]:
     }
 
 
+def advice_conditions(limits: AdviceThresholds = DEFAULT_ADVICE) -> dict[str, str]:
+    """When each label applies, in words, unless a more urgent one does."""
+
+    def share(value: float) -> str:
+        return f"{100 * value:g}%"
+
+    below = "at most" if limits.star_acos_inclusive else "below"
+    above = "at least" if limits.high_acos_inclusive else "above"
+    seen, clicked = limits.low_impressions, share(limits.low_ctr)
+    return {
+        "REBUILD_CAMPAIGN": f"A campaign has more than {limits.rebuild_clicks} clicks and no order.",
+        "SKIP": "The row is neither a keyword nor a product target.",
+        "SUPERSTAR": (
+            f"It has at least {limits.star_impressions} impressions, {share(limits.star_ctr)}"
+            f" click-through and {share(limits.star_cr)} conversion, and its cost of sales is"
+            f" {below} {share(limits.star_acos)}."
+        ),
+        "HIGH_ACOS": f"Its cost of sales is {above} {share(limits.high_acos)}.",
+        "LOW_CR": f"It has at least {clicked} click-through but under {share(limits.low_cr)} conversion.",
+        "LOW_CTR": f"It has at least {seen} impressions but under {clicked} click-through.",
+        "NO_IMPRESSIONS": "It has no impressions.",
+        "LOW_IMPRESSIONS": f"It has some impressions, but fewer than {seen}.",
+        "NORMAL": "No other condition holds.",
+    }
+
+
 def advice_label(limits: AdviceThresholds = DEFAULT_ADVICE) -> Column:
     """The first advice rule that holds, else NORMAL. A null condition does not hold."""
     return _first_label(advice_rules(limits), otherwise="NORMAL")

@@ -1,7 +1,7 @@
 """The report job: import what has arrived, analyse the newest export and write every table."""
 
 import datetime
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -14,34 +14,38 @@ from bidloom.functions.rules import (
     QUIET_LABELS,
     AdviceThresholds,
     ClassThresholds,
+    campaign_label,
     lenient_class,
+    strict_class,
 )
 from bidloom.functions.text import one_of
 from bidloom.jobs.ingest import DATED, newest_loaded, queued, store, with_status
 from bidloom.jobs.latest_state import latest_keywords_and_names
 from bidloom.jobs.nightly import NightlyImport
 from bidloom.operators import advice, worklists
-from bidloom.operators.classes import class_summary
+from bidloom.operators.classes import class_summary, keyword_counts
 from bidloom.operators.joins import broadcast_if_small, lookup
 from bidloom.operators.metrics import zero_missing
 from bidloom.operators.ordering import first_per_key
 from bidloom.operators.trend import daily_trend
 from bidloom.runtime import checkpoint, run_together
-from bidloom.schema import ROW_KEY, SNAPSHOT_KEY
+from bidloom.schema import CAMPAIGN_KEY, ROW_KEY, SNAPSHOT_KEY
 from bidloom.sources.drop_folders import FALLBACK_NAME, INPUT, QUEUE, list_deliveries
 from bidloom.sources.history import History
 from bidloom.sources.reports import ReportFolder
 from bidloom.sources.workbooks import read_workbooks
 
 
-def report_tables(
+def export_report(
     snapshots: DataFrame,
     history: DataFrame,
+    output: ReportFolder,
     advice_limits: AdviceThresholds = DEFAULT_ADVICE,
     class_limits: ClassThresholds = DEFAULT_CLASSES,
     latest_rows: DataFrame | None = None,
-) -> dict[str, DataFrame]:
-    """The ten tables of the report, in order and sorted for export.
+    accounts: DataFrame | None = None,
+) -> DataFrame:
+    """Export the ten tables of the report and its legend, as `ReportFolder.export` does.
 
     The first four advise on `snapshots`, one for each account. The others describe `history`.
     What several tables share is computed once. `latest_rows` may stand in for `history` where
@@ -49,51 +53,94 @@ def report_tables(
     """
     spark = history.sparkSession
     latest_rows = history if latest_rows is None else latest_rows
-    labelled, keywords, trend = run_together(
-        spark,
-        [
-            lambda: checkpoint(advice.recommend(snapshots, advice_limits)),
-            lambda: checkpoint(worklists.named_keywords(latest_rows)),
-            lambda: checkpoint(daily_trend(history)),
-        ],
-    )
-    detail = worklists.keyword_detail(keywords, class_limits)
-    scorecard = worklists.campaign_scorecard(detail)
-    classed = keywords.withColumn("lenient_class", lenient_class(class_limits))
-
-    def in_sheet_order(build: Callable[[DataFrame], DataFrame]) -> Callable[[], DataFrame]:
-        return lambda: build(labelled).sortWithinPartitions(*ROW_KEY)
-
-    def ranked(build: Callable[[DataFrame], DataFrame], rows: DataFrame) -> Callable[[], DataFrame]:
-        return lambda: checkpoint(build(rows)).orderBy("account_id", "position")
-
-    builders = {
-        "recommendations": in_sheet_order(lambda rows: rows),
-        "failing_campaign_families": in_sheet_order(advice.failing_families),
-        "clean_campaign_families": in_sheet_order(advice.clean_families),
-        "superstar_targets": in_sheet_order(advice.superstars),
-        "good_campaigns": ranked(worklists.good_campaigns, scorecard),
-        "weak_campaigns": ranked(worklists.weak_campaigns, scorecard),
-        "strong_keywords": ranked(worklists.strong_keywords, detail),
-        "weak_keywords": ranked(worklists.weak_keywords, detail),
-        "daily_trend": lambda: trend.orderBy(*SNAPSHOT_KEY),
-        "class_summary": lambda: checkpoint(class_summary(classed)).orderBy("account_id", "level"),
-    }
-    return dict(zip(builders, run_together(spark, builders.values())))
 
+    def together(**builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+        return dict(zip(builders, run_together(spark, builders.values())))
+
+    def advice_tables() -> dict[str, DataFrame]:
+        labelled = checkpoint(advice.recommend(snapshots, advice_limits))
+        tables = together(
+            recommendations=lambda: labelled,
+            failing_campaign_families=lambda: advice.failing_families(labelled),
+            clean_campaign_families=lambda: advice.clean_families(labelled),
+            superstar_targets=lambda: advice.superstars(labelled),
+        )
+        return {name: rows.sortWithinPartitions(*ROW_KEY) for name, rows in tables.items()}
+
+    def history_tables() -> dict[str, DataFrame]:
+        keywords = checkpoint(worklists.named_keywords(latest_rows))
+        detail = worklists.keyword_detail(keywords, class_limits)
+        scorecard = worklists.campaign_scorecard(detail)
+        classed = keywords.withColumn("lenient_class", lenient_class(class_limits))
+        return together(
+            good_campaigns=lambda: worklists.good_campaigns(scorecard),
+            weak_campaigns=lambda: worklists.weak_campaigns(scorecard),
+            strong_keywords=lambda: worklists.strong_keywords(detail),
+            weak_keywords=lambda: worklists.weak_keywords(detail),
+            daily_trend=lambda: daily_trend(history).orderBy(*SNAPSHOT_KEY),
+            class_summary=lambda: class_summary(classed).sortWithinPartitions("account_id", "level"),
+        )
+
+    advised, described = run_together(spark, [advice_tables, history_tables])
+    legend = advice.advice_legend(advised["recommendations"], advice_limits)
+    return output.export(advised | described, legend, accounts)
 
-def report_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The headline numbers of each account's report, as (`metric`, `n`); zeros are left out."""
-    counted = {f"{name}_rows": table for name, table in tables.items()}
+
+def report_counts(
+    snapshots: DataFrame,
+    history: DataFrame,
+    advice_limits: AdviceThresholds = DEFAULT_ADVICE,
+    class_limits: ClassThresholds = DEFAULT_CLASSES,
+) -> DataFrame:
+    """The headline numbers of each account's report, as (`metric`, `n`); zeros are left out.
+
+    They follow from a few counts for each campaign, so no table of the report is built.
+    """
+    families = (
+        advice.recommend(snapshots, advice_limits)
+        .groupBy(*CAMPAIGN_KEY)
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("count_if(recommendation = 'SUPERSTAR') AS n_stars"),
+            F.expr("bool_or(recommendation = 'REBUILD_CAMPAIGN') AS failing"),
+            F.bool_and(one_of("recommendation", QUIET_LABELS)).alias("clean"),
+        )
+    )
+    of_families = {"recommendations_rows": "sum(n_rows)", "superstar_targets_rows": "sum(n_stars)"}
     for kind in ("failing", "clean"):
-        families = tables[f"{kind}_campaign_families"]
-        counted[f"{kind}_campaigns"] = families.select("account_id", "campaign_id").distinct()
-    tagged = (rows.select("account_id", F.lit(m).alias("metric")) for m, rows in counted.items())
-    return (
-        reduce(DataFrame.unionByName, tagged)
-        .groupBy("account_id", "metric")
-        .agg(F.expr("count(*) AS n"))
+        members = f"FILTER (WHERE {kind} AND campaign_id IS NOT NULL)"
+        of_families[f"{kind}_campaigns"] = f"count(*) {members}"
+        of_families[f"{kind}_campaign_families_rows"] = f"sum(n_rows) {members}"
+
+    classes = {"strict": strict_class(class_limits), "lenient_class": lenient_class(class_limits)}
+    keywords = checkpoint(
+        worklists.named_keywords(history, ["campaign"])
+        .withColumns(classes)
+        .select(*CAMPAIGN_KEY, "campaign_name", *classes)
     )
+    scorecard = (
+        keywords.groupBy(*CAMPAIGN_KEY, "campaign_name")
+        .agg(*keyword_counts("strict"))
+        .withColumn("label", campaign_label())
+    )
+    of_scorecard = {
+        "good_campaigns_rows": "count_if(label = 'good')",
+        "weak_campaigns_rows": "count_if(label = 'weak')",
+        "strong_keywords_rows": "sum(n_strong)",
+        "weak_keywords_rows": "sum(n_weak)",
+    }
+
+    def counted(rows: DataFrame, metrics: Mapping[str, str]) -> DataFrame:
+        wide = rows.groupBy("account_id").agg(*(F.expr(f"{v} AS {k}") for k, v in metrics.items()))
+        return wide.unpivot("account_id", list(metrics), "metric", "n")
+
+    parts = [
+        counted(families, of_families),
+        counted(scorecard, of_scorecard),
+        counted(daily_trend(history), {"daily_trend_rows": "count(*)"}),
+        counted(class_summary(keywords), {"class_summary_rows": "count(*)"}),
+    ]
+    return reduce(DataFrame.unionByName, parts).where("n > 0")
 
 
 @dataclass(frozen=True)
@@ -109,17 +156,20 @@ def load_inputs(deliveries: DataFrame, history: History, run_date: datetime.date
     """Store the queues, and choose the export to analyse for every account that has one.
 
     That is the newest file loaded by this run, even if history holds a newer day. An account
-    without any falls back on its undated workbook, which is then stored under `run_date`.
+    without any falls back on its undated workbook, which is then stored under `run_date`. No other
+    account's fallback is opened.
     """
     fallbacks = deliveries.where(f"folder = '{INPUT}' AND file_name = '{FALLBACK_NAME}'")
-    dated = queued(deliveries).unionByName(fallbacks.withColumn("report_date", F.lit(run_date)))
-    latest_first = [F.desc("arrived_at"), F.desc("file_id")]
-    with read_workbooks(dated, only=DATED) as (files, rows):
-        from_queue = with_status(files.where(f"folder = '{QUEUE}'"))
-        supplied = from_queue.where("status = 'loaded'").select("account_id").distinct()
-        needed = first_per_key(files.where(f"folder = '{INPUT}'"), ["account_id"], latest_first)
-        from_input = with_status(needed.join(supplied, "account_id", "left_anti"))
-        manifest = store(from_queue.unionByName(from_input), rows, history)
+    with read_workbooks(queued(deliveries), only=DATED) as (files, rows):
+        supplied = files.where("error IS NULL AND n_rows > 0").select("account_id").distinct()
+        needed = first_per_key(
+            lookup(fallbacks, supplied, ["account_id"], "left_anti"),
+            ["account_id"],
+            [F.desc("arrived_at"), F.desc("file_id")],
+        )
+        with read_workbooks(needed.withColumn("report_date", F.lit(run_date))) as (spare, its_rows):
+            judged = with_status(files.unionByName(spare))
+            manifest = store(judged, rows.unionByName(its_rows), history)
     chosen = checkpoint(newest_loaded(manifest))
     return Inputs(manifest, chosen, history.snapshots(chosen))
 
@@ -161,28 +211,48 @@ def report_deliveries(
     class_limits: ClassThresholds = DEFAULT_CLASSES,
     incremental: bool = False,
 ) -> DataFrame:
-    """Run the whole job; return each account's written tables, with the date analysed.
+    """Run the whole job; return the contents of the reports that stand afterwards.
 
-    A job that runs daily should be `incremental`. A queued file then serves one finished report
-    only, as if it were taken out of the queue, and the keywords' latest rows are kept between runs.
+    An account with input gets a new report, and any other keeps its last one. A job that runs daily
+    should be `incremental`. A queued file then serves one finished report only, as if it were taken
+    out of the queue, and the keywords' latest rows are kept between runs. A run that is repeated
+    under its date does not let fallbacks displace the reports that it made from queued files.
     """
     ledger = NightlyImport(history)
     if incremental:
-        deliveries = ledger.unconsumed(deliveries)
+        served = ledger.runs().where((F.col("run_date") == run_date) & (F.col("n_processed") > 0))
+        spare = served.select("account_id", F.lit(INPUT).alias("folder"))
+        deliveries = lookup(ledger.unconsumed(deliveries), spare, spare.columns, "left_anti")
     inputs = load_inputs(deliveries, history, run_date)
-    accounts = broadcast_if_small(inputs.files.select("account_id"))
+    if not inputs.files.isEmpty():
+        accounts = inputs.files.select(*SNAPSHOT_KEY, F.lit(run_date).alias("published_on"))
+        owners = broadcast_if_small(accounts.select("account_id"))
 
-    def reported(rows: DataFrame) -> DataFrame:
-        return lookup(rows, accounts, ["account_id"], "left_semi")
+        def reported(rows: DataFrame) -> DataFrame:
+            return lookup(rows, owners, ["account_id"], "left_semi")
 
-    latest_rows = reported(latest_keywords_and_names(history)) if incremental else None
-    tables = report_tables(
-        inputs.snapshots, reported(history.read()), advice_limits, class_limits, latest_rows
-    )
-    contents = output.export(tables)
+        latest_rows = reported(latest_keywords_and_names(history)) if incremental else None
+        rows, limits = reported(history.read()), (advice_limits, class_limits)
+        export_report(inputs.snapshots, rows, output, *limits, latest_rows, accounts)
     if incremental:
         ledger.record(inputs.manifest.where(f"folder = '{QUEUE}'"), run_date)
-    return inputs.files.select(*SNAPSHOT_KEY).join(contents, "account_id")
+    return output.contents()
+
+
+def daily_runs(
+    deliveries: DataFrame, history: History, output: ReportFolder, dates: Sequence[datetime.date]
+) -> DataFrame:
+    """Make an incremental run on each date, over the files that had arrived before that day.
+
+    Returns the contents that stood after each, with its `run_date`.
+    """
+
+    def run(date: datetime.date) -> DataFrame:
+        arrived = deliveries.where(F.to_date("arrived_at") < date)
+        contents = report_deliveries(arrived, history, output, date, incremental=True)
+        return contents.select(F.lit(date).alias("run_date"), "*")
+
+    return reduce(DataFrame.unionByName, map(run, dates))
 
 
 def report_folders(
@@ -191,11 +261,13 @@ def report_folders(
     history_root: str,
     output_root: str,
     run_date: datetime.date,
+    incremental: bool = False,
 ) -> DataFrame:
-    """`report_deliveries` for the drop folders under `drop_root`, with the default settings."""
+    """`report_deliveries` for the drop folders under `drop_root`, with the default thresholds."""
     return report_deliveries(
         list_deliveries(spark, drop_root),
         History(spark, history_root),
         ReportFolder(spark, output_root),
         run_date,
+        incremental=incremental,
     )

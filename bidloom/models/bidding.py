@@ -1,10 +1,10 @@
 """The bids that bring each campaign most sales within its budget and a cost-of-sales limit.
 
-When a bid is multiplied by m, clicks and sales grow by m^e, e being the campaign's elasticity.
-Each click also costs m times as much, so spend grows by m^(1+e). At the optimum one more unit of
-spend earns the same on every target, which makes m = scale * return on spend, within the allowed
-range. So a campaign of any size has a single number to choose: the greatest scale that keeps
-its limits.
+At a bid b a target gets clicks in proportion to b^e, e being its campaign's elasticity, and pays
+for each in proportion to b. So in a day it spends `unit_spend` * b^(1+e), and each unit of that
+returns `unit_roas` / b in sales. At the optimum one more unit of spend earns the same on every
+target, which makes b = scale * `unit_roas`. The scale is then every target's cost of sales, and a
+campaign of any size has just this one number to choose.
 """
 
 from dataclasses import dataclass
@@ -12,24 +12,26 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidloom.functions.numbers import finite
 from bidloom.functions.rules import DEFAULT_ADVICE
 from bidloom.models.elasticity import bid_elasticity
-from bidloom.operators.bids import MIN_BID, with_current_bid
+from bidloom.operators.bids import MIN_BID, with_effective_bid
 from bidloom.operators.joins import lookup
 from bidloom.operators.latest import (
     biddable_rows,
     campaign_days,
     daily_series,
+    newest,
     newest_snapshots,
     timeline,
 )
-from bidloom.operators.metrics import null_non_finite
 from bidloom.runtime import checkpoint
-from bidloom.schema import CAMPAIGN_KEY, ENTITY_KEY
+from bidloom.schema import CAMPAIGN_KEY, ENTITY_KEY, MONEY
 
-# The scale is searched on a geometric grid, and again between the best point and the next.
-_GRID_STEPS = 32
-_GRID_PASSES = 2
+# Whole cents and a limit on raises leave money over, so larger scales are tried too: this many,
+# most of them barely larger and the last by this factor.
+_TRIALS = 32
+_LARGEST_TRIAL = 4
 
 
 @dataclass(frozen=True)
@@ -37,8 +39,8 @@ class BidPolicy:
     """The limits of a plan, and what is assumed where history says little."""
 
     max_acos: float = DEFAULT_ADVICE.high_acos
-    min_factor: float = 0.5
-    max_factor: float = 2.0
+    # If set, no bid rises to more than this multiple. A bid may always fall as far as it must.
+    max_raise: float | None = None
     # A target's own return counts as much as its campaign's once it has spent this much.
     prior_spend: float = 20.0
     # A campaign's own elasticity counts as much as the usual one with this many observations.
@@ -46,113 +48,115 @@ class BidPolicy:
     prior_observations: int = 200
 
 
-def response_curves(history: DataFrame, policy: BidPolicy) -> DataFrame:
-    """Every enabled target of an enabled campaign with a budget, as the newest report has them.
+def _elasticity(policy: BidPolicy) -> str:
+    """SQL that blends a campaign's elasticity with the usual one. A bid never drives clicks away."""
+    usual, weight = policy.usual_elasticity, policy.prior_observations
+    blend = f"(greatest(elasticity, 0) * n_observations + {usual * weight}) / (n_observations + {weight})"
+    return f"coalesce({blend}, {usual})"
 
-    Each comes with its `old_bid`, the `old_spend` a day at that bid, its smoothed return `roas`,
-    and its campaign's `daily_budget` and `elasticity`.
-    """
-    before = F.lag(F.struct("report_date", "spend", "sales")).over(timeline(ENTITY_KEY))
-    measured = "FILTER (WHERE spend >= before.spend AND sales >= before.sales)"
-    targets = (
-        null_non_finite(daily_series(biddable_rows(history), ENTITY_KEY))
+
+def _track_records(history: DataFrame, policy: BidPolicy) -> DataFrame:
+    """What each target spent and sold between its reports, and under how high bids."""
+    before = F.lag(F.struct("report_date", *MONEY)).over(timeline(ENTITY_KEY))
+    measured = "FILTER (WHERE spend >= before.spend AND sales >= before.sales AND effective_bid > 0)"
+    days = "datediff(report_date, before.report_date)"
+    rows = with_effective_bid(history).select(
+        *ENTITY_KEY, "report_date", "source_row", "effective_bid", *MONEY
+    )
+    return (
+        daily_series(checkpoint(rows), ENTITY_KEY)
         .withColumn("before", before)
-        .groupBy(*ENTITY_KEY)
+        .transform(lookup, bid_elasticity(history), CAMPAIGN_KEY, nulls_match=True)
+        .withColumn("elasticity", F.expr(_elasticity(policy)))
+        .groupBy(*ENTITY_KEY, "elasticity")
         .agg(
-            F.expr("max((report_date, state, bid)) AS newest"),
-            F.expr(f"coalesce(sum(spend - before.spend) {measured}, 0) AS spent"),
-            F.expr(f"coalesce(sum(sales - before.sales) {measured}, 0) AS sold"),
-            F.expr(f"sum(datediff(report_date, before.report_date)) {measured} AS n_days"),
+            F.expr("max_by(effective_bid, report_date) AS old_bid"),
+            F.expr(f"sum(spend - before.spend) {measured} AS spent"),
+            F.expr(f"sum(sales - before.sales) {measured} AS sold"),
+            F.expr(f"sum({days} * power(effective_bid, 1 + elasticity)) {measured} AS paid_days"),
+            F.expr(f"sum({days} * power(effective_bid, elasticity)) {measured} AS shown_days"),
         )
-        .select("*", "newest.*")
-        .where("lower(state) = 'enabled'")
     )
-    usual, weight = policy.usual_elasticity, policy.prior_observations
-    learned = f"(elasticity * n_observations + {usual} * {weight}) / (n_observations + {weight})"
-    campaigns = (
-        campaign_days(newest_snapshots(history))
-        .where("lower(state) = 'enabled' AND daily_budget > 0")
-        .join(bid_elasticity(history), list(CAMPAIGN_KEY), "left")
-        .selectExpr(
-            *CAMPAIGN_KEY,
-            "report_date",
+
+
+def response_curves(history: DataFrame, policy: BidPolicy) -> DataFrame:
+    """Every enabled target of the newest reports, with the curve that its past bids give it.
+
+    That is its daily `unit_spend` and smoothed `unit_roas` at a bid of 1, both 0 if nothing is
+    known. Each comes with its `old_bid` and its campaign's `elasticity` and `daily_budget`.
+    """
+    current = newest_snapshots(history)
+    enabled = newest(biddable_rows(current), ENTITY_KEY).where("lower(state) = 'enabled'")
+    targets = checkpoint(
+        _track_records(history, policy)
+        .transform(lookup, enabled.select(*ENTITY_KEY), ENTITY_KEY, "left_semi", nulls_match=True)
+        .withColumn("worth", F.expr("sold * try_divide(paid_days, shown_days)"))
+    )
+    returns = targets.groupBy(*CAMPAIGN_KEY).agg(F.expr("try_divide(sum(worth), sum(spent)) AS usual"))
+    budgets = campaign_days(current).select(*CAMPAIGN_KEY, "daily_budget")
+    smoothed = f"try_divide(worth + {policy.prior_spend} * usual, spent + {policy.prior_spend})"
+    return (
+        lookup(targets, returns, CAMPAIGN_KEY, nulls_match=True)
+        .transform(lookup, budgets, CAMPAIGN_KEY)
+        .select(
+            *ENTITY_KEY,
             "daily_budget",
-            f"least(greatest(coalesce({learned}, {usual}), 0.1), 2) AS elasticity",
+            "elasticity",
+            "old_bid",
+            F.zeroifnull(finite("try_divide(spent, paid_days)")).alias("unit_spend"),
+            F.zeroifnull(finite(smoothed)).alias("unit_roas"),
         )
     )
-    current = checkpoint(
-        lookup(targets, campaigns, [*CAMPAIGN_KEY, "report_date"], "inner")
-        .transform(with_current_bid, history)
-        .where(f"old_bid >= {MIN_BID}")
-    )
-    returns = current.groupBy(*CAMPAIGN_KEY).agg(
-        F.expr("coalesce(try_divide(sum(sold), sum(spent)), 0) AS usual_roas")
-    )
-    return lookup(current, returns, CAMPAIGN_KEY).selectExpr(
-        *ENTITY_KEY,
-        "daily_budget",
-        "elasticity",
-        "old_bid",
-        "coalesce(spent / n_days, 0) AS old_spend",
-        f"(sold + {policy.prior_spend} * usual_roas) / (spent + {policy.prior_spend}) AS roas",
-    )
+
+
+def _expected_day(when: str) -> list[str]:
+    bid = f"greatest({when}_bid, 0)"
+    return [
+        f"if(unit_spend > 0, unit_spend * power({bid}, 1 + elasticity), 0) AS {when}_spend",
+        f"if(unit_spend > 0, unit_spend * unit_roas * power({bid}, elasticity), 0) AS {when}_sales",
+    ]
 
 
 def _at_scale(curves: DataFrame, policy: BidPolicy) -> DataFrame:
-    """Add the bid in whole cents and its expected day at `log_scale`. Idle targets keep theirs."""
-    factor = f"least(greatest(exp(log_scale) * roas, {policy.min_factor}), {policy.max_factor})"
-    new_bid = f"greatest(rint(old_bid * {factor} * 100) / 100, {MIN_BID})"
-    bids = curves.withColumn("new_bid", F.expr(f"if(old_spend > 0, {new_bid}, old_bid)"))
-    return bids.selectExpr(
-        "*",
-        "old_spend * power(new_bid / old_bid, 1 + elasticity) AS new_spend",
-        "old_spend * roas * power(new_bid / old_bid, elasticity) AS new_sales",
-    )
+    """Add the bid at `scale`, rounded down to cents, and its expected day. Null means a pause."""
+    limit = f"if(old_bid > 0, old_bid * {policy.max_raise or 'NULL'}, NULL)"
+    bid = f"rint(least(scale * unit_roas, {limit}) * 100 - 0.500001) / 100"
+    new_bid = f"""CASE WHEN unit_spend = 0 THEN greatest(old_bid, {MIN_BID})
+                       WHEN {bid} >= {MIN_BID} THEN {bid} END"""
+    return curves.withColumn("new_bid", F.expr(new_bid)).selectExpr("*", *_expected_day("new"))
 
 
 def best_bids(curves: DataFrame, policy: BidPolicy) -> DataFrame:
-    """Choose the bids for `response_curves`.
+    """Choose the bids for `response_curves`, such that every campaign keeps both limits.
 
-    A campaign that cannot reach the cost-of-sales limit gets the bids that overspend it least,
-    and one that cannot keep its budget the lowest bids. Both have `within_limits` false.
+    A target that is not worth the least bid gets the `action` pause and no `new_bid`. One that is
+    not known to spend keeps its bid, or gets the least. Without a budget only the other limit holds.
     """
-    curves = checkpoint(curves)
-    low = f"coalesce(ln({policy.min_factor} / max(nullif(roas, 0))), 0)"
-    high = f"coalesce(ln({policy.max_factor} / min(nullif(roas, 0))), 0)"
-    search = curves.groupBy(*CAMPAIGN_KEY).agg(
-        F.expr(f"{low} AS log_scale"), F.expr(f"{high} - {low} AS span")
+    curves, campaign = checkpoint(curves), [*CAMPAIGN_KEY, "daily_budget", "elasticity"]
+    spend_at_scale_one = "sum(unit_spend * power(unit_roas, 1 + elasticity))"
+    budget = "if(daily_budget < 0, 0, daily_budget)"
+    affordable = f"power(try_divide({budget}, {spend_at_scale_one}), 1 / (1 + elasticity))"
+    safe = curves.groupBy(campaign).agg(F.expr(f"least({affordable}, {policy.max_acos}) AS scale"))
+    chosen = (
+        lookup(curves, safe.select(*CAMPAIGN_KEY, "scale"), CAMPAIGN_KEY, nulls_match=True)
+        .withColumn("trial", F.expr(f"explode(sequence(0, {_TRIALS}))"))
+        .withColumn("scale", F.expr(f"scale * power({_LARGEST_TRIAL}, power(trial / {_TRIALS}, 3))"))
+        .transform(_at_scale, policy)
+        .groupBy(*campaign, "trial", "scale")
+        .agg(F.expr("sum(new_spend) AS spend"), F.expr("sum(new_sales) AS sales"))
+        .where(f"trial = 0 OR spend * (1 + 1e-9) <= least({budget}, {policy.max_acos} * sales)")
+        .groupBy(*CAMPAIGN_KEY)
+        .agg(F.expr("max(scale) AS scale"))
     )
-    # Up to this scale, extra sales cost less than the limit, so bidding less would not help.
-    still_pays = f"log_scale <= ln({policy.max_acos} * elasticity / (1 + elasticity))"
-    for _ in range(_GRID_PASSES):
-        search = checkpoint(
-            lookup(curves, search, CAMPAIGN_KEY)
-            .withColumn("step", F.expr(f"explode(sequence(0, {_GRID_STEPS}))"))
-            .withColumn("span", F.col("span") / _GRID_STEPS)
-            .withColumn("log_scale", F.expr("log_scale + step * span"))
-            .transform(_at_scale, policy)
-            .groupBy(*CAMPAIGN_KEY, "daily_budget", "elasticity", "step", "span", "log_scale")
-            .agg(
-                F.expr("sum(new_spend) <= daily_budget AS affordable"),
-                F.expr(f"sum(new_spend) <= {policy.max_acos} * sum(new_sales) AS efficient"),
-            )
-            .where(f"step = 0 OR affordable AND (efficient OR {still_pays})")
-            .groupBy(*CAMPAIGN_KEY, "span")
-            .agg(
-                F.expr("max(log_scale) AS log_scale"),
-                F.expr("max_by(affordable AND efficient, step) AS within_limits"),
-            )
-        )
-    return _at_scale(lookup(curves, search, CAMPAIGN_KEY), policy).selectExpr(
+    return _at_scale(lookup(curves, chosen, CAMPAIGN_KEY, nulls_match=True), policy).selectExpr(
         *ENTITY_KEY,
+        "daily_budget",
+        "nvl2(new_bid, 'bid', 'pause') AS action",
         "old_bid",
+        *_expected_day("old"),
         "new_bid",
-        "old_spend",
         "new_spend",
-        "old_spend * roas AS old_sales",
         "new_sales",
-        "daily_budget",
-        "within_limits",
     )
 
 

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidloom.functions.rules import (
+    ACTIONS,
     DEFAULT_ADVICE,
     QUIET_LABELS,
     AdviceThresholds,
+    advice_conditions,
     advice_label,
     advice_rules,
 )
-from bidloom.functions.text import one_of
+from bidloom.functions.text import one_of, quoted
 from bidloom.operators.joins import broadcast_if_small, lookup
 from bidloom.operators.metrics import null_non_finite, with_ratios
 from bidloom.schema import EXPORT_COLUMNS, ROW_KEY, SNAPSHOT_KEY
@@ -87,6 +89,22 @@ def recommendation_counts(labelled: DataFrame) -> DataFrame:
     )
 
 
+def advice_legend(labelled: DataFrame, limits: AdviceThresholds = DEFAULT_ADVICE) -> DataFrame:
+    """For each snapshot and label: when it applies, what to do, and how many rows carry it."""
+    conditions = advice_conditions(limits)
+    entries = ", ".join(
+        f"{priority}, {quoted([label, action, conditions[label], sentence])}, {label}"
+        for priority, (label, (action, sentence)) in enumerate(ACTIONS.items(), start=1)
+    )
+    columns = "priority, recommendation, action, condition, advice, n_rows"
+    return (
+        labelled.groupBy(*SNAPSHOT_KEY)
+        .agg(*(F.expr(f"count_if(recommendation = '{label}') AS {label}") for label in ACTIONS))
+        .sortWithinPartitions(*SNAPSHOT_KEY)
+        .selectExpr(*SNAPSHOT_KEY, f"stack({len(ACTIONS)}, {entries}) AS ({columns})")
+    )
+
+
 def rule_hits(history: DataFrame, limits: AdviceThresholds = DEFAULT_ADVICE) -> DataFrame:
     """How many rows each rule matches on its own, by the label that wins on them."""
     rules = advice_rules(limits)

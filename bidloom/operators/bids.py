@@ -8,7 +8,7 @@ from bidloom.functions.rules import DEFAULT_ADVICE, AdviceThresholds
 from bidloom.functions.text import is_digits
 from bidloom.operators.advice import recommend
 from bidloom.operators.joins import lookup
-from bidloom.operators.latest import biddable_rows, keyword_days, newest, newest_snapshots, timeline
+from bidloom.operators.latest import biddable_rows, keyword_days, newest, timeline
 from bidloom.operators.metrics import from_cents, null_non_finite, to_cents
 from bidloom.operators.trend import as_of
 from bidloom.schema import ENTITY_KEY, KEYWORD_KEY, MONEY, PRODUCT, ROW_KEY
@@ -24,8 +24,8 @@ def _default_bids(history: DataFrame) -> DataFrame:
     return null_non_finite(ad_groups).where("ad_group_default_bid IS NOT NULL")
 
 
-def effective_bids(history: DataFrame) -> DataFrame:
-    """The bid in force for every keyword and target row: its own, or its ad group's default.
+def with_effective_bid(history: DataFrame) -> DataFrame:
+    """Every keyword and target row with the bid in force: its own, or its ad group's default.
 
     Defaults are carried forward once per ad group and day, which turns the as-of look-up into an
     equi-join. Rows with a bid of their own are never shuffled.
@@ -45,12 +45,11 @@ def effective_bids(history: DataFrame) -> DataFrame:
             F.last(stated, ignorenulls=True).over(timeline(AD_GROUP_KEY)).alias("inherited"),
         )
     )
-    identity = dict.fromkeys((*ROW_KEY, *ENTITY_KEY))
     own = targets.where("bid IS NOT NULL").selectExpr(
-        *identity, "bid AS effective_bid", "'own' AS bid_source", "report_date AS bid_date"
+        *targets.columns, "bid AS effective_bid", "'own' AS bid_source", "report_date AS bid_date"
     )
     inherited = lookup(inheriting, defaults, ad_group_day).selectExpr(
-        *identity,
+        *targets.columns,
         "inherited.amount AS effective_bid",
         "nvl2(inherited, 'default', 'none') AS bid_source",
         "inherited.report_date AS bid_date",
@@ -58,6 +57,12 @@ def effective_bids(history: DataFrame) -> DataFrame:
     return own.unionByName(inherited)
 
 
+def effective_bids(history: DataFrame) -> DataFrame:
+    """The bid in force for every keyword and target row, with where and when it was set."""
+    identity = dict.fromkeys((*ROW_KEY, *ENTITY_KEY))
+    return with_effective_bid(history).select(*identity, "effective_bid", "bid_source", "bid_date")
+
+
 def with_current_bid(targets: DataFrame, history: DataFrame) -> DataFrame:
     """Add `old_bid`, the bid in force, to targets taken from their accounts' newest snapshots."""
     defaults = newest(_default_bids(history), AD_GROUP_KEY).selectExpr(
@@ -71,15 +76,19 @@ def with_current_bid(targets: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def bid_changes(
-    history: DataFrame, step: float = 0.10, limits: AdviceThresholds = DEFAULT_ADVICE
+    snapshots: DataFrame,
+    history: DataFrame,
+    step: float = 0.10,
+    limits: AdviceThresholds = DEFAULT_ADVICE,
 ) -> DataFrame:
     """Updates that raise the bids of current superstars and lower those that cost too much.
 
-    A bid moves by the share `step`, at least by a cent, and never below one cent.
+    A bid moves by the share `step`, at least by a cent, and never below one cent. The advice is that
+    of each account's newest snapshot; only the ad groups' default bids are read from `history`.
     """
     target = ["account_id", "entity", "target_id"]
     addressable = (
-        recommend(biddable_rows(newest_snapshots(history)), limits)
+        recommend(biddable_rows(snapshots), limits)
         .withColumn("target_id", F.expr("if(entity = 'Keyword', keyword_id, product_targeting_id)"))
         .where(is_digits("campaign_id") & is_digits("ad_group_id") & is_digits("target_id"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidloom.operators.joins import lookup
-from bidloom.operators.latest import campaign_days, newest_snapshots
+from bidloom.operators.latest import campaign_days
 from bidloom.operators.metrics import from_cents, to_cents
 from bidloom.operators.ordering import with_running_totals
 from bidloom.operators.trend import gain_since_yesterday
@@ -98,16 +98,16 @@ def _balancing_scale(campaigns: DataFrame, floor: float, cap: float) -> DataFram
     )
 
 
-def budget_reallocation(history: DataFrame, floor: float = 0.5, cap: float = 2.0) -> DataFrame:
+def budget_reallocation(snapshots: DataFrame, floor: float = 0.5, cap: float = 2.0) -> DataFrame:
     """Shift each account's daily budget toward its campaigns with the better return on spend.
 
     Budgets are scaled in proportion to that return, by no less than `floor` and no more than
-    `cap`, and the account's total stays the same.
+    `cap`, and the account's total stays the same. `snapshots` has one for each account.
     """
     if not 0 < floor < 1 < cap:
         raise ValueError("floor must lie between 0 and 1, and cap above 1")
     campaigns = checkpoint(
-        campaign_days(newest_snapshots(history))
+        campaign_days(snapshots)
         .where("lower(state) = 'enabled' AND daily_budget > 0 AND spend > 0 AND sales > 0")
         .selectExpr(*CAMPAIGN_KEY, "daily_budget AS old_budget", "sales / spend AS roas")
         # An absurd return must neither vanish nor overflow in the sums.

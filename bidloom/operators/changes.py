@@ -6,17 +6,19 @@ from pyspark.sql import functions as F
 from bidloom.functions.rules import DEFAULT_ADVICE, AdviceThresholds
 from bidloom.functions.text import one_of
 from bidloom.operators.advice import recommend
+from bidloom.operators.bids import with_effective_bid
 from bidloom.operators.joins import broadcast_if_small, lookup
 from bidloom.operators.latest import (
     biddable_rows,
     daily_series,
     keyword_days,
+    over_days,
     report_calendar,
     timeline,
 )
 from bidloom.operators.metrics import from_cents, null_non_finite, to_cents
 from bidloom.operators.sheets import conform_sheets, describe_sheets
-from bidloom.operators.trend import as_of, campaign_totals
+from bidloom.operators.trend import campaign_totals
 from bidloom.runtime import checkpoint
 from bidloom.schema import ENTITY_KEY, KEYWORD_KEY, METRICS, MONEY, SNAPSHOT_KEY
 
@@ -171,22 +173,29 @@ def advice_follow_through(
 ) -> DataFrame:
     """Whether bids moved as advised within `days`, and how often the advice then still stood.
 
-    A case is a day on which a target newly became a superstar or too costly. It counts if the
-    target has a bid of its own on that day and exactly `days` later.
+    A case is a report on which a target is a superstar or too costly, and was not on its report
+    before, if any. The advice was `followed` if a report of the next `days` days shows the bid in
+    force moved that way, else `opposed` if one shows it moved the other way, else `ignored`. With
+    no bid to compare, the case is `unobserved`. The advice still stood if the last of those
+    reports repeats it.
     """
     response = """
-        CASE WHEN later.bid = bid THEN 'ignored'
-             WHEN (later.bid > bid) = (recommendation = 'SUPERSTAR') THEN 'followed'
-             ELSE 'opposed' END AS response"""
+        CASE WHEN if(recommendation = 'SUPERSTAR', highest > bid, lowest < bid) THEN 'followed'
+             WHEN highest > bid OR lowest < bid THEN 'opposed'
+             WHEN highest = bid THEN 'ignored' ELSE 'unobserved' END AS response"""
+    labelled = recommend(with_effective_bid(history).withColumn("bid", F.col("effective_bid")), limits)
+    rows = labelled.select(*ENTITY_KEY, "report_date", "source_row", "bid", "recommendation")
+    afterwards = {"lowest": "min(bid)", "highest": "max(bid)", "last_label": "last(recommendation)"}
     return (
-        _labelled_days(history, limits)
-        .withColumn("later", as_of(ENTITY_KEY, ("report_date", "bid", "recommendation"), days))
-        .where("recommendation IN ('SUPERSTAR', 'HIGH_ACOS') AND recommendation != previous_label")
-        .where(f"later.report_date = report_date + {days} AND later.bid + bid IS NOT NULL")
+        daily_series(checkpoint(rows), ENTITY_KEY)
+        .withColumn("previous_label", F.lag("recommendation").over(timeline(ENTITY_KEY)))
+        .withColumns({name: over_days(v, ENTITY_KEY, 1, days) for name, v in afterwards.items()})
+        .where("recommendation IN ('SUPERSTAR', 'HIGH_ACOS')")
+        .where("recommendation IS DISTINCT FROM previous_label")
         .groupBy("account_id", "recommendation", F.expr(response))
         .agg(
             F.expr("count(*) AS n_cases"),
-            F.expr("count_if(later.recommendation = recommendation) AS n_same_advice"),
+            F.expr("count_if(last_label = recommendation) AS n_same_advice"),
         )
     )
 

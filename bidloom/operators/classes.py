@@ -55,11 +55,10 @@ def campaign_classes(keywords: DataFrame) -> DataFrame:
     )
 
 
-def class_tallies(keywords: DataFrame) -> DataFrame:
-    """One tally for every account. Both levels come from a single pass over the keywords."""
+def class_tallies(campaigns: DataFrame) -> DataFrame:
+    """One tally for every account. Both levels follow from its `campaign_classes`."""
     return (
-        campaign_classes(keywords)
-        .selectExpr(
+        campaigns.selectExpr(
             "*",
             "n_keywords - n_weak - n_strong AS n_medium",
             *(f"int(campaign_class = '{c}') AS n_{c}_campaigns" for c in CAMPAIGN_LABELS),
@@ -83,7 +82,7 @@ def with_shares(counts: DataFrame) -> DataFrame:
 
 def class_summary(keywords: DataFrame) -> DataFrame:
     """Counts and shares of the keyword and campaign classes of every account."""
-    return with_shares(class_counts(class_tallies(keywords)))
+    return with_shares(class_counts(class_tallies(campaign_classes(keywords))))
 
 
 def _class_moves(members: DataFrame, keys: Sequence[str], level: str) -> DataFrame:

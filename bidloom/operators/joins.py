@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.runtime import checkpoint
+from bidloom.runtime import checkpoint, measured
 
 BROADCAST_BYTES = 64 * 1024**2
 
@@ -33,19 +33,24 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Compute and measure a flat table, and mark it for broadcast only if it fits `max_bytes`.
-
-    Adaptive execution learns a table's size only once it has begun to shuffle the other side.
-    When that side is the whole history, measuring first is much cheaper. A larger table is left
-    to an ordinary shuffle join, as is any table in a session that has broadcasts switched off.
-    """
+def fits_broadcast(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> tuple[DataFrame, bool]:
+    """Compute and measure a flat table. None fits in a session that has broadcasts switched off."""
     if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return table
+        return table, False
     widths = [
         "8" if kind in _FIXED_WIDTH else f"16 + coalesce(octet_length({name}), 0)"
         for name, kind in table.dtypes
     ]
-    table = checkpoint(table)
-    size = table.selectExpr(f"coalesce(sum(8L + {' + '.join(widths)}), 0)").first()[0]
-    return F.broadcast(table) if size <= max_bytes else table.hint("merge")
+    table, size = measured(table, F.expr(f"sum(8L + {' + '.join(widths)})"))
+    return checkpoint(table), size() <= max_bytes
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a flat table for broadcast only if it was measured to fit `max_bytes`.
+
+    Adaptive execution learns a table's size only once it has begun to shuffle the other side.
+    When that side is the whole history, measuring first is much cheaper. A larger table is left
+    to an ordinary shuffle join.
+    """
+    table, fits = fits_broadcast(table, max_bytes)
+    return F.broadcast(table) if fits else table.hint("merge")

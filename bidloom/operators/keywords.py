@@ -1,4 +1,7 @@
-"""What the keyword texts say: good and bad terms, overlaps and self-inflicted blocks."""
+"""What the keyword texts say: good and bad terms, overlaps and self-inflicted blocks.
+
+`snapshots` are the current rows of every account, as `latest.newest_snapshots` gives them.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +11,7 @@ from bidloom.functions.rules import DEFAULT_ADVICE
 from bidloom.functions.text import one_of, phrase, words
 from bidloom.operators.components import with_component
 from bidloom.operators.joins import lookup
-from bidloom.operators.latest import latest_keyword_state, newest, newest_snapshots
+from bidloom.operators.latest import latest_keyword_state, newest
 from bidloom.operators.metrics import from_cents, null_non_finite, to_cents, totals
 from bidloom.operators.similarity import similar_phrases
 from bidloom.runtime import checkpoint
@@ -50,9 +53,9 @@ def keyword_ngram_performance(history: DataFrame) -> DataFrame:
     )
 
 
-def _current_keywords(history: DataFrame) -> DataFrame:
+def _current_keywords(snapshots: DataFrame) -> DataFrame:
     """The keywords with words in each account's newest snapshot, each once, with their `phrase`."""
-    keywords = newest_snapshots(history).where(
+    keywords = snapshots.where(
         "entity = 'Keyword' AND ad_group_id IS NOT NULL AND keyword_id IS NOT NULL"
     )
     return (
@@ -63,11 +66,11 @@ def _current_keywords(history: DataFrame) -> DataFrame:
 
 
 def exact_match_candidates(
-    history: DataFrame, min_orders: int = 3, max_acos: float = DEFAULT_ADVICE.star_acos
+    snapshots: DataFrame, min_orders: int = 3, max_acos: float = DEFAULT_ADVICE.star_acos
 ) -> DataFrame:
     """Phrases that sell cheaply as broad or phrase keywords, but have no exact keyword yet."""
     return (
-        to_cents(_current_keywords(history), *MONEY)
+        to_cents(_current_keywords(snapshots), *MONEY)
         .where(one_of("match_type", MATCH_TYPES))
         .groupBy("account_id", "phrase")
         .agg(
@@ -82,11 +85,11 @@ def exact_match_candidates(
     )
 
 
-def duplicate_keywords(history: DataFrame) -> DataFrame:
+def duplicate_keywords(snapshots: DataFrame) -> DataFrame:
     """Phrases on which an account currently bids against itself from several ad groups."""
     most_orders = "struct(-cast(coalesce(orders, 0) AS decimal(19, 0)) AS rank, keyword_id)"
     return (
-        _current_keywords(history)
+        _current_keywords(snapshots)
         .groupBy("account_id", "phrase", "match_type")
         .agg(
             F.expr("count(*) AS n_keywords"),
@@ -99,7 +102,7 @@ def duplicate_keywords(history: DataFrame) -> DataFrame:
     )
 
 
-def negative_keyword_conflicts(history: DataFrame) -> DataFrame:
+def negative_keyword_conflicts(snapshots: DataFrame) -> DataFrame:
     """Pairs of a current keyword and a negative keyword of its ad group that blocks it.
 
     A keyword offers its runs of words, in just the lengths that its ad group's negatives have,
@@ -107,8 +110,7 @@ def negative_keyword_conflicts(history: DataFrame) -> DataFrame:
     """
     ad_group = [*CAMPAIGN_KEY, "ad_group_id"]
     enabled = checkpoint(
-        newest_snapshots(history)
-        .where("entity IN ('Keyword', 'Negative Keyword') AND lower(state) = 'enabled'")
+        snapshots.where("entity IN ('Keyword', 'Negative Keyword') AND lower(state) = 'enabled'")
         .select(
             *ad_group,
             "report_date",

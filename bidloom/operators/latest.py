@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from bidloom.functions.dates import on_dates
 from bidloom.functions.text import one_of
 from bidloom.operators.joins import broadcast_if_small, lookup
 from bidloom.operators.metrics import null_non_finite
-from bidloom.operators.ordering import first_per_key
+from bidloom.operators.ordering import first_per_key, top_per_key
 from bidloom.schema import (
     BIDDABLE,
     CAMPAIGN_KEY,
@@ -27,6 +28,7 @@ NAMED_LEVELS = ("campaign", "ad_group")
 
 _BUCKETS = 2**16
 _FEW_ROWS = 2_000
+_FEW_ACCOUNTS = 20
 
 
 def biddable_rows(history: DataFrame) -> DataFrame:
@@ -152,10 +154,23 @@ def latest_names(history: DataFrame) -> DataFrame:
     )
 
 
-def newest_snapshots(history: DataFrame) -> DataFrame:
-    """The rows of every account's greatest report date."""
-    dates = history.groupBy("account_id").agg(F.expr("max(report_date) AS report_date"))
-    return lookup(history, broadcast_if_small(dates), SNAPSHOT_KEY, "left_semi")
+def newest_snapshots(history: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """The rows of every account's greatest report date. `days` may list the snapshots, if known.
+
+    The dates reach the scan as literals, so other dates' folders are never opened. An account that
+    stopped keeps an old date in that list; such dates are read for their few accounts only.
+    """
+    snapshots = history if days is None else days
+    newest = broadcast_if_small(
+        snapshots.groupBy("account_id").agg(F.expr("max(report_date) AS report_date"))
+    )
+    some = top_per_key(newest, ["report_date"], ["account_id"], _FEW_ACCOUNTS + 1)
+    accounts = dict(some.groupBy("report_date").agg(F.collect_list("account_id")).collect())
+    busy = [date for date, ids in accounts.items() if len(ids) > _FEW_ACCOUNTS]
+    few = [str(each) for ids in accounts.values() if len(ids) <= _FEW_ACCOUNTS for each in ids]
+    listed = F.expr(f"account_id IN ({', '.join(few)})" if few else "false")
+    pruned = history.where(on_dates("report_date", accounts) & (on_dates("report_date", busy) | listed))
+    return lookup(pruned, newest, SNAPSHOT_KEY, "left_semi")
 
 
 def report_calendar(history: DataFrame) -> DataFrame:

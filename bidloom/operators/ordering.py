@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidloom.operators.joins import fits_broadcast
 from bidloom.runtime import checkpoint
 
 Columns = Sequence[Column | str]
@@ -57,5 +58,19 @@ def with_running_totals(
 
 
 def with_position(rows: DataFrame, order: Columns) -> DataFrame:
-    """Number each account's rows from 1 in the column `position`."""
-    return with_running_totals(rows, ["account_id"], order, {"position": "1"})
+    """Number each account's rows from 1 in the column `position`, and return them in that order.
+
+    The rows are sorted once, into even slices, and numbered within each. What turns that number
+    into a position is broadcast to them, unless there are too many accounts for that.
+    """
+    slice_key = ["account_id", "_slice"]
+    places = {"_slice": F.spark_partition_id(), "_number": F.monotonically_increasing_id()}
+    ordered = checkpoint(rows.orderBy("account_id", *order).withColumns(places))
+    up_to_here = F.sum(F.count("*")).over(Window.partitionBy("account_id").orderBy("_slice"))
+    shifts, fits = fits_broadcast(
+        ordered.groupBy(slice_key).agg((up_to_here - F.max("_number")).alias("_shift"))
+    )
+    numbered = ordered.join(F.broadcast(shifts) if fits else shifts, slice_key).select(
+        *rows.columns, F.expr("_number + _shift AS position")
+    )
+    return numbered if fits else numbered.orderBy("account_id", "position")

@@ -151,10 +151,15 @@ def complete_sheets(files: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def parse_numbers(rows: DataFrame) -> DataFrame:
+    """Type the canonical numeric columns, which hold text. What is no number becomes null."""
+    parsers = {name: _PARSERS[kind] for name, kind in COLUMN_TYPES.items() if kind in _PARSERS}
+    return rows.withColumns({name: parse(name) for name, parse in parsers.items()})
+
+
 def conform_sheets(files: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows of sheets without a clash, in the canonical, typed and dated schema."""
-    numbers = {n: _PARSERS[kind](n) for n, kind in COLUMN_TYPES.items() if kind in _PARSERS}
-    return complete_sheets(files, rows).withColumns(numbers)
+    return parse_numbers(complete_sheets(files, rows))
 
 
 def history_rows(files: DataFrame, rows: DataFrame) -> DataFrame:

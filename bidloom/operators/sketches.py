@@ -7,7 +7,7 @@ from bidloom.functions.dates import week_start
 from bidloom.functions.rules import DEFAULT_ADVICE, RATIOS, AdviceThresholds
 from bidloom.functions.text import words
 from bidloom.operators.advice import recommend
-from bidloom.operators.latest import biddable_rows, newest_snapshots
+from bidloom.operators.latest import biddable_rows
 from bidloom.operators.metrics import null_non_finite, with_ratios
 from bidloom.operators.ordering import top_per_key
 from bidloom.runtime import checkpoint
@@ -76,9 +76,9 @@ def frequent_unsold_words(history: DataFrame, min_share: float = 0.005) -> DataF
 
 
 def review_sample(
-    history: DataFrame, size: int = 5, seed: int = 42, limits: AdviceThresholds = DEFAULT_ADVICE
+    snapshots: DataFrame, size: int = 5, seed: int = 42, limits: AdviceThresholds = DEFAULT_ADVICE
 ) -> DataFrame:
-    """Draw `size` current rows for every account and label but SKIP, for a person to check.
+    """Draw `size` rows of each account's one snapshot for every label but SKIP, to check by hand.
 
     Rows are drawn in the order of a seeded hash of their key, so the sample does not depend on
     how the input is ordered or divided, nor on tasks being retried.
@@ -86,7 +86,7 @@ def review_sample(
     stratum = ["account_id", "recommendation"]
     shown = ["report_date", "source_row", "entity", "campaign_id", "keyword_text"]
     rows = checkpoint(
-        recommend(newest_snapshots(history), limits)
+        recommend(snapshots, limits)
         .where("recommendation != 'SKIP'")
         .select(*stratum, *shown)
     )

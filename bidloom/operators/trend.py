@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bidloom.functions.dates import week_start
 from bidloom.functions.numbers import ratio, total
+from bidloom.operators.joins import lookup
 from bidloom.operators.latest import campaign_days, keyword_rows, over_days, timeline
 from bidloom.operators.metrics import from_cents, null_non_finite, to_cents, totals
 from bidloom.schema import CAMPAIGN_KEY, KEYWORD_KEY, METRICS, MONEY, SNAPSHOT_KEY
@@ -124,29 +125,35 @@ def keyword_cohorts(history: DataFrame) -> DataFrame:
 def monthly_performance(history: DataFrame) -> DataFrame:
     """What each campaign gained in each calendar month, worked out from its running totals.
 
-    Every value is compared with the last one known before it. A total that is lower in a new year
-    has started again and counts in full; any other fall is a correction and is taken off.
+    Every value is compared with the last one known before it, and a fall is a correction that is
+    taken off. But if a year's first impressions (or, without those, clicks) are below the last
+    before, all the totals have started again, and their first values of that year count in full.
+    So do the first totals of a campaign that appears after its account's first report. Where it
+    was there from the start, they were gained at an unknown time and do not count. A month without
+    any known gain has null.
     """
-    known = {
-        f"{n}_before": over_days(
-            f"last(nvl2({n}, (year(report_date) AS year, {n} AS total), NULL), true)",
-            CAMPAIGN_KEY,
-            None,
-            -1,
-        )
-        for n in METRICS
-    }
-    gains = {
-        n: F.expr(f"""if({n} < {n}_before.total AND year(report_date) > {n}_before.year,
-            {n}, try_subtract({n}, {n}_before.total))""")
-        for n in METRICS
-    }
+
+    def known_before(name: str) -> Column:
+        return over_days(f"last(nvl2({name}, (year, {name} AS total), NULL), true)", CAMPAIGN_KEY, None, -1)
+
+    def fell(name: str) -> str:
+        at_new_year = f"if(year > {name}_before.year, {name} < {name}_before.total, NULL)"
+        return f"max({at_new_year}) OVER (PARTITION BY {', '.join(CAMPAIGN_KEY)}, year)"
+
+    def gain(name: str) -> Column:
+        is_new = "report_date = first_seen AND first_seen > first_report"
+        from_zero = f"{is_new} OR restarted AND year > {name}_before.year"
+        return F.expr(f"try_sum(if({from_zero}, {name}, try_subtract({name}, {name}_before.total)))")
+
+    accounts = history.groupBy("account_id").agg(F.expr("min(report_date) AS first_report"))
     return (
-        to_cents(campaign_days(history), *MONEY)
-        .withColumns(known)
-        .withColumns(gains)
+        lookup(to_cents(campaign_days(history), *MONEY), accounts, ["account_id"])
+        .withColumn("year", F.year("report_date"))
+        .withColumn("first_seen", F.first("report_date").over(timeline(CAMPAIGN_KEY)))
+        .withColumns({f"{name}_before": known_before(name) for name in METRICS})
+        .withColumn("restarted", F.expr(f"coalesce({fell('impressions')}, {fell('clicks')})"))
         .groupBy(*CAMPAIGN_KEY, F.expr("trunc(report_date, 'month') AS month"))
-        .agg(F.expr("count(*) AS n_reports"), *totals(*METRICS))
+        .agg(F.expr("count(*) AS n_reports"), *(gain(name).alias(name) for name in METRICS))
         .withColumn("acos", ratio("spend", "sales"))
         .transform(from_cents, *MONEY)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.functions.rules import DEFAULT_ADVICE, GROWTH_ADVICE, QUIET_LABELS, AdviceThresholds
 from bidloom.operators import advice, sketches
-from bidloom.sources.tables import ad_history
+from bidloom.sources.tables import ad_history, newest_exports
 
 
 def ad_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def threshold_what_if(
 
 def review_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """A repeatable sample of five current rows for each account and piece of advice."""
-    return sketches.review_sample(ad_history(spark, data_dir), seed=seed)
+    return sketches.review_sample(newest_exports(spark, data_dir), seed=seed)
 
 
 def approx_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

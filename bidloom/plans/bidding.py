@@ -7,7 +7,7 @@ from bidloom.models import elasticity
 from bidloom.models.bidding import optimize_bids
 from bidloom.operators import bids, budgets
 from bidloom.runtime import work_folder
-from bidloom.sources.tables import ad_history
+from bidloom.sources.tables import ad_history, newest_exports
 
 
 def effective_bids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def bid_change_sheet(
     spark: SparkSession, data_dir: str, output: str | None = None, step: float = 0.10
 ) -> DataFrame:
     """Write upload sheets that raise superstars' bids and lower costly ones; the changes."""
-    changes = bids.bid_changes(ad_history(spark, data_dir), step)
+    changes = bids.bid_changes(newest_exports(spark, data_dir), ad_history(spark, data_dir), step)
     return write_bid_sheets(changes, output or work_folder(spark, "bid-sheets"))
 
 
@@ -45,7 +45,7 @@ def budget_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's daily budget, shifted toward its campaigns with the better return."""
-    return budgets.budget_reallocation(ad_history(spark, data_dir))
+    return budgets.budget_reallocation(newest_exports(spark, data_dir))
 
 
 def spend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """The results of `plans.changes`, in DuckDB SQL."""
 
+from bidloom.plans.bidding_sql import EFFECTIVE_BIDS
 from bidloom.plans.classes_sql import CAMPAIGN_LABEL, CLASSES
 from bidloom.plans.common_sql import (
     BIDDABLE,
+    DOUBLES,
     ENTITY,
     HISTORY,
     KEYWORD,
     LABELLED,
-    SUMS,
     exact,
     newest,
     over,
@@ -26,13 +27,6 @@ _TARGET_DAYS = f"""{LABELLED}, target_days AS (
 _FIGURES = f"""[impressions::VARCHAR, clicks::VARCHAR, orders::VARCHAR,
     {exact("spend")}::VARCHAR, {exact("sales")}::VARCHAR]::VARCHAR"""
 
-
-def _gain(value: str) -> str:
-    before = f"lag({value} IGNORE NULLS) OVER w"
-    year_before = f"lag(if({value} IS NULL, NULL, year(report_date)) IGNORE NULLS) OVER w"
-    return f"{value} - if({value} < {before} AND year(report_date) > {year_before}, 0, {before})"
-
-
 DAILY_INCREMENTS = f"""{HISTORY}
 SELECT {KEYWORD}, report_date, lag(report_date) OVER w AS previous_date,
     impressions - lag(impressions) OVER w AS new_impressions,
@@ -112,18 +106,28 @@ SELECT {ENTITY}, recommendation, min(report_date) AS since_date, max(report_date
         - {exact("first(spend ORDER BY report_date)")})::DOUBLE AS spend_since
 FROM streaks WHERE recommendation != 'NORMAL' GROUP BY {ENTITY}, recommendation"""
 
-ADVICE_FOLLOW_THROUGH = f"""{_TARGET_DAYS}, cases AS (
+ADVICE_FOLLOW_THROUGH = f"""{_TARGET_DAYS}, priced AS (
+    SELECT t.*, effective_bid FROM target_days t
+    JOIN ({EFFECTIVE_BIDS}) USING (account_id, report_date, source_row)
+), onsets AS (
     SELECT *, CASE recommendation WHEN 'SUPERSTAR' THEN 1 WHEN 'HIGH_ACOS' THEN -1 END AS advised
-    FROM target_days
-    QUALIFY recommendation != lag(recommendation) OVER (PARTITION BY {ENTITY} ORDER BY report_date)
+    FROM priced WINDOW w AS (PARTITION BY {ENTITY} ORDER BY report_date)
+    QUALIFY recommendation IS DISTINCT FROM lag(recommendation) OVER w
+), cases AS (
+    SELECT c.account_id, c.recommendation, advised,
+        list(sign(later.effective_bid - c.effective_bid)) AS moves,
+        arg_max(later.recommendation, later.report_date) AS last_label
+    FROM onsets c LEFT JOIN priced later
+        ON {same(ENTITY, "c", "later")} AND later.report_date > c.report_date
+        AND later.report_date <= c.report_date + 7
+    WHERE advised IS NOT NULL GROUP BY 1, 2, 3, c.report_date, c.source_row
 )
-SELECT c.account_id, c.recommendation,
-    CASE sign(later.bid - c.bid) WHEN 0 THEN 'ignored' WHEN advised THEN 'followed'
-         ELSE 'opposed' END AS response,
-    count(*) AS n_cases, count(*) FILTER (later.recommendation = c.recommendation) AS n_same_advice
-FROM cases c JOIN target_days later
-    ON {same(ENTITY, "c", "later")} AND later.report_date = c.report_date + 7
-WHERE advised IS NOT NULL AND c.bid IS NOT NULL AND later.bid IS NOT NULL GROUP BY 1, 2, 3"""
+SELECT account_id, recommendation,
+    CASE WHEN list_contains(moves, advised) THEN 'followed'
+         WHEN list_contains(moves, -advised) THEN 'opposed'
+         WHEN list_contains(moves, 0) THEN 'ignored' ELSE 'unobserved' END AS response,
+    count(*) AS n_cases, count(*) FILTER (last_label = recommendation) AS n_same_advice
+FROM cases GROUP BY 1, 2, 3"""
 
 RESTATEMENT_IMPACT = f"""{SHEETS}, restating AS (
     SELECT * FROM conformed SEMI JOIN history USING (account_id, report_date)
@@ -163,15 +167,34 @@ ASOF LEFT JOIN running w ON w.account_id = d.account_id AND w.campaign_id = d.ca
 ASOF LEFT JOIN running p ON p.account_id = d.account_id AND p.campaign_id = d.campaign_id
     AND d.report_date - 14 >= p.report_date"""
 
-MONTHLY_PERFORMANCE = f"""{HISTORY}, gains AS (
-    SELECT account_id, campaign_id, report_date, {_gain("impressions")} AS impressions,
-        {_gain("clicks")} AS clicks, {_gain("orders")} AS orders,
-        {_gain(exact("spend"))} AS spend, {_gain(exact("sales"))} AS sales
-    FROM campaign_days WINDOW w AS (PARTITION BY account_id, campaign_id ORDER BY report_date)
+_MONTHLY_GAINS = ", ".join(
+    f"(sum(gain) FILTER (metric = '{name}'))::{'DOUBLE' if name in DOUBLES else 'BIGINT'} AS {name}"
+    for name in ("impressions", "clicks", "orders", "spend", "sales")
+)
+
+MONTHLY_PERFORMANCE = f"""{HISTORY}, reports AS (
+    SELECT account_id, campaign_id, report_date, year(report_date) AS year,
+        impressions, clicks, orders, {exact("spend")} AS spend, {exact("sales")} AS sales,
+        report_date = min(report_date) OVER (PARTITION BY account_id, campaign_id)
+            AND report_date > first_report AS is_new
+    FROM campaign_days
+    JOIN (SELECT account_id, min(report_date) AS first_report FROM history GROUP BY 1)
+        USING (account_id)
+), known AS (
+    SELECT *, lag(total) OVER w AS earlier, year > lag(year) OVER w AS opens_year
+    FROM (UNPIVOT reports ON impressions, clicks, orders, spend, sales INTO NAME metric VALUE total)
+    WINDOW w AS (PARTITION BY account_id, campaign_id, metric ORDER BY report_date)
+), years AS (
+    SELECT account_id, campaign_id, year, arg_max(total < earlier, metric) AS restarted
+    FROM known WHERE opens_year AND metric IN ('clicks', 'impressions') GROUP BY ALL
+), gains AS (
+    SELECT account_id, campaign_id, report_date, metric,
+        CASE WHEN is_new OR opens_year AND restarted THEN total ELSE total - earlier END AS gain
+    FROM known LEFT JOIN years USING (account_id, campaign_id, year)
 ), summed AS (
     SELECT account_id, campaign_id, date_trunc('month', report_date)::DATE AS month,
-        count(*) AS n_reports, {SUMS}
-    FROM gains GROUP BY 1, 2, 3
+        count(DISTINCT report_date) AS n_reports, {_MONTHLY_GAINS}
+    FROM reports LEFT JOIN gains USING (account_id, campaign_id, report_date) GROUP BY 1, 2, 3
 )
 SELECT *, {over("spend", "sales")} AS acos FROM summed"""
 

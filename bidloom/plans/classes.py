@@ -31,7 +31,7 @@ def campaign_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classes.class_counts(classes.class_tallies(keyword_classes(spark, data_dir)))
+    return classes.class_counts(classes.class_tallies(campaign_class(spark, data_dir)))
 
 
 def keyword_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:

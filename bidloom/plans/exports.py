@@ -14,6 +14,8 @@ from bidloom.sources.archive import SheetArchive
 from bidloom.sources.history import History
 
 _ROW = ("sheet_id", "source_row")
+_UNKNOWN_CELLS = """sort_array(transform(
+    map_entries(coalesce(extra, map())), e -> concat(e.key, '=', e.value))) AS extra"""
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +30,8 @@ def header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sheet rows with every canonical column as text, and unknown cells as `header=value`."""
-    extra = "sort_array(transform(map_entries(extra), e -> concat(e.key, '=', e.value))) AS extra"
     rows = sheets.complete_sheets(*tables.sheets(spark, data_dir))
-    return rows.selectExpr(*_ROW, *EXPORT_COLUMNS, extra)
+    return rows.selectExpr(*_ROW, *EXPORT_COLUMNS, _UNKNOWN_CELLS)
 
 
 def repair_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,7 @@ def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = sheets.complete_sheets(*tables.sheets(spark, data_dir))
     dated = delivered.where("report_date IS NOT NULL").withColumnRenamed("sheet_id", "source_id")
     stacked = conform.union_snapshots([tables.ad_history(spark, data_dir), dated])
-    return stacked.selectExpr("source_id", *ROW_KEY, *EXPORT_COLUMNS)
+    return stacked.selectExpr("source_id", *ROW_KEY, *EXPORT_COLUMNS, _UNKNOWN_CELLS)
 
 
 def snapshot_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -111,10 +111,12 @@ SELECT sheet_id, name AS metric, count(*) FILTER (raw IS NULL) AS n_absent,
 FROM wanted LEFT JOIN found USING (sheet_id, source_row, name) GROUP BY 1, 2"""
 
 UNION_SNAPSHOTS = f"""{SHEETS}
-SELECT sheet_id AS source_id, account_id, report_date, source_row, {_FIELD_LIST}
-FROM conformed WHERE report_date IS NOT NULL
+SELECT sheet_id AS source_id, account_id, report_date, source_row, {_FIELD_LIST}, extra
+FROM conformed JOIN (SELECT sheet_id, source_row, extra FROM ({COMPLETE_COLUMNS}))
+    USING (sheet_id, source_row)
+WHERE report_date IS NOT NULL
 UNION ALL BY NAME
-SELECT * FROM history"""
+SELECT *, []::VARCHAR[] AS extra FROM history"""
 
 SNAPSHOT_WRITE = f"""{SHEETS}
 SELECT account_id, report_date, sheet_id,

@@ -1,15 +1,17 @@
-"""Queries that read delivered workbooks and load them into a history."""
+"""Queries that read delivered workbooks and snapshots, and load them into a history."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidloom.jobs import ingest, screening
+from bidloom.jobs import ingest, migration, screening
 from bidloom.jobs.nightly import NightlyImport
 from bidloom.runtime import work_folder
 from bidloom.schema import EXPORT_COLUMNS
 from bidloom.sources.history import History
-from bidloom.sources.tables import workbook_files
+from bidloom.sources.snapshots import inspect_snapshots, snapshot_rows
+from bidloom.sources.tables import snapshot_files, table_path, workbook_files
 
 _FILE = ("file_id", "account_id", "file_name", "report_date")
+SNAPSHOT_COLUMNS = ("source_id AS file_id", "account_id", "source_row", "report_date", *EXPORT_COLUMNS)
 
 
 def workbook_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -45,3 +47,16 @@ def scheduled_ingest_runs(
     nightly = NightlyImport(History(spark, output or work_folder(spark, "history")))
     nightly.catch_up(workbook_files(spark, data_dir))
     return nightly.runs()
+
+
+def snapshot_tree_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All readable Parquet snapshots as one typed table, although their schemas differ."""
+    deliveries = snapshot_files(spark, data_dir)
+    return snapshot_rows(inspect_snapshots(deliveries), deliveries).selectExpr(*SNAPSHOT_COLUMNS)
+
+
+def snapshot_migration(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load Parquet snapshots into a copy of the history at `output`; what became of each file."""
+    history = History(spark, output or work_folder(spark, "history"))
+    history.start_on(table_path(data_dir, "ad_history"))
+    return migration.migrate_deliveries(snapshot_files(spark, data_dir), history).drop("reason")

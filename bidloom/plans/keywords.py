@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.operators import keywords, sketches
-from bidloom.sources.tables import ad_history
+from bidloom.sources.tables import ad_history, newest_exports
 
 
 def keyword_ngram_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,17 +13,17 @@ def keyword_ngram_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keywords on which an account bids against itself in several ad groups."""
-    return keywords.duplicate_keywords(ad_history(spark, data_dir))
+    return keywords.duplicate_keywords(newest_exports(spark, data_dir))
 
 
 def exact_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phrases that sell cheaply as broad or phrase keywords, but have no exact keyword yet."""
-    return keywords.exact_match_candidates(ad_history(spark, data_dir))
+    return keywords.exact_match_candidates(newest_exports(spark, data_dir))
 
 
 def negative_keyword_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keywords that a negative keyword of their own ad group blocks."""
-    return keywords.negative_keyword_conflicts(ad_history(spark, data_dir))
+    return keywords.negative_keyword_conflicts(newest_exports(spark, data_dir))
 
 
 def near_duplicate_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 Result = TypeVar("Result")
 
@@ -20,6 +20,10 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM never compiles a longer method, and rows here are wide enough to generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The streams' state never expires, and would outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -58,6 +62,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def measured(frame: DataFrame, total: Column) -> tuple[DataFrame, Callable[[], int]]:
+    """The frame, and a function that gives a count or sum of it after its first action, for free."""
+    observation = Observation()
+    return frame.observe(observation, total.alias("total")), lambda: observation.get["total"] or 0
+
+
 @contextmanager
 def transient_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark frees an action's shuffle files as soon as the action ends.

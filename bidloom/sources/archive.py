@@ -1,28 +1,47 @@
 """Snapshots kept as they were delivered, whatever columns each had, and read as one table."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidloom.functions.dates import on_dates
+from bidloom.functions.text import quoted
 from bidloom.operators.joins import lookup
 from bidloom.operators.ordering import first_per_key
 from bidloom.operators.sheets import standing_sheets
-from bidloom.runtime import checkpoint
-from bidloom.schema import ROW_KEY, SNAPSHOT_KEY, ddl
+from bidloom.runtime import checkpoint, run_together
+from bidloom.schema import EXPORT_COLUMNS, HEADERS, ROW_KEY, SNAPSHOT_KEY, ddl
 from bidloom.sources.journal import Journal
 
-MAX_TABLE_COLUMNS = 2_000
+# Lower-cased canonical header -> column.
+_COLUMNS = {HEADERS[name].lower(): name for name in EXPORT_COLUMNS}
 
 _SNAPSHOTS = f"{ddl(*SNAPSHOT_KEY)}, columns array<struct<name: string, kind: string>>"
-_ROWS = f"{ddl(*ROW_KEY)}, cells map<string, string>"
+_ROWS = f"{ddl(*ROW_KEY)}, {', '.join(f'{name} string' for name in EXPORT_COLUMNS)}, {ddl('extra')}"
+
+
+def _layouts(sheets: DataFrame) -> dict[frozenset[str], list]:
+    """The dates of the sheets, grouped by the canonical headers that occur on them."""
+    headers = (
+        sheets.selectExpr("report_date", "explode_outer(columns.name) AS name")
+        .groupBy("report_date")
+        .agg(F.expr(f"collect_set(name) FILTER (WHERE name IN ({quoted(_COLUMNS)}))"))
+    )
+    dates = defaultdict(list)
+    for date, names in headers.collect():
+        dates[frozenset(names)].append(date)
+    return dates
 
 
 class SheetArchive:
-    """Dated folders of snapshots, each with its own set of columns.
+    """Dated folders of snapshots, each folder with just the canonical columns that they have.
 
-    A row keeps its filled cells as text, under their lower-cased headers. So days cannot disagree
-    about a type, and one advertiser's new column does not widen everybody's files.
+    Every cell is kept as text, so days cannot disagree about a type. The filled cells of unknown
+    columns go into the map `extra`, so one advertiser's new column does not widen everybody's files
+    and there may be any number of them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -37,47 +56,44 @@ class SheetArchive:
         cells = """map_from_entries(filter(
             transform(columns, c -> (c.name AS name, get(cells, c.position) AS cell)),
             c -> c.cell IS NOT NULL)) AS cells"""
+        unknown = f"map_filter(cells, (name, cell) -> name NOT IN ({quoted(_COLUMNS)})) AS extra"
         sheets = checkpoint(
             standing_sheets(files, rows).selectExpr("sheet_id", *SNAPSHOT_KEY, columns)
         )
-        named = (
-            lookup(rows, sheets, ["sheet_id"], "inner")
-            .selectExpr(*ROW_KEY, cells)
-            .hint("rebalance", "report_date")
-        )
-        dated = named.write.partitionBy("report_date")
-        self.journal.append("saved", rows=dated, snapshots=sheets.write)
-
-    def _open(self) -> tuple[DataFrame, DataFrame]:
-        """The standing snapshots and their rows."""
-        entries = self.journal.entries()
-        snapshots = self.journal.read("snapshots", _SNAPSHOTS, entries)
-        rows = self.journal.read("rows", _ROWS, entries)
-        if len(entries) > 1:
+        layouts = _layouts(sheets)
+        named = lookup(rows, sheets, ["sheet_id"], "inner").selectExpr(*ROW_KEY, cells)
+        named = checkpoint(named) if len(layouts) > 1 else named
+
+        def write(path: str, headers: frozenset[str], dates: list) -> None:
+            known = (f"cells['{h}'] AS {name}" for h, name in _COLUMNS.items() if h in headers)
+            dated = named.where(on_dates("report_date", dates)).selectExpr(*ROW_KEY, *known, unknown)
+            dated.hint("rebalance", "report_date").write.parquet(path, partitionBy="report_date")
+
+        with self.journal.new_entry("saved") as folder:
+            writes = [
+                partial(write, f"{folder('rows')}/layout={number}", *layout)
+                for number, layout in enumerate(layouts.items())
+            ]
+            run_together(self.spark, [*writes, partial(sheets.write.parquet, folder("snapshots"))])
+
+    def _snapshots(self) -> DataFrame:
+        saved = self.journal.read("snapshots", _SNAPSHOTS)
+        return first_per_key(saved, SNAPSHOT_KEY, [F.desc("entry")])
+
+    def table(self, unknown: Sequence[str] = ()) -> DataFrame:
+        """All snapshots aligned by name. The named `unknown` headers get columns of their own."""
+        rows = self.journal.read("rows", _ROWS)
+        if len(self.journal.entries()) > 1:
             key = [*SNAPSHOT_KEY, "entry"]
-            snapshots = first_per_key(snapshots, SNAPSHOT_KEY, [F.desc("entry")])
-            rows = lookup(rows, snapshots.select(*key), key, "left_semi")
-        return snapshots, rows
-
-    def table(self, names: Sequence[str] | None = None) -> DataFrame:
-        """All snapshots aligned by name, as the text fields of the struct `cells`.
-
-        Without `names` it has every column that any snapshot has.
-        """
-        snapshots, rows = self._open()
-        if names is None:
-            found = snapshots.selectExpr("explode(columns.name) AS name").distinct()
-            names = sorted(row.name for row in found.take(MAX_TABLE_COLUMNS + 1))
-            if len(names) > MAX_TABLE_COLUMNS:
-                raise ValueError("The archive has too many columns for one table; name some.")
-        aligned = F.struct(*(F.try_element_at("cells", F.lit(name)).alias(name) for name in names))
-        return rows.select(*ROW_KEY, aligned.alias("cells"))
+            rows = lookup(rows, self._snapshots().select(*key), key, "left_semi")
+        own = (F.try_element_at("extra", F.lit(header.lower())).alias(header) for header in unknown)
+        return rows.select(*ROW_KEY, *EXPORT_COLUMNS, "extra", *own)
 
     def coverage(self) -> DataFrame:
-        """For every column: when and under how many types it occurs, and how far it is filled."""
-        snapshots, rows = self._open()
+        """For every column of `table`: when and as how many types it occurs, and how full it is."""
         declared = (
-            snapshots.select("report_date", F.inline("columns"))
+            self._snapshots()
+            .select("report_date", F.inline("columns"))
             .groupBy("name")
             .agg(
                 F.expr("count(*) AS n_snapshots"),
@@ -86,10 +102,12 @@ class SheetArchive:
                 F.expr("count(DISTINCT kind) AS n_kinds"),
             )
         )
-        filled = rows.selectExpr("explode(map_keys(cells)) AS name").groupBy("name").count()
+        rows = self.table()
+        known = rows.select(*(F.count(name).alias(header) for header, name in _COLUMNS.items()))
+        unknown = rows.selectExpr("explode(map_keys(extra)) AS name").groupBy("name").count()
         n_rows = rows.selectExpr("count(*)").scalar()
         return (
-            declared.join(filled, "name", "left")
+            declared.join(unknown.union(known.unpivot([], None, "name", "count")), "name", "left")
             .withColumn("n_filled", F.zeroifnull("count"))
             .withColumn("n_null", n_rows - F.col("n_filled"))
             .withColumnRenamed("name", "column_name")

@@ -2,10 +2,11 @@
 
     <root>/<account id>/queue/<name>         dated exports to import
     <root>/<account id>/input/report.xlsx    the undated fallback
-    <root>/<account id>/saved/**/<name>      dated Parquet snapshots from another tool, to migrate
 
 An uploader that numbers its deliveries may put each file into a subfolder `delivery=<file id>`, so
-that names can be reused.
+that names can be reused. It may also keep a table `<root>/deliveries.parquet` of their `file_id`,
+`folder`, `file_name` and `arrived_at`. That counts before what the file system shows, which may
+limit names, and on an object store dates every file by its last copy.
 
 Executors list and open the files, through Arrow's file systems. Spark's `binaryFile` source would
 hold every path in one process, and hides empty files and names that begin with `_`, which a
@@ -14,7 +15,9 @@ manifest has to report. The stream does use it, for its record of the files alre
 
 import re
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,19 +25,23 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidloom.runtime import checkpoint, spread
-from bidloom.sources.files import BATCH_BYTES, absolute, file_stream
+from bidloom.runtime import checkpoint
+from bidloom.sources.files import BATCH_BYTES, absolute, exists, file_stream
 
 # The executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 QUEUE = "queue"
 INPUT = "input"
-SAVED = "saved"
 FALLBACK_NAME = "report.xlsx"
+DELIVERY_LOG = "deliveries.parquet"
+
+_LOG = "file_id bigint, folder string, file_name string, arrived_at timestamp_ntz"
+_ITEM = "path string, micros bigint, length bigint"
+_ITEMS_PER_BATCH = 10_000
 
 # Account, folder, delivery number and name, in a path below the root.
-_LOCATION = r"(?s)\A/(-?[0-9]+)/(.+?)/(?:delivery=(-?[0-9]+)/)?([^/]+)\z"
+_LOCATION = r"(?s)\A/(-?[0-9]+)/(?:(.+?)/)??(?:delivery=(-?[0-9]+)/)?([^/]+)\z"
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -46,16 +53,26 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return system, base.rstrip("/") + path
 
 
-def _list_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for uri in (uri for batch in batches for uri in batch["folder"].to_pylist()):
-        system, folder = locate(uri)
-        found = [
-            (uri + item.path.removeprefix(folder), item.mtime_ns // 1000, item.size)
-            for item in system.get_file_info(fs.FileSelector(folder, recursive=True))
-            if item.is_file
-        ]
-        if found:
-            yield pa.record_batch(list(map(pa.array, zip(*found))), ["path", "micros", "length"])
+def _items(uri: str, levels: int | None) -> Iterator[dict]:
+    """What lies up to `levels` below a folder, or at any depth. A folder has no `length`."""
+    system, folder = locate(uri)
+    for item in system.get_file_info(fs.FileSelector(folder, recursive=levels is None)):
+        path = uri + item.path.removeprefix(folder)
+        if item.is_file:
+            yield {"path": path, "micros": item.mtime_ns // 1000, "length": item.size}
+        elif levels == 1:
+            yield {"path": path}
+        elif levels:
+            yield from _items(path, levels - 1)
+
+
+def _unfold(batches: Iterable[pa.RecordBatch], levels: int | None) -> Iterator[pa.RecordBatch]:
+    """Pass files on, and replace each folder by its items."""
+    for batch in batches:
+        yield batch.filter(batch["length"].is_valid())
+        folders = batch["path"].filter(batch["length"].is_null()).to_pylist()
+        for items in batched((i for uri in folders for i in _items(uri, levels)), _ITEMS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(items), batch.schema)
 
 
 def read_file(uri: str) -> bytes:
@@ -65,6 +82,11 @@ def read_file(uri: str) -> bytes:
         return file.read()
 
 
+def content_source(deliveries: DataFrame) -> tuple[str, Callable[..., bytes]]:
+    """The column that holds each file's place or else its bytes, and how to load it."""
+    return ("path", read_file) if "path" in deliveries.columns else ("content", bytes)
+
+
 def _as_deliveries(files: DataFrame, root: str, source: str) -> DataFrame:
     """Describe files by their paths. One that is replaced in place becomes a new delivery."""
     account, folder, file_id, name = (
@@ -81,22 +103,34 @@ def _as_deliveries(files: DataFrame, root: str, source: str) -> DataFrame:
     ).where("account_id IS NOT NULL")
 
 
+def _as_logged(deliveries: DataFrame, log_path: str) -> DataFrame:
+    log = deliveries.sparkSession.read.schema(_LOG).parquet(log_path)
+    logged = {name: F.coalesce(f"logged.{name}", name) for name in log.columns}
+    entries = log.groupBy("file_id").agg(F.max(F.struct("*")).alias("logged"))
+    return deliveries.join(entries, "file_id", "left").withColumns(logged).drop("logged")
+
+
 def list_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """Every file now in the drop folders, with its `path`. It arrived when it was last modified."""
+    """Every file now in the accounts' folders, with its `path`. It arrived when last modified.
+
+    The accounts are dealt out among the tasks, and then again the subfolders of their folders.
+    """
     root = absolute(spark, str(root))
-    system, folder = locate(root)
-    items = system.get_file_info(fs.FileSelector(folder))
-    accounts = pa.array([f"{root}/{i.base_name}" for i in items if not i.is_file], pa.string())
-    files = spread(spark.createDataFrame(pa.table({"folder": accounts})), "folder").mapInArrow(
-        _list_files, "path string, micros bigint, length bigint"
-    )
-    return checkpoint(_as_deliveries(files, root, "path"))
+    tasks = spark.sparkContext.defaultParallelism
+    unknown = (F.lit(None).cast("bigint").alias(name) for name in ("micros", "length"))
+    items = spark.range(1, numPartitions=1).select(F.lit(root).alias("path"), *unknown)
+    items = items.mapInArrow(partial(_unfold, levels=1), _ITEM)
+    for levels in (2, None):
+        items = items.repartition(tasks, "path").mapInArrow(partial(_unfold, levels=levels), _ITEM)
+    deliveries, log_path = _as_deliveries(items, root, "path"), f"{root}/{DELIVERY_LOG}"
+    return checkpoint(_as_logged(deliveries, log_path) if exists(spark, log_path) else deliveries)
 
 
 def stream_deliveries(spark: SparkSession, root: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The workbooks in the queue folders as a stream, with their `content`.
 
-    The stream takes every path once, so a correction needs a new name or delivery folder.
+    The stream takes every path once, so a correction needs a new name or delivery folder. It does
+    not read the uploader's table, and Spark hides empty files and names that begin with `_` from it.
     """
     root = absolute(spark, str(root))
     files = (

@@ -4,9 +4,10 @@ from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from bidloom.runtime import work_folder
+from bidloom.runtime import measured, work_folder
 
 # The most that one batch of a stream reads, and so the most that a restart has to repeat.
 BATCH_BYTES = 256 * 1024**3
@@ -17,6 +18,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists and is a folder."""
     system, location = _resolve(spark, path)
@@ -73,3 +80,13 @@ def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     table.write.parquet(path, partitionBy=list(partition_by) or None)
     written = table.sparkSession.read.schema(table.schema).parquet(path)
     return written.selectExpr(*table.columns) if partition_by else written
+
+
+def write_unless_empty(table: DataFrame, path: str, **options) -> bool:
+    """Write a new dataset, and say whether it has rows. If not, the folder just made is removed."""
+    counted, n_rows = measured(table, F.count("*"))
+    counted.write.mode("errorifexists").save(path, **options)
+    if not n_rows():
+        system, location = _resolve(table.sparkSession, path)
+        system.delete(location, True)
+    return bool(n_rows())

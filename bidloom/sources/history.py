@@ -1,5 +1,7 @@
 """The dated history of exports: compressed Parquet, divided by report date."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,17 +101,24 @@ class History:
         rows = complete_columns(fold_unknown_columns(rows), STORED_COLUMNS)
         self._write(rows, _days_of(rows), on_top=self.exists())
 
-    def save_sheets(self, files: DataFrame, rows: DataFrame) -> None:
-        """Conform and store sheets, skipping those that already stand.
+    def save_files(
+        self, files: DataFrame, id_column: str, rows_of: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Store the conformed rows of files, which are not even read if they already stand.
 
-        `files` has at most one sheet for each account and date, with its `n_rows`.
+        `files` has at most one for each account and date, with `file_name`, `arrived_at` and
+        `n_rows`.
         """
-        sources = dict(zip(SOURCE, map(F.expr, ("sheet_id", "file_name", "arrived_at"))))
+        sources = dict(zip(SOURCE, map(F.expr, (id_column, "file_name", "arrived_at"))))
         day = [*SNAPSHOT_KEY, *SOURCE]
         fresh = checkpoint(files.withColumns(sources).join(self.days(), day, "left_anti"))
         if not fresh.isEmpty():
             days = fresh.select(*day, "n_rows")
-            self._write(history_rows(fresh.drop(*SOURCE), rows), days, on_top=self.exists())
+            self._write(rows_of(fresh.drop(*SOURCE)), days, on_top=self.exists())
+
+    def save_sheets(self, files: DataFrame, rows: DataFrame) -> None:
+        """`save_files` for raw sheets."""
+        self.save_files(files, "sheet_id", lambda fresh: history_rows(fresh, rows))
 
     def compact(self) -> None:
         """Rewrite the standing rows as one entry. Earlier entries are not read from then on."""

@@ -85,7 +85,8 @@ class KeyedTable:
     """A stored table with one row for each key, kept as a base and the changes made since.
 
     A change writes only the changed rows. After `max_changes` of them a new base is written,
-    which bounds the work of reading. Null keys match each other.
+    which bounds the work of reading. Null keys match each other. If one of the keys names the
+    `folders` that the files are kept in, a filter on it opens no others.
     """
 
     def __init__(
@@ -95,11 +96,18 @@ class KeyedTable:
         keys: Sequence[str],
         schema: str,
         max_changes: int = 20,
+        folders: str | None = None,
     ):
         self.journal = Journal(spark, root)
         self.keys = keys
         self.schema = schema
         self.max_changes = max_changes
+        self.folders = folders
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if not self.folders:
+            return rows.write
+        return rows.hint("rebalance", self.folders).write.partitionBy(self.folders)
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
@@ -116,13 +124,13 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self.journal.append("base", base=rows.write)
+        self.journal.append("base", base=self._writer(rows))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or overwrite rows, one for each key, or remove those whose `deleted` is true.
 
         Repeating the last call changes nothing, so a stream may replay its last batch.
         """
-        self.journal.append("change", changes=rows.write)
+        self.journal.append("change", changes=self._writer(rows))
         if len(self.journal.entries_since("base")) > self.max_changes:
             self.replace(self.read())

@@ -1,8 +1,11 @@
 """The input tables of a data folder, each stored as `<name>.parquet`, with declared schemas."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
-from bidloom.schema import EXPORT_COLUMNS, ROW_KEY, UPLOAD_COLUMNS, ddl
+from bidloom.operators.latest import newest_snapshots
+from bidloom.schema import EXPORT_COLUMNS, ROW_KEY, SNAPSHOT_KEY, UPLOAD_COLUMNS, ddl
 from bidloom.sources.files import BATCH_BYTES, file_stream, is_folder
 from bidloom.sources.history import History
 
@@ -13,13 +16,24 @@ SCHEMAS = {
     "sheet_files": """sheet_id bigint, account_id bigint, file_name string,
         arrived_at timestamp_ntz, headers array<struct<name: string, kind: string>>""",
     "sheet_rows": "sheet_id bigint, source_row bigint, cells array<string>",
+    "snapshot_files": """file_id bigint, account_id bigint, path string,
+        modified_at timestamp_ntz, content binary""",
     "upload_rows": f"""upload_id bigint, source_row bigint, account_id bigint,
         submitted_at timestamp_ntz, {", ".join(f"{name} string" for name in UPLOAD_COLUMNS)}""",
 }
 
 
+@dataclass(frozen=True)
+class StoredHistory:
+    """Given in place of a data folder, it makes a query read the history that the imports keep."""
+
+    root: str
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps an input table: one file, or a folder of files."""
+    if isinstance(data_dir, StoredHistory):
+        raise ValueError(f"This query reads the files of {name}, so it needs a data folder.")
     return f"{data_dir}/{name}.parquet"
 
 
@@ -39,14 +53,37 @@ def stream_table(
     return file_stream(spark, batch_bytes).schema(SCHEMAS[name]).parquet(path)
 
 
-def ad_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily exports of all accounts: the import jobs' `history` folder, if there is one."""
-    imported = History(spark, f"{data_dir}/history")
-    if imported.exists():
-        return imported.read()
+def ad_history(spark: SparkSession, data_dir: str | StoredHistory) -> DataFrame:
+    """The daily exports of all accounts."""
+    if isinstance(data_dir, StoredHistory):
+        return History(spark, data_dir.root).read()
     return read_table(spark, data_dir, "ad_history")
 
 
+def history_days(spark: SparkSession, data_dir: str | StoredHistory) -> DataFrame:
+    """The account and date of every export, at least once. A store knows them without a scan."""
+    if isinstance(data_dir, StoredHistory):
+        return History(spark, data_dir.root).days().select(*SNAPSHOT_KEY)
+    return ad_history(spark, data_dir).select(*SNAPSHOT_KEY)
+
+
+def newest_exports(spark: SparkSession, data_dir: str | StoredHistory) -> DataFrame:
+    """The rows of every account's greatest report date."""
+    return newest_snapshots(ad_history(spark, data_dir), history_days(spark, data_dir))
+
+
+def snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files of the accounts' own snapshot trees, as deliveries with their bytes."""
+    return read_table(spark, data_dir, "snapshot_files").selectExpr(
+        "file_id",
+        "account_id",
+        "'' AS folder",
+        "path AS file_name",
+        "modified_at AS arrived_at",
+        "content",
+    )
+
+
 def workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files, with their bytes."""
     return read_table(spark, data_dir, "workbook_files")

@@ -1,6 +1,8 @@
 """Match submitted bid changes with the later reports that show them in force."""
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -44,6 +46,12 @@ def confirm(requests: DataFrame, sightings: DataFrame) -> DataFrame:
     )
 
 
+def _days_from(rows: DataFrame, distances: range) -> Column:
+    """Whether `day` lies at one of the `distances` from the day of any of `rows`."""
+    days = rows.select(F.collect_set("day")).first()[0]
+    return on_dates("day", {day + datetime.timedelta(n) for day in days for n in distances})
+
+
 class ConfirmationStream(StreamJob):
     """Maintains every requested keyword bid with the first report that confirms it.
 
@@ -53,7 +61,8 @@ class ConfirmationStream(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.requests = KeyedTable(spark, f"{root}/requests", UPLOAD_KEY, _REQUESTS)
+        keys = ["day", *UPLOAD_KEY]
+        self.requests = KeyedTable(spark, f"{root}/requests", keys, _REQUESTS, folders="day")
         self.reports = Journal(spark, f"{root}/reports")
 
     def writer(self, uploads: DataFrame, history: DataFrame) -> DataStreamWriter:
@@ -73,13 +82,17 @@ class ConfirmationStream(StreamJob):
         return both.writeStream.foreachBatch(self._match)
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
-        """Check new requests against all reports, and older ones against the new reports."""
+        """Check new requests against the reports of the week after them, and older requests
+        against the new reports of the week after those. No other day's folder is opened.
+        """
         batch = checkpoint(batch)
         new_requests = batch.where("upload_id IS NOT NULL").distinct()
         new_sightings = batch.where("upload_id IS NULL").drop(*UPLOAD_KEY)
-        self.reports.append(f"batch{batch_id}", bids=new_sightings.write)
+        by_day = new_sightings.hint("rebalance", "day").write.partitionBy("day")
+        self.reports.append(f"batch{batch_id}", bids=by_day)
         known = (
             self.requests.read()
+            .where(_days_from(new_sightings, range(-MAX_DAYS, 0)))
             .join(new_requests, list(UPLOAD_KEY), "left_anti")
             .where("confirmed_date IS DISTINCT FROM day + 1")
             .withColumnRenamed("confirmed_date", "known_date")
@@ -90,7 +103,9 @@ class ConfirmationStream(StreamJob):
             .drop("known_date")
         )
         asked = broadcast_if_small(new_requests.select(*_KEYWORD).distinct())
-        sightings = lookup(self.reports.read("bids", _SIGHTINGS), asked, _KEYWORD, "left_semi")
+        week_after = _days_from(new_requests, range(1, MAX_DAYS + 1))
+        reported = self.reports.read("bids", _SIGHTINGS).where(week_after)
+        sightings = lookup(reported, asked, _KEYWORD, "left_semi")
         self.requests.upsert(improved.unionByName(confirm(new_requests, sightings)))
 
     def read(self) -> DataFrame:

@@ -1,11 +1,13 @@
 """Keep latest states and class counts current while history rows stream in."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from bidloom.functions.rules import DEFAULT_CLASSES, ClassThresholds, lenient_class
-from bidloom.operators.classes import TALLY_COLUMNS, class_counts, class_tallies
+from bidloom.operators.classes import TALLY_COLUMNS, campaign_classes, class_counts, class_tallies
 from bidloom.operators.joins import broadcast_if_small, lookup
 from bidloom.operators.latest import keyword_rows
 from bidloom.operators.metrics import null_non_finite
@@ -51,16 +53,31 @@ class LatestStateStream(StreamJob):
 class ClassSummaryStream(StreamJob):
     """Maintains the number of keywords and campaigns in each class.
 
-    The state store keeps each keyword's newest class. After a batch, the accounts that it touched
-    are counted again from the stored classes, which stays right when a batch is replayed.
+    The state store keeps each keyword's newest class. After a batch, the campaigns that it touched
+    are counted again from their keywords, and their accounts from their campaigns, which stays
+    right when a batch is replayed. Keywords are stored in `buckets` by campaign, and campaigns by
+    account; a batch opens only those that it touches. Their number must not change between runs.
     """
 
-    def __init__(self, spark: SparkSession, root: str, limits: ClassThresholds = DEFAULT_CLASSES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        limits: ClassThresholds = DEFAULT_CLASSES,
+        buckets: int = 32,
+    ):
         super().__init__(spark, root)
         self.limits = limits
-        classes = f"{ddl(*KEYWORD_KEY)}, lenient_class string"
+        self.buckets = buckets
+
+        def bucketed(name: str, keys: Sequence[str], columns: str) -> KeyedTable:
+            schema = f"{ddl(*keys)}, {columns}, bucket bigint"
+            return KeyedTable(spark, f"{root}/{name}", ["bucket", *keys], schema, folders="bucket")
+
+        counts = "n_keywords bigint, n_weak bigint, n_strong bigint, campaign_class string"
         tally = ", ".join(f"{name} bigint" for name in ("account_id", *TALLY_COLUMNS))
-        self.keywords = KeyedTable(spark, f"{root}/keywords", KEYWORD_KEY, classes)
+        self.keywords = bucketed("keywords", KEYWORD_KEY, "lenient_class string")
+        self.campaigns = bucketed("campaigns", CAMPAIGN_KEY, counts)
         self.tallies = KeyedTable(spark, f"{root}/summary", ["account_id"], tally)
 
     def writer(self, history: DataFrame) -> DataStreamWriter:
@@ -73,12 +90,19 @@ class ClassSummaryStream(StreamJob):
             .foreachBatch(self._recount)
         )
 
+    def _merge(self, table: KeyedTable, changed: DataFrame, group: Sequence[str]) -> DataFrame:
+        """Store changed rows, and return all stored rows of their groups."""
+        changed = checkpoint(changed.withColumn("bucket", F.pmod(F.xxhash64(*group), self.buckets)))
+        table.upsert(changed)
+        buckets = changed.select(F.collect_set("bucket")).first()[0]
+        groups = broadcast_if_small(changed.select(*group).distinct())
+        nearby = table.read().where(F.col("bucket").isin(buckets))
+        return lookup(nearby, groups, group, "left_semi", nulls_match=True)
+
     def _recount(self, touched: DataFrame, _batch_id: int) -> None:
-        touched = checkpoint(touched)
-        self.keywords.upsert(touched)
-        accounts = broadcast_if_small(touched.select("account_id").distinct())
-        keywords = lookup(self.keywords.read(), accounts, ["account_id"], "left_semi")
-        self.tallies.upsert(class_tallies(keywords))
+        keywords = self._merge(self.keywords, touched, CAMPAIGN_KEY)
+        campaigns = self._merge(self.campaigns, campaign_classes(keywords), ["account_id"])
+        self.tallies.upsert(class_tallies(campaigns))
 
     def read(self) -> DataFrame:
         """Each account's classes that have members, with their number."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from bidloom.functions.dates import file_date, on_dates
 from bidloom.operators.joins import broadcast_if_small, lookup
 from bidloom.operators.metrics import null_non_finite
 from bidloom.operators.sheets import conform_sheets, standing_sheets
@@ -34,7 +35,7 @@ class TrendStream(StreamJob):
     def __init__(self, spark: SparkSession, root: str, sheet_rows: Callable[[], DataFrame]):
         super().__init__(spark, root)
         self.sheet_rows = sheet_rows
-        self.table = KeyedTable(spark, f"{root}/trend", SNAPSHOT_KEY, _TREND)
+        self.table = KeyedTable(spark, f"{root}/trend", SNAPSHOT_KEY, _TREND, folders="report_date")
 
     def seed(self, history: DataFrame) -> None:
         """Start from the days in `history`, unless the table exists already."""
@@ -45,10 +46,14 @@ class TrendStream(StreamJob):
         return sheet_files.writeStream.foreachBatch(self._replace_days)
 
     def _replace_days(self, batch: DataFrame, _batch_id: int) -> None:
-        arrived = broadcast_if_small(batch.select("sheet_id"))
-        rows = lookup(self.sheet_rows(), arrived, ["sheet_id"], "left_semi")
+        """The batch's range of sheets and its dates reach the scans, which skip the other files."""
+        dates = F.collect_set(file_date("file_name"))
+        first, last, dates = batch.select(F.min("sheet_id"), F.max("sheet_id"), dates).first()
+        nearby = self.sheet_rows().where(F.col("sheet_id").between(first, last))
+        rows = lookup(nearby, broadcast_if_small(batch.select("sheet_id")), ["sheet_id"], "semi")
         exports = conform_sheets(standing_sheets(batch, rows), rows)
-        stored = self.table.read().selectExpr(*SNAPSHOT_KEY, "(loaded_at, sheet_id) AS standing")
+        days = self.table.read().where(on_dates("report_date", dates))
+        stored = days.selectExpr(*SNAPSHOT_KEY, "(loaded_at, sheet_id) AS standing")
         self.table.upsert(
             _day_totals(exports, "loaded_at", "sheet_id")
             .join(stored, list(SNAPSHOT_KEY), "left")

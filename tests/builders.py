@@ -160,3 +160,10 @@ def drop_files(root, files):
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(content)
     return str(root)
+
+
+def snapshot(columns, **options):
+    """The bytes of a Parquet file with the given {header: values}."""
+    content = io.BytesIO()
+    parquet.write_table(pa.table(columns), content, **options)
+    return content.getvalue()

@@ -7,7 +7,7 @@ import pytest
 from bidloom.operators.sketches import review_sample
 from bidloom.plans import advice, keywords
 from bidloom.plans.common_sql import BIDDABLE, LABELLED
-from bidloom.sources.tables import ad_history
+from bidloom.sources.tables import newest_exports
 from tests.builders import history, keyword
 from tests.compare import rows_of, run_sql
 
@@ -52,7 +52,7 @@ def test_the_sample_has_exact_sizes_and_ignores_the_layout(spark, data_dir):
         f"""{LABELLED} SELECT account_id, recommendation, list(source_row)
         FROM current_labelled WHERE recommendation != 'SKIP' GROUP BY ALL""",
     )
-    rows = ad_history(spark, data_dir)
+    rows = newest_exports(spark, data_dir)
     sample = review_sample(rows)
     drawn = defaultdict(list)
     for row in sample.collect():

@@ -11,7 +11,6 @@ from bidloom.functions.numbers import cents, parse_count, parse_number, plain_id
 from bidloom.functions.rules import AdviceThresholds, lenient_class, strict_class
 from bidloom.functions.text import one_of, words
 from bidloom.operators.advice import recommend
-from bidloom.operators.trend import monthly_performance
 from tests.builders import campaign, history, keyword, metrics
 
 # Impressions, clicks, orders, spend and sales, with the advice, lenient and strict class they get.
@@ -110,11 +109,3 @@ def test_cents_agree_with_decimal_arithmetic(spark, amounts):
 def test_an_overflowing_total_harms_no_other_group(spark):
     values = spark.createDataFrame([(1, 2**62), (1, 2**62), (2, None)], "key int, value bigint")
     assert dict(values.groupBy("key").agg(total("value")).collect()) == {1: None, 2: 0}
-
-
-def test_monthly_gains_tell_a_restart_from_a_correction(spark):
-    totals = {(2025, 12, 1): 100, (2025, 12, 2): 130, (2025, 12, 3): 120, (2026, 1, 1): None}
-    totals |= {(2026, 1, 2): 5, (2026, 1, 9): 12}
-    rows = [campaign(report_date=datetime.date(*date), clicks=n) for date, n in totals.items()]
-    months = monthly_performance(history(spark, rows)).selectExpr("month(month)", "clicks")
-    assert dict(months.collect()) == {12: 20, 1: 12}

@@ -1,23 +1,19 @@
 """Importing drop folders. The broken files are damaged on purpose."""
 
-import io
 import os
 
-import pyarrow as pa
 import pytest
-from pyarrow import parquet
 
 from bidloom.jobs.ingest import (
     MANIFEST,
     ingest_deliveries,
     ingest_folders,
     manifests,
-    migrate_snapshots,
     newest_loaded,
 )
 from bidloom.jobs.nightly import NightlyImport
 from bidloom.jobs.screening import scan_workbooks
-from bidloom.sources.drop_folders import list_deliveries
+from bidloom.sources.drop_folders import DELIVERY_LOG, list_deliveries
 from bidloom.sources.history import History
 from bidloom.sources.xlsx import BATCH_ROWS
 from tests.builders import (
@@ -125,21 +121,10 @@ def test_nightly_runs_resume_after_a_stop_between_history_and_ledger(spark, tmp_
         assert stored_clicks(history) == [(1, 3)]
 
 
-def test_saved_snapshots_migrate_although_their_types_drift(spark, tmp_path):
-    def saved(**columns):
-        content = io.BytesIO()
-        parquet.write_table(pa.table(columns), content)
-        return content.getvalue()
-
-    files = {
-        "1/saved/2026/04/01/day_20260401.parquet": saved(**{"Ad ID": [2.5e3]}, Spend=[5]),
-        "1/saved/2026/04/02/day_20260402.parquet": saved(**{"Ad Id": ["007"]}, spend=["2.5"]),
-        "1/saved/day_20260403.parquet": saved(Spend=[float("nan")], Notes=[day(9)]),
-    }
-    migrate_snapshots(spark, drop_files(tmp_path / "drop", files), f"{tmp_path}/history")
-    rows = History(spark, tmp_path / "history").read()
-    assert rows_of(rows, "day(report_date)", "ad_id", "spend", "extra") == [
-        (1, "2500", 5.0, {}),
-        (2, "007", 2.5, {}),
-        (3, None, None, {"notes": "2026-04-09"}),
-    ]
+def test_the_uploaders_table_counts_before_the_file_system(spark, tmp_path):
+    drop_files(tmp_path, {"1/queue/delivery=5/blob": b"", "1/queue/delivery=6/b.xlsx": b""})
+    logged = delivery(5, "x" * 300 + ".xlsx", b"", arrived=-30_000)
+    frame(spark, "workbook_files", [logged]).write.parquet(f"{tmp_path}/{DELIVERY_LOG}")
+    first, second = list_deliveries(spark, str(tmp_path)).orderBy("file_id").collect()
+    assert (first.file_name, first.arrived_at) == (logged["file_name"], logged["arrived_at"])
+    assert (second.folder, second.file_name) == ("queue", "b.xlsx")

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from bidloom.models.bidding import BidPolicy, best_bids
+from bidloom.models.bidding import BidPolicy, best_bids, response_curves
 from bidloom.models.click_rate import predict_click_rates
 from bidloom.models.forecast import forecast_spend
 from bidloom.models.propensity import predict_orders
@@ -17,6 +17,7 @@ from bidloom.models.shrinkage import fit_beta_prior
 from bidloom.operators.budgets import budget_reallocation
 from bidloom.plans import bidding, learning
 from bidloom.plans.bidding_sql import FUNDED_CAMPAIGNS
+from bidloom.plans.common_sql import BIDDABLE, ENTITY, HISTORY, newest
 from bidloom.plans.learning_sql import (
     ORDERS_IN_HELD_OUT_WEEK,
     RATED_KEYWORDS,
@@ -230,33 +231,60 @@ def test_budget_reallocation_with_ties_flat_stretches_and_extreme_returns(spark)
     assert_budgets_match_bisection(plan)
 
 
-def test_optimal_bids_sell_as_much_as_any_that_a_full_search_finds(spark):
+@pytest.mark.parametrize("max_raise", [None, 1.5])
+def test_optimal_bids_sell_as_much_as_any_that_a_full_search_finds(spark, max_raise):
+    # Budgets, and the returns at a bid of 10. The last two need every bid cut by more than half.
     elasticity, spends = 0.8, np.array([10.0, 20.0, 5.0])
-    cases = [(30.0, [6, 4, 3]), (500.0, [3.5, 2, 1.5]), (500.0, [30, 20, 25]), (15.0, [9, 0, 5])]
+    cases = [(30.0, [6, 4, 3]), (500.0, [3.5, 2, 1.5]), (150.0, [30, 20, 25]), (15.0, [9, 0, 5])]
+    cases += [(500.0, [1, 0.8, 0.5]), (3.0, [6, 4, 3])]
     rows = [
-        (1, "Keyword", str(n), "2", str(k), None, budget, elasticity, 10.0, spend, float(roas))
+        (1, "Keyword", str(n), "2", str(k), None, budget, elasticity, 10.0, unit_spend, 10.0 * roas)
         for n, (budget, returns) in enumerate(cases)
-        for k, (spend, roas) in enumerate(zip(spends.tolist(), returns))
+        for k, (unit_spend, roas) in enumerate(zip((spends / 10**1.8).tolist(), returns))
     ]
-    figures = ("daily_budget", "elasticity", "old_bid", "old_spend", "roas")
+    figures = ("daily_budget", "elasticity", "old_bid", "unit_spend", "unit_roas")
     schema = ", ".join([ddl(*ENTITY_KEY), *(f"{name} double" for name in figures)])
-    plan = best_bids(spark.createDataFrame(rows, schema), BidPolicy()).toPandas()
-    assert plan.within_limits.all()
+    plan = best_bids(spark.createDataFrame(rows, schema), BidPolicy(max_raise=max_raise)).toPandas()
+    assert plan[plan.action == "pause"][["campaign_id", "keyword_id"]].values.tolist() == [["3", "1"]]
+    assert plan.new_bid.max() <= 10 * (max_raise or 3)
 
-    factors = np.array(list(itertools.product(np.linspace(0.5, 2, 61), repeat=3)))
+    factors = np.array(list(itertools.product(np.linspace(0, max_raise or 3, 101), repeat=3)))
     spend = factors ** (1 + elasticity) @ spends
-    for (budget, returns), (_, chosen) in zip(cases, plan.groupby("campaign_id")):
+    for (budget, returns), (_, chosen) in zip(cases, plan.groupby("campaign_id"), strict=True):
         sales = factors**elasticity @ (spends * returns)
         assert chosen.new_spend.sum() <= min(budget, 0.4 * chosen.new_sales.sum())
         allowed = spend <= np.minimum(budget, 0.4 * sales)
         assert chosen.new_sales.sum() > 0.995 * sales[allowed].max()
 
 
-def test_bid_plans_keep_the_limits_that_they_claim(spark, data_dir):
-    plan = bidding.bid_optimization(spark, data_dir).toPandas()
-    assert not plan.duplicated(list(ENTITY_KEY)).any()
-    assert plan.new_bid.between(0.5 * plan.old_bid - 0.01, 2 * plan.old_bid + 0.01).all()
-    assert len(plan) > 0
-    for _, bids in plan.groupby(["account_id", "campaign_id"]):
-        limit = min(bids.daily_budget.max(), 0.4 * bids.new_sales.sum())
-        assert set(bids.within_limits) == {bids.new_spend.sum() <= limit}
+def test_response_curves_scale_each_day_by_its_bid(spark):
+    # A day at a bid of 1 spends 10 and sells 40, and two days at the inherited 2 spend 80 and sell 160.
+    days = {1: (1.0, 0.0, 0.0), 2: (1.0, 10.0, 40.0), 4: (None, 90.0, 200.0)}
+    rows = [
+        *(keyword(on=n, state="enabled", bid=b, spend=x, sales=y) for n, (b, x, y) in days.items()),
+        {"entity": "Ad Group", "ad_group_id": "2", "ad_group_default_bid": 2.0},
+        keyword("new", on=4, state="Enabled", ad_group_id="9"),
+        keyword("paused", on=4, state="paused", bid=1.0),
+        keyword("gone", on=2, state="enabled", bid=1.0),
+        campaign(on=4, daily_budget=50.0),
+    ]
+    curves = response_curves(history(spark, rows), BidPolicy())
+    found = rows_of(curves, "keyword_id", "daily_budget", "old_bid", "unit_spend", "unit_roas")
+    assert found == [("3", 50.0, 2.0, 10.0, 4.0), ("new", 50.0, None, 0.0, 0.0)]
+    plan = rows_of(best_bids(curves, BidPolicy()), "keyword_id", "old_spend", "old_sales", "new_bid")
+    assert plan == [("3", 40.0, 80.0, 1.59), ("new", 0.0, 0.0, 0.02)]
+
+
+def test_every_enabled_target_is_planned_and_every_campaign_keeps_both_limits(spark, data_dir):
+    plan = bidding.bid_optimization(spark, data_dir)
+    _, enabled = run_sql(
+        data_dir,
+        f"""{HISTORY} SELECT {ENTITY} FROM current_rows WHERE {BIDDABLE}
+        {newest(ENTITY)} AND lower(state) = 'enabled'""",
+    )
+    assert_same_rows(plan.select(*ENTITY_KEY).collect(), enabled)
+    plan = plan.toPandas()
+    assert ((plan.action == "bid") == (plan.new_bid >= 0.02)).all() and plan.new_sales.sum() > 0
+    for _, bids in plan.groupby(["account_id", "campaign_id"], dropna=False):
+        assert bids.new_spend.sum() <= 0.4 * bids.new_sales.sum()
+        assert not bids.new_spend.sum() > bids.daily_budget.clip(lower=0).max()

@@ -5,14 +5,15 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from bidloom import cli
-from bidloom.functions.rules import lenient_class
+from bidloom.functions.rules import GROWTH_ADVICE, lenient_class
 from bidloom.operators import advice, worklists
 from bidloom.plans import classes, reports
 from bidloom.sources.history import History
-from bidloom.sources.reports import ReportFolder
-from tests.builders import campaign, campaign_workbook, drop_files, history, keyword, metrics
+from bidloom.sources.reports import LEGEND, ReportFolder
+from tests.builders import campaign, campaign_workbook, day, drop_files, history, keyword, metrics
 from tests.compare import assert_same_rows, in_file_order, rows_of
 
+DAILY_REPORT = "report --drop @/drop --history @/history --output @/out --incremental"
 NAMES = ['a "b", c', "two\nlines", "two\r\nlines", " padded ", "back\\", "#木製", "007", None]
 
 
@@ -40,7 +41,7 @@ def test_ranked_tables_and_the_trend_are_exported_whole_and_in_order(spark, odd_
     reports.report_bundle(spark, odd_dir, output=str(tmp_path))
     orders = {"strong_keywords": "position", "good_campaigns": "position"}
     for name, column in (orders | {"daily_trend": "report_date"}).items():
-        keys = [(row["account_id"], row[column]) for row in in_file_order(tmp_path / name)]
+        keys = [(row["account_id"], row[column]) for row in in_file_order(next(tmp_path.glob(f"tables/*/{name}")))]
         assert len(keys) > 3 and keys == sorted(keys)
     exported = ReportFolder(spark, tmp_path).table("good_campaigns")
     assert_same_rows(exported.collect(), classes.good_campaigns(spark, odd_dir).collect())
@@ -50,9 +51,9 @@ def test_ranked_tables_and_the_trend_are_exported_whole_and_in_order(spark, odd_
 def test_names_survive_the_export_into_a_folder_for_each_account(spark, tmp_path, file_format):
     names = spark.createDataFrame([(7, "1", n) for n in NAMES], ["account_id", "id", "name"])
     folder = ReportFolder(spark, tmp_path, file_format, folder_per_account=True)
-    assert rows_of(folder.export({"names": names})) == [(7, 1, "names", len(NAMES), None)]
+    assert rows_of(folder.export({"names": names})) == [(7, None, None, 1, "names", len(NAMES), None)]
     assert rows_of(folder.table("names"), "name") == rows_of(names, "name")
-    assert list(tmp_path.glob(f"names/*/account_id=7/*.{file_format}"))
+    assert list(tmp_path.glob(f"tables/*/names/account_id=7/*.{file_format}"))
 
 
 def test_an_export_replaces_the_last_one_whole_unless_it_fails(spark, tmp_path):
@@ -63,9 +64,9 @@ def test_an_export_replaces_the_last_one_whole_unless_it_fails(spark, tmp_path):
     doomed = rows.withColumn("campaign_id", F.raise_error("disk full").cast("string"))
     with pytest.raises(SparkRuntimeException, match="disk full"):
         folder.export({"first": rows, "second": doomed})
-    assert rows_of(folder.contents()) == [(1, 2, "second", 3, 1)]
+    assert rows_of(folder.contents()) == [(1, None, None, 2, "second", 3, 1)]
     assert folder.table("first") is None
-    assert not (tmp_path / "never").exists()
+    assert [path.name for path in tmp_path.glob("tables/entry=00000002*/*")] == ["second"]
 
 
 @pytest.fixture
@@ -93,7 +94,7 @@ def test_the_report_command_is_repeatable_and_its_history_can_be_queried(spark,
             (2, 9, "SKIP"),
         ]
     command("compact --history @/history")
-    command("query daily_trend --data @ --save @/trend")
+    command("query daily_trend --history @/history --save @/trend")
     trend = spark.read.parquet(f"{tmp_path}/trend")
     assert rows_of(trend, "day(report_date)", "total_clicks") == [(1, 5), (2, 36), (9, 7)]
 
@@ -101,12 +102,48 @@ def test_the_report_command_is_repeatable_and_its_history_can_be_queried(spark,
 def test_a_consumed_queue_leaves_the_next_report_to_the_fallback(spark, tmp_path, command):
     files = {"queue/20260401.xlsx": campaign_workbook(5), "input/report.xlsx": campaign_workbook(7)}
     drop_files(tmp_path / "drop/1", files)
-    for clicks in (5, 7):
-        command("report --drop @/drop --history @/history --output @/out --incremental")
+    for date, clicks in [(2, 5), (2, 5), (3, 7)]:
+        command(f"{DAILY_REPORT} --run-date {day(date)}")
         labelled = ReportFolder(spark, tmp_path / "out").table("recommendations")
         assert rows_of(labelled, "clicks") == [(clicks,)]
 
 
+def test_an_account_without_new_input_keeps_its_report(spark, tmp_path, command):
+    reports, history = ReportFolder(spark, tmp_path / "out"), History(spark, tmp_path / "history")
+
+    def run(date, clicks):
+        files = {f"{account}/queue/2026040{date}.xlsx": campaign_workbook(n) for account, n in clicks}
+        drop_files(tmp_path / "drop", files)
+        command(f"{DAILY_REPORT} --run-date {day(date)}")
+        return rows_of(reports.table("recommendations"), "account_id", "clicks")
+
+    assert run(1, [(1, 30), (2, 40)]) == run(2, []) == [(1, 30), (2, 40)]
+    assert len(reports.journal.entries()) == len(history.saves()) == 1
+    assert run(3, [(1, 5)]) == [(1, 5), (2, 40)]
+    assert rows_of(reports.table("failing_campaign_families"), "account_id") == [(2,)]
+    assert set(rows_of(reports.contents(), "account_id", "day(published_on)")) == {(1, 3), (2, 1)}
+    used = rows_of(reports.table(LEGEND).where("n_rows > 0"), "account_id", "action")
+    assert used == [(1, "no_action"), (2, "rebuild_campaign")]
+
+
+def test_the_legend_lists_every_label_with_the_thresholds_in_force(spark):
+    rows = history(spark, [keyword(), keyword(), campaign()])
+    legend = advice.advice_legend(advice.recommend(rows, GROWTH_ADVICE), GROWTH_ADVICE).collect()
+    assert [(row.priority, row.recommendation, row.action, row.n_rows) for row in legend] == [
+        (1, "REBUILD_CAMPAIGN", "rebuild_campaign", 0),
+        (2, "SKIP", "no_action", 1),
+        (3, "SUPERSTAR", "raise_bid", 0),
+        (4, "HIGH_ACOS", "lower_bid", 0),
+        (5, "LOW_CR", "review_price_or_listing", 0),
+        (6, "LOW_CTR", "change_main_image", 0),
+        (7, "NO_IMPRESSIONS", "change_keyword", 2),
+        (8, "LOW_IMPRESSIONS", "refine_keyword", 0),
+        (9, "NORMAL", "keep_watching", 0),
+    ]
+    assert legend[3].condition == "Its cost of sales is above 50%."
+    assert len({row.condition for row in legend}) == len({row.advice for row in legend}) == 9
+
+
 @pytest.mark.parametrize("name", ["watch", "nightly"])
 def test_recurring_imports_take_late_files_and_corrections_once(spark, tmp_path, command, name):
     history = History(spark, tmp_path / "history")

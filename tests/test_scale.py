@@ -12,8 +12,11 @@ from bidloom import runtime
 from bidloom.operators import components
 from bidloom.operators.joins import broadcast_if_small, lookup
 from bidloom.operators.latest import daily_series, timeline
-from bidloom.operators.ordering import with_running_totals
-from bidloom.operators.similarity import similar_phrases
+from bidloom.operators.ordering import with_position, with_running_totals
+from bidloom.operators.similarity import candidate_pairs, similar_phrases
+from bidloom.sources.history import History
+from bidloom.sources.tables import StoredHistory, newest_exports
+from tests.builders import campaign, history
 from tests.compare import QUERIES, SQL, assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -130,10 +133,10 @@ def test_similar_phrases_of_every_length_match_a_comparison_of_all_pairs(spark,
     rng = random.Random(0)
     vocabulary = [f"w{n}" for n in range(60)]
     phrases = set()
-    for size in [*range(1, 18), 40]:
+    for size in [*range(1, 18), 40, 55]:
         base = rng.sample(vocabulary, size)
         for _ in range(25):
-            kept = rng.sample(base, max(1, size - rng.randrange(4)))
+            kept = rng.sample(base, max(1, size - rng.randrange(4 + size // 3)))
             phrases.add(" ".join(kept + rng.choices(vocabulary, k=rng.randrange(3))))
     expected = [
         (1, a, b, similarity)
@@ -146,6 +149,41 @@ def test_similar_phrases_of_every_length_match_a_comparison_of_all_pairs(spark,
     assert_same_rows(found.collect(), expected)
 
 
+@pytest.mark.parametrize("n_own_words", [2, 4])
+def test_phrases_that_share_only_a_template_are_not_paired(spark, n_own_words):
+    def phrase(number):
+        own = [f"own{number}_{n}" for n in range(n_own_words)]
+        return " ".join(own + [f"shared{n}" for n in range(12 - n_own_words)])
+
+    for size in (500, 2000):
+        texts = [phrase(number) + ending for number in range(size) for ending in ("", " too")]
+        rows = [(1, number, text) for number, text in enumerate(texts)]
+        pairs = candidate_pairs(spark.createDataFrame(rows, ["account_id", "id", "phrase"]), 0.75)
+        assert pairs.distinct().count() == size and pairs.count() <= 3 * size
+
+
+def test_only_the_newest_dates_are_scanned_and_a_stopped_account_is_kept(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    rows = [campaign(on=date, account_id=account) for date in range(1, 6) for account in range(30)]
+    History(session, tmp_path).save(history(session, [*rows, campaign(on=2, account_id=99)]))
+    newest = newest_exports(session, StoredHistory(str(tmp_path)))
+    folders = plan(newest).partition("PartitionFilters: ")[2].partition("]")[0]
+    assert "IN (2026-04-02,2026-04-05)" in folders
+    expected = {(99, 2), *((account, 5) for account in range(30))}
+    assert set(rows_of(newest, "account_id", "day(report_date)")) == expected
+
+
+def test_ranked_rows_come_in_order_without_a_second_shuffle(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(5000).selectExpr("least(id % 10, 2) AS account_id", "-id AS grade")
+    ranked = with_position(rows, ["grade"])
+    assert "partitioning(" not in plan(ranked)
+    by_account = itertools.groupby(sorted(rows.collect()), key=lambda row: row.account_id)
+    assert ranked.collect() == [(*r, n) for _, own in by_account for n, r in enumerate(own, start=1)]
+
+
 def test_latest_rows_are_filtered_pruned_and_thinned_before_the_only_shuffle(spark, sample_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")

@@ -1,6 +1,7 @@
 """The stored history, keyed tables and the sheet archive."""
 
 import pytest
+from pyarrow import parquet
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
@@ -117,12 +118,23 @@ def test_a_keyed_table_applies_changes_in_order_across_a_new_base(spark, tmp_pat
 def test_the_archive_aligns_columns_by_name_and_loses_no_value(spark, tmp_path):
     archive = SheetArchive(spark, tmp_path)
     assert archive.table().collect() == []
-    assert archive.table(["spend"]).select("cells.spend").dtypes == [("spend", "string")]
-    first = ("20260401", {"Spend": "int"}, [["5"]])
+    assert archive.table().select("spend").dtypes == [("spend", "string")]
+    first = ("20260401", {"Spend": "int", "SKU": "text"}, [["5", "007"]])
     outdated = ("20260402", {"Gone": "text"}, [["x"]])
     second = ("20260402", {"Notes (v1.2)": "text", "SPEND": "text"}, [["late", "$2"]])
     archive.save(*sheets(spark, first, outdated))
     archive.save(*sheets(spark, second))
-    stacked = archive.table().select("report_date", "cells.*")
-    assert stacked.columns == ["report_date", "notes (v1.2)", "spend"]
-    assert rows_of(stacked) == [(day(1), None, "5"), (day(2), "late", "$2")]
+    stacked = rows_of(archive.table(["Notes (v1.2)"]), "report_date", "spend", "sku", "`Notes (v1.2)`")
+    assert stacked == [(day(1), "5", "007", None), (day(2), "$2", None, "late")]
+    stored = {tuple(parquet.read_schema(path).names[2:-1]) for path in tmp_path.glob("rows/**/*.parquet")}
+    assert stored == {("sku", "spend"), (), ("spend",)}
+
+
+def test_the_archive_takes_any_number_of_column_names(spark, tmp_path):
+    archive = SheetArchive(spark, tmp_path)
+    wide = ("20260401", {f"Note {n}": "text" for n in range(2500)} | {"Bid": "int"}, [["x"] * 2501])
+    archive.save(*sheets(spark, wide, ("20260403", {"BID": "float"}, [[""], [None]])))
+    coverage = {row.column_name: row[1:] for row in archive.coverage().collect()}
+    assert len(coverage) == 2501
+    assert coverage["bid"] == (2, day(1), day(3), 2, 2, 1)
+    assert coverage["note 7"] == (1, day(1), day(1), 1, 1, 2)

@@ -11,7 +11,7 @@ from bidloom.sources.journal import KeyedTable
 from bidloom.sources.tables import SCHEMAS, stream_table
 from bidloom.streaming.alerts import RebuildAlertStream
 from bidloom.streaming.state import ClassSummaryStream
-from tests.builders import arrow_table, campaign, history_rows, keyword, metrics
+from tests.builders import arrow_table, campaign, day, history_rows, keyword, metrics, moment
 from tests.compare import QUERIES, SQL, assert_matches_sql, rows_of
 
 STREAMED = {
@@ -79,3 +79,37 @@ def test_an_alert_is_raised_at_once_and_only_once_a_week(spark, tmp_path):
     assert rows_of(feed(1, campaign(on=12, clicks=21)), "day(week_start)") == [(6,)]
     alerts = feed(2, campaign(on=7, clicks=22), campaign(on=13, clicks=23))
     assert set(rows_of(alerts, "day(week_start)")) == {(6,), (13,)}
+
+
+def spoil(files):
+    """Make files unreadable on purpose, so that a batch that opens one of them fails."""
+    assert files
+    for path in files:
+        path.write_bytes(b"spoilt")
+
+
+def test_a_batch_recounts_only_the_buckets_that_it_touches(spark, tmp_path):
+    job = ClassSummaryStream(spark, tmp_path / "job")
+    feed = feeder(spark, job, tmp_path)
+    feed(0, *(keyword(account_id=a, campaign_id=str(c)) for a in range(5) for c in range(5)))
+    touched = {"keywords": "account_id = 1 AND campaign_id = '1'", "campaigns": "account_id = 1"}
+    for name, condition in touched.items():
+        own = f"bucket={getattr(job, name).read().where(condition).first().bucket}"
+        spoil([f for f in tmp_path.glob(f"job/{name}/**/*.parquet") if f.parent.name != own])
+    counts = feed(1, keyword(on=2, **metrics(3000, 60, 9, 25, 100))).where("account_id = 1")
+    assert rows_of(counts, "label", "n") == [("good", 1), ("strong", 1), ("weak", 4), ("weak", 4)]
+
+
+def test_a_request_is_checked_against_the_following_week_only(spark, tmp_path):
+    def run():
+        return QUERIES["stream_upload_confirmation"](spark, str(tmp_path), output=f"{tmp_path}/job")
+
+    reports = history_rows(keyword(on=date, bid=0.5) for date in (1, 10, 12, 18))
+    deliver(tmp_path, "ad_history", 0, arrow_table("ad_history", reports))
+    deliver(tmp_path, "upload_rows", 0, arrow_table("upload_rows", []))
+    run()
+    spoil([f for f in tmp_path.glob("job/reports/**/*.parquet") if f.parent.name != f"day={day(12)}"])
+    request = {"upload_id": 1, "source_row": 2, "account_id": 1, "submitted_at": moment(10)}
+    request |= {"entity": "Keyword", "operation": "update", "keyword_id": "3", "bid": "0.50"}
+    deliver(tmp_path, "upload_rows", 1, arrow_table("upload_rows", [request]))
+    assert rows_of(run(), "days_to_confirm") == [(2,)]

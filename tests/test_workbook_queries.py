@@ -1,11 +1,11 @@
-"""The queries that open workbooks, against a plain file-by-file replay in Python."""
+"""The queries that open workbooks and snapshots, against a plain file-by-file replay in Python."""
 
 import datetime
 import io
 import math
 import re
 import zipfile
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from decimal import ROUND_HALF_UP, Decimal
 from functools import cached_property
@@ -124,8 +124,7 @@ def files(data_dir):
     return [File(**delivery) for delivery in deliveries]
 
 
-@pytest.fixture(scope="module")
-def report_run(data_dir, files):
+def replay_report(files, before, run_date):
     """The (account, date) and file that each report analyses, and the history afterwards."""
     stored = load(files)
     in_order = sorted(files, key=lambda file: (file.arrived_at, file.file_id))
@@ -133,13 +132,18 @@ def report_run(data_dir, files):
     fallbacks = {file.account_id: file for file in undated}
     for account in fallbacks.keys() - {account for account, _ in stored}:
         if fallbacks[account].rows:
-            stored[account, reports.RUN_DATE] = fallbacks[account]
+            stored[account, run_date] = fallbacks[account]
     analysed = {day: stored[day] for day in dict(sorted(stored)).items()}
-    before = parquet.read_table(f"{data_dir}/ad_history.parquet").to_pylist()
     kept = [row for row in before if (row["account_id"], row["report_date"]) not in stored]
     return analysed, kept + dated_rows(stored)
 
 
+@pytest.fixture(scope="module")
+def report_run(data_dir, files):
+    before = parquet.read_table(f"{data_dir}/ad_history.parquet").to_pylist()
+    return replay_report(files, before, reports.RUN_DATE)
+
+
 def test_workbook_scan(spark, data_dir, files):
     expected = [(file.file_id, *row.values()) for file in files for row in file.rows or []]
     assert_same_rows(imports.workbook_scan(spark, data_dir).collect(), expected)
@@ -216,12 +220,80 @@ def test_fallback_report_job(spark, data_dir, files, report_run, tmp_path):
     assert_same_rows(written.collect(), labelled)
 
 
-def test_report_job(spark, data_dir, report_run, tmp_path):
-    analysed, history = report_run
+def report_contents(analysed, history, tmp_path):
     dates = dict(analysed.keys())
     snapshots = write_tables(tmp_path / "snapshots", ad_history=dated_rows(analysed))
     _, of_snapshots = run_sql(snapshots, REPORT_BUNDLE)
     _, of_history = run_sql(write_tables(tmp_path, ad_history=history), REPORT_BUNDLE)
     tables = [t for t in of_snapshots if t[1] <= 4] + [t for t in of_history if t[1] > 4]
-    expected = [(t[0], dates[t[0]], *t[1:4]) for t in tables if t[0] in dates]
+    return [(t[0], dates[t[0]], *t[1:4]) for t in tables if t[0] in dates]
+
+
+def test_report_job(spark, data_dir, report_run, tmp_path):
+    expected = report_contents(*report_run, tmp_path)
     assert_same_rows(reports.report_job(spark, data_dir).collect(), expected)
+
+
+def test_scheduled_report_runs(spark, data_dir, files, tmp_path):
+    history = parquet.read_table(f"{data_dir}/ad_history.parquet").to_pylist()
+    consumed, standing, expected = set(), [], []
+    for date in reports.SCHEDULE:
+        seen = [f for f in files if f.arrived_at.date() < date and f.file_id not in consumed]
+        consumed |= {file.file_id for file in seen if file.queued and file.date and file.rows}
+        analysed, history = replay_report(seen, history, date)
+        fresh = [(row[0], date, *row[1:]) for row in report_contents(analysed, history, tmp_path)]
+        standing = [row for row in standing if row[0] not in dict(analysed.keys())] + fresh
+        expected += [(date, *row) for row in standing]
+    assert_same_rows(reports.scheduled_report_runs(spark, data_dir).collect(), expected)
+
+
+def saved_rows(file):
+    """The typed rows of a Parquet snapshot, or None if it is unreadable."""
+
+    def cell(value, column):
+        if type(value) in (int, float) and math.isfinite(value):
+            return typed(Decimal(value if column in ID_COLUMNS else repr(value)), column)
+        return typed(value, column) if isinstance(value, str) else None
+
+    def date(value):
+        try:
+            text = value if isinstance(value, str) else str(value)[:10]
+            return datetime.datetime.strptime(text, "%Y-%m-%d").date()
+        except ValueError:
+            return None
+
+    try:
+        table = parquet.ParquetFile(io.BytesIO(file["content"])).read()
+    except (ValueError, OSError):
+        return None
+    headers = [header.lower() for header in table.column_names]
+    if len(set(headers)) < len(headers):
+        return None
+    return [
+        {"account_id": file["account_id"], "source_row": n, "report_date": date(row.get("report date"))}
+        | {column: cell(row.get(HEADERS[column].lower()), column) for column in EXPORT_COLUMNS}
+        for n, row in enumerate(table.rename_columns(headers).to_pylist(), start=1)
+    ]
+
+
+def test_snapshot_trees(spark, sample_dir):
+    files = parquet.read_table(f"{sample_dir}/snapshot_files.parquet").to_pylist()
+    files.sort(key=lambda file: (file["modified_at"], file["file_id"]))
+    saved = {file["file_id"]: saved_rows(file) for file in files if file["path"].endswith(".parquet")}
+    expected = [(file_id, *row.values()) for file_id, rows in saved.items() for row in rows or []]
+    assert_same_rows(imports.snapshot_tree_scan(spark, sample_dir).collect(), expected)
+
+    def days_of(rows):
+        return Counter((row["account_id"], row["report_date"]) for row in rows or [])
+
+    sizes = days_of(parquet.read_table(f"{sample_dir}/ad_history.parquet").to_pylist())
+    dated = {n: day for n, rows in saved.items() if len(days := days_of(rows)) == 1 for day in days}
+    winners = {day: file_id for file_id, day in dated.items() if day[1]}
+    after = dict(sizes) | {day: len(saved[file_id]) for day, file_id in winners.items()}
+    manifest = imports.snapshot_migration(spark, sample_dir).collect()
+    assert sorted(row.file_id for row in manifest) == sorted(saved)
+    assert {row.file_id: row.status for row in manifest if row.total_clicks is not None} == {
+        file_id: "replaced" if day in sizes else "added" for day, file_id in winners.items()
+    }
+    for row in manifest:
+        assert row.history_rows == sum(n for day, n in after.items() if day[0] == row.account_id)
