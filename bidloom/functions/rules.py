@@ -115,9 +115,9 @@ def advice_conditions(limits: AdviceThresholds = DEFAULT_ADVICE) -> dict[str, st
 
     below = "at most" if limits.star_acos_inclusive else "below"
     above = "at least" if limits.high_acos_inclusive else "above"
-    seen, clicked = limits.low_impressions, share(limits.low_ctr)
+    seen, clicked, converted = limits.low_impressions, share(limits.low_ctr), share(limits.low_cr)
     return {
-        "REBUILD_CAMPAIGN": f"A campaign has more than {limits.rebuild_clicks} clicks and no order.",
+        "REBUILD_CAMPAIGN": f"A campaign has over {limits.rebuild_clicks} clicks and no order.",
         "SKIP": "The row is neither a keyword nor a product target.",
         "SUPERSTAR": (
             f"It has at least {limits.star_impressions} impressions, {share(limits.star_ctr)}"
@@ -125,7 +125,7 @@ def advice_conditions(limits: AdviceThresholds = DEFAULT_ADVICE) -> dict[str, st
             f" {below} {share(limits.star_acos)}."
         ),
         "HIGH_ACOS": f"Its cost of sales is {above} {share(limits.high_acos)}.",
-        "LOW_CR": f"It has at least {clicked} click-through but under {share(limits.low_cr)} conversion.",
+        "LOW_CR": f"It has at least {clicked} click-through but under {converted} conversion.",
         "LOW_CTR": f"It has at least {seen} impressions but under {clicked} click-through.",
         "NO_IMPRESSIONS": "It has no impressions.",
         "LOW_IMPRESSIONS": f"It has some impressions, but fewer than {seen}.",

@@ -44,9 +44,10 @@ def scan_trees(spark: SparkSession, tree_root: str) -> tuple[DataFrame, DataFram
 
 def _with_status(files: DataFrame, history: History) -> DataFrame:
     latest_first = [F.desc("arrived_at"), F.desc("file_id")]
+    stored = history.days().selectExpr(*SNAPSHOT_KEY, "true AS existed")
     winners = (
         first_per_key(files.where("report_date IS NOT NULL"), SNAPSHOT_KEY, latest_first)
-        .join(history.days().selectExpr(*SNAPSHOT_KEY, "true AS existed"), list(SNAPSHOT_KEY), "left")
+        .join(stored, list(SNAPSHOT_KEY), "left")
         .selectExpr(*SNAPSHOT_KEY, "file_id AS winner", "existed")
     )
     return checkpoint(lookup(files, winners, SNAPSHOT_KEY).withColumn("status", F.expr(_STATUS)))

@@ -71,14 +71,14 @@ def export_report(
         keywords = checkpoint(worklists.named_keywords(latest_rows))
         detail = worklists.keyword_detail(keywords, class_limits)
         scorecard = worklists.campaign_scorecard(detail)
-        classed = keywords.withColumn("lenient_class", lenient_class(class_limits))
+        summary = class_summary(keywords.withColumn("lenient_class", lenient_class(class_limits)))
         return together(
             good_campaigns=lambda: worklists.good_campaigns(scorecard),
             weak_campaigns=lambda: worklists.weak_campaigns(scorecard),
             strong_keywords=lambda: worklists.strong_keywords(detail),
             weak_keywords=lambda: worklists.weak_keywords(detail),
             daily_trend=lambda: daily_trend(history).orderBy(*SNAPSHOT_KEY),
-            class_summary=lambda: class_summary(classed).sortWithinPartitions("account_id", "level"),
+            class_summary=lambda: summary.sortWithinPartitions("account_id", "level"),
         )
 
     advised, described = run_together(spark, [advice_tables, history_tables])

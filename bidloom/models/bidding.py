@@ -49,16 +49,17 @@ class BidPolicy:
 
 
 def _elasticity(policy: BidPolicy) -> str:
-    """SQL that blends a campaign's elasticity with the usual one. A bid never drives clicks away."""
+    """SQL that blends a campaign's elasticity with the usual one. No bid drives clicks away."""
     usual, weight = policy.usual_elasticity, policy.prior_observations
-    blend = f"(greatest(elasticity, 0) * n_observations + {usual * weight}) / (n_observations + {weight})"
-    return f"coalesce({blend}, {usual})"
+    evidence = f"greatest(elasticity, 0) * n_observations + {usual * weight}"
+    return f"coalesce(({evidence}) / (n_observations + {weight}), {usual})"
 
 
 def _track_records(history: DataFrame, policy: BidPolicy) -> DataFrame:
     """What each target spent and sold between its reports, and under how high bids."""
     before = F.lag(F.struct("report_date", *MONEY)).over(timeline(ENTITY_KEY))
-    measured = "FILTER (WHERE spend >= before.spend AND sales >= before.sales AND effective_bid > 0)"
+    measured = """FILTER (
+        WHERE spend >= before.spend AND sales >= before.sales AND effective_bid > 0)"""
     days = "datediff(report_date, before.report_date)"
     rows = with_effective_bid(history).select(
         *ENTITY_KEY, "report_date", "source_row", "effective_bid", *MONEY
@@ -92,7 +93,9 @@ def response_curves(history: DataFrame, policy: BidPolicy) -> DataFrame:
         .transform(lookup, enabled.select(*ENTITY_KEY), ENTITY_KEY, "left_semi", nulls_match=True)
         .withColumn("worth", F.expr("sold * try_divide(paid_days, shown_days)"))
     )
-    returns = targets.groupBy(*CAMPAIGN_KEY).agg(F.expr("try_divide(sum(worth), sum(spent)) AS usual"))
+    returns = targets.groupBy(*CAMPAIGN_KEY).agg(
+        F.expr("try_divide(sum(worth), sum(spent)) AS usual")
+    )
     budgets = campaign_days(current).select(*CAMPAIGN_KEY, "daily_budget")
     smoothed = f"try_divide(worth + {policy.prior_spend} * usual, spent + {policy.prior_spend})"
     return (
@@ -130,17 +133,18 @@ def best_bids(curves: DataFrame, policy: BidPolicy) -> DataFrame:
     """Choose the bids for `response_curves`, such that every campaign keeps both limits.
 
     A target that is not worth the least bid gets the `action` pause and no `new_bid`. One that is
-    not known to spend keeps its bid, or gets the least. Without a budget only the other limit holds.
+    not known to spend keeps its bid, or gets the least. A missing budget is no limit.
     """
     curves, campaign = checkpoint(curves), [*CAMPAIGN_KEY, "daily_budget", "elasticity"]
     spend_at_scale_one = "sum(unit_spend * power(unit_roas, 1 + elasticity))"
     budget = "if(daily_budget < 0, 0, daily_budget)"
     affordable = f"power(try_divide({budget}, {spend_at_scale_one}), 1 / (1 + elasticity))"
     safe = curves.groupBy(campaign).agg(F.expr(f"least({affordable}, {policy.max_acos}) AS scale"))
+    stretch = f"power({_LARGEST_TRIAL}, power(trial / {_TRIALS}, 3))"
     chosen = (
         lookup(curves, safe.select(*CAMPAIGN_KEY, "scale"), CAMPAIGN_KEY, nulls_match=True)
         .withColumn("trial", F.expr(f"explode(sequence(0, {_TRIALS}))"))
-        .withColumn("scale", F.expr(f"scale * power({_LARGEST_TRIAL}, power(trial / {_TRIALS}, 3))"))
+        .withColumn("scale", F.expr(f"scale * {stretch}"))
         .transform(_at_scale, policy)
         .groupBy(*campaign, "trial", "scale")
         .agg(F.expr("sum(new_spend) AS spend"), F.expr("sum(new_sales) AS sales"))

@@ -83,8 +83,8 @@ def bid_changes(
 ) -> DataFrame:
     """Updates that raise the bids of current superstars and lower those that cost too much.
 
-    A bid moves by the share `step`, at least by a cent, and never below one cent. The advice is that
-    of each account's newest snapshot; only the ad groups' default bids are read from `history`.
+    A bid moves by the share `step`, at least by a cent, and never below one cent. The advice comes
+    from each account's newest snapshot; only the default bids are read from `history`.
     """
     target = ["account_id", "entity", "target_id"]
     addressable = (

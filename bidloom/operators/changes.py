@@ -183,7 +183,8 @@ def advice_follow_through(
         CASE WHEN if(recommendation = 'SUPERSTAR', highest > bid, lowest < bid) THEN 'followed'
              WHEN highest > bid OR lowest < bid THEN 'opposed'
              WHEN highest = bid THEN 'ignored' ELSE 'unobserved' END AS response"""
-    labelled = recommend(with_effective_bid(history).withColumn("bid", F.col("effective_bid")), limits)
+    priced = with_effective_bid(history).withColumn("bid", F.col("effective_bid"))
+    labelled = recommend(priced, limits)
     rows = labelled.select(*ENTITY_KEY, "report_date", "source_row", "bid", "recommendation")
     afterwards = {"lowest": "min(bid)", "highest": "max(bid)", "last_label": "last(recommendation)"}
     return (

@@ -169,8 +169,8 @@ def newest_snapshots(history: DataFrame, days: DataFrame | None = None) -> DataF
     busy = [date for date, ids in accounts.items() if len(ids) > _FEW_ACCOUNTS]
     few = [str(each) for ids in accounts.values() if len(ids) <= _FEW_ACCOUNTS for each in ids]
     listed = F.expr(f"account_id IN ({', '.join(few)})" if few else "false")
-    pruned = history.where(on_dates("report_date", accounts) & (on_dates("report_date", busy) | listed))
-    return lookup(pruned, newest, SNAPSHOT_KEY, "left_semi")
+    wanted = on_dates("report_date", accounts) & (on_dates("report_date", busy) | listed)
+    return lookup(history.where(wanted), newest, SNAPSHOT_KEY, "left_semi")
 
 
 def report_calendar(history: DataFrame) -> DataFrame:

@@ -41,9 +41,10 @@ def _signatures(ordered: DataFrame, side: str, min_share: float, threshold: floa
     """
     extra = f"floor(size * {1 / threshold - 1} / {_MAX_GAP + 1} + {_ROUNDING})"
     last = f"least(floor(size * {1 - min_share} + {_ROUNDING}) + 1 + {extra}, size)"
+    farthest = f"greatest(second - {_MAX_GAP + 1}, 0)"
     return (
         ordered.selectExpr("*", f"explode(sequence(1, int({last}))) AS second")
-        .selectExpr("*", f"explode(sequence(greatest(second - {_MAX_GAP + 1}, 0), second - 1)) AS first")
+        .selectExpr("*", f"explode(sequence({farthest}, second - 1)) AS first")
         .selectExpr(
             "account_id",
             "xxhash64(words[first], words[second]) AS signature",

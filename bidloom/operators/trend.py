@@ -134,7 +134,8 @@ def monthly_performance(history: DataFrame) -> DataFrame:
     """
 
     def known_before(name: str) -> Column:
-        return over_days(f"last(nvl2({name}, (year, {name} AS total), NULL), true)", CAMPAIGN_KEY, None, -1)
+        known = f"nvl2({name}, (year, {name} AS total), NULL)"
+        return over_days(f"last({known}, true)", CAMPAIGN_KEY, None, -1)
 
     def fell(name: str) -> str:
         at_new_year = f"if(year > {name}_before.year, {name} < {name}_before.total, NULL)"
@@ -143,7 +144,7 @@ def monthly_performance(history: DataFrame) -> DataFrame:
     def gain(name: str) -> Column:
         is_new = "report_date = first_seen AND first_seen > first_report"
         from_zero = f"{is_new} OR restarted AND year > {name}_before.year"
-        return F.expr(f"try_sum(if({from_zero}, {name}, try_subtract({name}, {name}_before.total)))")
+        return F.expr(f"try_sum(try_subtract({name}, if({from_zero}, 0, {name}_before.total)))")
 
     accounts = history.groupBy("account_id").agg(F.expr("min(report_date) AS first_report"))
     return (

@@ -11,7 +11,8 @@ from bidloom.sources.snapshots import inspect_snapshots, snapshot_rows
 from bidloom.sources.tables import snapshot_files, table_path, workbook_files
 
 _FILE = ("file_id", "account_id", "file_name", "report_date")
-SNAPSHOT_COLUMNS = ("source_id AS file_id", "account_id", "source_row", "report_date", *EXPORT_COLUMNS)
+_SNAPSHOT_ROW = ("source_id AS file_id", "account_id", "source_row", "report_date")
+SNAPSHOT_COLUMNS = (*_SNAPSHOT_ROW, *EXPORT_COLUMNS)
 
 
 def workbook_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -63,7 +63,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def measured(frame: DataFrame, total: Column) -> tuple[DataFrame, Callable[[], int]]:
-    """The frame, and a function that gives a count or sum of it after its first action, for free."""
+    """The frame, and a function that gives a count or sum of it once an action has run on it."""
     observation = Observation()
     return frame.observe(observation, total.alias("total")), lambda: observation.get["total"] or 0
 

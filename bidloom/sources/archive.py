@@ -66,8 +66,9 @@ class SheetArchive:
 
         def write(path: str, headers: frozenset[str], dates: list) -> None:
             known = (f"cells['{h}'] AS {name}" for h, name in _COLUMNS.items() if h in headers)
-            dated = named.where(on_dates("report_date", dates)).selectExpr(*ROW_KEY, *known, unknown)
-            dated.hint("rebalance", "report_date").write.parquet(path, partitionBy="report_date")
+            dated = named.where(on_dates("report_date", dates))
+            stored = dated.selectExpr(*ROW_KEY, *known, unknown)
+            stored.hint("rebalance", "report_date").write.parquet(path, partitionBy="report_date")
 
         with self.journal.new_entry("saved") as folder:
             writes = [

@@ -130,7 +130,7 @@ def stream_deliveries(spark: SparkSession, root: str, batch_bytes: int = BATCH_B
     """The workbooks in the queue folders as a stream, with their `content`.
 
     The stream takes every path once, so a correction needs a new name or delivery folder. It does
-    not read the uploader's table, and Spark hides empty files and names that begin with `_` from it.
+    not read the uploader's table, and never sees empty files or names that begin with `_`.
     """
     root = absolute(spark, str(root))
     files = (

@@ -14,6 +14,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bidloom.operators.joins import lookup
 from bidloom.operators.ordering import first_per_key
@@ -120,7 +121,8 @@ class KeyedTable:
         changes = self.journal.read("changes", f"{self.schema}, deleted boolean", entries)
         latest = first_per_key(changes, self.keys, [F.desc("entry")]).where("deleted IS NOT TRUE")
         kept = lookup(base, changes.select(*self.keys), self.keys, "left_anti", nulls_match=True)
-        return kept.unionByName(latest.drop("deleted", "entry"))
+        rows = kept.unionByName(latest.drop("deleted", "entry"))
+        return rows.select(StructType.fromDDL(self.schema).names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""

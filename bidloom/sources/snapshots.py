@@ -61,7 +61,8 @@ def _text(header: str, column: pa.Array) -> pa.Array:
     kind = column.type
     if pa.types.is_floating(kind):
         return _float_text(column.cast(pa.float64()), bool(re.search(ID_HEADER, header)))
-    if _is_text(kind) or pa.types.is_integer(kind) or pa.types.is_decimal(kind) or header not in _NAMES:
+    is_number = pa.types.is_integer(kind) or pa.types.is_decimal(kind)
+    if is_number or _is_text(kind) or header not in _NAMES:
         try:
             return column.cast(pa.string())
         except pa.ArrowException:
@@ -85,7 +86,8 @@ def _dates(column: pa.Array) -> pa.Array:
         return column.cast(pa.date32(), safe=False)
     if _is_text(column.type):
         coded = column.cast(pa.string()).dictionary_encode()
-        return pa.array(map(_real_date, coded.dictionary.to_pylist()), pa.date32()).take(coded.indices)
+        dates = pa.array(map(_real_date, coded.dictionary.to_pylist()), pa.date32())
+        return dates.take(coded.indices)
     return pa.nulls(len(column), pa.date32())
 
 

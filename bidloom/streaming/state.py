@@ -12,7 +12,7 @@ from bidloom.operators.joins import broadcast_if_small, lookup
 from bidloom.operators.latest import keyword_rows
 from bidloom.operators.metrics import null_non_finite
 from bidloom.runtime import checkpoint
-from bidloom.schema import ENTITY_KEY, KEYWORD_KEY, METRICS, ddl
+from bidloom.schema import CAMPAIGN_KEY, ENTITY_KEY, KEYWORD_KEY, METRICS, ddl
 from bidloom.sources.journal import KeyedTable
 from bidloom.streaming.base import StreamJob
 

@@ -46,7 +46,9 @@ def check(spark, tmp_path):
 
 def test_a_failing_family_has_each_row_of_its_snapshot_once(check):
     rows = [campaign(clicks=21), campaign(clicks=30, orders=0), keyword(), keyword(on=2)]
-    rows += [campaign("7", clicks=20), campaign("8", clicks=99, orders=1), campaign(None, clicks=99)]
+    rows += [
+        campaign("7", clicks=20), campaign("8", clicks=99, orders=1), campaign(None, clicks=99)
+    ]
     check("failing_campaign_families", rows, "source_row", [(2,), (3,), (4,)])
 
 
@@ -80,7 +82,9 @@ def test_increments_span_gaps_and_keep_falls(check):
 
 def test_an_entity_that_misses_a_report_is_removed_and_added_again(check):
     rows = [keyword(bid=1.0), keyword(on=2, bid=1.0, clicks=5), keyword(on=4, state="paused")]
-    rows += [{"entity": "Product Ad", "report_date": day(5)}, keyword(on=8), keyword(on=9, bid=math.nan)]
+    rows += [
+        {"entity": "Product Ad", "report_date": day(5)}, keyword(on=8), keyword(on=9, bid=math.nan)
+    ]
     expected = [(4, 2, "changed", "bid,state"), (5, 4, "removed", None), (8, 5, "added", None)]
     columns = "day(report_date) day(previous_date) change_type changed_fields"
     check("snapshot_changes", rows, columns, expected)
@@ -95,16 +99,25 @@ def test_returning_to_a_bid_starts_a_version_but_a_gap_does_not(check):
 
 def test_a_vanished_keyword_keeps_its_class_in_the_trend(check):
     rows = [keyword("3"), keyword("4"), campaign(on=2), keyword("3", on=3, **STAR)]
-    expected = [(n, *counts) for n in (1, 2) for counts in [("keyword", "weak", 2), ("campaign", "weak", 1)]]
-    expected += [(3, "keyword", "weak", 1), (3, "keyword", "strong", 1), (3, "campaign", "medium", 1)]
+    expected = [
+        (n, *counts) for n in (1, 2) for counts in [("keyword", "weak", 2), ("campaign", "weak", 1)]
+    ]
+    expected += [
+        (3, "keyword", "weak", 1), (3, "keyword", "strong", 1), (3, "campaign", "medium", 1)
+    ]
     check("class_trend", rows, "day(report_date) level label n", expected)
 
 
 def test_transitions_count_moves_and_the_targets_that_make_them(check):
-    rows = [keyword("3", on=n, **figures) for n, figures in {1: STAR, 2: STAR, 9: STAR, 10: COSTLY}.items()]
+    rows = [
+        keyword("3", on=n, **figures)
+        for n, figures in {1: STAR, 2: STAR, 9: STAR, 10: COSTLY}.items()
+    ]
     rows += [keyword("4", on=1, **STAR), keyword("4", on=2, **COSTLY), keyword("5", **NORMAL)]
     expected = [("SUPERSTAR", "SUPERSTAR", 2, 1, 0.5), ("SUPERSTAR", "HIGH_ACOS", 2, 2, 0.5)]
-    check("recommendation_transitions", rows, "from_label to_label n_moves n_targets share", expected)
+    check(
+        "recommendation_transitions", rows, "from_label to_label n_moves n_targets share", expected
+    )
 
 
 def test_a_streak_goes_back_to_the_last_other_advice(check):
@@ -117,14 +130,18 @@ def test_a_streak_goes_back_to_the_last_other_advice(check):
 
 def test_every_onset_of_bid_advice_is_one_case(check):
     targets = {
-        "raised, then lowered": [(1, NORMAL, 1.0), (2, STAR, 1.0), (3, STAR, 1.1), (9, NORMAL, 0.9)],
+        "raised, then lowered": [
+            (1, NORMAL, 1.0), (2, STAR, 1.0), (3, STAR, 1.1), (9, NORMAL, 0.9)
+        ],
         "default lowered": [(1, COSTLY, None), (4, COSTLY, None)],
         "raised when costly": [(1, COSTLY, 1.0), (8, COSTLY, 1.2)],
         "lowered too late": [(1, COSTLY, 1.0), (2, NORMAL, 1.0), (9, NORMAL, 0.5)],
         "next seen too late": [(1, STAR, 1.0), (9, STAR, 2.0)],
         "not seen again": [(1, NORMAL, 1.0), (9, STAR, 1.0)],
     }
-    rows = [keyword(name, on, bid=bid, **m) for name, days in targets.items() for on, m, bid in days]
+    rows = [
+        keyword(name, on, bid=bid, **m) for name, days in targets.items() for on, m, bid in days
+    ]
     rows += [ad_group(ad_group_default_bid=0.8), ad_group(on=3, ad_group_default_bid=0.6)]
     expected = [
         ("SUPERSTAR", "followed", 1, 0),
@@ -178,7 +195,9 @@ def test_a_restatement_compares_last_lines_but_sums_all(spark):
 def test_a_rolling_week_uses_the_last_report_on_or_before_its_start(check):
     days = {1: (10.0, 10.0), 7: (15.0, 10.0), 9: (30.0, 50.0), 15: (45.0, 70.0)}
     rows = [campaign(on=n, spend=spend, sales=sales) for n, (spend, sales) in days.items()]
-    expected = [(1, *[None] * 4), (7, *[None] * 4), (9, 20.0, 0.5, None, None), (15, 30.0, 0.5, 5.0, None)]
+    expected = [
+        (1, *[None] * 4), (7, *[None] * 4), (9, 20.0, 0.5, None, None), (15, 30.0, 0.5, 5.0, None)
+    ]
     columns = "day(report_date) week_spend week_acos prior_spend prior_acos"
     check("campaign_rolling_week", rows, columns, expected)
 
@@ -203,12 +222,19 @@ def test_null_ids_are_groups_of_their_own_in_the_rollup(check):
         ("campaign", None, None, None, 1, 0.0),
         ("ad_group", None, None, "2", 1, 0.0),
     ]
-    check("hierarchy_rollup", rows, "level portfolio_id campaign_id ad_group_id n_targets spend", expected)
+    check(
+        "hierarchy_rollup",
+        rows,
+        "level portfolio_id campaign_id ad_group_id n_targets spend",
+        expected,
+    )
 
 
 def test_the_cube_tells_unknown_values_from_subtotals(check):
     rows = [keyword(match_type="broad", clicks=99), keyword(on=2, match_type="EXACT", clicks=1)]
-    rows += [keyword(account_id=2, match_type="exact", clicks=2), campaign(bidding_strategy="Fixed")]
+    rows += [
+        keyword(account_id=2, match_type="exact", clicks=2), campaign(bidding_strategy="Fixed")
+    ]
     expected = [
         (match_type, strategy, state, n_keywords, clicks)
         for match_type in ("exact", None)
@@ -228,11 +254,15 @@ def test_exact_match_candidates_add_up_a_phrases_current_keywords(check):
         ("sofa", "broad", 9, 30.0),
     ]
     rows = [
-        keyword(str(n), 2, keyword_text=text, match_type=kind, orders=orders, spend=spend, sales=100.0)
+        keyword(
+            str(n), 2, keyword_text=text, match_type=kind, orders=orders, spend=spend, sales=100.0
+        )
         for n, (text, kind, orders, spend) in enumerate(keywords)
     ]
     rows += [keyword("9", 1, keyword_text="oak desk", match_type="exact")]
-    check("exact_match_candidates", rows, "phrase n_keywords orders acos", [("oak desk", 2, 3, 0.1)])
+    check(
+        "exact_match_candidates", rows, "phrase n_keywords orders acos", [("oak desk", 2, 3, 0.1)]
+    )
 
 
 def test_negatives_block_whole_adjacent_words_in_their_own_ad_group(check):
@@ -240,7 +270,12 @@ def test_negatives_block_whole_adjacent_words_in_their_own_ad_group(check):
         entity = "Negative Keyword" if kind else "Keyword"
         return keyword(entity=entity, keyword_text=text, match_type=kind, state="Enabled") | values
 
-    rows = [line("Red\xa0oak desk"), line("oak red desk"), line("red oaks"), line("red oak", state="paused")]
+    rows = [
+        line("Red\xa0oak desk"),
+        line("oak red desk"),
+        line("red oaks"),
+        line("red oak", state="paused"),
+    ]
     rows += [line("red OAK", "Negative Phrase"), line("red oaks", "negative exact")]
     rows += [line("desk", "negative exact"), line("desk", "negative phrase", ad_group_id="9")]
     check("negative_keyword_conflicts", rows, "keyword_row negative_row", [(2, 6), (4, 7)])
@@ -251,14 +286,21 @@ def test_a_default_bid_is_inherited_only_from_the_past(check):
     defaults = [(2, 0.4), (2, 0.5), (3, None), (4, 0.7)]
     rows += [ad_group(on=n, ad_group_default_bid=bid) for n, bid in defaults]
     expected = [(1, None, "none", None), (2, 0.9, "own", 2), (3, 0.5, "default", 2)]
-    check("effective_bids", rows, "day(report_date) effective_bid bid_source day(bid_date)", expected)
+    check(
+        "effective_bids", rows, "day(report_date) effective_bid bid_source day(bid_date)", expected
+    )
 
 
 def test_the_week_after_a_bid_change_must_be_over(check):
     days = {1: (1.0, 10), 8: (1.0, 30), 10: (2.0, 50), 16: (2.0, 90), 17: (3.0, 95), 18: (None, 99)}
     rows = [keyword(on=n, bid=bid, clicks=clicks) for n, (bid, clicks) in days.items()]
     expected = [(10, 1.0, 2.0, 20, 60), (17, 2.0, 3.0, 60, None)]
-    check("bid_change_effect", rows, "day(report_date) old_bid new_bid clicks_before clicks_after", expected)
+    check(
+        "bid_change_effect",
+        rows,
+        "day(report_date) old_bid new_bid clicks_before clicks_after",
+        expected,
+    )
 
 
 def test_elasticity_compares_each_keyword_with_itself(check):
@@ -284,7 +326,9 @@ def test_pacing_measures_only_consecutive_days_with_a_budget(check):
 
 
 def test_an_anomaly_is_more_than_five_deviations_from_the_median(check):
-    spends = {"varied": [9, 10, 10, 10, 11, 5, 16], "steady": [10] * 7 + [99], "short": [9, 10, 11] * 2}
+    spends = {
+        "varied": [9, 10, 10, 10, 11, 5, 16], "steady": [10] * 7 + [99], "short": [9, 10, 11] * 2
+    }
     rows = [
         campaign(name, on, spend=total)
         for name, daily in spends.items()
@@ -315,7 +359,9 @@ def test_temporary_ids_link_only_within_their_own_upload(check):
 
 def test_a_damaged_id_is_recovered_only_from_a_single_candidate(check):
     ids = ["1.24E+04", "1.24E+04", "12350", "12349", "012400", "2.0E+02", "195", "204", "9.9E+09"]
-    rows = [*map(keyword, ids), keyword("12400", account_id=2), keyword("1.0E+05"), keyword("99999")]
+    rows = [
+        *map(keyword, ids), keyword("12400", account_id=2), keyword("1.0E+05"), keyword("99999")
+    ]
     expected = [("1.24E+04", 2, 1, "12350"), ("2.0E+02", 1, 2, None), ("9.9E+09", 1, 0, None)]
     expected += [("1.0E+05", 1, 1, "99999")]
     check("damaged_id_recovery", rows, "damaged_id n_rows n_candidates recovered_id", expected)

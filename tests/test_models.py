@@ -245,7 +245,9 @@ def test_optimal_bids_sell_as_much_as_any_that_a_full_search_finds(spark, max_ra
     figures = ("daily_budget", "elasticity", "old_bid", "unit_spend", "unit_roas")
     schema = ", ".join([ddl(*ENTITY_KEY), *(f"{name} double" for name in figures)])
     plan = best_bids(spark.createDataFrame(rows, schema), BidPolicy(max_raise=max_raise)).toPandas()
-    assert plan[plan.action == "pause"][["campaign_id", "keyword_id"]].values.tolist() == [["3", "1"]]
+    assert plan[plan.action == "pause"][
+        ["campaign_id", "keyword_id"]
+    ].values.tolist() == [["3", "1"]]
     assert plan.new_bid.max() <= 10 * (max_raise or 3)
 
     factors = np.array(list(itertools.product(np.linspace(0, max_raise or 3, 101), repeat=3)))
@@ -258,7 +260,7 @@ def test_optimal_bids_sell_as_much_as_any_that_a_full_search_finds(spark, max_ra
 
 
 def test_response_curves_scale_each_day_by_its_bid(spark):
-    # A day at a bid of 1 spends 10 and sells 40, and two days at the inherited 2 spend 80 and sell 160.
+    # A day at a bid of 1 spends 10 and sells 40; one at the inherited 2 spends 40 and sells 80.
     days = {1: (1.0, 0.0, 0.0), 2: (1.0, 10.0, 40.0), 4: (None, 90.0, 200.0)}
     rows = [
         *(keyword(on=n, state="enabled", bid=b, spend=x, sales=y) for n, (b, x, y) in days.items()),
@@ -271,7 +273,9 @@ def test_response_curves_scale_each_day_by_its_bid(spark):
     curves = response_curves(history(spark, rows), BidPolicy())
     found = rows_of(curves, "keyword_id", "daily_budget", "old_bid", "unit_spend", "unit_roas")
     assert found == [("3", 50.0, 2.0, 10.0, 4.0), ("new", 50.0, None, 0.0, 0.0)]
-    plan = rows_of(best_bids(curves, BidPolicy()), "keyword_id", "old_spend", "old_sales", "new_bid")
+    plan = rows_of(
+        best_bids(curves, BidPolicy()), "keyword_id", "old_spend", "old_sales", "new_bid"
+    )
     assert plan == [("3", 40.0, 80.0, 1.59), ("new", 0.0, 0.0, 0.02)]
 
 

@@ -41,7 +41,8 @@ def test_ranked_tables_and_the_trend_are_exported_whole_and_in_order(spark, odd_
     reports.report_bundle(spark, odd_dir, output=str(tmp_path))
     orders = {"strong_keywords": "position", "good_campaigns": "position"}
     for name, column in (orders | {"daily_trend": "report_date"}).items():
-        keys = [(row["account_id"], row[column]) for row in in_file_order(next(tmp_path.glob(f"tables/*/{name}")))]
+        (folder,) = tmp_path.glob(f"tables/*/{name}")
+        keys = [(row["account_id"], row[column]) for row in in_file_order(folder)]
         assert len(keys) > 3 and keys == sorted(keys)
     exported = ReportFolder(spark, tmp_path).table("good_campaigns")
     assert_same_rows(exported.collect(), classes.good_campaigns(spark, odd_dir).collect())
@@ -51,7 +52,9 @@ def test_ranked_tables_and_the_trend_are_exported_whole_and_in_order(spark, odd_
 def test_names_survive_the_export_into_a_folder_for_each_account(spark, tmp_path, file_format):
     names = spark.createDataFrame([(7, "1", n) for n in NAMES], ["account_id", "id", "name"])
     folder = ReportFolder(spark, tmp_path, file_format, folder_per_account=True)
-    assert rows_of(folder.export({"names": names})) == [(7, None, None, 1, "names", len(NAMES), None)]
+    assert rows_of(folder.export({"names": names})) == [
+        (7, None, None, 1, "names", len(NAMES), None)
+    ]
     assert rows_of(folder.table("names"), "name") == rows_of(names, "name")
     assert list(tmp_path.glob(f"tables/*/names/account_id=7/*.{file_format}"))
 
@@ -112,7 +115,9 @@ def test_an_account_without_new_input_keeps_its_report(spark, tmp_path, command)
     reports, history = ReportFolder(spark, tmp_path / "out"), History(spark, tmp_path / "history")
 
     def run(date, clicks):
-        files = {f"{account}/queue/2026040{date}.xlsx": campaign_workbook(n) for account, n in clicks}
+        files = {
+            f"{account}/queue/2026040{date}.xlsx": campaign_workbook(n) for account, n in clicks
+        }
         drop_files(tmp_path / "drop", files)
         command(f"{DAILY_REPORT} --run-date {day(date)}")
         return rows_of(reports.table("recommendations"), "account_id", "clicks")

@@ -181,7 +181,9 @@ def test_ranked_rows_come_in_order_without_a_second_shuffle(spark):
     ranked = with_position(rows, ["grade"])
     assert "partitioning(" not in plan(ranked)
     by_account = itertools.groupby(sorted(rows.collect()), key=lambda row: row.account_id)
-    assert ranked.collect() == [(*r, n) for _, own in by_account for n, r in enumerate(own, start=1)]
+    assert ranked.collect() == [
+        (*r, n) for _, own in by_account for n, r in enumerate(own, start=1)
+    ]
 
 
 def test_latest_rows_are_filtered_pruned_and_thinned_before_the_only_shuffle(spark, sample_dir):

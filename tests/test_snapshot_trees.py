@@ -37,7 +37,9 @@ def test_values_of_every_type_are_read_like_cells(spark, tmp_path):
         "2/other.PARQUET": snapshot(others),
     }
     rows, unreadable = scan_trees(spark, drop_files(tmp_path, files))
-    assert rows_of(rows, "account_id", "source_row", "report_date", "ad_id", "sku", "clicks", "extra") == [
+    assert rows_of(
+        rows, "account_id", "source_row", "report_date", "ad_id", "sku", "clicks", "extra"
+    ) == [
         (1, 1, day(2), "250000000000000", "1" + "0" * 21, 3, {"brand id": "7"}),
         (1, 2, None, None, "0.0000000015", -3, {}),
         (1, 3, day(2), None, "20260101", None, {}),
@@ -57,7 +59,9 @@ def test_an_empty_tree_is_an_empty_typed_table(spark, tmp_path):
 def test_migration_gives_every_file_a_status_and_can_be_repeated(spark, tmp_path):
     def saved(*dates, clicks=5):
         size = len(dates)
-        return snapshot({"Report Date": dates, "Entity": ["Campaign"] * size, "Clicks": [clicks] * size})
+        return snapshot(
+            {"Report Date": dates, "Entity": ["Campaign"] * size, "Clicks": [clicks] * size}
+        )
 
     files = {
         "1/a.parquet": saved(day(1)),

@@ -124,9 +124,13 @@ def test_the_archive_aligns_columns_by_name_and_loses_no_value(spark, tmp_path):
     second = ("20260402", {"Notes (v1.2)": "text", "SPEND": "text"}, [["late", "$2"]])
     archive.save(*sheets(spark, first, outdated))
     archive.save(*sheets(spark, second))
-    stacked = rows_of(archive.table(["Notes (v1.2)"]), "report_date", "spend", "sku", "`Notes (v1.2)`")
+    stacked = rows_of(
+        archive.table(["Notes (v1.2)"]), "report_date", "spend", "sku", "`Notes (v1.2)`"
+    )
     assert stacked == [(day(1), "5", "007", None), (day(2), "$2", None, "late")]
-    stored = {tuple(parquet.read_schema(path).names[2:-1]) for path in tmp_path.glob("rows/**/*.parquet")}
+    stored = {
+        tuple(parquet.read_schema(path).names[2:-1]) for path in tmp_path.glob("rows/**/*.parquet")
+    }
     assert stored == {("sku", "spend"), (), ("spend",)}
 
 

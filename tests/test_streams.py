@@ -108,7 +108,9 @@ def test_a_request_is_checked_against_the_following_week_only(spark, tmp_path):
     deliver(tmp_path, "ad_history", 0, arrow_table("ad_history", reports))
     deliver(tmp_path, "upload_rows", 0, arrow_table("upload_rows", []))
     run()
-    spoil([f for f in tmp_path.glob("job/reports/**/*.parquet") if f.parent.name != f"day={day(12)}"])
+    spoil(
+        [f for f in tmp_path.glob("job/reports/**/*.parquet") if f.parent.name != f"day={day(12)}"]
+    )
     request = {"upload_id": 1, "source_row": 2, "account_id": 1, "submitted_at": moment(10)}
     request |= {"entity": "Keyword", "operation": "update", "keyword_id": "3", "bid": "0.50"}
     deliver(tmp_path, "upload_rows", 1, arrow_table("upload_rows", [request]))

@@ -270,7 +270,11 @@ def saved_rows(file):
     if len(set(headers)) < len(headers):
         return None
     return [
-        {"account_id": file["account_id"], "source_row": n, "report_date": date(row.get("report date"))}
+        {
+            "account_id": file["account_id"],
+            "source_row": n,
+            "report_date": date(row.get("report date")),
+        }
         | {column: cell(row.get(HEADERS[column].lower()), column) for column in EXPORT_COLUMNS}
         for n, row in enumerate(table.rename_columns(headers).to_pylist(), start=1)
     ]
@@ -279,7 +283,9 @@ def saved_rows(file):
 def test_snapshot_trees(spark, sample_dir):
     files = parquet.read_table(f"{sample_dir}/snapshot_files.parquet").to_pylist()
     files.sort(key=lambda file: (file["modified_at"], file["file_id"]))
-    saved = {file["file_id"]: saved_rows(file) for file in files if file["path"].endswith(".parquet")}
+    saved = {
+        file["file_id"]: saved_rows(file) for file in files if file["path"].endswith(".parquet")
+    }
     expected = [(file_id, *row.values()) for file_id, rows in saved.items() for row in rows or []]
     assert_same_rows(imports.snapshot_tree_scan(spark, sample_dir).collect(), expected)
 
