@@ -37,7 +37,8 @@ class Bm25Index:
         lengths = np.diff(offsets)
         self.n_entries, self._n_blocks = len(lengths), -(-len(lengths) // block_size)
         self.terms, terms = np.unique(hashes, return_inverse=True)
-        self._postings, counts = np.unique(terms * len(lengths) + owners(offsets), return_counts=True)
+        occurrences = terms * len(lengths) + owners(offsets)
+        self._postings, counts = np.unique(occurrences, return_counts=True)
         terms, self._entries = np.divmod(self._postings, len(lengths))
 
         having = np.bincount(terms)[terms]

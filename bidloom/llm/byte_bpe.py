@@ -64,7 +64,9 @@ class ByteBpe:
         if not _splits_at_word_starts(definition):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
         sizes = {number: len(token) for token, number in definition["model"]["vocab"].items()}
-        sizes |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+        sizes |= {
+            token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]
+        }
         self.n_ids = max(sizes) + 1
         self._n_bytes = np.array([sizes.get(number, 0) for number in range(self.n_ids)])
 

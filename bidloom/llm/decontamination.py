@@ -112,7 +112,8 @@ class _Detector:
 
         for found, pieces, scores in self.index.search(terms, queries, self.rules.min_bm25):
             texts = np.searchsorted(first_passage, found, side="right") - 1
-            starts, items = (found - first_passage[texts]) * stride, map(self.items.__getitem__, pieces)
+            starts = (found - first_passage[texts]) * stride
+            items = [self.items[piece] for piece in pieces]
             yield from zip(texts.tolist(), starts.tolist(), items, scores.tolist())
 
     def _overlaps(self, words: np.ndarray, start: int, end: int, item: int) -> tuple | None:

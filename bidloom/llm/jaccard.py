@@ -127,8 +127,10 @@ class _Join:
             .count()
         )
         best = top_per_key(votes, ["a"], [F.desc("count"), "b"], _LEADERS_PER_SET)
-        return lookup(best, _side(sizes, "b"), ["b"], "inner").where(
-            f"{self._needed} <= least(size_a, size_b) AND 4 * count > size_a + size_b - 2 * {self._needed}"
+        return (
+            lookup(best, _side(sizes, "b"), ["b"], "inner")
+            .where(f"{self._needed} <= least(size_a, size_b)")
+            .where(f"4 * count > size_a + size_b - 2 * {self._needed}")
         )
 
     def pairs_across(self, groups: DataFrame, sets_per_task: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from bidloom.llm.arrays import as_lists, find, flat, offsets_of, ranges, run_offsets
+from bidloom.llm.arrays import as_lists, flat, offsets_of, ranges, run_offsets
 from bidloom.llm.frames import Columns, map_partitions, map_slices, texts_of
 from bidloom.llm.merges import Merges
 from bidloom.llm.words import SPACE, cut, encode_by_word, utf8
@@ -106,12 +106,14 @@ class PieceModel:
         """The ids of each text. An empty or null text has none, but for the end id."""
         data, offsets = utf8(pc.replace_substring(texts, _SPACE_MARK, " "))
         has_text = np.diff(offsets) > 0
-        data, offsets = np.insert(data, offsets[:-1][has_text], SPACE), offsets + offsets_of(has_text)
+        data = np.insert(data, offsets[:-1][has_text], SPACE)
+        offsets += offsets_of(has_text)
         starts = data == SPACE
         starts[1:] &= data[:-1] != SPACE
         ids, offsets = flat(encode_by_word(data, offsets, starts, self._encode_words))
         if add_end:
-            ids, offsets = np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
+            ids = np.insert(ids, offsets[1:], self.end_id)
+            offsets += np.arange(len(offsets))
         return as_lists(ids, offsets)
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:

@@ -33,7 +33,8 @@ class ChatTemplate:
         def advance(state: Column, turn: Column) -> Column:
             start = state["end"] + F.length(self._header(turn))
             end = start + F.length(turn["text"]) + len(self.after_text)
-            longer = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
+            span = F.struct(start.alias("start"), end.alias("end"))
+            longer = F.array_append(state["spans"], span)
             spans = F.when(turn["role"] == self.trained_role, longer).otherwise(state["spans"])
             return F.struct(end.alias("end"), spans.alias("spans"))
 

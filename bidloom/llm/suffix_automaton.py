@@ -30,7 +30,8 @@ class SuffixAutomaton:
 
         self.completed: list[list[int]] = [[] for _ in self.link]
         for state in sorted(range(1, len(self.link)), key=self.longest.__getitem__):
-            whole = [n for n, end in self.ends[state] if end == len(sequences[n]) == self.longest[state]]
+            length = self.longest[state]
+            whole = [n for n, end in self.ends[state] if end == len(sequences[n]) == length]
             self.completed[state] = whole + self.completed[self.link[state]]
 
     def _add_state(self, edges: dict[int, int], link: int, longest: int) -> int:

@@ -160,7 +160,9 @@ class TokenStore:
             raise FileExistsError(f"{folder} is not empty.")
         id_type = "<u2" if max(encoder.n_ids - 1, end_id) < 2**16 else "<u4"
         ordered = one_row_per_id(texts_of(docs)).repartitionByRange("doc_id")
-        write = partial(_write_shard, folder=folder, encoder=encoder, end_id=end_id, id_type=id_type)
+        write = partial(
+            _write_shard, folder=folder, encoder=encoder, end_id=end_id, id_type=id_type
+        )
         places = map_partitions(ordered.sortWithinPartitions("doc_id"), write, _PLACE)
 
         with scratch_folder(spark) as scratch, transient_shuffles(spark):

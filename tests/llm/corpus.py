@@ -34,7 +34,9 @@ CLASHING = """score size count label row guess component component_id set_id ids
 
 def prose(seed, n_words=60, lang="aa"):
     chance = random.Random(seed)
-    words = ("".join(chance.choices(SYLLABLES[lang], k=chance.randint(1, 5))) for _ in range(n_words))
+    words = (
+        "".join(chance.choices(SYLLABLES[lang], k=chance.randint(1, 5))) for _ in range(n_words)
+    )
     return " ".join(word + chance.choice(["", "", "", "", ",", "."]) for word in words)
 
 

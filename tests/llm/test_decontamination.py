@@ -58,7 +58,9 @@ def test_an_item_is_found_wherever_it_stands(spark):
     long_item = prose("long", 300)
     texts = [f"{prose(n, n)} {QUESTION} {prose(-n, n % 70)}" for n in range(200)]
     texts += [f"{prose(1, 20_000)} {long_item}", *ODD_TEXTS, *(prose(n, 500) for n in range(50))]
-    leaks = find_leaks(documents(spark, texts), items(spark, (1, QUESTION, None), (2, long_item, "")))
+    leaks = find_leaks(
+        documents(spark, texts), items(spark, (1, QUESTION, None), (2, long_item, ""))
+    )
     found = sorted(row[:] for row in leaks.select("doc_id", "item_id", "bm25", "overlap").collect())
     assert found == [*((n, 1, 1.0, 1.0) for n in range(200)), (200, 2, 1.0, 1.0)]
     assert leaks.where("item_id = 1 AND (start > doc_id OR end < doc_id + 14)").isEmpty()

@@ -25,7 +25,9 @@ def near_copies():
 
 def brute_force(texts, size, threshold):
     sets = [
-        {tuple(words[start : start + size]) for start in range(max(len(words) - size + 1, 1))} - {()}
+        {
+            tuple(words[start : start + size]) for start in range(max(len(words) - size + 1, 1))
+        } - {()}
         for words in map(ascii_words, texts)
     ]
     links = {
@@ -89,7 +91,9 @@ def test_one_whole_row_of_each_group_stays(spark):
     docs = documents(spark, texts, ids=[7, 5, 6, 8, 8, 9, 10, None])
     kept = JaccardJoin(order_bits=10).deduplicate(docs)
     assert kept.columns == docs.columns
-    assert sorted(rows_of(kept, "doc_id", "text")) == [(5, text.upper()), (8, other), (9, None), (10, None)]
+    assert sorted(rows_of(kept, "doc_id", "text")) == [
+        (5, text.upper()), (8, other), (9, None), (10, None)
+    ]
 
 
 def test_a_threshold_of_zero_is_refused():

@@ -30,7 +30,8 @@ class PlainKatz:
         for (context, token), count in self.counts.items():
             self.totals[context] += count
             if count >= min_count or not context:
-                self.listed[context][token] = tables[len(context)][count - 1] if count <= 5 else count
+                kept = tables[len(context)][count - 1] if count <= 5 else count
+                self.listed[context][token] = kept
         for context, total in self.totals.items():
             self.totals[context] += sum(self.listed[context].values()) == total
         self.chance = cache(self._chance)
@@ -74,10 +75,14 @@ def test_scores_equal_the_plain_recursion(spark, tmp_path, order, min_count):
         smoothed = ((n + 0.1) / (model.n_tokens + 0.1 * (len(words) + 1)) for n in counts)
         assert (row.n_tokens, row.n_known) == (len(tokens), sum(map(bool, counts)))
         assert row.unigram_score == pytest.approx(sum(map(math.log10, smoothed)), rel=1e-9)
-        assert row.score == pytest.approx(sum(math.log10(plain.chance(*t)) for t in tokens), rel=1e-9)
+        assert row.score == pytest.approx(
+            sum(math.log10(plain.chance(*t)) for t in tokens), rel=1e-9
+        )
 
     for context, _ in plain.tokens(f"{zipf_text(1)} only this way never seen"):
-        assert sum(plain.chance(context, token) for token in [*words, "unknown"]) == pytest.approx(1)
+        assert sum(
+            plain.chance(context, token) for token in [*words, "unknown"]
+        ) == pytest.approx(1)
 
 
 def test_an_empty_model_scores_repeated_rows_and_null_ids(spark, tmp_path):

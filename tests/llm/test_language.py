@@ -56,7 +56,9 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
 
 
 def test_keeping_drops_unknown_scripts_and_unwanted_languages(spark, model):
-    texts = [prose(1), prose(1), prose(2), prose(3, lang="bb"), "это другой язык совсем", "1 2", None]
+    texts = [
+        prose(1), prose(1), prose(2), prose(3, lang="bb"), "это другой язык совсем", "1 2", None
+    ]
     docs = documents(spark, texts, ids=[0, 0, None, 3, 4, 5, 6])
     assert model.keep(docs).columns == docs.columns
     assert rows_of(model.keep(docs), "doc_id") == [(None,), (0,), (0,), (3,)]

@@ -14,7 +14,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 PARTS = [*" ▁\n\t.=aelé日🙂�\U0001f9ff", "    ", "the", "ing", "<s>"]
 TEXTS = st.lists(st.text() | st.lists(st.sampled_from(PARTS), max_size=40).map("".join), max_size=5)
 # Control ids, bytes that are and are not valid UTF-8 together, and pieces of spaces.
-IDS = st.sampled_from([0, 1, 2, 35, 133, 153, 172, 198, 229, 259, 264, 28705]) | st.integers(0, 31999)
+IDS = st.sampled_from(
+    [0, 1, 2, 35, 133, 153, 172, 198, 229, 259, 264, 28705]
+) | st.integers(0, 31999)
 LONG_WORD = "".join(random.Random(1).choices("etaoinshrdlu", k=5000))
 
 
@@ -56,5 +58,7 @@ def test_documents_make_the_round_trip(spark, model, library):
 
 
 def test_null_and_foreign_ids_decode_as_unknown(spark, model):
-    rows = spark.createDataFrame([(1, None), (2, [264, None, -1, 32000])], "doc_id int, ids array<int>")
+    rows = spark.createDataFrame(
+        [(1, None), (2, [264, None, -1, 32000])], "doc_id int, ids array<int>"
+    )
     assert rows_of(decode_documents(rows, model)) == [(1, ""), (2, "a" + " ⁇ " * 3)]

@@ -77,7 +77,9 @@ def test_long_conversations_come_in_parts_that_add_up(spark):
     for pair_id, (chosen, rejected) in pairs.items():
         parts = [row for row in rows if row.pair_id == pair_id]
         common = max(n for n in range(len(chosen) + 1) if chosen[:n] == rejected[:n])
-        expected = {"prompt": chosen[:common], "chosen": chosen[common:], "rejected": rejected[common:]}
+        expected = {
+            "prompt": chosen[:common], "chosen": chosen[common:], "rejected": rejected[common:]
+        }
         for name, turns in expected.items():
             assert "".join(row[name] for row in parts) == "".join(f"<{r}>{t}|" for r, t in turns)
         answers = [f"{text}|" for role, text in chosen[common:] if role == "a"]

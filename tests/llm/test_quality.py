@@ -32,7 +32,9 @@ def pooled(spark, rows):
 def classifier(spark):
     docs = documents(spark, [example(seed) for seed in range(240)])
     labels = [(n, int(n % 4 > 0)) for n in range(250)] + [(0, None), (None, 1), (1, 1), (2, 7)]
-    return quality.TextClassifier.fit(docs, spark.createDataFrame(labels, "doc_id int, quality int"))
+    return quality.TextClassifier.fit(
+        docs, spark.createDataFrame(labels, "doc_id int, quality int")
+    )
 
 
 def test_text_statistics_by_hand():
@@ -68,7 +70,8 @@ def test_sites_decide_doubtful_documents_and_sparse_sites_shrink(spark):
     overall = (200 + 9 * 0.5 + 1) / (len(rows) + 2)
     assert doubtful[None, None] == pytest.approx(overall, abs=1e-3)
     assert doubtful["spam", "a"] < doubtful["spam", "new"] < 0.05 < doubtful["tiny", "a"] < overall
-    assert doubtful["press", "ads"] < 0.5 < 0.85 < doubtful["press", "new"] < doubtful["press", "news"]
+    assert doubtful["press", "ads"] < 0.5
+    assert 0.85 < doubtful["press", "new"] < doubtful["press", "news"]
     assert result.where("evidence != 0 AND (quality > 0.5) != (evidence > 0)").isEmpty()
 
 
@@ -98,7 +101,9 @@ def test_odd_rows_are_judged_one_by_one(spark, classifier):
 
 def test_without_labels_everything_is_kept(spark):
     docs = documents(spark, [example(0), example(1)], source=["a", "a"])
-    classifier = quality.TextClassifier.fit(docs, spark.createDataFrame([], "doc_id int, quality int"))
+    classifier = quality.TextClassifier.fit(
+        docs, spark.createDataFrame([], "doc_id int, quality int")
+    )
     assert quality.keep_good(docs, classifier, *site()).count() == 2
 
 

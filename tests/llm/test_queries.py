@@ -27,7 +27,9 @@ def read(folder, name):
 
 @pytest.fixture(scope="module")
 def texts(sample_dir):
-    return dict(sorted((row["doc_id"], row["text"]) for row in read(sample_dir, "documents.parquet")))
+    return dict(
+        sorted((row["doc_id"], row["text"]) for row in read(sample_dir, "documents.parquet"))
+    )
 
 
 @pytest.fixture(scope="module")

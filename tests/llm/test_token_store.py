@@ -51,7 +51,9 @@ def test_the_hash_is_minimal_and_perfect(n_keys):
 def test_round_trip_through_the_files(spark, tmp_path, encoder, library_ids):
     texts = [*ODD_TEXTS, *(prose(seed) for seed in range(120))]
     ids = [-(2**63), 2**63 - 1, *((37 * n) % 1009 - 500 for n in range(len(texts) - 2))]
-    docs = documents(spark, [*texts, texts[-1], "~ a rival", "no id"], [*ids, ids[-1], ids[-1], None])
+    docs = documents(
+        spark, [*texts, texts[-1], "~ a rival", "no id"], [*ids, ids[-1], ids[-1], None]
+    )
     TokenStore.write(docs, encoder, str(tmp_path), end_id=0, keys_per_bucket=20)
     store = TokenStore.open(spark, str(tmp_path))
     expected = {doc_id: [*library_ids(text), 0] for doc_id, text in sorted(zip(ids, texts))}

@@ -32,7 +32,9 @@ def test_bitmap_sums_equal_integer_sums_up_to_a_constant(n_attributes, top):
     weights = chance.integers(-top, top + 1, (9, n_attributes))
     values[:, 0], weights[0], weights[1], weights[2] = top, top, -top, -1
     sums = bit_slices.weighted_sums(bit_slices.slice_up(values), weights)
-    numbers = sum(bits.astype(object) << place for place, bits in enumerate(bit_slices.unpack(sums)))
+    numbers = sum(
+        bits.astype(object) << place for place, bits in enumerate(bit_slices.unpack(sums))
+    )
     shift = numbers[:, :130] - weights @ values
     assert (shift == shift[:, :1]).all()
 
