@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bidloom.functions.dates import on_dates
 from bidloom.functions.text import one_of
-from bidloom.operators.joins import broadcast_if_small, lookup
+from bidloom.operators.joins import fits_broadcast, lookup
 from bidloom.operators.metrics import null_non_finite
 from bidloom.operators.ordering import first_per_key, top_per_key
 from bidloom.schema import (
@@ -161,7 +161,7 @@ def newest_snapshots(history: DataFrame, days: DataFrame | None = None) -> DataF
     stopped keeps an old date in that list; such dates are read for their few accounts only.
     """
     snapshots = history if days is None else days
-    newest = broadcast_if_small(
+    newest, fits = fits_broadcast(
         snapshots.groupBy("account_id").agg(F.expr("max(report_date) AS report_date"))
     )
     some = top_per_key(newest, ["report_date"], ["account_id"], _FEW_ACCOUNTS + 1)
@@ -170,6 +170,7 @@ def newest_snapshots(history: DataFrame, days: DataFrame | None = None) -> DataF
     few = [str(each) for ids in accounts.values() if len(ids) <= _FEW_ACCOUNTS for each in ids]
     listed = F.expr(f"account_id IN ({', '.join(few)})" if few else "false")
     wanted = on_dates("report_date", accounts) & (on_dates("report_date", busy) | listed)
+    newest = newest.hint("broadcast" if fits else "merge")
     return lookup(history.where(wanted), newest, SNAPSHOT_KEY, "left_semi")
 
 

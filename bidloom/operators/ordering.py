@@ -73,4 +73,5 @@ def with_position(rows: DataFrame, order: Columns) -> DataFrame:
     numbered = ordered.join(F.broadcast(shifts) if fits else shifts, slice_key).select(
         *rows.columns, F.expr("_number + _shift AS position")
     )
-    return numbered if fits else numbered.orderBy("account_id", "position")
+    in_order = numbered.sortWithinPartitions if fits else numbered.orderBy
+    return in_order("account_id", "position")
