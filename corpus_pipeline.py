@@ -2,6 +2,11 @@
 
 Every stage takes all that the one before it kept. The first four return the rows that they keep,
 with the columns of `documents`, and the last returns each remaining document's ids.
+
+Further columns, whatever their names, pass through the four filters. A null text counts as empty,
+and goes for having no language. A null source or `lang` is a site of its own. Rows are judged one
+by one, except that the stage for near copies keeps one row for each `doc_id` and none without.
+Texts of any length are read whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +29,7 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose text is recognisably in one of the corpus's languages."""
-    return LanguageModel.fit(docs).keep(docs)
+    return LanguageModel.fit(read_corpus(spark, sf_dir)).keep(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
