@@ -2,7 +2,8 @@
 
 Unless it says otherwise, an operator takes `docs` with an integer `doc_id` and a string `text`. It
 reads no other column and returns only its own, so further columns may have any names. A null text
-counts as an empty one, every text is read whole, and an empty table gives an empty result.
+counts as an empty one, every text is read whole even if it is not valid UTF-8, and an empty table
+gives an empty result.
 """
 
 from pyspark import cloudpickle

@@ -159,7 +159,8 @@ def _leaks(docs: DataFrame, items: DataFrame, rules: LeakRules, index_bytes: int
     items = items.selectExpr("bigint(item_id)", "string(question)", "string(answer)").distinct()
     size = items.selectExpr("sum(8 + octet_length(concat_ws(' ', question, answer)))").first()[0]
     n_indexes = -(-(size or 1) // index_bytes)
-    texts = texts_of(docs).withColumn("text_key", F.xxhash64("text"))
+    keyed = {"text_key": F.xxhash64("text"), "text": F.make_valid_utf8("text")}
+    texts = texts_of(docs).withColumns(keyed)
 
     def search(number: int) -> DataFrame:
         share = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes)) == number)

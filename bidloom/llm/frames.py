@@ -27,6 +27,11 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
 
+def characters_of(docs: DataFrame) -> DataFrame:
+    """`texts_of` for operators that decode the texts. Bytes that are no UTF-8 become U+FFFD."""
+    return texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
+
+
 def _borders(texts: pa.Array, max_bytes: int) -> list[int]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
     return run_offsets(offsets_of(sizes)[:-1] // max_bytes).tolist()
@@ -69,7 +74,7 @@ def map_slices(
     return map_partitions(rows, lambda batches: map(work, slices(batches, max_bytes)), ddl)
 
 
-def text_function(work: Callable[[pa.Array], Columns], ddl: str) -> Callable[[str], Column]:
+def text_function(work: Callable[[pa.Array], Columns], ddl: str) -> Callable[..., Column]:
     """A column function that gives a struct for each text, so that rows stay in the JVM."""
     schema = arrow_schema(ddl)
 

@@ -133,9 +133,10 @@ class LanguageModel:
         """Learn from `text` and `lang` of at most `texts_per_language` documents of each language.
 
         The `landmarks` are shared out evenly among the languages, at least one to each. Rows with
-        a null `lang` or without a letter teach nothing; a model without any answers `und`.
+        no `lang` or no letter teach nothing; a model without any other answers `und`.
         """
         labelled = docs.select("doc_id", "text", F.col("lang").cast("string").alias("label"))
+        labelled = labelled.where(F.col("label") != UNDETERMINED)
         sample = sample_per_class(labelled, labelled, texts_per_language)
         sample = sample.where(F.col("text").rlike(_HAS_LETTER))
         languages = sorted(row.label for row in sample.select("label").distinct().collect())
@@ -165,7 +166,8 @@ class LanguageModel:
         `score` is the best regression's output, as a share of all positive ones if they exceed 1.
         Ties go to the first language in order. A null text or one without a letter is `und`, at 0.
         """
-        return text_function(self._predict, "lang_pred string, score double")(text)
+        predict = text_function(self._predict, "lang_pred string, score double")
+        return predict(F.make_valid_utf8(text))
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """`doc_id` and the guess for each row, repeated or without an id or not. No shuffle."""
@@ -175,8 +177,13 @@ class LanguageModel:
     def keep(
         self, docs: DataFrame, languages: Sequence[str] | None = None, min_score: float = 0.3
     ) -> DataFrame:
-        """The rows, with all their columns, in one of `languages`: by default, any learned one."""
-        wanted = [name for name in languages or self.languages if name != UNDETERMINED]
+        """The rows, with all their columns, in one of `languages`: by default, any learned one.
+
+        A model that has learned no language has no grounds to reject a text, and keeps all rows.
+        """
+        if self.languages == (UNDETERMINED,):
+            return docs
+        wanted = list(languages or self.languages)
         guessed = docs.select(F.struct("*").alias("row"), self.guess("text").alias("guess"))
         accepted = F.col("guess.lang_pred").isin(wanted) & (F.col("guess.score") >= min_score)
         return guessed.where(accepted).select("row.*")

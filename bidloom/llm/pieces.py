@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from bidloom.llm.arrays import as_lists, flat, offsets_of, ranges, run_offsets
-from bidloom.llm.frames import Columns, map_partitions, map_slices, texts_of
+from bidloom.llm.frames import Columns, characters_of, map_partitions, map_slices
 from bidloom.llm.merges import Merges
 from bidloom.llm.words import SPACE, cut, encode_by_word, utf8
 
@@ -148,7 +148,7 @@ def encode_documents(
         return columns | {"decoded": model.decode(ids)} if decoded else columns
 
     columns = "doc_id bigint, ids array<int>" + (", decoded string" if decoded else "")
-    return map_slices(texts_of(docs), encode, columns, _ENCODE_BYTES)
+    return map_slices(characters_of(docs), encode, columns, _ENCODE_BYTES)
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.llm.frames import texts_of
+from bidloom.llm.frames import characters_of
 from bidloom.operators.joins import broadcast_if_small
 from bidloom.operators.ordering import first_per_key, top_per_key
 from bidloom.runtime import checkpoint
@@ -17,5 +17,5 @@ def sample_per_class(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame
     """
     known = labels.select("doc_id", "label").dropna()
     drawn = top_per_key(known, ["label"], [F.xxhash64("doc_id")], size).drop("position")
-    texts = texts_of(docs).join(broadcast_if_small(drawn), "doc_id")
+    texts = characters_of(docs).join(broadcast_if_small(drawn), "doc_id")
     return checkpoint(first_per_key(texts, ["doc_id", "label"], [F.asc_nulls_last("text")]))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from bidloom.llm import perfect_hash
 from bidloom.llm.arrays import as_binaries, as_lists, flat, mix, offsets_of, run_offsets
 from bidloom.llm.byte_bpe import ByteBpe
-from bidloom.llm.frames import Columns, map_partitions, one_row_per_id, slices, texts_of
+from bidloom.llm.frames import Columns, characters_of, map_partitions, one_row_per_id, slices
 from bidloom.runtime import transient_shuffles
 from bidloom.sources.drop_folders import locate
 from bidloom.sources.files import (
@@ -159,7 +159,7 @@ class TokenStore:
         if list_names(spark, folder):
             raise FileExistsError(f"{folder} is not empty.")
         id_type = "<u2" if max(encoder.n_ids - 1, end_id) < 2**16 else "<u4"
-        ordered = one_row_per_id(texts_of(docs)).repartitionByRange("doc_id")
+        ordered = one_row_per_id(characters_of(docs)).repartitionByRange("doc_id")
         write = partial(
             _write_shard, folder=folder, encoder=encoder, end_id=end_id, id_type=id_type
         )

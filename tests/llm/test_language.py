@@ -67,7 +67,8 @@ def test_keeping_drops_unknown_scripts_and_unwanted_languages(spark, model):
 
 def test_a_model_without_examples_knows_no_language(spark):
     docs = documents(spark, ["some words"], lang=[None])
-    assert LanguageModel.fit(docs).predict(docs).collect() == [(0, "und", 0.0)]
+    model = LanguageModel.fit(docs)
+    assert model.predict(docs).collect() == [(0, "und", 0.0)] and model.keep(docs).count() == 1
 
 
 def test_the_sample_is_bounded_and_keeps_rare_classes(spark):

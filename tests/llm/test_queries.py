@@ -10,13 +10,14 @@ import duckdb
 import numpy as np
 import pytest
 from pyarrow import parquet
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from bidloom.llm import queries, queries_sql
 from tests.compare import assert_same_rows
-from tests.llm.corpus import ascii_words, by_id
+from tests.llm.corpus import ODD_TEXTS, ascii_words, by_id, documents
 
 TABLES = ("documents", "embeddings", "labels", "benchmark")
 
@@ -127,6 +128,23 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir, tmp_path, t
     assert by_id(result).keys() == clean
 
 
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
+def test_every_stage_takes_odd_rows_and_keeps_a_clean_one(spark, sample_dir, texts, leaked, stage):
+    labels = read(sample_dir, "labels.parquet")
+    good = {row["doc_id"] for row in labels if row["quality"]} - {doc_id for doc_id, _ in leaked}
+    clean = texts[min(doc_id for doc_id in good if len(texts[doc_id]) > 1000)]
+    rows, ids = [clean, clean, "no id", "", *ODD_TEXTS], [
+        0, 0, None, 1, *range(2, len(ODD_TEXTS) + 2)
+    ]
+    docs = documents(spark, rows, ids, source=[None] * len(rows), lang=[None] * len(rows))
+    # Bytes that are no UTF-8, made up for the test.
+    docs = docs.withColumn("text", F.expr("if(doc_id = 1, string(X'61FF20E2'), text)"))
+    result = stage(spark, docs, sample_dir)
+    assert stage is corpus_pipeline.tokenise or result.columns == docs.columns
+    copies = [row.doc_id for row in result.select("doc_id").collect()].count(0)
+    assert copies == (1 if stage is corpus_pipeline.drop_near_copies else 2)
+
+
 def test_empty_tables_give_empty_results(spark, sample_dir, tmp_path):
     for table in (f"{name}.parquet" for name in TABLES):
         parquet.write_table(parquet.read_table(f"{sample_dir}/{table}")[:0], tmp_path / table)
