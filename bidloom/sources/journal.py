@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -87,7 +87,7 @@ class KeyedTable:
 
     A change writes only the changed rows. After `max_changes` of them a new base is written,
     which bounds the work of reading. Null keys match each other. If one of the keys names the
-    `folders` that the files are kept in, a filter on it opens no others.
+    `folders` that the files are kept in, reading only some opens no others.
     """
 
     def __init__(
@@ -114,11 +114,13 @@ class KeyedTable:
         """Whether anything was ever written."""
         return bool(self.journal.entries())
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, only: Column | None = None) -> DataFrame:
+        """The current rows, or `only` those whose keys meet a condition."""
         entries = self.journal.entries_since("base")
         base = self.journal.read("base", self.schema, entries).drop("entry")
         changes = self.journal.read("changes", f"{self.schema}, deleted boolean", entries)
+        if only is not None:
+            base, changes = base.where(only), changes.where(only)
         latest = first_per_key(changes, self.keys, [F.desc("entry")]).where("deleted IS NOT TRUE")
         kept = lookup(base, changes.select(*self.keys), self.keys, "left_anti", nulls_match=True)
         rows = kept.unionByName(latest.drop("deleted", "entry"))

@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,7 +12,8 @@ from bidloom.operators.joins import broadcast_if_small, lookup
 from bidloom.operators.metrics import null_non_finite
 from bidloom.operators.uploads import UPLOAD_KEY, tidy
 from bidloom.runtime import checkpoint
-from bidloom.sources.journal import Journal, KeyedTable
+from bidloom.sources.files import list_names
+from bidloom.sources.journal import KeyedTable
 from bidloom.streaming.base import StreamJob
 
 BID_TOLERANCE = 0.001
@@ -47,24 +48,25 @@ def confirm(requests: DataFrame, sightings: DataFrame) -> DataFrame:
     )
 
 
-def _days_from(rows: DataFrame, distances: range) -> Column:
-    """Whether `day` lies at one of the `distances` from the day of any of `rows`."""
+def _days_from(rows: DataFrame, distances: range) -> set[datetime.date]:
+    """The days that lie at one of the `distances` from the `day` of any of `rows`."""
     days = rows.select(F.collect_set("day")).first()[0]
-    return on_dates("day", {day + datetime.timedelta(n) for day in days for n in distances})
+    return {day + datetime.timedelta(distance) for day in days for distance in distances}
 
 
 class ConfirmationStream(StreamJob):
     """Maintains every requested keyword bid with the first report that confirms it.
 
     Without a watermark, a stream-stream join could neither emit unconfirmed requests nor ever
-    release a history row from the state store. Reported bids are kept as Parquet instead.
+    release a history row from the state store. Reported bids are kept as Parquet instead, in a
+    folder for each day. A replayed batch appends its bids again, which changes no confirmation.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         keys = ["day", *UPLOAD_KEY]
         self.requests = KeyedTable(spark, f"{root}/requests", keys, _REQUESTS, folders="day")
-        self.reports = Journal(spark, f"{root}/reports")
+        self.reports = f"{root}/reports"
 
     def writer(self, uploads: DataFrame, history: DataFrame) -> DataStreamWriter:
         requests = (
@@ -82,7 +84,14 @@ class ConfirmationStream(StreamJob):
         both = requests.unionByName(sightings, allowMissingColumns=True)
         return both.writeStream.foreachBatch(self._match)
 
-    def _match(self, batch: DataFrame, batch_id: int) -> None:
+    def _reported(self, days: set[datetime.date]) -> DataFrame:
+        folders = {f"day={day}" for day in days}.intersection(list_names(self.spark, self.reports))
+        if not folders:
+            return self.spark.createDataFrame([], _SIGHTINGS).limit(0)
+        reader = self.spark.read.schema(_SIGHTINGS).option("basePath", self.reports)
+        return reader.parquet(*(f"{self.reports}/{folder}" for folder in sorted(folders)))
+
+    def _match(self, batch: DataFrame, _batch_id: int) -> None:
         """Check new requests against the reports of the week after them, and older requests
         against the new reports of the week after those. No other day's folder is opened.
         """
@@ -90,10 +99,9 @@ class ConfirmationStream(StreamJob):
         new_requests = batch.where("upload_id IS NOT NULL").distinct()
         new_sightings = batch.where("upload_id IS NULL").drop(*UPLOAD_KEY)
         by_day = new_sightings.hint("rebalance", "day").write.partitionBy("day")
-        self.reports.append(f"batch{batch_id}", bids=by_day)
+        by_day.mode("append").parquet(self.reports)
         known = (
-            self.requests.read()
-            .where(_days_from(new_sightings, range(-MAX_DAYS, 0)))
+            self.requests.read(on_dates("day", _days_from(new_sightings, range(-MAX_DAYS, 0))))
             .join(new_requests, list(UPLOAD_KEY), "left_anti")
             .where("confirmed_date IS DISTINCT FROM day + 1")
             .withColumnRenamed("confirmed_date", "known_date")
@@ -104,8 +112,7 @@ class ConfirmationStream(StreamJob):
             .drop("known_date")
         )
         asked = broadcast_if_small(new_requests.select(*_KEYWORD).distinct())
-        week_after = _days_from(new_requests, range(1, MAX_DAYS + 1))
-        reported = self.reports.read("bids", _SIGHTINGS).where(week_after)
+        reported = self._reported(_days_from(new_requests, range(1, MAX_DAYS + 1)))
         sightings = lookup(reported, asked, _KEYWORD, "left_semi")
         self.requests.upsert(improved.unionByName(confirm(new_requests, sightings)))
 

@@ -96,7 +96,7 @@ class ClassSummaryStream(StreamJob):
         table.upsert(changed)
         buckets = changed.select(F.collect_set("bucket")).first()[0]
         groups = broadcast_if_small(changed.select(*group).distinct())
-        nearby = table.read().where(F.col("bucket").isin(buckets))
+        nearby = table.read(F.col("bucket").isin(buckets))
         return lookup(nearby, groups, group, "left_semi", nulls_match=True)
 
     def _recount(self, touched: DataFrame, _batch_id: int) -> None:

@@ -52,7 +52,7 @@ class TrendStream(StreamJob):
         nearby = self.sheet_rows().where(F.col("sheet_id").between(first, last))
         rows = lookup(nearby, broadcast_if_small(batch.select("sheet_id")), ["sheet_id"], "semi")
         exports = conform_sheets(standing_sheets(batch, rows), rows)
-        days = self.table.read().where(on_dates("report_date", dates))
+        days = self.table.read(on_dates("report_date", dates))
         stored = days.selectExpr(*SNAPSHOT_KEY, "(loaded_at, sheet_id) AS standing")
         self.table.upsert(
             _day_totals(exports, "loaded_at", "sheet_id")

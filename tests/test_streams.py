@@ -11,7 +11,7 @@ from bidloom.sources.journal import KeyedTable
 from bidloom.sources.tables import SCHEMAS, stream_table
 from bidloom.streaming.alerts import RebuildAlertStream
 from bidloom.streaming.state import ClassSummaryStream
-from tests.builders import arrow_table, campaign, day, history_rows, keyword, metrics, moment
+from tests.builders import arrow_table, campaign, day, frame, history_rows, keyword, metrics, moment
 from tests.compare import QUERIES, SQL, assert_matches_sql, rows_of
 
 STREAMED = {
@@ -115,3 +115,22 @@ def test_a_request_is_checked_against_the_following_week_only(spark, tmp_path):
     request |= {"entity": "Keyword", "operation": "update", "keyword_id": "3", "bid": "0.50"}
     deliver(tmp_path, "upload_rows", 1, arrow_table("upload_rows", [request]))
     assert rows_of(run(), "days_to_confirm") == [(2,)]
+
+
+def test_a_sheet_reads_neither_other_sheets_rows_nor_other_days(spark, tmp_path):
+    def run(sheet_id):
+        headers = [{"name": "Entity", "kind": "text"}, {"name": "Clicks", "kind": "int"}]
+        sheet = {"sheet_id": sheet_id, "account_id": 1, "file_name": f"2026040{sheet_id}"}
+        files = [sheet | {"arrived_at": moment(9), "headers": headers}]
+        deliver(tmp_path, "sheet_files", sheet_id, arrow_table("sheet_files", files))
+        return QUERIES["stream_daily_trend"](spark, str(tmp_path), output=f"{tmp_path}/job")
+
+    rows = [{"sheet_id": n, "source_row": 2, "cells": ["Campaign", f"{n}0"]} for n in (1, 2)]
+    by_sheet = frame(spark, "sheet_rows", rows).write.partitionBy("sheet_id")
+    by_sheet.parquet(f"{tmp_path}/sheet_rows.parquet")
+    deliver(tmp_path, "ad_history", 0, arrow_table("ad_history", []))
+    assert rows_of(run(1), "total_clicks") == [(10,)]
+    spoil(
+        [*tmp_path.glob("*/sheet_id=1/*.parquet"), *tmp_path.glob(f"job/**/*={day(1)}/*.parquet")]
+    )
+    assert rows_of(run(2).where(f"report_date = '{day(2)}'"), "total_clicks") == [(20,)]
