@@ -12,7 +12,7 @@ from bidloom.sources.tables import SCHEMAS, stream_table
 from bidloom.streaming.alerts import RebuildAlertStream
 from bidloom.streaming.state import ClassSummaryStream
 from tests.builders import arrow_table, campaign, day, frame, history_rows, keyword, metrics, moment
-from tests.compare import QUERIES, SQL, assert_matches_sql, rows_of
+from tests.compare import QUERIES, SQL, assert_matches_sql, in_file_order, rows_of
 
 STREAMED = {
     "stream_daily_trend": ["sheet_files"],
@@ -133,4 +133,6 @@ def test_a_sheet_reads_neither_other_sheets_rows_nor_other_days(spark, tmp_path)
     spoil(
         [*tmp_path.glob("*/sheet_id=1/*.parquet"), *tmp_path.glob(f"job/**/*={day(1)}/*.parquet")]
     )
-    assert rows_of(run(2).where(f"report_date = '{day(2)}'"), "total_clicks") == [(20,)]
+    run(2)
+    (written,) = tmp_path.glob(f"job/**/*={day(2)}")
+    assert [row["total_clicks"] for row in in_file_order(written)] == [20]
