@@ -67,6 +67,25 @@ def sorted_sets(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return values[kept], np.searchsorted(kept, offsets)
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The unsigned hashes in ascending order, and where each came from.
+
+    A plain sort, with the positions in the low bits, takes half as long as an indirect one. The
+    rare hashes that differ only in those bits are put right afterwards.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low_bits
+    origins = tagged.view(np.int64)
+    ordered = hashes[origins]
+    if (ordered[1:] < ordered[:-1]).any():
+        repair = np.argsort(ordered, kind="stable")
+        return ordered[repair], origins[repair]
+    return ordered, origins
+
+
 def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each wanted value in an ascending array, or -1."""
     if not len(ordered):

@@ -10,20 +10,28 @@ unknown word. A model is a folder with a table `grams/n=<n>` for each length and
 
 import json
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidloom.llm.ngrams import START_KEY, count_ngrams
+from bidloom.llm.arrays import sort_hashes
+from bidloom.llm.frames import Columns, map_partitions
+from bidloom.llm.ngrams import START_KEY, by_shard, count_ngrams
 from bidloom.operators.joins import lookup
 from bidloom.runtime import transient_shuffles
 from bidloom.sources.files import read_note, scratch_folder, write_note, write_table
 
-_GRAM = "key bigint, count bigint, total bigint, backoff double"
+# What the model knows of an n-gram, and what stands in where it does not list one.
+UNLISTED = {"count": 0.0, "total": 0.0, "backoff": 1.0}
+VALUES = ", ".join(f"{name} binary" for name in UNLISTED)
+
+_TABLE = f"shard int, n int, keys binary, {VALUES}"
 
 
 def good_turing(n_grams: Mapping[int, int], reliable: int) -> list[float]:
@@ -126,7 +134,7 @@ class KatzModel:
             ]
             counts = reduce(DataFrame.union, parts)
             model = cls._summarise(counts, folder, order, n_shards, reliable)
-            model._write_tables(counts.where("key IS NOT NULL"))
+            model._write_tables(counts.where("key IS NOT NULL"), scratch)
         summary = {name: value for name, value in asdict(model).items() if name != "folder"}
         write_note(spark, f"{folder}/model.json", json.dumps(summary))
         return model
@@ -136,9 +144,13 @@ class KatzModel:
         """The model in `folder`. One that was never finished has no summary, which is an error."""
         return cls(folder, **json.loads(read_note(spark, f"{folder}/model.json")))
 
-    def grams(self, spark: SparkSession, n: int) -> DataFrame:
-        """The `n`-grams: `key` and `count`, and as contexts their `total` and `backoff`."""
-        return spark.read.schema(_GRAM).parquet(f"{self.folder}/grams/n={n}")
+    def values(self, n: int) -> list[str]:
+        """What is stored of `n`-grams. The longest are no contexts, and have only a count."""
+        return list(UNLISTED) if n < self.order else ["count"]
+
+    def tables(self, spark: SparkSession) -> DataFrame:
+        """Rows with some `keys` of one `shard` and length `n`, and their values as doubles."""
+        return spark.read.schema(_TABLE).parquet(f"{self.folder}/grams")
 
     @classmethod
     def _summarise(
@@ -161,21 +173,33 @@ class KatzModel:
         n_types = sum(n_grams[1].values())
         return cls(folder, order, n_shards, n_tokens, n_types, total, unknown, discounts)
 
-    def _write_tables(self, counts: DataFrame) -> None:
-        for n in range(1, self.order + 1):
-            table = counts.where(f"n = {n}")
-            if n == self.order:
-                table = table.selectExpr("key", "count", "0L AS total", "1D AS backoff")
+    def _write_tables(self, counts: DataFrame, scratch: str) -> None:
+        """Work out the backoff weights from the shortest contexts up, and store each length."""
+        backoff = F.expr("(1 - taken / total) / (1 - taken_below / total_below)")
+        below = None
+        for n in range(1, self.order):
+            shorter, longer = counts.where(f"n = {n}"), counts.where(f"n = {n + 1}")
+            table = _weigh_contexts(shorter, longer, self.discounted[n - 1 :])
+            if below is None:
+                table = table.withColumn("total_below", F.lit(self.total))
             else:
-                table = _weigh_contexts(table, counts.where(f"n = {n + 1}"), self.discounted[n - 1 :])
-                backoff = "(1 - taken / total) / (1 - taken_below / total_below) AS backoff"
-                table = self._with_total_below(table, n).selectExpr("key", "count", "total", backoff)
-            table.write.parquet(f"{self.folder}/grams/n={n}")
-
-    def _with_total_below(self, contexts: DataFrame, n: int) -> DataFrame:
-        """Add the total of the shorter context that each context of `n` tokens backs off to."""
-        if n == 1:
-            return contexts.withColumn("total_below", F.lit(self.total))
-        below = self.grams(contexts.sparkSession, n - 1)
-        below = below.selectExpr("key AS suffix", "total AS total_below")
-        return lookup(contexts, below, ["suffix"], "inner")
+                table = lookup(table, below, ["suffix"], "inner")
+            table = table.withColumn("backoff", backoff).select("key", *UNLISTED)
+            if n + 1 < self.order:
+                table = write_table(table, f"{scratch}/contexts-{n}")
+                below = table.selectExpr("key AS suffix", "total AS total_below")
+            self._store(table, n)
+        self._store(counts.where(f"n = {self.order}"), self.order)
+
+    def _store(self, table: DataFrame, n: int) -> None:
+        names, n_shards = self.values(n), self.n_shards
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for batch in batches:
+                keys, origins = sort_hashes(batch["key"].to_numpy().view(np.uint64))
+                values = {name: batch[name].to_numpy()[origins].astype(float) for name in names}
+                yield by_shard(n, keys, n_shards, keys=keys, **values)
+
+        columns = ", ".join(["shard int", *(f"{name} binary" for name in ("keys", *names))])
+        packed = map_partitions(table.select("key", *names), pack, columns)
+        packed.write.parquet(f"{self.folder}/grams/n={n}")

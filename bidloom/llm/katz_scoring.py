@@ -13,21 +13,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.llm.arrays import as_binaries, find, from_binaries, offsets_of
+from bidloom.llm.arrays import (
+    as_binaries,
+    combine,
+    find,
+    from_binaries,
+    offsets_of,
+    run_offsets,
+    sort_hashes,
+)
 from bidloom.llm.frames import Columns, arrow_schema, map_partitions, map_slices, texts_of
-from bidloom.llm.katz import KatzModel
-from bidloom.llm.ngrams import BLOCK_BYTES, Grams, by_shard, grams, marked_tokens
+from bidloom.llm.katz import UNLISTED, VALUES, KatzModel
+from bidloom.llm.ngrams import BLOCK_BYTES, by_shard, grams, marked_tokens
 from bidloom.runtime import checkpoint, transient_shuffles
 from bidloom.sources.files import scratch_folder, write_table
 
-# What the model knows of an n-gram, and what stands in if it does not list it.
-_UNLISTED = {"count": 0.0, "total": 0.0, "backoff": 1.0}
-_VALUES = ", ".join(f"{name} binary" for name in _UNLISTED)
-
 _BLOCK = "doc_ids array<bigint>, lengths binary, vocabulary binary, tokens binary"
 _REQUEST = "shard int, n int, block bigint, keys binary"
-_ENTRIES = f"shard int, n int, keys binary, {_VALUES}"
-_ANSWER = f"shard int, n int, block bigint, {_VALUES}"
+_ANSWER = f"shard int, n int, block bigint, listed binary, {VALUES}"
 _SCORE = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
 
@@ -42,56 +45,70 @@ def _block(batch: pa.RecordBatch) -> Columns:
     }
 
 
-def _block_grams(block: pa.Table | pa.RecordBatch, order: int) -> Iterator[Grams]:
-    tokens = from_binaries(block["vocabulary"], np.uint64)[from_binaries(block["tokens"], np.int32)]
-    return grams(tokens, from_binaries(block["lengths"], np.int64), order)
+def _block_keys(block: pa.Table | pa.RecordBatch, order: int) -> Iterator[tuple]:
+    """For n from 1 up: keys of n-grams, and which of them ends at each place, or -1."""
+    vocabulary = from_binaries(block["vocabulary"], np.uint64)
+    tokens = from_binaries(block["tokens"], np.int32)
+    for level in grams(vocabulary[tokens], from_binaries(block["lengths"], np.int64), order):
+        if level.n == 1:
+            yield combine(np.zeros_like(vocabulary), vocabulary), tokens
+        else:
+            yield level.keys[level.whole], _numbered(level.whole)
+
+
+def _numbered(flags: np.ndarray) -> np.ndarray:
+    return np.where(flags, np.cumsum(flags, dtype=np.int32) - 1, -1)
 
 
 def _requests(batches: Iterator[pa.RecordBatch], model: KatzModel) -> Iterator[Columns]:
     for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        for level in _block_grams(block, model.order):
-            keys = np.unique(level.keys[level.whole], return_counts=True)[0]
-            request = by_shard(level.n, keys, model.n_shards, keys=keys)
+        for n, (keys, _) in enumerate(_block_keys(block, model.order), start=1):
+            keys.sort()
+            keys = keys[run_offsets(keys)[:-1]]
+            request = by_shard(n, keys, model.n_shards, keys=keys)
             yield request | {"block": pa.repeat(block["block"][0], len(request["shard"]))}
 
 
-def _entries(batches: Iterator[pa.RecordBatch], n: int, n_shards: int) -> Iterator[Columns]:
-    for batch in batches:
-        keys = batch["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        values = {name: batch[name].to_numpy()[order].astype(float) for name in _UNLISTED}
-        yield by_shard(n, keys[order], n_shards, keys=keys[order], **values)
-
-
-def _answer(requests: pa.Table, entries: pa.Table) -> pa.Table:
-    listed = from_binaries(entries["keys"], np.uint64)
-    order = np.argsort(listed)
-    found = find(listed[order], from_binaries(requests["keys"], np.uint64))
-    borders = offsets_of(pc.binary_length(requests["keys"]).to_numpy() // listed.itemsize)
-    answers = requests.drop_columns("keys")
-    for name, unlisted in _UNLISTED.items():
-        values = np.append(from_binaries(entries[name], float)[order], unlisted)
-        answers = answers.append_column(name, as_binaries(values[found], borders))
+def _answer(requests: pa.Table, table: pa.Table, model: KatzModel) -> pa.Table:
+    """For each request to one shard: which of its keys are listed, and the values of those."""
+    keys, origins = sort_hashes(from_binaries(table["keys"], np.uint64))
+    found = find(keys, from_binaries(requests["keys"], np.uint64))
+    borders = offsets_of(pc.binary_length(requests["keys"]).to_numpy() // keys.itemsize)
+    flags, listed = as_binaries(found >= 0, borders), np.flatnonzero(found >= 0)
+    answers = requests.drop_columns("keys").append_column("listed", flags)
+    rows, borders = origins[found[listed]], np.searchsorted(listed, borders)
+    for name in UNLISTED:
+        values = pa.nulls(len(answers), pa.binary())
+        if name in model.values(requests["n"][0].as_py()):
+            values = as_binaries(from_binaries(table[name], float)[rows], borders)
+        answers = answers.append_column(name, values)
     return answers
 
 
-def _known(level: Grams, answers: pa.Table) -> dict[str, np.ndarray]:
-    """The model's values for the n-gram that ends at each place of a block."""
-    answers = answers.filter(pc.field("n") == level.n).sort_by("shard")
-    numbers = np.full(len(level.keys), -1)
-    numbers[level.whole] = np.unique(level.keys[level.whole], return_inverse=True)[1]
-    return {
-        name: np.append(from_binaries(answers[name], float), unlisted)[numbers]
-        for name, unlisted in _UNLISTED.items()
-    }
+def _levels(
+    block: pa.Table, answers: pa.Table, model: KatzModel
+) -> Iterator[dict[str, np.ndarray]]:
+    """For n from 1 up, the model's values for the n-gram that ends at each place of a block."""
+    for n, (keys, numbers) in enumerate(_block_keys(block, model.order), start=1):
+        own = answers.filter(pc.equal(answers["n"], n)).sort_by("shard")
+        keys, origins = sort_hashes(keys)
+        rows = np.full(len(keys) + 1, -1)
+        listed = from_binaries(own["listed"], bool)
+        rows[origins] = _numbered(listed).repeat(np.diff(run_offsets(keys)))
+        rows = rows[numbers]
+        yield {
+            name: np.append(from_binaries(own[name], float), UNLISTED[name])[rows]
+            for name in model.values(n)
+        }
 
 
 def _discounted(counts: np.ndarray, table: list[float]) -> np.ndarray:
-    return np.where(counts > len(table), counts, np.take([0, *table], counts.astype(int), mode="clip"))
+    reduced = np.take([0, *table], counts.astype(int), mode="clip")
+    return np.where(counts > len(table), counts, reduced)
 
 
 def _chances(levels: list[dict[str, np.ndarray]], model: KatzModel) -> np.ndarray:
-    """Katz's recursion: each token's probability, given the n-grams of `levels` that end with it."""
+    """Katz's recursion: each token's probability, from the n-grams that end with it."""
     discounted = _discounted(levels[-1]["count"], model.discounted[len(levels) - 1])
     if len(levels) == 1:
         return np.where(discounted > 0, discounted, model.unknown) / model.total
@@ -103,7 +120,7 @@ def _chances(levels: list[dict[str, np.ndarray]], model: KatzModel) -> np.ndarra
 
 
 def _score_block(block: pa.Table, answers: pa.Table, model: KatzModel, added: float) -> Columns:
-    levels = [_known(level, answers) for level in _block_grams(block, model.order)]
+    levels = list(_levels(block, answers, model))
     lengths, counts = from_binaries(block["lengths"], np.int64), levels[0]["count"]
     start_marks = offsets_of(lengths)[:-1]
 
@@ -122,17 +139,16 @@ def _score_block(block: pa.Table, answers: pa.Table, model: KatzModel, added: fl
 
 
 def _score_blocks(blocks: DataFrame, model: KatzModel, added: float) -> DataFrame:
-    def entries(n: int) -> DataFrame:
-        pack = partial(_entries, n=n, n_shards=model.n_shards)
-        return map_partitions(model.grams(blocks.sparkSession, n), pack, _ENTRIES)
+    def answer(requests: pa.Table, table: pa.Table) -> pa.Table:
+        return _answer(requests, table, model)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return pa.table(_score_block(block, answers, model, added), schema)
 
     schema, shard = arrow_schema(_SCORE), ["shard", "n"]
-    tables = reduce(DataFrame.union, map(entries, range(1, model.order + 1)))
+    tables = model.tables(blocks.sparkSession)
     requests = map_partitions(blocks.drop("doc_ids"), partial(_requests, model=model), _REQUEST)
-    answers = requests.groupBy(shard).cogroup(tables.groupBy(shard)).applyInArrow(_answer, _ANSWER)
+    answers = requests.groupBy(shard).cogroup(tables.groupBy(shard)).applyInArrow(answer, _ANSWER)
     asking = blocks.withColumnRenamed("block", "asking_block").groupBy("asking_block")
     return asking.cogroup(answers.groupBy("block")).applyInArrow(score, _SCORE)
 

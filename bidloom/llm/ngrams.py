@@ -12,7 +12,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from bidloom.llm.arrays import as_binaries, combine, from_binaries, offsets_of, ranges, run_offsets
+from bidloom.llm.arrays import (
+    as_binaries,
+    combine,
+    from_binaries,
+    offsets_of,
+    ranges,
+    run_offsets,
+    sort_hashes,
+)
 from bidloom.llm.frames import Columns, arrow_schema, map_partitions, slices
 from bidloom.llm.words import Words
 
@@ -72,10 +80,24 @@ def by_shard(n: int, ordered_keys: np.ndarray, n_shards: int, **fields: np.ndarr
     return {"shard": shards[borders[:-1]], "n": np.full(len(borders) - 1, n), **packed}
 
 
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts the keys, and the offsets of equal ones in it."""
-    order = np.argsort(keys)
-    return order, run_offsets(keys[order])
+def _count_block(
+    block: pa.RecordBatch, order: int, n_shards: int, shards: range
+) -> Iterator[Columns]:
+    """The distinct n-grams of a block that fall into `shards`, with their counts in it."""
+    found: list[list[tuple]] = [[] for _ in range(order)]
+    for batch in slices([block]):
+        for level in grams(*marked_tokens(batch["text"]), order):
+            shard = shard_of(level.keys, n_shards)
+            places = np.flatnonzero(level.whole & (shard >= shards.start) & (shard < shards.stop))
+            chosen = level.keys[places], level.contexts[places], level.suffixes[places]
+            found[level.n - 1].append(chosen)
+    for n, parts in enumerate(found, start=1):
+        keys, contexts, suffixes = map(np.concatenate, zip(*parts))
+        keys, origins = sort_hashes(keys)
+        borders = run_offsets(keys)
+        first, counts = origins[borders[:-1]], np.diff(borders).astype(np.int32)
+        fields = {"contexts": contexts[first], "suffixes": suffixes[first], "counts": counts}
+        yield by_shard(n, keys[borders[:-1]], n_shards, **fields)
 
 
 def count_ngrams(
@@ -89,24 +111,19 @@ def count_ngrams(
     schema = arrow_schema(_COUNT)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in slices(batches, BLOCK_BYTES):
-            for level in grams(*marked_tokens(batch["text"]), order):
-                shard = shard_of(level.keys, n_shards)
-                places = np.flatnonzero(level.whole & (shard >= shards.start) & (shard < shards.stop))
-                ordered, borders = _distinct(level.keys[places])
-                first = places[ordered[borders[:-1]]]
-                fields = {"contexts": level.contexts[first], "suffixes": level.suffixes[first]}
-                yield by_shard(level.n, level.keys[first], n_shards, counts=np.diff(borders), **fields)
+        for block in slices(batches, BLOCK_BYTES):
+            yield from _count_block(block, order, n_shards, shards)
 
     def add_up(rows: pa.Table) -> pa.Table:
-        contexts, suffixes, counts = (from_binaries(c, np.int64) for c in rows.columns[2:])
-        keys = combine(contexts, suffixes).view(np.int64)
-        ordered, borders = _distinct(keys)
-        totals, n = np.add.reduceat(counts[ordered], borders[:-1]), rows["n"][0].as_py()
+        contexts, suffixes = (from_binaries(rows[c], np.int64) for c in ("contexts", "suffixes"))
+        keys, origins = sort_hashes(combine(contexts, suffixes))
+        starts, n = run_offsets(keys)[:-1], rows["n"][0].as_py()
+        counts = from_binaries(rows["counts"], np.int32)
+        totals = np.add.reduceat(counts[origins], starts, dtype=int)
         listed = totals >= (min_count if n > 1 else 1)
-        first = ordered[borders[:-1][listed]]
+        keys, first = keys[starts[listed]].view(np.int64), origins[starts[listed]]
         rare, n_rare = np.unique(totals[~listed], return_counts=True)
-        singly = [keys[first], contexts[first], suffixes[first], totals[listed], np.ones_like(first)]
+        singly = [keys, contexts[first], suffixes[first], totals[listed], np.ones_like(first)]
         together = [*[pa.nulls(len(rare), pa.int64())] * 3, rare, n_rare]
         parts = ([np.full(len(part[0]), n), *part] for part in (singly, together))
         return pa.concat_tables(pa.table(part, schema=schema) for part in parts)

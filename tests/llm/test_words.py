@@ -1,10 +1,12 @@
 import re
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from bidloom.llm.arrays import sort_hashes
 from bidloom.llm.frames import one_row_per_id, slices
 from bidloom.llm.words import ALPHANUMERIC, Words, shingles
 from tests.compare import rows_of
@@ -32,7 +34,9 @@ def test_words_and_their_hashes_match_a_plain_split(texts):
     assert lists([word.encode() for word in words.strings().to_pylist()], words.offsets) == expected
     assert_one_to_one(expected, lists(words.hashes(), words.offsets))
 
-    triples = [list(zip(each, each[1:], each[2:])) or [tuple(each)][: len(each)] for each in expected]
+    triples = [
+        list(zip(each, each[1:], each[2:])) or [tuple(each)][: len(each)] for each in expected
+    ]
     assert_one_to_one(triples, lists(*shingles(words.hashes(), words.offsets, 3)))
 
 
@@ -44,6 +48,12 @@ def test_alphanumeric_words_end_at_ascii_punctuation(texts):
     assert lists(words.strings().to_pylist(), words.offsets) == expected
 
 
+def test_hashes_that_differ_only_in_their_low_bits_are_sorted_too():
+    hashes = np.array([2**63 + 2, 5, 2**63 + 1, 4, 5, 2**64 - 1], np.uint64)
+    ordered, origins = sort_hashes(hashes)
+    assert ordered.tolist() == hashes[origins].tolist() == sorted(hashes.tolist())
+
+
 def test_slices_are_bounded_and_lose_no_row():
     texts = ["x" * 400] * 10 + ["y" * 5000] + [None] * 40
     parts = list(slices([pa.record_batch({"text": texts})], max_bytes=1000))
