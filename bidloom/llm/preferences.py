@@ -61,7 +61,8 @@ def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
         F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    part = F.expr(f"greatest(turn, 0) DIV {turns_per_part:d}").alias("part")
+    # If it could be null, a later join would filter only one use of the parts and shuffle twice.
+    part = F.expr(f"coalesce(greatest(turn, 0) DIV {turns_per_part:d}, 0)").alias("part")
     equal = F.zip_with("chosen", "rejected", lambda a, b: a.eqNullSafe(b))
     return (
         turns.where(F.col("pair_id").isNotNull() & F.col("side").isin(*SIDES))
