@@ -19,7 +19,7 @@ from bidloom.functions.rules import (
     strict_class,
 )
 from bidloom.functions.text import one_of
-from bidloom.jobs.ingest import DATED, newest_loaded, queued, store, with_status
+from bidloom.jobs.ingest import DATED, MANIFEST_TYPES, newest_loaded, queued, store, with_status
 from bidloom.jobs.latest_state import latest_keywords_and_names
 from bidloom.jobs.nightly import NightlyImport
 from bidloom.operators import advice, worklists
@@ -28,7 +28,7 @@ from bidloom.operators.joins import broadcast_if_small, lookup
 from bidloom.operators.metrics import zero_missing
 from bidloom.operators.ordering import first_per_key
 from bidloom.operators.trend import daily_trend
-from bidloom.runtime import checkpoint, run_together
+from bidloom.runtime import checkpoint, once, run_together
 from bidloom.schema import CAMPAIGN_KEY, ROW_KEY, SNAPSHOT_KEY
 from bidloom.sources.drop_folders import FALLBACK_NAME, INPUT, QUEUE, list_deliveries
 from bidloom.sources.history import History
@@ -51,39 +51,32 @@ def export_report(
     What several tables share is computed once. `latest_rows` may stand in for `history` where
     only the newest row of each keyword and name matters.
     """
-    spark = history.sparkSession
     latest_rows = history if latest_rows is None else latest_rows
-
-    def together(**builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
-        return dict(zip(builders, run_together(spark, builders.values())))
-
-    def advice_tables() -> dict[str, DataFrame]:
-        labelled = checkpoint(advice.recommend(snapshots, advice_limits))
-        tables = together(
-            recommendations=lambda: labelled,
-            failing_campaign_families=lambda: advice.failing_families(labelled),
-            clean_campaign_families=lambda: advice.clean_families(labelled),
-            superstar_targets=lambda: advice.superstars(labelled),
-        )
-        return {name: rows.sortWithinPartitions(*ROW_KEY) for name, rows in tables.items()}
-
-    def history_tables() -> dict[str, DataFrame]:
-        keywords = checkpoint(worklists.named_keywords(latest_rows))
-        detail = worklists.keyword_detail(keywords, class_limits)
-        scorecard = worklists.campaign_scorecard(detail)
-        summary = class_summary(keywords.withColumn("lenient_class", lenient_class(class_limits)))
-        return together(
-            good_campaigns=lambda: worklists.good_campaigns(scorecard),
-            weak_campaigns=lambda: worklists.weak_campaigns(scorecard),
-            strong_keywords=lambda: worklists.strong_keywords(detail),
-            weak_keywords=lambda: worklists.weak_keywords(detail),
-            daily_trend=lambda: daily_trend(history).orderBy(*SNAPSHOT_KEY),
-            class_summary=lambda: summary.sortWithinPartitions("account_id", "level"),
-        )
-
-    advised, described = run_together(spark, [advice_tables, history_tables])
-    legend = advice.advice_legend(advised["recommendations"], advice_limits)
-    return output.export(advised | described, legend, accounts)
+    labelled = once(lambda: checkpoint(advice.recommend(snapshots, advice_limits)))
+    keywords = once(lambda: checkpoint(worklists.named_keywords(latest_rows)))
+    detail = once(lambda: worklists.keyword_detail(keywords(), class_limits))
+    scorecard = once(lambda: worklists.campaign_scorecard(detail()))
+
+    def in_sheet_order(select: Callable[[DataFrame], DataFrame]) -> Callable[[], DataFrame]:
+        return lambda: select(labelled()).sortWithinPartitions(*ROW_KEY)
+
+    def summary() -> DataFrame:
+        classed = keywords().withColumn("lenient_class", lenient_class(class_limits))
+        return class_summary(classed).sortWithinPartitions("account_id", "level")
+
+    tables = {
+        "recommendations": in_sheet_order(lambda rows: rows),
+        "failing_campaign_families": in_sheet_order(advice.failing_families),
+        "clean_campaign_families": in_sheet_order(advice.clean_families),
+        "superstar_targets": in_sheet_order(advice.superstars),
+        "good_campaigns": lambda: worklists.good_campaigns(scorecard()),
+        "weak_campaigns": lambda: worklists.weak_campaigns(scorecard()),
+        "strong_keywords": lambda: worklists.strong_keywords(detail()),
+        "weak_keywords": lambda: worklists.weak_keywords(detail()),
+        "daily_trend": lambda: daily_trend(history).orderBy(*SNAPSHOT_KEY),
+        "class_summary": summary,
+    }
+    return output.export(tables, lambda: advice.advice_legend(labelled(), advice_limits), accounts)
 
 
 def report_counts(
@@ -145,11 +138,10 @@ def report_counts(
 
 @dataclass(frozen=True)
 class Inputs:
-    """A run's manifest, and for each account the file to analyse and its stored rows."""
+    """A run's manifest, and for each account the file to analyse."""
 
     manifest: DataFrame
     files: DataFrame
-    snapshots: DataFrame
 
 
 def load_inputs(deliveries: DataFrame, history: History, run_date: datetime.date) -> Inputs:
@@ -169,9 +161,11 @@ def load_inputs(deliveries: DataFrame, history: History, run_date: datetime.date
         )
         with read_workbooks(needed.withColumn("report_date", F.lit(run_date))) as (spare, its_rows):
             judged = with_status(files.unionByName(spare))
-            manifest = store(judged, rows.unionByName(its_rows), history)
-    chosen = checkpoint(newest_loaded(manifest))
-    return Inputs(manifest, chosen, history.snapshots(chosen))
+            steps = [
+                lambda: store(judged, rows.unionByName(its_rows), history),
+                lambda: checkpoint(newest_loaded(judged.select(*MANIFEST_TYPES))),
+            ]
+            return Inputs(*run_together(history.spark, steps))
 
 
 def input_summary(
@@ -202,6 +196,18 @@ def input_summary(
     )
 
 
+def _rows_to_report(files: DataFrame, history: History, incremental: bool) -> list[DataFrame]:
+    """The stored rows of `files`, their accounts' history, and its latest keywords and names."""
+    steps = [
+        lambda: history.snapshots(files),
+        lambda: broadcast_if_small(files.select("account_id")),
+        history.read,
+        lambda: latest_keywords_and_names(history) if incremental else history.read(),
+    ]
+    snapshots, accounts, *of_all = run_together(history.spark, steps)
+    return [snapshots, *(lookup(rows, accounts, ["account_id"], "left_semi") for rows in of_all)]
+
+
 def report_deliveries(
     deliveries: DataFrame,
     history: History,
@@ -226,14 +232,8 @@ def report_deliveries(
     inputs = load_inputs(deliveries, history, run_date)
     if not inputs.files.isEmpty():
         accounts = inputs.files.select(*SNAPSHOT_KEY, F.lit(run_date).alias("published_on"))
-        owners = broadcast_if_small(accounts.select("account_id"))
-
-        def reported(rows: DataFrame) -> DataFrame:
-            return lookup(rows, owners, ["account_id"], "left_semi")
-
-        latest_rows = reported(latest_keywords_and_names(history)) if incremental else None
-        rows, limits = reported(history.read()), (advice_limits, class_limits)
-        export_report(inputs.snapshots, rows, output, *limits, latest_rows, accounts)
+        snapshots, rows, latest_rows = _rows_to_report(inputs.files, history, incremental)
+        export_report(snapshots, rows, output, advice_limits, class_limits, latest_rows, accounts)
     if incremental:
         ledger.record(inputs.manifest.where(f"folder = '{QUEUE}'"), run_date)
     return output.contents()

@@ -1,10 +1,12 @@
 """Sessions, the shared checkpoint folder and concurrent actions."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -92,6 +94,17 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
         return [action.result() for action in running]
 
 
+def once(action: Callable[[], Result]) -> Callable[[], Result]:
+    """An action that several concurrent ones need. The first to ask runs it, and the rest wait."""
+    lock, remembered = threading.Lock(), cache(action)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result
+
+
 def task_count(frame: DataFrame, rows_per_task: int = 50) -> int:
     """A partition count for rows that are small but each stand for much work, such as a file.
 

@@ -5,8 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidloom.functions.dates import on_dates
+from bidloom.functions.text import one_of
 from bidloom.operators.conform import complete_columns, fold_unknown_columns
-from bidloom.operators.joins import broadcast_if_small, lookup
+from bidloom.operators.joins import fits_broadcast, lookup
 from bidloom.operators.sheets import history_rows
 from bidloom.runtime import checkpoint
 from bidloom.schema import EXPORT_COLUMNS, ROW_KEY, SNAPSHOT_KEY, ddl
@@ -70,10 +72,11 @@ class History:
     def snapshots(self, days: DataFrame) -> DataFrame:
         """The rows of the given (account, date) pairs, from just the folders that hold them."""
         key = [*SNAPSHOT_KEY, "entry"]
-        wanted = checkpoint(self.days().join(days, list(SNAPSHOT_KEY), "left_semi").select(*key))
+        standing = self.days().join(days, list(SNAPSHOT_KEY), "left_semi")
+        wanted, fits = fits_broadcast(standing.select(*key))
         entries, dates = wanted.select(F.collect_set("entry"), F.collect_set("report_date")).first()
-        rows = self._rows().where(F.col("entry").isin(entries) & F.col("report_date").isin(dates))
-        rows = lookup(rows, broadcast_if_small(wanted), key, "left_semi")
+        rows = self._rows().where(one_of("entry", entries) & on_dates("report_date", dates))
+        rows = lookup(rows, wanted.hint("broadcast" if fits else "merge"), key, "left_semi")
         return rows.selectExpr(*STORED_COLUMNS)
 
     def sizes(self) -> DataFrame:
