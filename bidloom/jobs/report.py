@@ -3,7 +3,7 @@
 import datetime
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,23 +37,24 @@ from bidloom.sources.workbooks import read_workbooks
 
 
 def export_report(
-    snapshots: DataFrame,
+    snapshots: Callable[[], DataFrame],
     history: DataFrame,
     output: ReportFolder,
     advice_limits: AdviceThresholds = DEFAULT_ADVICE,
     class_limits: ClassThresholds = DEFAULT_CLASSES,
-    latest_rows: DataFrame | None = None,
+    latest_rows: Callable[[], DataFrame] | None = None,
     accounts: DataFrame | None = None,
 ) -> DataFrame:
     """Export the ten tables of the report and its legend, as `ReportFolder.export` does.
 
     The first four advise on `snapshots`, one for each account. The others describe `history`.
     What several tables share is computed once. `latest_rows` may stand in for `history` where
-    only the newest row of each keyword and name matters.
+    only the newest row of each keyword and name matters. It and `snapshots` are functions, so that
+    only the tables that need them wait while they are found.
     """
-    latest_rows = history if latest_rows is None else latest_rows
-    labelled = once(lambda: checkpoint(advice.recommend(snapshots, advice_limits)))
-    keywords = once(lambda: checkpoint(worklists.named_keywords(latest_rows)))
+    latest_rows = latest_rows or (lambda: history)
+    labelled = once(lambda: checkpoint(advice.recommend(snapshots(), advice_limits)))
+    keywords = once(lambda: checkpoint(worklists.named_keywords(latest_rows())))
     detail = once(lambda: worklists.keyword_detail(keywords(), class_limits))
     scorecard = once(lambda: worklists.campaign_scorecard(detail()))
 
@@ -196,18 +197,6 @@ def input_summary(
     )
 
 
-def _rows_to_report(files: DataFrame, history: History, incremental: bool) -> list[DataFrame]:
-    """The stored rows of `files`, their accounts' history, and its latest keywords and names."""
-    steps = [
-        lambda: history.snapshots(files),
-        lambda: broadcast_if_small(files.select("account_id")),
-        history.read,
-        lambda: latest_keywords_and_names(history) if incremental else history.read(),
-    ]
-    snapshots, accounts, *of_all = run_together(history.spark, steps)
-    return [snapshots, *(lookup(rows, accounts, ["account_id"], "left_semi") for rows in of_all)]
-
-
 def report_deliveries(
     deliveries: DataFrame,
     history: History,
@@ -231,9 +220,17 @@ def report_deliveries(
         deliveries = lookup(ledger.unconsumed(deliveries), spare, spare.columns, "left_anti")
     inputs = load_inputs(deliveries, history, run_date)
     if not inputs.files.isEmpty():
-        accounts = inputs.files.select(*SNAPSHOT_KEY, F.lit(run_date).alias("published_on"))
-        snapshots, rows, latest_rows = _rows_to_report(inputs.files, history, incremental)
-        export_report(snapshots, rows, output, advice_limits, class_limits, latest_rows, accounts)
+        accounts = broadcast_if_small(inputs.files.select("account_id"))
+        reported = partial(lookup, table=accounts, keys=["account_id"], how="left_semi")
+        export_report(
+            partial(history.snapshots, inputs.files),
+            reported(history.read()),
+            output,
+            advice_limits,
+            class_limits,
+            (lambda: reported(latest_keywords_and_names(history))) if incremental else None,
+            inputs.files.select(*SNAPSHOT_KEY, F.lit(run_date).alias("published_on")),
+        )
     if incremental:
         ledger.record(inputs.manifest.where(f"folder = '{QUEUE}'"), run_date)
     return output.contents()
