@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.llm.frames import characters_of
-from bidloom.operators.joins import broadcast_if_small
+from bidloom.operators.joins import broadcast_if_small, lookup
 from bidloom.operators.ordering import first_per_key, top_per_key
 from bidloom.runtime import checkpoint
 
@@ -16,6 +16,10 @@ def sample_per_class(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame
     shuffled. Null ids and labels are never drawn, and a repeated id is drawn once for each label.
     """
     known = labels.select("doc_id", "label").dropna()
-    drawn = top_per_key(known, ["label"], [F.xxhash64("doc_id")], size).drop("position")
+    # Only about twice as many as are wanted reach the one task that ranks a class.
+    lucky = lookup(known, broadcast_if_small(known.groupBy("label").count()), ["label"]).where(
+        f"(xxhash64(doc_id) / {2.0**64} + 0.5) * count <= {2 * size + 20}"
+    )
+    drawn = top_per_key(lucky, ["label"], [F.xxhash64("doc_id")], size).select(known.columns)
     texts = characters_of(docs).join(broadcast_if_small(drawn), "doc_id")
     return checkpoint(first_per_key(texts, ["doc_id", "label"], [F.asc_nulls_last("text")]))
