@@ -11,6 +11,7 @@ from bidloom.llm.arrays import GOLDEN, as_lists, combine, mix, offsets_of, range
 SPACE = ord(" ")
 ASCII_WHITE_SPACE = b" \t\n\v\f\r"
 
+_WORDS_PER_STEP = 8192
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -113,11 +114,14 @@ def encode_by_word(
 ) -> pa.ListArray:
     """The ids of each text, for a code that never reaches across the flagged `word_starts`.
 
-    Most words of a large batch are repeats, and `encode` sees each distinct one only once.
+    Most words of a large batch are repeats, and `encode` sees each distinct one only once, a few
+    thousand at a time.
     """
     border = np.append(word_starts, True)
     border[offsets] = True
     borders = np.flatnonzero(border)
     words = cut(data, borders).dictionary_encode()
-    ids = encode(words.dictionary).take(words.indices)
+    firsts = range(0, max(len(words.dictionary), 1), _WORDS_PER_STEP)
+    encoded = [encode(words.dictionary[first : first + _WORDS_PER_STEP]) for first in firsts]
+    ids = pa.concat_arrays(encoded).take(words.indices)
     return as_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(borders, offsets)])
