@@ -9,6 +9,9 @@ by one, except that the stage for near copies keeps one row for each `doc_id` an
 Texts of any length are read whole, and an empty table stays empty.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,29 +23,51 @@ from bidloom.llm.queries import PIECE_MODEL_FILE, document_site, read_corpus, to
 from bidloom.runtime import work_folder
 from bidloom.sources.files import write_table
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Have the session hand texts to Python a few megabytes at a time.
+
+    Both sides keep several copies of a batch outside the heap, which the join has filled by then.
+    A stage's result is lazy, so the setting stays; it changes no result.
+    """
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "3m")
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
 
+@_in_small_batches
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely good than not, as learned from `labels`."""
     labelled = read_corpus(spark, sf_dir), read_corpus(spark, sf_dir, "labels")
     return quality.keep_good(docs, quality.TextClassifier.fit(*labelled), *document_site())
 
 
+@_in_small_batches
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose text is recognisably in one of the corpus's languages."""
     return LanguageModel.fit(read_corpus(spark, sf_dir)).keep(docs)
 
 
+@_in_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents that 80% of their five-word shingles connect."""
     return JaccardJoin(shingle_words=5, threshold=0.8).deduplicate(docs)
 
 
+@_in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that hold no test item of `benchmark`."""
     items = decontamination.split_items(read_corpus(spark, sf_dir, "benchmark"))
     return decontamination.decontaminate(docs, items)
 
 
+@_in_small_batches
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """`doc_id`, `n_tokens` and the SentencePiece `ids` of every document, with an end id."""
     encoded = encode_documents(docs, PieceModel(tokenizer_path(PIECE_MODEL_FILE)))
