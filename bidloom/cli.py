@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidloom.jobs.erasure import erase_accounts, obsolete_folders
 from bidloom.jobs.ingest import ingest_folders
 from bidloom.jobs.migration import migrate_trees
 from bidloom.jobs.nightly import NightlyImport
@@ -70,6 +71,17 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return history.sizes()
 
 
+def erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rewrite the history without some accounts. Remove what `obsolete` lists afterwards."""
+    return erase_accounts(spark, args.history, args.accounts).orderBy("report_date")
+
+
+def obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the history's folders that are no longer read, one to a line."""
+    for folder in obsolete_folders(spark, args.history):
+        print(folder)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query."""
     return catalogue()[args.name](spark, args.data)
@@ -84,12 +96,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bidloom")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Callable, *folders: str) -> argparse.ArgumentParser:
+    def command(run: Callable, *folders: str, table: bool = True) -> argparse.ArgumentParser:
         options = commands.add_parser(run.__name__, help=_summary(run), description=_summary(run))
         options.set_defaults(run=run)
         for folder in folders:
             options.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
-        options.add_argument("--save", help="new Parquet folder for the whole table that is shown")
+        if table:
+            options.add_argument("--save", help="new Parquet folder for the whole table shown")
         return options
 
     options = command(report, "drop", "history", "output")
@@ -110,6 +123,8 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(watch, "drop", "history")
     options.add_argument("--every", help="poll at this interval, e.g. '1 minute', until stopped")
     command(compact, "history")
+    command(erase, "history").add_argument("accounts", type=int, nargs="+", metavar="account_id")
+    command(obsolete, "history", table=False)
 
     options = command(query)
     source = options.add_mutually_exclusive_group(required=True)
@@ -125,6 +140,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the beginning of its result."""
     args = build_parser().parse_args(argv)
     result = args.run(build_session(), args)
+    if result is None:
+        return
     if args.save:
         result = write_table(result, args.save)
     result.show(truncate=40)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidloom.jobs import screening
+from bidloom.jobs import erasure, screening
 from bidloom.operators import conform, sheets
 from bidloom.operators.metrics import null_non_finite, zero_missing
 from bidloom.operators.trend import TREND_METRICS, campaign_totals
@@ -111,6 +111,14 @@ def snapshot_write(spark: SparkSession, data_dir: str, output: str | None = None
     )
 
 
+def history_reset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Erase the accounts that stopped reporting from a copy of the history; each date's counts."""
+    root = output or work_folder(spark, "history")
+    history = History(spark, root)
+    history.start_on(tables.table_path(data_dir, "ad_history"))
+    return erasure.erase_accounts(spark, root, erasure.stopped_accounts(history.days()))
+
+
 def history_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive snapshots whose columns and types differ; how far each column is filled."""
     archive = SheetArchive(spark, output or work_folder(spark, "archive"))

@@ -129,6 +129,18 @@ LEFT JOIN (SELECT DISTINCT account_id, report_date, true AS existed FROM history
     USING (account_id, report_date)
 GROUP BY 1, 2, 3, 4"""
 
+HISTORY_RESET = """
+WITH accounts AS (
+    SELECT account_id, max(report_date) < max(max(report_date)) OVER () - 7 AS erased
+    FROM ad_history GROUP BY account_id
+)
+SELECT report_date,
+    count(DISTINCT account_id) FILTER (erased) AS accounts_removed,
+    count(*) FILTER (erased) AS rows_removed,
+    count(DISTINCT account_id) FILTER (NOT erased) AS accounts_left,
+    count(*) FILTER (NOT erased) AS rows_left
+FROM ad_history JOIN accounts USING (account_id) GROUP BY report_date"""
+
 HISTORY_SCAN = f"""{SHEETS}, filled AS (
     SELECT sheet_id, name, count(raw) AS n FROM cell_values GROUP BY ALL
 )

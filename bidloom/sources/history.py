@@ -1,6 +1,7 @@
 """The dated history of exports: compressed Parquet, divided by report date."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from bidloom.functions.dates import on_dates
 from bidloom.functions.text import one_of
 from bidloom.operators.conform import complete_columns, fold_unknown_columns
-from bidloom.operators.joins import fits_broadcast, lookup
+from bidloom.operators.joins import broadcast_if_small, fits_broadcast, lookup
 from bidloom.operators.sheets import history_rows
 from bidloom.runtime import checkpoint
 from bidloom.schema import EXPORT_COLUMNS, ROW_KEY, SNAPSHOT_KEY, ddl
@@ -127,6 +128,19 @@ class History:
         """Rewrite the standing rows as one entry. Earlier entries are not read from then on."""
         self._write(self.read(), self.days().drop("entry"), on_top=False)
 
+    def erase(self, accounts: DataFrame) -> DataFrame:
+        """Compact without the rows of the `accounts`, unless they have none; return their days."""
+        accounts = broadcast_if_small(accounts.select("account_id").distinct())
+        erased = lookup(self.days(), accounts, ["account_id"], "left_semi")
+        if not erased.isEmpty():
+            others = partial(lookup, table=accounts, keys=["account_id"], how="left_anti")
+            self._write(others(self.read()), others(self.days().drop("entry")), on_top=False)
+        return erased
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders from before the last compaction, and those of saves that never finished."""
+        return self.journal.folders_outside(["rows", "days", "replaced", "origin"], self.saves())
+
     def reset(self) -> None:
         """Start again from an empty history. The old files stay, but are no longer read."""
         self.journal.append("base")

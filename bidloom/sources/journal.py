@@ -71,6 +71,16 @@ class Journal:
         written = set(list_names(self.spark, f"{self.root}/{dataset}"))
         return [entry for entry in entries if f"entry={entry}" in written]
 
+    def folders_outside(self, datasets: Sequence[str], entries: Sequence[str]) -> list[str]:
+        """The folders that all other entries, committed or not, wrote to the datasets."""
+        own = {f"entry={entry}" for entry in entries}
+        return [
+            f"{self.root}/{dataset}/{name}"
+            for dataset in datasets
+            for name in list_names(self.spark, f"{self.root}/{dataset}")
+            if name.startswith("entry=") and name not in own
+        ]
+
     def read(self, dataset: str, schema: str, entries: Sequence[str] | None = None) -> DataFrame:
         """A dataset over `entries`, by default all, with each row's `entry`. It may be empty."""
         entries = self.holding(dataset, self.entries() if entries is None else entries)
@@ -126,6 +136,10 @@ class KeyedTable:
         rows = kept.unionByName(latest.drop("deleted", "entry"))
         return rows.select(StructType.fromDDL(self.schema).names)
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders that `read` no longer opens."""
+        return self.journal.folders_outside(["base", "changes"], self.journal.entries_since("base"))
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         self.journal.append("base", base=self._writer(rows))
