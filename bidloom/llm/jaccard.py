@@ -165,6 +165,13 @@ class _Join:
         needed, extra = self._needed, f"(least(size_a, size_b) DIV {_SIZE_PER_EXTRA_MATCH})"
         differing = " + ".join(f"bit_count({name}_a ^ {name}_b)" for name in _BITMAP)
         keys = ["shingle", "salt"]
+        # Which set of a pair looks differs by shingle, yet all the pair's matches must add up.
+        in_order = {
+            "a": F.least("a", "b"),
+            "b": F.greatest("a", "b"),
+            "size_a": F.expr("if(a < b, size_a, size_b)"),
+            "size_b": F.expr("if(a < b, size_b, size_a)"),
+        }
         return (
             _side(looking, "a", *keys)
             .join(_side(listed, "b", *keys), keys)
@@ -172,7 +179,7 @@ class _Join:
             .where(f"{needed} <= least(size_a, size_b)")
             .where(f"{needed} <= least(size_a - position_a, size_b - position_b) + {extra}")
             .where(f"{differing} <= size_a + size_b - 2 * {needed}")
-            .groupBy("a", "b", "size_a", "size_b")
+            .groupBy(*(value.alias(name) for name, value in in_order.items()))
             .count()
             .where(f"count >= least({needed}, 1 + {extra})")
         )

@@ -64,6 +64,17 @@ def test_pairs_and_their_overlaps_equal_brute_force(spark):
     assert expected[-1] == (len(texts) - 2, len(texts) - 1, 9)
 
 
+def test_a_text_at_the_threshold_of_just_one_member_joins_the_group(spark):
+    # A part has 900 of a text's 1000 shingles, and a near copy of the text lacks four of those.
+    texts = []
+    for name in "xy":
+        words = [f"{name}{n}" for n in range(1002)]
+        family = [words, [*words[:400], "other", "words", *words[402:]], words[:902]]
+        texts += map(" ".join, family if name == "x" else reversed(family))
+    found = JaccardJoin(3, 0.9).components(documents(spark, texts))
+    assert rows_of(found, "doc_id", "component_id") == [(n, n // 3 * 3) for n in range(6)]
+
+
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     counted, links = [], jaccard._Join.links
 
