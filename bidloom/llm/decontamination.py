@@ -61,12 +61,14 @@ class LeakRules:
     all pieces for which it reaches `min_bm25` of their own score. The item has leaked if, around
     the passage, `min_overlap` of its question's words, or of all its words, lie in runs of
     `run_words` that the text shares; a question shorter than one run never suffices by itself.
+    However long an item is, `enough_words` of it in such runs are a leak.
     """
 
     stride: int = 64
     min_bm25: float = 0.5
     run_words: int = 5
     min_overlap: float = 0.5
+    enough_words: int = 50
 
 
 class _Detector:
@@ -122,11 +124,12 @@ class _Detector:
         length, size = len(question) + len(answer), self.rules.run_words
         region = words[max(start - length, 0) : end + length].tolist()
         asked, answered = _covered(question, region, size), _covered(answer, region, size)
-        overlap = max(_covered(question + answer, region, size), asked + answered) / length
+        quoted = max(_covered(question + answer, region, size), asked + answered)
         question_overlap = asked / len(question) if question else None
-        if max(overlap, question_overlap if len(question) >= size else 0) < self.rules.min_overlap:
+        share = max(quoted / length, question_overlap if len(question) >= size else 0)
+        if share < self.rules.min_overlap and quoted < self.rules.enough_words:
             return None
-        return overlap, question_overlap, answered / len(answer) if answer else None
+        return quoted / length, question_overlap, answered / len(answer) if answer else None
 
     def leaks(self, batch: pa.RecordBatch) -> Columns:
         """The best verified passage for each row and item."""

@@ -66,6 +66,17 @@ def test_an_item_is_found_wherever_it_stands(spark):
     assert leaks.where("item_id = 1 AND (start > doc_id OR end < doc_id + 14)").isEmpty()
 
 
+def test_a_long_quotation_leaks_although_it_is_a_small_part_of_its_item(spark):
+    story = prose("story", 640)
+    words = story.split()
+    texts = [" ".join([prose(n), *words[n : n + 80], prose(-n)]) for n in range(1, 500, 7)]
+    leaks = find_leaks(
+        documents(spark, [*texts, " ".join(words[:49])]), items(spark, (1, story, None))
+    )
+    eighths = sorted(rows_of(leaks, "doc_id", "round(overlap * 8, 1)"))
+    assert eighths == [(n, 1) for n in range(len(texts))]
+
+
 def test_question_and_answer_are_verified_separately(spark):
     texts = [
         f"{QUESTION} {ANSWER}",
