@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from bidloom.llm.arrays import as_lists, flat, offsets_of, ranges, run_offsets
+from bidloom.llm.arrays import as_lists, find, flat, offsets_of, ranges, run_offsets
 from bidloom.llm.frames import Columns, characters_of, map_partitions, map_slices
 from bidloom.llm.merges import Merges
 from bidloom.llm.words import SPACE, cut, encode_by_word, utf8
@@ -23,6 +23,7 @@ _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 # The more text is encoded at once, the more of its words are repeats.
 _ENCODE_BYTES = 4 * 1024**2
 _DECODE_IDS = 1024**2
+_ORDINARY_WORD = 32
 
 
 def _check_supported(model: SentencePieceProcessor) -> None:
@@ -75,6 +76,8 @@ class PieceModel:
         characters = {ord(piece): number for piece, number in pieces.items() if len(piece) == 1}
         self._character_ids = np.full(max(characters) + 2, self._unknown_id, np.int32)
         self._character_ids[list(characters)] = list(characters.values())
+        neighbours = [ord(a) << 32 | ord(b) for piece in pieces for a, b in pairwise(piece)]
+        self._neighbours = np.unique(neighbours)
 
         surfaces = {number: piece.encode() for piece, number in pieces.items()}
         surfaces |= {number: bytes([byte]) for byte, number in enumerate(self._byte_ids)}
@@ -86,12 +89,24 @@ class PieceModel:
         if self.encode(pa.array([probe]))[0].as_py() != model.encode(probe):
             raise ValueError("The model must be of the BPE type, without user-defined symbols.")
 
+    def _split_further(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Cut long words between characters that no piece has side by side, and no merge joins.
+
+        Text in a script without spaces thus falls into short words too.
+        """
+        lengths = np.diff(offsets)
+        long = lengths > _ORDINARY_WORD
+        places = ranges(offsets[:-1][long] + 1, lengths[long] - 1)
+        pairs = points[places - 1].astype(np.int64) << 32 | points[places]
+        return np.sort(np.append(offsets, places[find(self._neighbours, pairs) < 0]))
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         data, offsets = utf8(words)
         points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
         first_bytes = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
         symbols = self._character_ids.take(points, mode="clip")
-        merged = self._merges.apply(symbols, np.searchsorted(first_bytes, offsets))
+        borders = self._split_further(points, np.searchsorted(first_bytes, offsets))
+        merged = self._merges.apply(symbols, borders)
 
         # An id stands at the first byte that it covers; an unknown character gives one for each.
         ids = np.full(len(data), -1, np.int32)

@@ -18,6 +18,7 @@ IDS = st.sampled_from(
     [0, 1, 2, 35, 133, 153, 172, 198, 229, 259, 264, 28705]
 ) | st.integers(0, 31999)
 LONG_WORD = "".join(random.Random(1).choices("etaoinshrdlu", k=5000))
+WITHOUT_SPACES = "".join(random.Random(2).choices([*PARTS[2:], *"本語の4Zж", "ст"], k=5000))
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +34,7 @@ def library():
 @settings(deadline=None, max_examples=400)
 @given(TEXTS)
 @example(ODD_TEXTS)
+@example([WITHOUT_SPACES, WITHOUT_SPACES[:31], WITHOUT_SPACES[:32]])
 @example([LONG_WORD, LONG_WORD[:255], LONG_WORD[:256], *(" " * n + "a" * n for n in range(40))])
 def test_encoding_equals_the_library(model, library, texts):
     ids = model.encode(pa.array(texts, pa.string()), add_end=True)
