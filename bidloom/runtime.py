@@ -5,7 +5,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 from typing import TypeVar
 
@@ -71,19 +71,23 @@ def measured(frame: DataFrame, total: Column) -> tuple[DataFrame, Callable[[], i
 
 
 @contextmanager
-def transient_shuffles(spark: SparkSession) -> Iterator[None]:
+def changed_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting of the session another value for the length of the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def transient_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, Spark frees an action's shuffle files as soon as the action ends.
 
     By default they stay until the next garbage collection, so a job that writes the result of
     each step would need local disk for the shuffles of all its steps at once.
     """
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    return changed_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
