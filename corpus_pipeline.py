@@ -20,11 +20,13 @@ from bidloom.llm.jaccard import JaccardJoin
 from bidloom.llm.language import LanguageModel
 from bidloom.llm.pieces import PieceModel, encode_documents
 from bidloom.llm.queries import PIECE_MODEL_FILE, document_site, read_corpus, tokenizer_path
-from bidloom.runtime import work_folder
-from bidloom.sources.files import write_table
+from bidloom.runtime import changed_setting, work_folder
+from bidloom.sources.journal import Journal
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_SMALL_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
+
 
 def _in_small_batches(stage: Stage) -> Stage:
     """Have the session hand texts to Python a few megabytes at a time.
@@ -35,7 +37,7 @@ def _in_small_batches(stage: Stage) -> Stage:
 
     @wraps(stage)
     def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "3m")
+        spark.conf.set(*_SMALL_BATCHES)
         return stage(spark, docs, sf_dir)
 
     return configured
@@ -87,8 +89,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to `documents`, and return what the last one wrote.
 
     Each is written as Parquet under `output`, by default a new folder in `spark.checkpoint.dir`.
+    A stage that has finished there is not run again, so a stopped job resumes where it was. The
+    session's settings are as before afterwards.
     """
-    folder, docs = output or work_folder(spark, "corpus"), read_corpus(spark, sf_dir)
+    journal = Journal(spark, output or work_folder(spark, "corpus"))
+    docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        if name not in journal.labels():
+            with changed_setting(spark, *_SMALL_BATCHES), journal.new_entry(name) as folder:
+                stage(spark, docs, sf_dir).write.parquet(folder(name))
+        (entry,) = journal.holding(name, journal.entries())
+        docs = spark.read.parquet(journal.folder(name, entry))
     return docs
