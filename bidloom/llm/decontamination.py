@@ -159,7 +159,8 @@ def split_items(benchmark: DataFrame) -> DataFrame:
 
 
 def _leaks(docs: DataFrame, items: DataFrame, rules: LeakRules, index_bytes: int) -> DataFrame:
-    items = items.selectExpr("bigint(item_id)", "string(question)", "string(answer)").distinct()
+    fields = (f"make_valid_utf8(string({name})) AS {name}" for name in ("question", "answer"))
+    items = items.selectExpr("bigint(item_id)", *fields).distinct()
     size = items.selectExpr("sum(8 + octet_length(concat_ws(' ', question, answer)))").first()[0]
     n_indexes = -(-(size or 1) // index_bytes)
     keyed = {"text_key": F.xxhash64("text"), "text": F.make_valid_utf8("text")}

@@ -105,6 +105,14 @@ def test_odd_items_and_rows_over_several_indexes(spark):
     assert decontaminate(docs, items(spark).limit(0)).count() == len(texts)
 
 
+def test_an_item_that_is_not_valid_utf8_is_still_found(spark):
+    spoilt = items(spark, (1, QUESTION, None)).selectExpr(
+        "item_id", "question", "string(X'61FF20E2') AS answer"
+    )
+    leaks = find_leaks(documents(spark, [QUESTION]), spoilt)
+    assert rows_of(leaks, "doc_id", "item_id") == [(0, 1)]
+
+
 def test_items_are_split_after_the_last_question_mark(spark):
     texts = ["Who? Where? Here.", "No question.", None]
     benchmark = spark.createDataFrame(list(enumerate(texts)), "item_id int, text string")
