@@ -23,13 +23,13 @@ def near_copies():
     return texts + [f"{prose('passage')} {prose(seed, 30)}" for seed in range(100, 130)]
 
 
+def shingle_set(text, size):
+    words = tuple(ascii_words(text))
+    return {words[start : start + size] for start in range(max(len(words) - size + 1, 1))} - {()}
+
+
 def brute_force(texts, size, threshold):
-    sets = [
-        {
-            tuple(words[start : start + size]) for start in range(max(len(words) - size + 1, 1))
-        } - {()}
-        for words in map(ascii_words, texts)
-    ]
+    sets = [shingle_set(text, size) for text in texts]
     links = {
         (a, b): len(sets[a] & sets[b])
         for a, b in combinations(range(len(texts)), 2)

@@ -75,14 +75,12 @@ def test_scores_equal_the_plain_recursion(spark, tmp_path, order, min_count):
         smoothed = ((n + 0.1) / (model.n_tokens + 0.1 * (len(words) + 1)) for n in counts)
         assert (row.n_tokens, row.n_known) == (len(tokens), sum(map(bool, counts)))
         assert row.unigram_score == pytest.approx(sum(map(math.log10, smoothed)), rel=1e-9)
-        assert row.score == pytest.approx(
-            sum(math.log10(plain.chance(*t)) for t in tokens), rel=1e-9
-        )
+        chances = (plain.chance(context, token) for context, token in tokens)
+        assert row.score == pytest.approx(sum(map(math.log10, chances)), rel=1e-9)
 
     for context, _ in plain.tokens(f"{zipf_text(1)} only this way never seen"):
-        assert sum(
-            plain.chance(context, token) for token in [*words, "unknown"]
-        ) == pytest.approx(1)
+        chances = (plain.chance(context, token) for token in [*words, "unknown"])
+        assert sum(chances) == pytest.approx(1)
 
 
 def test_an_empty_model_scores_repeated_rows_and_null_ids(spark, tmp_path):

@@ -14,9 +14,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 PARTS = [*" ▁\n\t.=aelé日🙂�\U0001f9ff", "    ", "the", "ing", "<s>"]
 TEXTS = st.lists(st.text() | st.lists(st.sampled_from(PARTS), max_size=40).map("".join), max_size=5)
 # Control ids, bytes that are and are not valid UTF-8 together, and pieces of spaces.
-IDS = st.sampled_from(
-    [0, 1, 2, 35, 133, 153, 172, 198, 229, 259, 264, 28705]
-) | st.integers(0, 31999)
+ODD_IDS = [0, 1, 2, 35, 133, 153, 172, 198, 229, 259, 264, 28705]
+IDS = st.sampled_from(ODD_IDS) | st.integers(0, 31999)
 LONG_WORD = "".join(random.Random(1).choices("etaoinshrdlu", k=5000))
 WITHOUT_SPACES = "".join(random.Random(2).choices([*PARTS[2:], *"本語の4Zж", "ст"], k=5000))
 

@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pytest
 from pyarrow import parquet
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -23,7 +24,7 @@ TABLES = ("documents", "embeddings", "labels", "benchmark")
 
 
 def read(folder, name):
-    return parquet.read_table(f"{folder}/{name}").to_pylist()
+    return parquet.read_table(f"{folder}/{name}", partitioning=None).to_pylist()
 
 
 @pytest.fixture(scope="module")
@@ -128,14 +129,33 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir, tmp_path, t
     assert by_id(result).keys() == clean
 
 
+def test_a_stopped_pipeline_resumes_after_its_last_finished_stage(
+    spark, sample_dir, tmp_path, monkeypatch, texts
+):
+    calls = []
+
+    def shorten(spark, docs, sf_dir):
+        calls.append(docs)
+        text = "string(raise_error('disk full'))" if len(calls) == 2 else "substr(text, 2)"
+        return docs.withColumn("text", F.expr(text))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first_cut", shorten), ("last_cut", shorten)])
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    session.conf.set(setting, "10m")
+    with pytest.raises(SparkRuntimeException, match="disk full"):
+        corpus_pipeline.run(session, sample_dir, str(tmp_path))
+    rows = by_id(corpus_pipeline.run(session, sample_dir, str(tmp_path)))
+    assert {n: row.text for n, row in rows.items()} == {n: text[2:] for n, text in texts.items()}
+    assert len(calls) == 3 and session.conf.get(setting) == "10m"
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_every_stage_takes_odd_rows_and_keeps_a_clean_one(spark, sample_dir, texts, leaked, stage):
     labels = read(sample_dir, "labels.parquet")
     good = {row["doc_id"] for row in labels if row["quality"]} - {doc_id for doc_id, _ in leaked}
     clean = texts[min(doc_id for doc_id in good if len(texts[doc_id]) > 1000)]
-    rows, ids = [clean, clean, "no id", "", *ODD_TEXTS], [
-        0, 0, None, 1, *range(2, len(ODD_TEXTS) + 2)
-    ]
+    rows = [clean, clean, "no id", "", *ODD_TEXTS]
+    ids = [0, 0, None, 1, *range(2, len(ODD_TEXTS) + 2)]
     docs = documents(spark, rows, ids, source=[None] * len(rows), lang=[None] * len(rows))
     # Bytes that are no UTF-8, made up for the test.
     docs = docs.withColumn("text", F.expr("if(doc_id = 1, string(X'61FF20E2'), text)"))
