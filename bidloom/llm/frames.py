@@ -61,7 +61,14 @@ def map_partitions(
 ) -> DataFrame:
     """Like `mapInArrow`, for a function that yields columns by name."""
     schema = arrow_schema(ddl)
-    return rows.mapInArrow(lambda batches: (as_batch(out, schema) for out in work(batches)), ddl)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (as_batch(columns, schema) for columns in work(batches))
+        # A worker outlives its tasks, and would keep the memory of the largest that it has run.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return rows.mapInArrow(task, ddl)
 
 
 def map_slices(
