@@ -2,19 +2,23 @@
 
 import json
 import os
+import re
 import string
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, decoders, pre_tokenizers
 
 from bidloom.llm.arrays import as_lists, offsets_of
 from bidloom.llm.words import SPACE, cut, encode_by_word, utf8
 
 _STOPS = ".,:;!?\n"
 _WORDS_PER_CALL = 256
+# A space and Latin letters, which the byte-level pattern leaves in one piece.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏ]+$"
 
 
 def _table(members: bytes) -> np.ndarray:
@@ -52,6 +56,13 @@ def _splits_at_word_starts(definition: dict) -> bool:
     )
 
 
+def _keeps_words_apart(model: dict) -> bool:
+    """Whether merges alone end at the space before a word, as no token reaches across one."""
+    decode = decoders.ByteLevel().decode
+    crossing = (re.search(r"\S ", decode([token])) for token in model["vocab"])
+    return not model.get("ignore_merges") and not any(crossing)
+
+
 class ByteBpe:
     """Gives the library's ids, without special tokens added, but asks it once for each word.
 
@@ -63,6 +74,7 @@ class ByteBpe:
         definition = json.loads(self._definition)
         if not _splits_at_word_starts(definition):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
+        self._words_stay_apart = _keeps_words_apart(definition["model"])
         sizes = {number: len(token) for token, number in definition["model"]["vocab"].items()}
         sizes |= {
             token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]
@@ -81,8 +93,10 @@ class ByteBpe:
             self._tokenizer = Tokenizer.from_str(self._definition)
         return self._tokenizer
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+    def _ask_library(self, words: pa.Array, use_pattern: bool) -> pa.ListArray:
         """Words go to the library in strings of many, and are told apart again by their bytes."""
+        splitter = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=use_pattern)
+        self.tokenizer.pre_tokenizer = splitter
         data, offsets = utf8(words)
         apart = np.append(~_word_starts(data)[offsets[:-1]], True)
         apart[::_WORDS_PER_CALL] = True
@@ -92,6 +106,13 @@ class ByteBpe:
         ids = np.fromiter(chain.from_iterable(encoded), np.int32)
         return as_lists(ids, np.searchsorted(offsets_of(self._n_bytes[ids]), offsets))
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Half of the library's time goes to its pattern, which plain words do not need."""
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        mixed = ~(plain & self._words_stay_apart)
+        parts = [self._ask_library(words.filter(mixed == kind), kind) for kind in (False, True)]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(mixed, kind="stable")))
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A null text has none."""
         data, offsets = utf8(texts)

@@ -1,3 +1,4 @@
+import json
 from itertools import accumulate
 
 import numpy as np
@@ -32,10 +33,21 @@ def library_ids():
 @settings(deadline=None, max_examples=500)
 @given(TEXTS)
 @example(ODD_TEXTS)
+@example([prose(1, lang="cc"), "".join(f" {chr(code)} a{chr(code)}b" for code in range(0x260))])
 def test_encoding_by_words_equals_the_library(encoder, library_ids, texts):
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == list(map(library_ids, texts))
 
 
+def test_a_merge_across_words_is_never_applied(tmp_path, library_ids):
+    definition = json.loads(Tokenizer.from_file(tokenizer_path(BYTE_BPE_FILE)).to_str())
+    # A merge of " of" and " the", made up for the test. The pattern keeps it from ever applying.
+    definition["model"]["vocab"]["ĠofĠthe"] = 50_257
+    definition["model"]["merges"].append(["Ġof", "Ġthe"])
+    (tmp_path / "wide.json").write_text(json.dumps(definition))
+    ids = ByteBpe(str(tmp_path / "wide.json")).encode(pa.array(["one of the few"]))
+    assert ids.to_pylist() == [library_ids("one of the few")]
+
+
 def test_a_tokenizer_that_normalises_is_refused():
     with pytest.raises(ValueError):
         ByteBpe(tokenizer_path("word_bpe_49k.json"))
