@@ -106,15 +106,15 @@ class KatzModel:
         folder: str,
         order: int = 3,
         reliable: int = 5,
-        min_count: int = 2,
+        min_count: int = 1,
         waves: int = 3,
         shard_bytes: int = 8 * 1024**2,
     ) -> "KatzModel":
         """Learn from the `text` of every row, repeated or not, and store the model in `folder`.
 
         Words lie between ASCII white space, and A-Z count as a-z; a null text is just an end mark.
-        Counts above `reliable` are not discounted. As Katz suggests, an n-gram of several tokens
-        seen fewer than `min_count` times gives all its mass to the backoff; every word is kept.
+        Counts above `reliable` are not discounted. Every n-gram is kept unless `min_count` is
+        raised; then one of several tokens seen less often gives all its mass to the backoff.
         Without any row, all the probability goes to the unknown word.
 
         There is a shard for every `shard_bytes` of text. They are counted in `waves` parts, one

@@ -7,6 +7,7 @@ import pytest
 
 from bidloom.llm.katz import KatzModel, good_turing
 from bidloom.llm.katz_scoring import score_documents
+from bidloom.llm.queries import language_model_scores
 from tests.llm.corpus import ODD_TEXTS, ascii_words, by_id, documents
 
 
@@ -83,6 +84,19 @@ def test_scores_equal_the_plain_recursion(spark, tmp_path, order, min_count):
         assert sum(chances) == pytest.approx(1)
 
 
+def test_the_usual_model_keeps_n_grams_seen_once(spark, tmp_path):
+    texts = list(map(zipf_text, range(200)))
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = by_id(language_model_scores(spark, str(tmp_path)))
+    training = [text for number, text in enumerate(texts) if not rows[number].held_out]
+    plain = PlainKatz(training, order=3, min_count=1)
+
+    assert 0 < len(training) < len(texts)
+    for number, text in enumerate(texts):
+        chances = (plain.chance(context, token) for context, token in plain.tokens(text))
+        assert rows[number].score == pytest.approx(sum(map(math.log10, chances)), rel=1e-9)
+
+
 def test_an_empty_model_scores_repeated_rows_and_null_ids(spark, tmp_path):
     model = KatzModel.train(documents(spark, []), str(tmp_path))
     scores = score_documents(documents(spark, ["a b", "a b", None], [1, 1, None]), model)
