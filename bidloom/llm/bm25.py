@@ -59,6 +59,11 @@ class Bm25Index:
         """The number of each word among the terms, or -1 if no entry has it."""
         return find(self.terms, hashes)
 
+    def scores(self, terms: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """The score of one list of distinct terms for each of `entries`, however low it is."""
+        places = find(self._postings, terms[:, None] * self.n_entries + entries)
+        return np.where(places >= 0, self._weights[places], 0).sum(axis=0)
+
     def search(self, terms: np.ndarray, offsets: np.ndarray, threshold: float) -> Iterator[Hits]:
         """All (queries, entries, scores) at or above `threshold`, for lists of distinct terms."""
         threshold -= _ROUNDING

@@ -1,5 +1,6 @@
-"""Find test items in training texts: retrieve them for every passage by BM25, then verify."""
+"""Find test items in training texts: retrieve them by BM25 and by shared runs, then verify."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.llm.arrays import offsets_of, owners, run_offsets
+from bidloom.llm.arrays import GOLDEN, find, offsets_of, owners, ranges, run_offsets
 from bidloom.llm.bm25 import Bm25Index
 from bidloom.llm.frames import Columns, map_slices, texts_of, without
 from bidloom.llm.words import ALPHANUMERIC, SPACE, Words, utf8
@@ -52,6 +53,15 @@ def _covered(field: Sequence[int], region: Sequence[int], size: int) -> int:
     return len({start + step for start, run in runs if run in present for step in range(size)})
 
 
+def _run_keys(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the run of `size` words that starts at each place."""
+    keys = np.zeros(max(len(hashes) - size + 1, 0), np.uint64)
+    for step in range(size):
+        keys *= GOLDEN
+        keys += hashes[step : step + len(keys)]
+    return keys
+
+
 @dataclass(frozen=True)
 class LeakRules:
     """When a text holds a test item.
@@ -62,6 +72,10 @@ class LeakRules:
     the passage, `min_overlap` of its question's words, or of all its words, lie in runs of
     `run_words` that the text shares; a question shorter than one run never suffices by itself.
     However long an item is, `enough_words` of it in such runs are a leak.
+
+    A quotation of common words, or one spread over several pieces, can score arbitrarily low. So
+    an item is also retrieved wherever a text shares enough runs with it, and `min_bm25` never
+    decides whether it has leaked.
     """
 
     stride: int = 64
@@ -71,6 +85,54 @@ class LeakRules:
     enough_words: int = 50
 
 
+class _RunIndex:
+    """The runs of some items. They bound from above what verification can find in a text."""
+
+    def __init__(self, fields: Sequence[tuple[list[int], list[int]]], rules: LeakRules):
+        self.sizes, self.needed = {rules.run_words}, np.zeros(len(fields), int)
+        postings = []
+        for item, (question, answer) in enumerate(fields):
+            needed = min(int(rules.min_overlap * len(question + answer)), rules.enough_words)
+            short = [field for field in (question, answer) if 0 < len(field) < rules.run_words]
+            sought = [(question + answer, rules.run_words)]
+            # Fields such as "yes" stand everywhere. Unless they suffice, they count as quoted.
+            if sum(map(len, short)) < needed:
+                needed -= sum(map(len, short))
+            else:
+                sought += [(field, len(field)) for field in short]
+            if len(question) >= rules.run_words:
+                needed = min(needed, int(rules.min_overlap * len(question)))
+            self.needed[item], covers = needed, Counter()
+            for words, size in sought:
+                self.sizes.add(size)
+                for key in _run_keys(np.array(words, np.uint64), size).tolist():
+                    covers[key] += size
+            postings.append(np.array([(key, item, n) for key, n in covers.items()], "u8, i4, i4"))
+        postings = np.concatenate(postings)
+        order = np.argsort(postings["f0"])
+        keys, self.items, self.covers = (postings[name][order] for name in postings.dtype.names)
+        self.borders = run_offsets(keys)
+        self.keys = keys[self.borders[:-1]]
+
+    def search(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """Every (text, item, ascending places of their shared runs) that may amount to a leak."""
+        found = [find(self.keys, _run_keys(hashes, size)) for size in self.sizes]
+        places = np.concatenate([np.flatnonzero(runs >= 0) for runs in found])
+        order = np.argsort(places)
+        places, shared = places[order], np.concatenate([runs[runs >= 0] for runs in found])[order]
+        borders = np.searchsorted(places, offsets)
+        for text in np.flatnonzero(np.diff(borders)).tolist():
+            own = slice(borders[text], borders[text + 1])
+            runs = np.unique(shared[own])
+            n_items = self.borders[runs + 1] - self.borders[runs]
+            postings, runs = ranges(self.borders[runs], n_items), np.repeat(runs, n_items)
+            items, numbers = np.unique(self.items[postings], return_inverse=True)
+            enough = np.bincount(numbers, self.covers[postings]) >= self.needed[items]
+            for number in np.flatnonzero(enough):
+                quoting = np.isin(shared[own], runs[numbers == number])
+                yield text, int(items[number]), places[own][quoting] - offsets[text]
+
+
 class _Detector:
     """The index of some test items, with their words for verification."""
 
@@ -85,10 +147,11 @@ class _Detector:
         ]
         # Pieces of similar length have similar weights, which keeps the block maxima tight.
         pieces.sort(key=lambda piece: len(piece[0]))
-        self.items = [item for _, item in pieces]
+        self.items = np.array([item for _, item in pieces], int)
         if pieces:
             words = [piece for piece, _ in pieces]
             self.index = Bm25Index(np.concatenate(words), offsets_of(list(map(len, words))))
+            self.runs = _RunIndex(self.fields, rules)
 
     def _entries(self, question: list[int], answer: list[int]) -> Iterator[list[int]]:
         """The whole item, and also its question where a long answer would outweigh that."""
@@ -115,9 +178,27 @@ class _Detector:
         for found, pieces, scores in self.index.search(terms, queries, self.rules.min_bm25):
             texts = np.searchsorted(first_passage, found, side="right") - 1
             starts = (found - first_passage[texts]) * stride
-            items = [self.items[piece] for piece in pieces]
+            items = self.items[pieces].tolist()
             yield from zip(texts.tolist(), starts.tolist(), items, scores.tolist())
 
+    def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> dict[tuple, float | None]:
+        """Every (text, first word of a passage, item) that may leak, and its score if known."""
+        found, stride = {}, self.rules.stride
+        for text, start, item, score in self._retrieve(hashes, offsets):
+            found[text, start, item] = max(score, found.get((text, start, item), 0))
+        for text, item, places in self.runs.search(hashes, offsets):
+            length = sum(map(len, self.fields[item]))
+            starts = np.arange(0, max(offsets[text + 1] - offsets[text] - stride, 1), stride)
+            first, last = np.searchsorted(places, [starts - length, starts + 2 * stride + length])
+            for start in starts[first < last].tolist():
+                found.setdefault((text, start, item))
+        return found
+
+    def _score(self, passage: np.ndarray, item: int) -> float:
+        """The score of a passage's words for the item's best piece."""
+        terms = self.index.term_numbers(np.unique(passage))
+        return self.index.scores(terms[terms >= 0], np.flatnonzero(self.items == item)).max().item()
+
     def _overlaps(self, words: np.ndarray, start: int, end: int, item: int) -> tuple | None:
         """The shares of the item, its question and its answer around a passage, if it leaked."""
         question, answer = self.fields[item]
@@ -135,11 +216,12 @@ class _Detector:
         """The best verified passage for each row and item."""
         hashes, offsets = _words(batch["text"])
         best: dict[tuple[int, int], tuple] = {}
-        for text, start, item, score in self._retrieve(hashes, offsets) if self.items else ():
+        candidates = self._candidates(hashes, offsets) if len(self.items) else {}
+        for (text, start, item), score in candidates.items():
             words = hashes[offsets[text] : offsets[text + 1]]
             end = min(start + 2 * self.rules.stride, len(words))
             if overlaps := self._overlaps(words, start, end, item):
-                score = round(score, 6)
+                score = round(score or self._score(words[start:end], item), 6)
                 found = (overlaps[0], score, -start), (start, end, score, *overlaps)
                 best[text, item] = max(found, best.get((text, item), found))
         texts, items = np.array(list(best), np.int64).reshape(-1, 2).T

@@ -77,6 +77,30 @@ def test_a_long_quotation_leaks_although_it_is_a_small_part_of_its_item(spark):
     assert eighths == [(n, 1) for n in range(len(texts))]
 
 
+@pytest.mark.parametrize("length, quoted", [(256, 50), (59, 30), (20, 10)])
+def test_the_shortest_leaking_quotation_is_found_at_every_offset(spark, length, quoted):
+    words = prose("story", length).split()
+    offsets = range(length - quoted + 1)
+    texts = [
+        " ".join(["before"] * n + words[n : n + size] + ["after"] * 70)
+        for size in (quoted, quoted - 1)
+        for n in offsets
+    ]
+    leaks = find_leaks(documents(spark, texts), items(spark, (1, " ".join(words), None)))
+    found = sorted(row[:] for row in leaks.select("doc_id", "item_id", "overlap").collect())
+    assert found == [(n, 1, quoted / length) for n in offsets]
+
+
+def test_a_leak_is_found_however_low_it_scores(spark):
+    story, common = [f"w{n}" for n in range(640)], "which of the following is"
+    rows = [(1, " ".join(story), None), (2, f"{common} k l m n o", None), (3, "p q", "of the")]
+    rows += [(n, f"{common} {prose(n, 30)}", None) for n in range(10, 90)]
+    scattered = " and ".join(" ".join(story[n : n + 5]) for n in range(0, 640, 64))
+    leaks = find_leaks(documents(spark, [scattered, common]), items(spark, *rows))
+    assert rows_of(leaks, "doc_id", "item_id") == [(0, 1), (1, 2), (1, 3)]
+    assert all(0 < row.bm25 < 0.2 for row in leaks.collect())
+
+
 def test_question_and_answer_are_verified_separately(spark):
     texts = [
         f"{QUESTION} {ANSWER}",
