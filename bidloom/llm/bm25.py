@@ -6,6 +6,7 @@ cursor (Dimopoulos, Nepomnyachiy and Suel, SIGIR 2013).
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -19,11 +20,22 @@ _CURSORS_PER_PASS = 256 * 1024
 _ROUNDING = 1e-9
 
 
+@dataclass(frozen=True)
+class Collection:
+    """All entries, in whichever index. `having` counts those with each of the ascending `terms`."""
+
+    n_entries: int
+    mean_length: float
+    terms: np.ndarray
+    having: np.ndarray
+
+
 class Bm25Index:
     """An index of entries, given as the hashes of their words and the offsets of each entry.
 
     A query is a set of terms. Its score for an entry is their BM25 score as a share of what the
-    entry's own text would get, so one threshold suits short entries and long ones.
+    entry's own text would get, so one threshold suits short entries and long ones. Entries that
+    are part of a larger `collection` score as they would in one index of it all.
     """
 
     def __init__(
@@ -33,6 +45,7 @@ class Bm25Index:
         k1: float = 1.2,
         b: float = 0.75,
         block_size: int = 8,
+        collection: Collection | None = None,
     ):
         lengths = np.diff(offsets)
         self.n_entries, self._n_blocks = len(lengths), -(-len(lengths) // block_size)
@@ -41,9 +54,11 @@ class Bm25Index:
         self._postings, counts = np.unique(occurrences, return_counts=True)
         terms, self._entries = np.divmod(self._postings, len(lengths))
 
-        having = np.bincount(terms)[terms]
-        rarity = np.log(1 + (len(lengths) - having + 0.5) / (having + 0.5))
-        damping = k1 * (1 - b + b * lengths[self._entries] / lengths.mean())
+        if collection is None:
+            collection = Collection(len(lengths), lengths.mean(), self.terms, np.bincount(terms))
+        having = collection.having[find(collection.terms, self.terms)][terms]
+        rarity = np.log(1 + (collection.n_entries - having + 0.5) / (having + 0.5))
+        damping = k1 * (1 - b + b * lengths[self._entries] / collection.mean_length)
         weights = rarity * counts * (k1 + 1) / (counts + damping)
         self._weights = weights / np.bincount(self._entries, weights)[self._entries]
 

@@ -9,18 +9,34 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.llm.arrays import GOLDEN, find, offsets_of, owners, ranges, run_offsets
-from bidloom.llm.bm25 import Bm25Index
-from bidloom.llm.frames import Columns, map_slices, texts_of, without
+from bidloom.llm.arrays import (
+    GOLDEN,
+    as_binaries,
+    as_lists,
+    find,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+    sort_hashes,
+)
+from bidloom.llm.bm25 import Bm25Index, Collection
+from bidloom.llm.frames import Columns, arrow_schema, map_partitions, slices, texts_of, without
 from bidloom.llm.words import ALPHANUMERIC, SPACE, Words, utf8
 from bidloom.runtime import checkpoint
+from bidloom.sources.files import scratch_folder, write_table
 
 _MEASURES = ["start", "end", "bm25", "overlap", "question_overlap", "answer_overlap"]
 _LEAK = """doc_id bigint, text_key bigint, item_id bigint, start bigint, end bigint, bm25 double,
     overlap double, question_overlap double, answer_overlap double"""
+_PIECE = "share bigint, words array<bigint>"
+_INDEX = "share bigint, place bigint, data binary"
+# An index is stored in rows of this size, so that no JVM has to hold it in one piece.
+_INDEX_ROW_BYTES = 256 * 1024
 
 # The first two UTF-8 bytes of the General Punctuation and CJK Symbols and Punctuation blocks.
 _WIDE_PUNCTUATION = (0xE280, 0xE281, 0xE380)
@@ -85,6 +101,28 @@ class LeakRules:
     enough_words: int = 50
 
 
+def _fields(items: pa.Table) -> list[tuple[list[int], list[int]]]:
+    return list(zip(_word_lists(items["question"]), _word_lists(items["answer"])))
+
+
+def _entries(question: list[int], answer: list[int], rules: LeakRules) -> Iterator[list[int]]:
+    """The whole item, and also its question where a long answer would outweigh that."""
+    if question or answer:
+        yield question + answer
+    if rules.run_words <= len(question) < 2 * len(answer):
+        yield question
+
+
+def _pieces(fields: Sequence[tuple], rules: LeakRules) -> list[tuple[np.ndarray, int]]:
+    """The words of every piece that is indexed, and the number of its item."""
+    return [
+        (piece, item)
+        for item, (question, answer) in enumerate(fields)
+        for words in _entries(question, answer, rules)
+        for piece in np.array_split(np.array(words, np.uint64), -(-len(words) // rules.stride))
+    ]
+
+
 class _RunIndex:
     """The runs of some items. They bound from above what verification can find in a text."""
 
@@ -136,29 +174,16 @@ class _RunIndex:
 class _Detector:
     """The index of some test items, with their words for verification."""
 
-    def __init__(self, items: pa.Table, rules: LeakRules):
+    def __init__(self, items: pa.Table, rules: LeakRules, collection: Collection):
         self.rules, self.item_ids = rules, items["item_id"].combine_chunks()
-        self.fields = list(zip(_word_lists(items["question"]), _word_lists(items["answer"])))
-        pieces = [
-            (piece, item)
-            for item, (question, answer) in enumerate(self.fields)
-            for words in self._entries(question, answer)
-            for piece in np.array_split(np.array(words, np.uint64), -(-len(words) // rules.stride))
-        ]
+        self.fields = _fields(items)
         # Pieces of similar length have similar weights, which keeps the block maxima tight.
-        pieces.sort(key=lambda piece: len(piece[0]))
+        pieces = sorted(_pieces(self.fields, rules), key=lambda piece: len(piece[0]))
         self.items = np.array([item for _, item in pieces], int)
-        if pieces:
-            words = [piece for piece, _ in pieces]
-            self.index = Bm25Index(np.concatenate(words), offsets_of(list(map(len, words))))
-            self.runs = _RunIndex(self.fields, rules)
-
-    def _entries(self, question: list[int], answer: list[int]) -> Iterator[list[int]]:
-        """The whole item, and also its question where a long answer would outweigh that."""
-        if question or answer:
-            yield question + answer
-        if self.rules.run_words <= len(question) < 2 * len(answer):
-            yield question
+        words = [piece for piece, _ in pieces]
+        offsets = offsets_of(list(map(len, words)))
+        self.index = Bm25Index(np.concatenate(words), offsets, collection=collection)
+        self.runs = _RunIndex(self.fields, rules)
 
     def _retrieve(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
         """Every (text, first word of a passage, item, score) that reaches the threshold."""
@@ -216,8 +241,7 @@ class _Detector:
         """The best verified passage for each row and item."""
         hashes, offsets = _words(batch["text"])
         best: dict[tuple[int, int], tuple] = {}
-        candidates = self._candidates(hashes, offsets) if len(self.items) else {}
-        for (text, start, item), score in candidates.items():
+        for (text, start, item), score in self._candidates(hashes, offsets).items():
             words = hashes[offsets[text] : offsets[text + 1]]
             end = min(start + 2 * self.rules.stride, len(words))
             if overlaps := self._overlaps(words, start, end, item):
@@ -240,19 +264,63 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
+def _indexes(items: DataFrame, rules: LeakRules, folder: str) -> Iterator[bytes]:
+    """A pickled detector for each `share` of the items that has words, built on the executors."""
+    schema = arrow_schema(_INDEX)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            if found := _pieces(_fields(pa.table(batch)), rules):
+                words, rows = zip(*found)
+                lists = as_lists(np.concatenate(words), offsets_of(list(map(len, words))))
+                yield {"share": batch["share"].take(list(rows)), "words": lists}
+
+    pieces = write_table(map_partitions(items, cut, _PIECE), f"{folder}/pieces")
+    totals = pieces.selectExpr("count(*)", "sum(size(words))", "collect_set(share)")
+    n_pieces, n_words, shares = totals.first()
+    terms = (
+        pieces.selectExpr("share", "explode(array_distinct(words)) AS term")
+        .groupBy("share", "term")
+        .count()
+        .selectExpr("share", "term", "sum(count) OVER (PARTITION BY term) AS n_having")
+    )
+
+    def build(own: pa.Table, counts: pa.Table) -> pa.Table:
+        if not len(counts):
+            return schema.empty_table()
+        hashes, origins = sort_hashes(counts["term"].to_numpy().view(np.uint64))
+        having = counts["n_having"].to_numpy()[origins]
+        collection = Collection(n_pieces, n_words / n_pieces, hashes, having)
+        data = np.frombuffer(cloudpickle.dumps(_Detector(own, rules, collection)), np.uint8)
+        places = np.arange(0, len(data), _INDEX_ROW_BYTES)
+        rows = as_binaries(data, np.append(places, len(data)))
+        return pa.table([pa.repeat(own["share"][0], len(rows)), places, rows], schema=schema)
+
+    built = items.groupBy("share").cogroup(terms.groupBy("share")).applyInArrow(build, _INDEX)
+    stored = write_table(built, f"{folder}/indexes", partition_by=["share"])
+    for share in sorted(shares):
+        rows = stored.where(F.col("share") == share).orderBy("place").toLocalIterator()
+        yield b"".join(row.data for row in rows)
+
+
 def _leaks(docs: DataFrame, items: DataFrame, rules: LeakRules, index_bytes: int) -> DataFrame:
     fields = (f"make_valid_utf8(string({name})) AS {name}" for name in ("question", "answer"))
     items = items.selectExpr("bigint(item_id)", *fields).distinct()
     size = items.selectExpr("sum(8 + octet_length(concat_ws(' ', question, answer)))").first()[0]
     n_indexes = -(-(size or 1) // index_bytes)
+    items = items.withColumn("share", F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes)))
     keyed = {"text_key": F.xxhash64("text"), "text": F.make_valid_utf8("text")}
     texts = texts_of(docs).withColumns(keyed)
 
-    def search(number: int) -> DataFrame:
-        share = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes)) == number)
-        return checkpoint(map_slices(texts, _Detector(share.toArrow(), rules).leaks, _LEAK))
+    def search(index: bytes) -> DataFrame:
+        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            return map(cloudpickle.loads(index).leaks, slices(batches))
+
+        return checkpoint(map_partitions(texts, work, _LEAK))
 
-    return reduce(DataFrame.union, map(search, range(n_indexes)))
+    with scratch_folder(docs.sparkSession) as scratch:
+        found = list(map(search, _indexes(items, rules, scratch)))
+    return reduce(DataFrame.union, found or [docs.sparkSession.createDataFrame([], _LEAK)])
 
 
 def find_leaks(
@@ -267,6 +335,7 @@ def find_leaks(
 
     Every executor receives the index, and no text is shuffled. A benchmark of more than
     `index_bytes` is dealt into indexes of that size, and the documents are read once for each.
+    Words are weighed over the whole benchmark, so the result does not depend on how it is dealt.
     """
     return _leaks(docs, items, rules, index_bytes).drop("text_key")
 

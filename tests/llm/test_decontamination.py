@@ -129,6 +129,15 @@ def test_odd_items_and_rows_over_several_indexes(spark):
     assert decontaminate(docs, items(spark).limit(0)).count() == len(texts)
 
 
+def test_scores_do_not_depend_on_how_the_benchmark_is_dealt(spark):
+    benchmark = items(spark, (1, prose("long", 300), ANSWER), (2, None, None))
+    texts = [prose(f"item {seed}", 10 + seed) for seed in range(30)] + [prose("long", 55)]
+    docs = documents(spark, texts)
+    whole = sorted(find_leaks(docs, benchmark).collect())
+    assert len(whole) == len(texts) and all(row.bm25 < 1 for row in whole)
+    assert sorted(find_leaks(docs, benchmark, index_bytes=3000).collect()) == whole
+
+
 def test_an_item_that_is_not_valid_utf8_is_still_found(spark):
     spoilt = items(spark, (1, QUESTION, None)).selectExpr(
         "item_id", "question", "string(X'61FF20E2') AS answer"
