@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bidloom.operators.quality import with_problems
 from bidloom.operators.sheets import clashing_sheets, conform_sheets
 from bidloom.runtime import run_together
-from bidloom.sources.files import write_table
+from bidloom.sources.files import write_apart, write_table
 from bidloom.sources.workbooks import read_workbooks
 
 
@@ -36,4 +36,4 @@ def scan_workbooks(deliveries: DataFrame, output: str) -> DataFrame:
 def quarantine_history(history: DataFrame, output: str) -> DataFrame:
     """Write every row, with its `problems`, under `outcome=sound` or `outcome=quarantine`."""
     outcome = F.expr("if(problems IS NULL, 'sound', 'quarantine')")
-    return write_table(with_problems(history).withColumn("outcome", outcome), output, ["outcome"])
+    return write_apart(with_problems(history).withColumn("outcome", outcome), output, "outcome")
