@@ -1,5 +1,7 @@
 """NumPy helpers for many short lists that are kept as one flat array and its offsets."""
 
+import struct
+
 import numpy as np
 import pyarrow as pa
 
@@ -7,6 +9,9 @@ import pyarrow as pa
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# The type and size in bytes of a compressed array.
+_HEADER = "<3sQ"
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers. Different values stay different."""
@@ -94,6 +99,25 @@ def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(ordered[places] == wanted, places, -1)
 
 
+def find_hashes(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """`find` for distinct, evenly spread hashes, whose leading bits all but tell their place."""
+    if not len(ordered):
+        return np.full(len(wanted), -1)
+    low, high = ordered[0], ordered[-1]
+    shift = np.uint64(max(int(high - low).bit_length() - len(ordered).bit_length(), 0))
+    slots = ordered - low
+    slots >>= shift
+    starts = offsets_of(np.bincount(slots.view(np.int64)))
+    within = np.clip(wanted, low, high)
+    places = starts[((within - low) >> shift).view(np.int64)]
+    behind = np.flatnonzero(ordered[places] < within)
+    while len(behind):
+        places[behind] = further = places[behind] + 1
+        behind = behind.compress(ordered[further] < within[behind])
+    places[ordered[places] != wanted] = -1
+    return places
+
+
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """An Arrow column of lists. Spark has no unsigned type, so hashes keep only their bits."""
     if isinstance(values, np.ndarray) and values.dtype == np.uint64:
@@ -119,3 +143,27 @@ def as_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def from_binaries(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
     """The values of all rows of such a column, one after another."""
     return np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), kind)
+
+
+def compress(values: np.ndarray) -> bytes:
+    """A long array of doubles, or of integers that are not negative, in few bytes and exactly.
+
+    Integers take their narrowest type. All their first bytes are put together, then all second
+    ones and so on, since the high bytes are much alike even where the low ones are random.
+    """
+    data = values
+    if values.dtype.kind != "f":
+        values = values.astype(np.min_scalar_type(values.max(initial=0)))
+        data = values.view(np.uint8).reshape(-1, values.itemsize).T
+    header = struct.pack(_HEADER, values.dtype.str.encode(), values.nbytes)
+    return header + pa.compress(data.tobytes(), "zstd", asbytes=True)
+
+
+def decompress(data: bytes) -> np.ndarray:
+    """The values that `compress` was given."""
+    name, size = struct.unpack_from(_HEADER, data)
+    kind, body = np.dtype(name.decode()), memoryview(data)[struct.calcsize(_HEADER) :]
+    plain = np.frombuffer(pa.decompress(body, size, "zstd", asbytes=True), np.uint8)
+    if kind.kind != "f":
+        plain = np.stack(list(plain.reshape(kind.itemsize, -1)), axis=1).ravel()
+    return plain.view(kind)

@@ -5,33 +5,42 @@
 
 Counts are discounted by Good and Turing's estimate. `backoff(h)` spreads exactly the mass that this
 frees, so the probabilities after any context add up to 1. What the single words free goes to the
-unknown word. A model is a folder with a table `grams/n=<n>` for each length and a `model.json`.
+unknown word.
+
+A model is a folder with a `model.json` and two tables of n-grams. `counts` has their keys and
+counts. `contexts` has, in the same order, the two sums from which a backoff weight follows: what
+the discounts have `freed` of the n-grams that continue a context, and `taken_below`, the discounted
+counts of those n-grams' suffixes. Executors open the tables through Arrow's file systems.
 """
 
 import json
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
 from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidloom.llm.arrays import sort_hashes
-from bidloom.llm.frames import Columns, map_partitions
-from bidloom.llm.ngrams import START_KEY, by_shard, count_ngrams
-from bidloom.operators.joins import lookup
+from bidloom.llm.arrays import compress, decompress, find_hashes, from_binaries
+from bidloom.llm.frames import Columns, texts_of
+from bidloom.llm.ngram_lookup import Block, Sources, map_blocks
+from bidloom.llm.ngrams import (
+    NO_KEY,
+    by_shard,
+    count_ngrams,
+    read_shard,
+    reduce_shards,
+    write_shards,
+)
 from bidloom.runtime import transient_shuffles
-from bidloom.sources.files import read_note, scratch_folder, write_note, write_table
-
-# What the model knows of an n-gram, and what stands in where it does not list one.
-UNLISTED = {"count": 0.0, "total": 0.0, "backoff": 1.0}
-VALUES = ", ".join(f"{name} binary" for name in UNLISTED)
+from bidloom.sources.files import absolute, read_note, scratch_folder, write_note, write_table
 
-_TABLE = f"shard int, n int, keys binary, {VALUES}"
+_SUMS = ("freed", "taken_below")
+_CONTEXTS = "shard int, n int, freed binary, taken_below binary"
 
 
 def good_turing(n_grams: Mapping[int, int], reliable: int) -> list[float]:
@@ -52,35 +61,6 @@ def good_turing(n_grams: Mapping[int, int], reliable: int) -> list[float]:
     return [discounted(count) for count in counts]
 
 
-def _discounted(table: Sequence[float], count: str = "count") -> Column:
-    listed = F.when(F.col(count) <= len(table), F.lit(list(table))[F.col(count).cast("int") - 1])
-    return listed.otherwise(F.col(count))
-
-
-def _weigh_contexts(
-    shorter: DataFrame, longer: DataFrame, discounts: Sequence[Sequence[float]]
-) -> DataFrame:
-    """Add to each n-gram of `shorter` what the n-grams of `longer` that continue it take.
-
-    `taken` is their discounted counts, and `taken_below` those of their suffixes. A context from
-    which the discounts free nothing counts one more occurrence, so that no token is impossible.
-    """
-    suffixes = shorter.selectExpr("key AS suffix", "count AS suffix_count")
-    continued = (
-        lookup(longer.select("context", "suffix", "count"), suffixes, ["suffix"], "inner")
-        .groupBy(F.col("context").alias("key"))
-        .agg(
-            F.sum(_discounted(discounts[1])).alias("taken"),
-            F.sum(_discounted(discounts[0], "suffix_count")).alias("taken_below"),
-        )
-    )
-    return (
-        shorter.join(continued, "key", "left")
-        .fillna(0.0, ["taken", "taken_below"])
-        .withColumn("total", F.expr("count + int(count - taken < 1e-6)"))
-    )
-
-
 @dataclass(frozen=True)
 class KatzModel:
     """A stored model.
@@ -119,22 +99,21 @@ class KatzModel:
 
         There is a shard for every `shard_bytes` of text. They are counted in `waves` parts, one
         after another, each of which reads the texts again but needs only its share of local disk.
+        The contexts, which move more data, are summed in two parts more than that.
         """
-        spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string"))
+        spark, texts = docs.sparkSession, texts_of(docs.select(F.lit(0).alias("doc_id"), "text"))
         n_shards = (texts.select(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes + 1
         borders = sorted({n_shards * wave // waves for wave in range(waves + 1)})
-        with scratch_folder(spark) as scratch, transient_shuffles(spark):
-            parts = [
-                write_table(
-                    count_ngrams(texts, order, min_count, n_shards, range(first, end)),
-                    f"{scratch}/counts-{first}",
-                    partition_by=["n"],
-                )
-                for first, end in pairwise(borders)
-            ]
-            counts = reduce(DataFrame.union, parts)
+        folder = absolute(spark, str(folder))
+        with transient_shuffles(spark):
+            for first, end in pairwise(borders):
+                shards = range(first, end)
+                counts = count_ngrams(texts, order, min_count, n_shards, shards, reliable + 2)
+                write_shards(counts, f"{folder}/counts", append=first > 0)
+            counts = spark.read.schema(counts.schema).parquet(f"{folder}/counts")
             model = cls._summarise(counts, folder, order, n_shards, reliable)
-            model._write_tables(counts.where("key IS NOT NULL"), scratch)
+            if order > 1:
+                model._write_contexts(texts, min(waves + 2, n_shards))
         summary = {name: value for name, value in asdict(model).items() if name != "folder"}
         write_note(spark, f"{folder}/model.json", json.dumps(summary))
         return model
@@ -142,15 +121,24 @@ class KatzModel:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "KatzModel":
         """The model in `folder`. One that was never finished has no summary, which is an error."""
+        folder = absolute(spark, str(folder))
         return cls(folder, **json.loads(read_note(spark, f"{folder}/model.json")))
 
-    def values(self, n: int) -> list[str]:
-        """What is stored of `n`-grams. The longest are no contexts, and have only a count."""
-        return list(UNLISTED) if n < self.order else ["count"]
+    def sources(self) -> list[Sources]:
+        """What is stored for each n from 1 up. The longest n-grams are no contexts."""
+        counts = {f"{self.folder}/counts": ["count"]}
+        return [counts | {f"{self.folder}/contexts": _SUMS}] * (self.order - 1) + [counts]
+
+    def fractions(self) -> list[float]:
+        """The sums that most contexts have: what is kept and what is freed of one small count."""
+        small = [pair for table in self.discounted for pair in enumerate(table, start=1)]
+        return [part for count, kept in small for part in (kept, count - kept)]
 
-    def tables(self, spark: SparkSession) -> DataFrame:
-        """Rows with some `keys` of one `shard` and length `n`, and their values as doubles."""
-        return spark.read.schema(_TABLE).parquet(f"{self.folder}/grams")
+    def discount(self, n: int, counts: np.ndarray) -> np.ndarray:
+        """What remains of the counts of `n`-grams."""
+        table = self.discounted[n - 1]
+        reduced = np.take([0, *table], counts.astype(int), mode="clip")
+        return np.where(counts > len(table), counts, reduced)
 
     @classmethod
     def _summarise(
@@ -158,48 +146,65 @@ class KatzModel:
     ) -> "KatzModel":
         """The model's totals and discounts, from how many n-grams have each small count."""
         classes = (
-            counts.where(~F.col("key").eqNullSafe(START_KEY))
-            .groupBy("n", F.least("count", F.lit(reliable + 2)))
-            .agg(F.sum("n_grams"), F.expr("sum(n_grams * count)"))
+            counts.select("n", F.posexplode("n_grams").alias("count", "number"))
+            .groupBy("n", "count")
+            .agg(F.sum("number"))
             .collect()
         )
         n_grams = defaultdict(dict)
-        for n, count, number, _ in classes:
+        for n, count, number in classes:
             n_grams[n][count] = number
         discounts = [good_turing(n_grams[n], reliable) for n in range(1, order + 1)]
-        n_tokens = sum(occurrences for n, _, _, occurrences in classes if n == 1)
+        n_tokens = counts.where("n = 1").select(F.sum("occurrences")).first()[0] or 0
         freed = sum((c - kept) * n_grams[1].get(c, 0) for c, kept in enumerate(discounts[0], 1))
         total, unknown = (n_tokens, freed) if freed else (n_tokens + 1, 1.0)
         n_types = sum(n_grams[1].values())
         return cls(folder, order, n_shards, n_tokens, n_types, total, unknown, discounts)
 
-    def _write_tables(self, counts: DataFrame, scratch: str) -> None:
-        """Work out the backoff weights from the shortest contexts up, and store each length."""
-        backoff = F.expr("(1 - taken / total) / (1 - taken_below / total_below)")
-        below = None
-        for n in range(1, self.order):
-            shorter, longer = counts.where(f"n = {n}"), counts.where(f"n = {n + 1}")
-            table = _weigh_contexts(shorter, longer, self.discounted[n - 1 :])
-            if below is None:
-                table = table.withColumn("total_below", F.lit(self.total))
-            else:
-                table = lookup(table, below, ["suffix"], "inner")
-            table = table.withColumn("backoff", backoff).select("key", *UNLISTED)
-            if n + 1 < self.order:
-                table = write_table(table, f"{scratch}/contexts-{n}")
-                below = table.selectExpr("key AS suffix", "total AS total_below")
-            self._store(table, n)
-        self._store(counts.where(f"n = {self.order}"), self.order)
-
-    def _store(self, table: DataFrame, n: int) -> None:
-        names, n_shards = self.values(n), self.n_shards
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in batches:
-                keys, origins = sort_hashes(batch["key"].to_numpy().view(np.uint64))
-                values = {name: batch[name].to_numpy()[origins].astype(float) for name in names}
-                yield by_shard(n, keys, n_shards, keys=keys, **values)
-
-        columns = ", ".join(["shard int", *(f"{name} binary" for name in ("keys", *names))])
-        packed = map_partitions(table.select("key", *names), pack, columns)
-        packed.write.parquet(f"{self.folder}/grams/n={n}")
+    def _write_contexts(self, texts: DataFrame, waves: int) -> None:
+        """Sum over the continuations of every context, by reading the training texts again.
+
+        A text shows which context and suffix belong to an n-gram, so they are never stored.
+        """
+        counts, ddl = self.sources()[-1:] * self.order, f"{_CONTEXTS}, keys binary"
+        every_shard = self.order - 1, range(self.n_shards)
+
+        def add_blocks(n: int, shard: int, rows: pa.Table) -> dict:
+            keys = read_shard(f"{self.folder}/counts", n, shard)["keys"]
+            # The first place takes the contexts that the model does not list.
+            places = find_hashes(keys, from_binaries(rows["keys"], np.uint64)) + 1
+            shares = {name: from_binaries(rows[name], float) for name in _SUMS}
+            return {s: compress(np.bincount(places, shares[s], len(keys) + 1)[1:]) for s in _SUMS}
+
+        def add_waves(_n: int, _shard: int, rows: pa.Table) -> dict:
+            parts = {name: filter(None, rows[name].to_pylist()) for name in _SUMS}
+            return {name: compress(sum(map(decompress, parts[name]))) for name in _SUMS}
+
+        def sum_wave(wave: int) -> DataFrame:
+            part = texts.where(f"pmod(xxhash64(text), {waves}) = {wave}")
+            with map_blocks(part, counts, self.n_shards, self._context_shares, ddl) as shares:
+                sums = reduce_shards(shares, *every_shard, add_blocks, _CONTEXTS)
+                return write_table(sums, f"{scratch}/contexts-{wave}")
+
+        with scratch_folder(texts.sparkSession) as scratch:
+            parts = reduce(DataFrame.union, map(sum_wave, range(waves)))
+            sums = reduce_shards(parts, *every_shard, add_waves, _CONTEXTS)
+            write_shards(sums, f"{self.folder}/contexts")
+
+    def _context_shares(self, block: Block) -> Iterator[Columns]:
+        """What a block adds to the sums of its contexts.
+
+        An n-gram weighs as much as the block's share of its occurrences, so it counts once in all.
+        One that the model does not list frees every occurrence.
+        """
+        for n, (shorter, longer) in enumerate(pairwise(block.levels), start=1):
+            ends = np.empty(len(longer.keys), np.int32)
+            ends[longer.rows] = np.arange(len(longer.rows), dtype=np.int32)
+            seen, count = np.bincount(longer.rows), longer.values["count"]
+            seen[longer.keys == NO_KEY] = 0
+            share = np.divide(seen, count, out=np.zeros(len(count)), where=count > 0)
+            freed = np.where(count > 0, share * (count - self.discount(n + 1, count)), seen)
+            suffixes, contexts = shorter.rows.take(ends), shorter.rows.take(ends - 1)
+            below, keys = share * self.discount(n, shorter.values["count"])[suffixes], shorter.keys
+            sums = (np.bincount(contexts, values, len(keys)) for values in (freed, below))
+            yield by_shard(n, keys, self.n_shards, keys=keys, **dict(zip(_SUMS, sums)))

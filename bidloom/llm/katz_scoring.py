@@ -1,158 +1,62 @@
 """Score texts with a Katz model that is too large for any one machine.
 
-As in Brants et al. (EMNLP 2007), a block of texts asks each shard of the model for its distinct
-n-grams in one request. The answers return to the block, which runs the recursion for every token.
+A block of texts looks its distinct n-grams up, and then runs the recursion for every token.
 """
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.llm.arrays import (
-    as_binaries,
-    combine,
-    find,
-    from_binaries,
-    offsets_of,
-    run_offsets,
-    sort_hashes,
-)
-from bidloom.llm.frames import Columns, arrow_schema, map_partitions, map_slices, texts_of
-from bidloom.llm.katz import UNLISTED, VALUES, KatzModel
-from bidloom.llm.ngrams import BLOCK_BYTES, by_shard, grams, marked_tokens
-from bidloom.runtime import checkpoint, transient_shuffles
-from bidloom.sources.files import scratch_folder, write_table
-
-_BLOCK = "doc_ids array<bigint>, lengths binary, vocabulary binary, tokens binary"
-_REQUEST = "shard int, n int, block bigint, keys binary"
-_ANSWER = f"shard int, n int, block bigint, listed binary, {VALUES}"
-_SCORE = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
+from bidloom.llm.arrays import offsets_of
+from bidloom.llm.frames import Columns, texts_of
+from bidloom.llm.katz import KatzModel
+from bidloom.llm.ngram_lookup import Block, Level, map_blocks
+from bidloom.runtime import checkpoint
 
+_SCORE = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
-def _block(batch: pa.RecordBatch) -> Columns:
-    tokens, lengths = marked_tokens(batch["text"])
-    coded = pa.array(tokens).dictionary_encode()
-    return {
-        "doc_ids": [batch["doc_id"].to_pylist()],
-        "lengths": [lengths.tobytes()],
-        "vocabulary": [coded.dictionary.to_numpy().tobytes()],
-        "tokens": [coded.indices.to_numpy().tobytes()],
-    }
 
+def _chances(levels: list[Level], model: KatzModel) -> np.ndarray:
+    """Katz's recursion: each token's probability, from the n-grams that end with it.
 
-def _block_keys(block: pa.Table | pa.RecordBatch, order: int) -> Iterator[tuple]:
-    """For n from 1 up: keys of n-grams, and which of them ends at each place, or -1."""
-    vocabulary = from_binaries(block["vocabulary"], np.uint64)
-    tokens = from_binaries(block["tokens"], np.int32)
-    for level in grams(vocabulary[tokens], from_binaries(block["lengths"], np.int64), order):
-        if level.n == 1:
-            yield combine(np.zeros_like(vocabulary), vocabulary), tokens
-        else:
-            yield level.keys[level.whole], _numbered(level.whole)
-
-
-def _numbered(flags: np.ndarray) -> np.ndarray:
-    return np.where(flags, np.cumsum(flags, dtype=np.int32) - 1, -1)
-
-
-def _requests(batches: Iterator[pa.RecordBatch], model: KatzModel) -> Iterator[Columns]:
-    for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        for n, (keys, _) in enumerate(_block_keys(block, model.order), start=1):
-            keys.sort()
-            keys = keys[run_offsets(keys)[:-1]]
-            request = by_shard(n, keys, model.n_shards, keys=keys)
-            yield request | {"block": pa.repeat(block["block"][0], len(request["shard"]))}
-
-
-def _answer(requests: pa.Table, table: pa.Table, model: KatzModel) -> pa.Table:
-    """For each request to one shard: which of its keys are listed, and the values of those."""
-    keys, origins = sort_hashes(from_binaries(table["keys"], np.uint64))
-    found = find(keys, from_binaries(requests["keys"], np.uint64))
-    borders = offsets_of(pc.binary_length(requests["keys"]).to_numpy() // keys.itemsize)
-    flags, listed = as_binaries(found >= 0, borders), np.flatnonzero(found >= 0)
-    answers = requests.drop_columns("keys").append_column("listed", flags)
-    rows, borders = origins[found[listed]], np.searchsorted(listed, borders)
-    for name in UNLISTED:
-        values = pa.nulls(len(answers), pa.binary())
-        if name in model.values(requests["n"][0].as_py()):
-            values = as_binaries(from_binaries(table[name], float)[rows], borders)
-        answers = answers.append_column(name, values)
-    return answers
-
-
-def _levels(
-    block: pa.Table, answers: pa.Table, model: KatzModel
-) -> Iterator[dict[str, np.ndarray]]:
-    """For n from 1 up, the model's values for the n-gram that ends at each place of a block."""
-    for n, (keys, numbers) in enumerate(_block_keys(block, model.order), start=1):
-        own = answers.filter(pc.equal(answers["n"], n)).sort_by("shard")
-        keys, origins = sort_hashes(keys)
-        rows = np.full(len(keys) + 1, -1)
-        listed = from_binaries(own["listed"], bool)
-        rows[origins] = _numbered(listed).repeat(np.diff(run_offsets(keys)))
-        rows = rows[numbers]
-        yield {
-            name: np.append(from_binaries(own[name], float), UNLISTED[name])[rows]
-            for name in model.values(n)
-        }
-
-
-def _discounted(counts: np.ndarray, table: list[float]) -> np.ndarray:
-    reduced = np.take([0, *table], counts.astype(int), mode="clip")
-    return np.where(counts > len(table), counts, reduced)
-
-
-def _chances(levels: list[dict[str, np.ndarray]], model: KatzModel) -> np.ndarray:
-    """Katz's recursion: each token's probability, from the n-grams that end with it."""
-    discounted = _discounted(levels[-1]["count"], model.discounted[len(levels) - 1])
-    if len(levels) == 1:
-        return np.where(discounted > 0, discounted, model.unknown) / model.total
-    # A token's context is the shorter n-gram that ends one place earlier.
-    context, listed = levels[-2], np.flatnonzero(discounted)
-    chances = np.roll(context["backoff"], 1) * _chances(levels[:-1], model)
-    chances[listed] = discounted[listed] / context["total"][listed - 1]
+    A context from which the discounts free nothing counts one more occurrence, so that no token
+    is impossible.
+    """
+    counts = [level.by_place("count") for level in levels]
+    kept, total_below = model.discount(1, counts[0]), model.total
+    chances = np.where(kept > 0, kept, model.unknown) / total_below
+    for n, (context, (shorter, longer)) in enumerate(zip(levels, pairwise(counts)), start=2):
+        # A token's context is the shorter n-gram that ends one place earlier.
+        freed = np.roll(context.by_place("freed"), 1)
+        taken_below = np.roll(context.by_place("taken_below"), 1)
+        extra = freed < 1e-6
+        kept, total = model.discount(n, longer), np.roll(shorter, 1) + extra
+        backoff = (freed + extra) / total / (1 - taken_below / total_below)
+        chances, total_below = np.where(kept > 0, kept / total, backoff * chances), total
     return chances
 
 
-def _score_block(block: pa.Table, answers: pa.Table, model: KatzModel, added: float) -> Columns:
-    levels = list(_levels(block, answers, model))
-    lengths, counts = from_binaries(block["lengths"], np.int64), levels[0]["count"]
-    start_marks = offsets_of(lengths)[:-1]
+def _score_block(block: Block, model: KatzModel, added: float) -> Iterator[Columns]:
+    counts, start_marks = block.levels[0].by_place("count"), offsets_of(block.lengths)[:-1]
 
     def per_text(values: np.ndarray) -> np.ndarray:
         values[start_marks] = 0
         return np.add.reduceat(values, start_marks)
 
     smoothed = (counts + added) / (model.n_tokens + added * (model.n_types + 1))
-    return {
-        "doc_id": block["doc_ids"][0].values,
-        "n_tokens": lengths - 1,
+    yield {
+        "doc_id": block.doc_ids,
+        "n_tokens": block.lengths - 1,
         "n_known": per_text((counts > 0).astype(int)),
         "unigram_score": per_text(np.log10(smoothed)),
-        "score": per_text(np.log10(_chances(levels, model))),
+        "score": per_text(np.log10(_chances(block.levels, model))),
     }
 
 
-def _score_blocks(blocks: DataFrame, model: KatzModel, added: float) -> DataFrame:
-    def answer(requests: pa.Table, table: pa.Table) -> pa.Table:
-        return _answer(requests, table, model)
-
-    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return pa.table(_score_block(block, answers, model, added), schema)
-
-    schema, shard = arrow_schema(_SCORE), ["shard", "n"]
-    tables = model.tables(blocks.sparkSession)
-    requests = map_partitions(blocks.drop("doc_ids"), partial(_requests, model=model), _REQUEST)
-    answers = requests.groupBy(shard).cogroup(tables.groupBy(shard)).applyInArrow(answer, _ANSWER)
-    asking = blocks.withColumnRenamed("block", "asking_block").groupBy("asking_block")
-    return asking.cogroup(answers.groupBy("block")).applyInArrow(score, _SCORE)
-
-
 def score_documents(
     docs: DataFrame, model: KatzModel, added_count: float = 0.1, waves: int = 4
 ) -> DataFrame:
@@ -165,16 +69,14 @@ def score_documents(
 
     The documents are scored in `waves` parts, one after another, to bound the local disk in use.
     """
-    spark, texts, waves = docs.sparkSession, texts_of(docs), min(waves, model.n_shards)
+    texts, waves = texts_of(docs), min(waves, model.n_shards)
+    work = partial(_score_block, model=model, added=added_count)
+    tables = model.sources(), model.n_shards
 
     def score(wave: int) -> DataFrame:
         part = texts.where(f"pmod(xxhash64(doc_id), {waves}) = {wave}")
-        blocks = map_slices(part, _block, _BLOCK, BLOCK_BYTES)
-        with scratch_folder(spark) as scratch, transient_shuffles(spark):
-            # Storing the blocks fixes their numbers, whatever tasks have to be repeated later.
-            numbered = blocks.withColumn("block", F.monotonically_increasing_id())
-            stored = write_table(numbered, f"{scratch}/blocks")
-            return checkpoint(_score_blocks(stored, model, added_count))
+        with map_blocks(part, *tables, work, _SCORE, model.fractions()) as scores:
+            return checkpoint(scores)
 
     scores = reduce(DataFrame.union, map(score, range(waves)))
     return scores.withColumn("perplexity", F.expr("power(10, -score / n_tokens)"))

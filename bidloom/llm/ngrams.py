@@ -3,18 +3,25 @@
 A text is a start mark, its words and an end mark. An n-gram's key is the hash of two shorter ones:
 its `context`, which lacks the last token, and its `suffix`, which lacks the first. Each task sums
 its own n-grams first and sends a shard all its share in one row, so no n-gram is ever a hot key.
+
+A table of n-grams is a Parquet folder with one row under each `n=<n>/shard=<shard>`. Its binary
+columns are compressed arrays in the order of the keys, which are kept as the gaps between them.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bidloom.llm.arrays import (
     as_binaries,
     combine,
+    compress,
+    decompress,
     from_binaries,
     offsets_of,
     ranges,
@@ -23,26 +30,20 @@ from bidloom.llm.arrays import (
 )
 from bidloom.llm.frames import Columns, arrow_schema, map_partitions, slices
 from bidloom.llm.words import Words
+from bidloom.sources.drop_folders import locate
 
 BLOCK_BYTES = 4 * 1024**2
 
 _START, _END = 1, 2
-_PARTIAL = "shard int, n int, contexts binary, suffixes binary, counts binary"
-_COUNT = "n int, key bigint, context bigint, suffix bigint, count bigint, n_grams bigint"
+# The arrays made from this many hashes fit a processor's cache.
+_STEP = 16_384
+_PARTIAL = "shard int, n int, keys binary, counts binary"
+_COUNT = "shard int, n int, keys binary, count binary, n_grams array<bigint>, occurrences bigint"
 
 # The key of the start mark, which is a context but never a token.
-START_KEY = combine(np.zeros(1, np.uint64), np.array([_START])).view(np.int64).item()
-
-
-@dataclass(frozen=True)
-class Grams:
-    """The `n`-gram that ends at each place of a block. It is `whole` if it lies in one text."""
-
-    n: int
-    whole: np.ndarray
-    keys: np.ndarray
-    contexts: np.ndarray
-    suffixes: np.ndarray
+START_KEY = combine(np.zeros(1, np.uint64), np.array([_START]))[0]
+# The key that stands where an n-gram would begin before its text. No table lists it.
+NO_KEY = 0
 
 
 def marked_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,77 +57,119 @@ def marked_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, lengths
 
 
-def grams(tokens: np.ndarray, lengths: np.ndarray, order: int) -> Iterator[Grams]:
-    """The n-grams of marked texts, for n from 1 to `order`."""
-    contexts, suffixes = np.zeros_like(tokens), tokens
-    whole, starts = np.ones(len(tokens), bool), offsets_of(lengths)[:-1]
-    for n in range(1, order + 1):
-        keys = combine(contexts, suffixes)
-        yield Grams(n, whole, keys, contexts, suffixes)
-        contexts, suffixes, whole = np.roll(keys, 1), keys, np.roll(whole, 1)
-        whole[starts] = False
+def word_keys(tokens: np.ndarray) -> np.ndarray:
+    """The keys of single words or marks, from their hashes."""
+    return combine(np.zeros(1, np.uint64), tokens)
+
 
+def grams(keys: np.ndarray, lengths: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """From the `word_keys` of marked texts, the n-gram that ends at each place, for n from 1 up."""
+    yield keys
+    starts = offsets_of(lengths)[:-1]
+    for n in range(2, order + 1):
+        contexts, suffixes, keys = keys[:-1], keys[1:], np.empty_like(keys)
+        for step in (slice(first, first + _STEP) for first in range(0, len(suffixes), _STEP)):
+            keys[1:][step] = combine(contexts[step], suffixes[step])
+        keys[ranges(starts, np.minimum(lengths, n - 1))] = NO_KEY
+        yield keys
 
-def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
+
+def first_keys(shards: np.ndarray, n_shards: int) -> np.ndarray:
     """Shards are equal ranges of the keys, so sorted keys are in the order of their shards."""
-    return ((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).view(np.int64)
+    return shards.astype(np.uint64) * np.uint64((2**64 - 1) // n_shards)
 
 
 def by_shard(n: int, ordered_keys: np.ndarray, n_shards: int, **fields: np.ndarray) -> dict:
     """One row for each shard among ascending keys of `n`-grams, with its part of every field."""
-    shards = shard_of(ordered_keys, n_shards)
-    borders = run_offsets(shards)
+    starts = np.searchsorted(ordered_keys, first_keys(np.arange(n_shards), n_shards))
+    shards = np.flatnonzero(np.diff(starts, append=len(ordered_keys)))
+    borders = np.append(starts[shards], len(ordered_keys))
     packed = {name: as_binaries(values, borders) for name, values in fields.items()}
-    return {"shard": shards[borders[:-1]], "n": np.full(len(borders) - 1, n), **packed}
+    return {"shard": shards, "n": np.full(len(shards), n), **packed}
+
+
+def reduce_shards(
+    rows: DataFrame, order: int, shards: range, work: Callable[..., dict], ddl: str
+) -> DataFrame:
+    """The row that `work(n, shard, rows)` gives for each n up to `order` and each of `shards`.
+
+    A shard to which nothing was sent has its row too, so a missing file never passes for empty.
+    """
+    schema = arrow_schema(ddl)
+    empty = rows.sparkSession.range(shards.start, shards.stop, numPartitions=1).select(
+        F.col("id").cast("int").alias("shard"),
+        F.explode(F.sequence(F.lit(1), F.lit(order))).alias("n"),
+        *(F.lit(b"").alias(name) for name, kind in rows.dtypes if kind == "binary"),
+    )
+
+    def task(group: pa.Table) -> pa.Table:
+        n, shard = group["n"][0].as_py(), group["shard"][0].as_py()
+        return pa.Table.from_pylist([{"n": n, "shard": shard, **work(n, shard, group)}], schema)
+
+    return rows.unionByName(empty).groupBy("shard", "n").applyInArrow(task, ddl)
+
+
+def write_shards(table: DataFrame, folder: str, append: bool = False) -> None:
+    """Store the rows of `reduce_shards` as a new table, or `append` further shards to one."""
+    mode = "append" if append else "errorifexists"
+    table.write.parquet(folder, mode, ["n", "shard"], compression="none")
+
+
+def read_shard(folder: str, n: int, shard: int) -> dict[str, np.ndarray]:
+    """The arrays of one shard of the table at an absolute path, for use inside a task."""
+    system, path = locate(f"{folder}/n={n}/shard={shard}")
+    (file,) = (f for f in system.get_file_info(fs.FileSelector(path)) if f.extension == "parquet")
+    with system.open_input_file(file.path) as stream:
+        (row,) = pq.ParquetFile(stream).read(use_threads=False).to_pylist()
+    arrays = {name: decompress(data) for name, data in row.items() if isinstance(data, bytes)}
+    if "keys" in arrays:
+        arrays["keys"] = np.cumsum(arrays["keys"], dtype=np.uint64)
+    return arrays
 
 
 def _count_block(
     block: pa.RecordBatch, order: int, n_shards: int, shards: range
 ) -> Iterator[Columns]:
     """The distinct n-grams of a block that fall into `shards`, with their counts in it."""
-    found: list[list[tuple]] = [[] for _ in range(order)]
+    found: list[list[np.ndarray]] = [[] for _ in range(order)]
+    low, end = first_keys(np.array([shards.start, shards.stop]), n_shards).tolist()
+    low, high = max(low, NO_KEY + 1), (end if shards.stop < n_shards else 2**64) - 1
     for batch in slices([block]):
-        for level in grams(*marked_tokens(batch["text"]), order):
-            shard = shard_of(level.keys, n_shards)
-            places = np.flatnonzero(level.whole & (shard >= shards.start) & (shard < shards.stop))
-            chosen = level.keys[places], level.contexts[places], level.suffixes[places]
-            found[level.n - 1].append(chosen)
+        tokens, lengths = marked_tokens(batch["text"])
+        for parts, keys in zip(found, grams(word_keys(tokens), lengths, order)):
+            parts.append(keys.compress((keys >= low) & (keys <= high)))
     for n, parts in enumerate(found, start=1):
-        keys, contexts, suffixes = map(np.concatenate, zip(*parts))
-        keys, origins = sort_hashes(keys)
+        keys = np.sort(np.concatenate(parts))
         borders = run_offsets(keys)
-        first, counts = origins[borders[:-1]], np.diff(borders).astype(np.int32)
-        fields = {"contexts": contexts[first], "suffixes": suffixes[first], "counts": counts}
-        yield by_shard(n, keys[borders[:-1]], n_shards, **fields)
+        keys, counts = keys[borders[:-1]], np.diff(borders).astype(np.int32)
+        yield by_shard(n, keys, n_shards, keys=keys, counts=counts)
 
 
 def count_ngrams(
-    texts: DataFrame, order: int, min_count: int, n_shards: int, shards: range
+    texts: DataFrame, order: int, min_count: int, n_shards: int, shards: range, top_class: int
 ) -> DataFrame:
-    """`n`, `key`, `context`, `suffix` and `count` of the n-grams that fall into `shards`.
+    """For each of `shards` and each `n`, the `keys` of its n-grams and the `count` of each.
 
-    Those of two or more tokens that occur fewer than `min_count` times are not listed singly. For
-    each such count a shard has one row without a key, and `n_grams` says for how many it stands.
+    Those of two or more tokens that occur fewer than `min_count` times are not listed. But
+    `occurrences` sums all counts, and `n_grams` says how many n-grams have each count from 0 to
+    `top_class`, which also takes the greater ones. The start mark is in neither.
     """
-    schema = arrow_schema(_COUNT)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in slices(batches, BLOCK_BYTES):
             yield from _count_block(block, order, n_shards, shards)
 
-    def add_up(rows: pa.Table) -> pa.Table:
-        contexts, suffixes = (from_binaries(rows[c], np.int64) for c in ("contexts", "suffixes"))
-        keys, origins = sort_hashes(combine(contexts, suffixes))
-        starts, n = run_offsets(keys)[:-1], rows["n"][0].as_py()
-        counts = from_binaries(rows["counts"], np.int32)
-        totals = np.add.reduceat(counts[origins], starts, dtype=int)
-        listed = totals >= (min_count if n > 1 else 1)
-        keys, first = keys[starts[listed]].view(np.int64), origins[starts[listed]]
-        rare, n_rare = np.unique(totals[~listed], return_counts=True)
-        singly = [keys, contexts[first], suffixes[first], totals[listed], np.ones_like(first)]
-        together = [*[pa.nulls(len(rare), pa.int64())] * 3, rare, n_rare]
-        parts = ([np.full(len(part[0]), n), *part] for part in (singly, together))
-        return pa.concat_tables(pa.table(part, schema=schema) for part in parts)
+    def add_up(n: int, _: int, rows: pa.Table) -> dict:
+        keys, origins = sort_hashes(from_binaries(rows["keys"], np.uint64))
+        starts, counts = run_offsets(keys)[:-1], from_binaries(rows["counts"], np.int32)
+        keys, totals = keys[starts], np.add.reduceat(counts[origins], starts, dtype=int)
+        listed, of_tokens = totals >= (min_count if n > 1 else 1), totals[keys != START_KEY]
+        return {
+            "keys": compress(np.diff(keys[listed], prepend=np.uint64(0))),
+            "count": compress(totals[listed]),
+            "n_grams": np.bincount(np.minimum(of_tokens, top_class)).tolist(),
+            "occurrences": int(of_tokens.sum()),
+        }
 
     partial = map_partitions(texts.select("text"), count, _PARTIAL)
-    return partial.groupBy("shard", "n").applyInArrow(add_up, _COUNT)
+    return reduce_shards(partial, order, shards, add_up, _COUNT)

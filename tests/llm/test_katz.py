@@ -2,9 +2,13 @@ import math
 import random
 from collections import Counter, defaultdict
 from functools import cache
+from pathlib import Path
 
+import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from bidloom.llm.arrays import compress, decompress, find, find_hashes, mix
 from bidloom.llm.katz import KatzModel, good_turing
 from bidloom.llm.katz_scoring import score_documents
 from bidloom.llm.queries import language_model_scores
@@ -102,3 +106,36 @@ def test_an_empty_model_scores_repeated_rows_and_null_ids(spark, tmp_path):
     scores = score_documents(documents(spark, ["a b", "a b", None], [1, 1, None]), model)
     found = Counter((row.doc_id, row.n_tokens, row.n_known, row.score) for row in scores.collect())
     assert found == {(1, 3, 0, 0.0): 2, (None, 1, 0, 0.0): 1}
+
+
+def test_training_keeps_few_bytes_on_disk_for_each_n_gram(spark, tmp_path, monkeypatch):
+    chance = random.Random(1)
+    texts = [[f"w{chance.randrange(2000)}" for _ in range(500)] for _ in range(400)]
+    n_grams = {tuple(t[i : i + n]) for t in texts for n in (1, 2, 3) for i in range(501 - n)}
+    folders, sizes, write = set(), [], DataFrameWriter.parquet
+
+    def measured(writer, path, *args, **options):
+        write(writer, path, *args, **options)
+        folders.add(Path(path.removeprefix("file:")))
+        sizes.append(sum(f.stat().st_size for top in folders for f in top.rglob("*.parquet")))
+
+    docs = documents(spark, [" ".join(words) for words in texts]).coalesce(1)
+    monkeypatch.setattr(DataFrameWriter, "parquet", measured)
+    model = KatzModel.train(docs, str(tmp_path), shard_bytes=400_000)
+    assert (model.n_shards, model.n_tokens) == (3, 400 * 501)
+    assert max(sizes) < 8 * len(n_grams)
+
+
+@pytest.mark.parametrize(
+    "values, kind",
+    [([], int), ([], float), ([0, 255, 256], int), ([2**64 - 1, 0], np.uint64), ([0.1, 7], float)],
+)
+def test_compressed_arrays_come_back_exactly(values, kind):
+    assert decompress(compress(np.array(values, kind))).tolist() == values
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 5000])
+def test_hashes_are_found_where_a_binary_search_finds_them(size):
+    wanted = np.append(mix(np.arange(10_000)), np.array([0, 2**64 - 1], np.uint64))
+    listed = np.sort(wanted[:size])
+    assert find_hashes(listed, wanted).tolist() == find(listed, wanted).tolist()
